@@ -42,17 +42,23 @@ def from_matrix(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
-def best_per_row(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def best_per_row(
+    scores: np.ndarray, k: int, at_least: np.ndarray | float = -np.inf
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Rows, columns and values of each row's ``k`` highest scores. ``scores`` is overwritten.
 
     Ties go to the earlier column, and minus infinity marks a cell that must not be chosen.
     """
     rows = np.arange(len(scores))
-    columns = np.empty((k, len(scores)), dtype=np.int64)
-    values = np.empty((k, len(scores)))
-    for place in range(k):
-        columns[place] = scores.argmax(axis=1)
-        values[place] = scores[rows, columns[place]]
-        scores[rows, columns[place]] = -np.inf
-    chosen = values > -np.inf
-    return np.broadcast_to(rows, chosen.shape)[chosen], columns[chosen], values[chosen]
+    bars = np.broadcast_to(at_least, rows.shape)
+    places = []
+    for _ in range(k):
+        cells = np.arange(len(scores)), scores.argmax(axis=1)
+        values = scores[cells]
+        scores[cells] = -np.inf
+        kept = (values > -np.inf) & (values >= bars[rows])
+        places.append((rows[kept], cells[1][kept], values[kept]))
+        if not kept.all():
+            rows, scores = rows[kept], scores[kept]
+    rows, columns, values = map(np.concatenate, zip(*places, strict=True))
+    return rows, columns, values

@@ -5,14 +5,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starweave.functions.pairs import both_directions, swapped_unless
 from starweave.functions.scores import settle
 from starweave.operators.copies import Copies
-from starweave.operators.matrix import RatingMatrix, cosine_of_sums, deviation, jaccard
-from starweave.operators.similarity import PAIR_WITH_SIZES, both_directions
+from starweave.operators.matrix import (
+    PAIR_WITH_SIZES,
+    RatingMatrix,
+    cosine_of_sums,
+    deviation,
+    jaccard,
+)
 from starweave.plans.ranking import top_k
 from starweave.plans.scratch import materialize
 from starweave.plans.skew import fan_out, lookup
 
+_OVERLAP = (*PAIR_WITH_SIZES, "shared")
+
 
 def correlated_pairs(matrix: RatingMatrix) -> DataFrame:
     """Pairs of rows with two or more shared columns.
@@ -24,81 +32,54 @@ def correlated_pairs(matrix: RatingMatrix) -> DataFrame:
     pairs at all. Only the less popular of a pair's two anchors can be shared; it is looked up.
     """
     cells = matrix.cells.withColumn("value", deviation())
-    inner = materialize(
-        lookup(cells, anchors(matrix).drop("reach"), "row")
-        .where(F.col("col") != F.col("anchor"))
-        .select("col", "col_size", "value", "row", "row_size", *_ANCHOR)
-    )
-    names_1, names_2 = ([f"{name}_{side}" for name in ("row", "size", *_ANCHOR)] for side in (1, 2))
-    first = inner.toDF("col", "col_size", "value_1", *names_1)
-    second = inner.toDF("col", "col_size", "value_2", *names_2)
-    value_1, value_2 = F.col("value_1"), F.col("value_2")
+    at_anchor = cells.select("row", "col", "value", F.lit(True))
+    first, second = F.col("anchor_value_1"), F.col("value_2")
 
-    first_is_lighter = (F.col("anchor_size_1") < F.col("anchor_size_2")) | (
-        (F.col("anchor_size_1") == F.col("anchor_size_2")) & (F.col("anchor_1") < F.col("anchor_2"))
-    )
-
-    def pick(if_first: str, otherwise: str) -> Column:
-        return F.when(F.col("first_is_lighter"), F.col(if_first)).otherwise(F.col(otherwise))
-
-    sums = (
-        fan_out(first, second, "col", size="col_size", member="row_2")
-        .where(F.col("row_1") < F.col("row_2"))
-        .withColumn("first_is_lighter", first_is_lighter)
-        .groupBy(
-            *PAIR_WITH_SIZES,
-            "first_is_lighter",
-            pick("anchor_1", "anchor_2").alias("col"),
-            pick("anchor_value_1", "anchor_value_2").alias("anchor_value"),
-        )
-        .agg(
-            F.count("*").alias("shared"),
-            F.sum(value_1 * value_2).alias("products"),
-            F.sum(value_1 * value_1).alias("squares_1"),
-            F.sum(value_2 * value_2).alias("squares_2"),
-        )
-    )
-    found = cells.select("row", "col", "value", F.lit(True).alias("found"))
-
-    def if_found(amount: Column) -> Column:
-        return F.when(F.col("found"), amount).otherwise(0)
+    def completed(partial_sum: str, term: Column) -> Column:
+        return F.col(partial_sum) + F.when(F.col("has_anchor"), term).otherwise(0)
 
     weight = cosine_of_sums(
-        F.col("products") + if_found(value_1 * value_2),
-        F.col("squares_1") + if_found(value_1 * value_1),
-        F.col("squares_2") + if_found(value_2 * value_2),
+        completed("products", first * second),
+        completed("squares_1", first * first),
+        completed("squares_2", second * second),
     )
     return (
-        sums.withColumn("row", pick("row_2", "row_1"))
-        .join(found, ["row", "col"], "left")
-        .withColumns(
-            {
-                "shared": F.col("shared") + if_found(F.lit(1)),
-                "value_1": pick("anchor_value", "value"),
-                "value_2": pick("value", "anchor_value"),
-            }
-        )
+        _sums_without_anchors(cells, matrix.anchors())
+        .join(at_anchor.toDF("row_2", "anchor_1", "value_2", "has_anchor"), ["row_2", "anchor_1"], "left")
+        .withColumn("shared", completed("shared", F.lit(1)))
         .where(F.col("shared") >= 2)
-        .select(*PAIR_WITH_SIZES, "shared", settle(weight).alias("weight"))
+        .select(
+            *swapped_unless(F.col("row_1") < F.col("row_2"), PAIR_WITH_SIZES),
+            "shared",
+            settle(weight).alias("weight"),
+        )
     )
 
 
-_ANCHOR = ("anchor", "anchor_size", "anchor_value")
-
-
-def anchors(matrix: RatingMatrix) -> DataFrame:
-    """Each row's most popular column as ``anchor, anchor_size``, with its deviation there as
-    ``anchor_value``. ``reach`` sums the sizes of all of the row's columns.
-    """
-    anchor = F.max(
-        F.struct(
-            F.col("col_size").alias("anchor_size"),
-            F.col("col").alias("anchor"),
-            deviation().alias("anchor_value"),
+def _sums_without_anchors(cells: DataFrame, anchors: DataFrame) -> DataFrame:
+    """Sums over the other shared columns of each pair; side 1 has the less popular anchor."""
+    attributes = ("value", "row", "size", "anchor", "anchor_size", "anchor_value")
+    inner = materialize(
+        lookup(cells.withColumnRenamed("row_size", "size"), anchors, "row")
+        .where(F.col("col") != F.col("anchor"))
+        .select("col", "col_size", *attributes)
+    )
+    side_1, side_2 = (
+        inner.toDF("col", "col_size", *(f"{name}_{side}" for name in attributes)) for side in (1, 2)
+    )
+    rank_1, rank_2 = (F.array(f"anchor_size_{side}", f"anchor_{side}", f"row_{side}") for side in (1, 2))
+    first, second = F.col("value_1"), F.col("value_2")
+    return (
+        fan_out(side_1, side_2, "col", size="col_size", member="row_2")
+        .where(rank_1 < rank_2)
+        .groupBy(*PAIR_WITH_SIZES, "anchor_1", "anchor_value_1")
+        .agg(
+            F.count("*").alias("shared"),
+            F.sum(first * second).alias("products"),
+            F.sum(first * first).alias("squares_1"),
+            F.sum(second * second).alias("squares_2"),
         )
     )
-    rows = matrix.cells.groupBy("row").agg(anchor.alias("top"), F.sum("col_size").alias("reach"))
-    return rows.select("row", "top.*", "reach")
 
 
 def most_similar(matrix: RatingMatrix, k: int) -> DataFrame:
@@ -110,37 +91,42 @@ def most_similar(matrix: RatingMatrix, k: int) -> DataFrame:
     """
     members = Copies.of(matrix).members
     searched = materialize(top_k(members, ["leader"], ["row"], k + 1))
-    later = members.where(F.col("copies") > k + 1).join(searched, "row", "left_anti")
-    earliest = searched.where((F.col("copies") > k + 1) & (F.col("place") <= k))
-    among_copies = lookup(later, earliest.select("leader", "place", F.col("row").alias("row_2")), "leader")
-    return _most_similar_distinct(matrix.restricted_to(searched), k).unionByName(
-        among_copies.select(
-            F.col("row").alias("row_1"),
-            "place",
-            "row_2",
-            F.col("row_size").alias("shared"),
-            F.lit(1.0).alias("similarity"),
-        )
+    in_large_group = F.col("copies") > k + 1
+    later = members.where(in_large_group).join(searched, "row", "left_anti")
+    earliest = searched.where(in_large_group & (F.col("place") <= k))
+    lists = earliest.select("leader", "place", F.col("row").alias("row_2"))
+    among_copies = lookup(later, lists, "leader").select(
+        F.col("row").alias("row_1"),
+        "place",
+        "row_2",
+        F.col("row_size").alias("shared"),
+        F.lit(1.0).alias("similarity"),
     )
+    return among_copies.unionByName(_search(matrix.restricted_to(searched), k))
+
 
+def _search(matrix: RatingMatrix, k: int) -> DataFrame:
+    """Rank the rows that share several columns, then see which that share one can get past them.
 
-def _most_similar_distinct(matrix: RatingMatrix, k: int) -> DataFrame:
-    """Among rows that share a single column, the shortest have the highest Jaccard. So each column
-    needs to offer only its ``k + 1`` shortest rows; every other row has ``k`` better ones ahead of
-    it, unless it shares more.
+    Among the latter the shortest have the highest Jaccard, so each column needs to offer only its
+    ``k + 1`` shortest rows.
     """
+
+    def best(pairs: DataFrame) -> DataFrame:
+        scored = pairs.withColumn("similarity", jaccard())
+        return top_k(scored, ["row_1"], [F.desc("similarity"), "row_2"], k)
+
+    sharing_several = materialize(best(correlated_pairs(matrix).select(both_directions(_OVERLAP))))
+    bars = sharing_several.where(F.col("place") == k).select("row_1", F.col("similarity").alias("bar"))
     cells = matrix.cells.select("col", "row", "row_size")
+    asking = lookup(cells.toDF("col", "row_1", "size_1"), bars, "row_1", "left").fillna({"bar": 0})
+    hopeful = asking.where(1 / F.col("size_1") >= F.col("bar"))
     shortest = top_k(cells, ["col"], ["row_size", "row"], k + 1).drop("place")
     offered = (
-        lookup(cells.toDF("col", "row_1", "size_1"), shortest.toDF("col", "row_2", "size_2"), "col")
-        .where(F.col("row_1") != F.col("row_2"))
-        .select(*PAIR_WITH_SIZES, F.lit(1).cast("long").alias("shared"))
-    )
-    scored = (
-        both_directions(correlated_pairs(matrix).drop("weight"))
-        .unionByName(offered)
-        .groupBy(*PAIR_WITH_SIZES)
-        .agg(F.max("shared").alias("shared"))
-        .select("row_1", "row_2", "shared", jaccard().alias("similarity"))
+        lookup(hopeful, shortest.toDF("col", "row_2", "size_2"), "col")
+        .withColumn("shared", F.lit(1))
+        .where((F.col("row_1") != F.col("row_2")) & (jaccard() >= F.col("bar")))
     )
-    return top_k(scored, ["row_1"], [F.desc("similarity"), "row_2"], k)
+    contenders = sharing_several.select(*_OVERLAP).union(offered.select(*_OVERLAP))
+    counted = contenders.groupBy(*PAIR_WITH_SIZES).agg(F.max("shared").alias("shared"))
+    return best(counted).drop("size_1", "size_2")

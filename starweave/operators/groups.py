@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starweave.functions.pairs import both_directions
 from starweave.operators.copies import Copies
 from starweave.operators.matrix import RatingMatrix
-from starweave.operators.similarity import both_directions, jaccard_pairs
+from starweave.operators.similarity import jaccard_pairs
 from starweave.plans.scratch import materialize
 from starweave.plans.skew import lookup
 
@@ -20,7 +21,7 @@ def similarity_groups(matrix: RatingMatrix, threshold: float) -> DataFrame:
     copies = Copies.of(matrix)
     links = materialize(copies.with_counts(jaccard_pairs(copies.leaders, threshold)))
     outer_links = (
-        both_directions(links)
+        links.select(both_directions(links.columns))
         .groupBy(F.col("row_1").alias("leader"))
         .agg(F.sum("copies_2").alias("outer_links"))
     )

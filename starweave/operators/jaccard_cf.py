@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starweave.functions.pairs import both_directions
 from starweave.functions.scores import settle, weighted_mean
 from starweave.operators.copies import Copies
 from starweave.operators.matrix import RatingMatrix
 from starweave.operators.ratings import PAIR, rated_pairs
-from starweave.operators.similarity import NEIGHBOR_THRESHOLD, both_directions, jaccard_pairs
+from starweave.operators.similarity import NEIGHBOR_THRESHOLD, jaccard_pairs
 from starweave.plans.concurrency import materialize_together
 from starweave.plans.ranking import number_rows, top_k
 from starweave.plans.scratch import materialize
@@ -154,7 +155,8 @@ def _links_and_tallies(
         .agg(F.count("*").alias("rated"), F.sum("stars").alias("stars_total")),
     )
     within = copies.groups().where(F.col("copies") > 1).select("leader", "leader", F.lit(1.0))
-    links = both_directions(between).union(within).toDF("leader", "other", "similarity")
+    directed = between.select(both_directions(between.columns))
+    links = directed.union(within).toDF("leader", "other", "similarity")
     return lookup(links, _degrees(links), "leader"), tallies
 
 

@@ -3,14 +3,22 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starweave.functions.pairs import chooser
 from starweave.plans.concurrency import materialize_together
 from starweave.plans.ranking import with_ordered_code
 from starweave.plans.scratch import materialize
-from starweave.plans.skew import fan_out, lookup
+from starweave.plans.skew import each_slice, lookup, slice_count
+
+PAIR_WITH_SIZES = ("row_1", "size_1", "row_2", "size_2")
+
+# A row of up to MAX_WHOLE_ROW cells is packed into one page, a longer one into many small pages.
+MAX_WHOLE_ROW = 2048
+_SMALL_PAGE = 32
 
 # A rating this close to a mean equals it; the difference is an artefact of summing decimals.
 _SUMMATION_NOISE = 1e-12
@@ -82,49 +90,96 @@ class RatingMatrix:
     def name_cols(self, frame: DataFrame) -> DataFrame:
         return lookup(frame, self.cols.select("col", self.col_key), "col").drop("col")
 
-    def shared_cells(self, pairs: DataFrame, value: Column | str = "stars") -> DataFrame:
-        """One row per pair and ``col`` in which both rows have a cell, with ``value_1, value_2``.
+    def anchors(self) -> DataFrame:
+        """Each row's most popular column: ``row, anchor_size, anchor, anchor_value, reach``.
 
-        ``pairs`` has ``row_1, size_1, row_2, size_2``; other columns are passed on. The shorter row
-        is walked and looked up in the longer, so a pair with a giant costs no more than any other.
+        The value is the row's deviation there; ``reach`` sums the sizes of all its columns.
         """
-        first_is_shorter = F.col("size_1") <= F.col("size_2")
+        cell = F.struct(
+            F.col("col_size").alias("anchor_size"),
+            F.col("col").alias("anchor"),
+            deviation().alias("anchor_value"),
+        )
+        rows = self.cells.groupBy("row").agg(F.max(cell).alias("top"), F.sum("col_size").alias("reach"))
+        return rows.select("row", "top.*", "reach")
+
+    @cached_property
+    def pages(self) -> DataFrame:
+        """The rows as arrays of bounded length: ``row, page, row_mean, cols, stars``."""
+        page = _page_of(F.col("col"), F.col("row_size")).alias("page")
+        packed = self.cells.groupBy("row", page, "row_mean").agg(
+            F.collect_list(F.struct("col", "stars")).alias("cells")
+        )
+        return materialize(
+            packed.select("row", "page", "row_mean", F.col("cells.col").alias("cols"), "cells.stars")
+        )
 
-        def pick(if_first: str, otherwise: str) -> Column:
-            return F.when(first_is_shorter, F.col(if_first)).otherwise(F.col(otherwise))
+    def shared_cells(self, pairs: DataFrame) -> DataFrame:
+        """One row per pair and ``col`` in which both have a cell: ``stars_1, mean_1, stars_2, mean_2``.
 
-        oriented = pairs.withColumns(
-            {
-                "short": pick("row_1", "row_2"),
-                "long": pick("row_2", "row_1"),
-                "short_size": F.least("size_1", "size_2"),
-            }
+        ``pairs`` has ``row_1, size_1, row_2, size_2``; other columns are passed on. The shorter row
+        travels to the longer one: in one piece if that has a single page, and otherwise each cell
+        to the page that could hold it. A giant row thus makes a pair no more costly.
+        """
+        pick = chooser(F.col("size_1") <= F.col("size_2"))
+        short_size, long_size = F.least("size_1", "size_2"), F.greatest("size_1", "size_2")
+
+        def pages_as(side: str) -> DataFrame:
+            return self.pages.toDF(side, "page", f"{side}_mean", f"{side}_cols", f"{side}_stars")
+
+        def stars_at_col(side: str) -> Column:
+            return F.col(f"{side}_stars")[F.array_position(f"{side}_cols", F.col("col")) - 1]
+
+        piece_length = F.when(long_size <= MAX_WHOLE_ROW, F.size("short_cols")).otherwise(1)
+        pieces = (
+            pairs.select(
+                "*",
+                pick("row_1", "row_2").alias("short"),
+                each_slice(_page_count(short_size)).alias("page"),
+            )
+            .join(pages_as("short"), ["short", "page"], "left")
+            .withColumn("length", piece_length)
+            .withColumn("start", F.explode(F.sequence(F.lit(1), F.size("short_cols"), "length")))
+            .select(
+                *pairs.columns,
+                pick("row_2", "row_1").alias("long"),
+                _page_of(F.element_at("short_cols", F.col("start")), long_size).alias("page"),
+                "short_mean",
+                F.slice("short_cols", "start", "length").alias("short_cols"),
+                F.slice("short_stars", "start", "length").alias("short_stars"),
+            )
         )
-        cells = self.cells.select("row", "col", value, "row_size")
-        short_cells = cells.toDF("short", "col", "short_value", "short_size")
-        long_cells = cells.drop("row_size").toDF("long", "col", "long_value")
-        walked = fan_out(oriented, short_cells, "short", size="short_size", member="col")
-        return walked.join(long_cells, ["long", "col"]).select(
-            *pairs.columns,
-            "col",
-            pick("short_value", "long_value").alias("value_1"),
-            pick("long_value", "short_value").alias("value_2"),
+        # An outer explode keeps Spark from computing each intersection twice, once as a filter.
+        shared = F.explode_outer(F.array_intersect("long_cols", "short_cols"))
+        return (
+            pieces.join(pages_as("long"), ["long", "page"], "left")
+            .withColumn("col", shared)
+            .where(F.col("col").isNotNull())
+            .withColumns({f"{side}_stars": stars_at_col(side) for side in ("short", "long")})
+            .select(
+                *pairs.columns,
+                "col",
+                pick("short_stars", "long_stars").alias("stars_1"),
+                pick("short_mean", "long_mean").alias("mean_1"),
+                pick("long_stars", "short_stars").alias("stars_2"),
+                pick("long_mean", "short_mean").alias("mean_2"),
+            )
         )
 
 
-def deviation(mean: str = "row_mean") -> Column:
-    """A cell's stars less the mean of its whole row, or of its whole column."""
-    difference = F.col("stars") - F.col(mean)
+def deviation(stars: str = "stars", mean: str = "row_mean") -> Column:
+    """A cell's stars less the mean of its whole row."""
+    difference = F.col(stars) - F.col(mean)
     return F.when(F.abs(difference) < _SUMMATION_NOISE, 0.0).otherwise(difference)
 
 
 def correlation() -> Column:
-    """Aggregate over shared cells: the cosine of both rows' values, 0 if either norm is 0.
+    """Aggregate over shared cells: the cosine of both rows' deviations, 0 if either norm is 0.
 
-    With deviations as values this is a Pearson weight centred on each row's overall mean, unlike
-    ``corr``, which would centre on the shared cells alone.
+    This Pearson weight is centred on each row's overall mean; ``corr`` would centre on the shared
+    cells alone.
     """
-    first, second = F.col("value_1"), F.col("value_2")
+    first, second = deviation("stars_1", "mean_1"), deviation("stars_2", "mean_2")
     return cosine_of_sums(F.sum(first * second), F.sum(first * first), F.sum(second * second))
 
 
@@ -137,6 +192,14 @@ def jaccard() -> Column:
     return F.try_divide("shared", F.col("size_1") + F.col("size_2") - F.col("shared"))
 
 
+def _page_count(size: Column) -> Column:
+    return F.when(size <= MAX_WHOLE_ROW, 1).otherwise(slice_count(size, _SMALL_PAGE))
+
+
+def _page_of(col: Column, size: Column) -> Column:
+    return F.pmod(F.xxhash64(col), _page_count(size))
+
+
 def _axis(pairs: DataFrame, key: str, axis: str) -> DataFrame:
     totals = pairs.groupBy(key).agg(
         F.count("*").alias(f"{axis}_size"), F.avg("stars").alias(f"{axis}_mean")

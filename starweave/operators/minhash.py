@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 from starweave.functions.hashing import SEEDED_HASHES, AffineHashes, HashFamily, minhash
 from starweave.operators.copies import Copies
 from starweave.operators.ids import index_ids
-from starweave.operators.matrix import RatingMatrix
+from starweave.operators.matrix import PAIR_WITH_SIZES, RatingMatrix
 from starweave.operators.ratings import has_both_ids, rated_pairs
 from starweave.operators.similarity import (
-    PAIR_WITH_SIZES,
     check_threshold,
     jaccard_candidates,
     jaccard_pairs,

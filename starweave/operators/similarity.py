@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starweave.functions.pairs import swapped_unless
 from starweave.functions.scores import settle
-from starweave.operators.matrix import RatingMatrix, jaccard
+from starweave.operators.matrix import PAIR_WITH_SIZES, RatingMatrix, jaccard
 from starweave.plans.scratch import materialize
 from starweave.plans.skew import fan_out, lookup
 
@@ -20,8 +21,6 @@ from starweave.plans.skew import fan_out, lookup
 SIMILAR_THRESHOLD = 0.5
 NEIGHBOR_THRESHOLD = 0.3
 
-PAIR_WITH_SIZES = ("row_1", "size_1", "row_2", "size_2")
-
 _GRADES_PER_DOUBLING = 8
 # Filters are this much more lenient than the final test, so that rounding loses no pair.
 _LENIENCE = 1 - 1e-7
@@ -71,7 +70,7 @@ def jaccard_candidates(matrix: RatingMatrix, threshold: float, min_shared: int =
     size_1, size_2 = F.col("size_1"), F.col("size_2")
     is_ordered = (size_1 < size_2) | ((size_1 == size_2) & (F.col("row_1") < F.col("row_2")))
     can_reach = F.least("left_1", "left_2") >= overlap_needed(size_1 + size_2)
-    return lower_row_first(meetings.where(is_ordered & can_reach), "size").distinct()
+    return _distinct_pairs(meetings.where(is_ordered & can_reach))
 
 
 def count_shared(matrix: RatingMatrix, pairs: DataFrame) -> DataFrame:
@@ -102,8 +101,8 @@ def cosine_pairs(matrix: RatingMatrix, threshold: float) -> DataFrame:
     fuller = prefixes.where(F.col("left") >= lenient)
     meetings = _meetings(fuller, prefixes, ["row", "size", "left", "norm"])
     reachable = meetings.where(F.col("left_1") * F.col("left_2") >= lenient**2)
-    candidates = lower_row_first(reachable, "size", "norm").distinct()
-    product = F.col("value_1") * F.col("value_2") / (F.col("norm_1") * F.col("norm_2"))
+    candidates = _distinct_pairs(reachable, "norm_1", "norm_2")
+    product = F.col("stars_1") * F.col("stars_2") / (F.col("norm_1") * F.col("norm_2"))
     return (
         matrix.shared_cells(candidates)
         .groupBy("row_1", "row_2")
@@ -134,27 +133,9 @@ def score_requests(matrix: RatingMatrix, requests: DataFrame) -> DataFrame:
     )
 
 
-def lower_row_first(pairs: DataFrame, *attributes: str) -> DataFrame:
-    """Select ``row`` and the given attributes of both sides, swapped so that ``row_1 < row_2``."""
+def _distinct_pairs(meetings: DataFrame, *extra: str) -> DataFrame:
     in_order = F.col("row_1") < F.col("row_2")
-    return pairs.select(
-        [
-            F.when(in_order, F.col(f"{name}_{side}"))
-            .otherwise(F.col(f"{name}_{other}"))
-            .alias(f"{name}_{side}")
-            for side, other in ((1, 2), (2, 1))
-            for name in ("row", *attributes)
-        ]
-    )
-
-
-def both_directions(pairs: DataFrame) -> DataFrame:
-    """Each pair as it is, and once more with its ``_1`` and ``_2`` columns swapped."""
-    opposite = {"_1": "_2", "_2": "_1"}
-    mirrored = [
-        F.col(name[:-2] + opposite.get(name[-2:], name[-2:])).alias(name) for name in pairs.columns
-    ]
-    return pairs.select(F.inline(F.array(F.struct(*pairs.columns), F.struct(*mirrored))))
+    return meetings.select(swapped_unless(in_order, [*PAIR_WITH_SIZES, *extra])).distinct()
 
 
 def _with_weight_left(matrix: RatingMatrix, weight: Column) -> DataFrame:

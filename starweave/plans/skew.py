@@ -77,4 +77,4 @@ def repeat_for_each(rows: DataFrame, labels: DataFrame, row_key: str) -> DataFra
 def spread(frame: DataFrame, key: str) -> DataFrame:
     """Repartition a scan that has too few splits to occupy the cluster; leave others as they are."""
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores, key) if frame.rdd.getNumPartitions() < cores else frame
+    return frame.repartition(cores, key) if frame.rdd.getNumPartitions() <= cores else frame

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starweave.operators.matrix import RatingMatrix
-from starweave.operators.ratings import latest_ratings, rated_pairs
+from starweave.operators.ratings import latest_ratings, rated_pairs, usable_ratings
+from starweave.plans.scratch import materialize
+from starweave.plans.skew import spread
 from starweave.sources.profiles import read_catalog_stars
 from starweave.sources.tables import read_table, table_path
 
@@ -14,6 +16,11 @@ def latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_ratings(read_table(spark, data_dir, "ratings"))
 
 
+def training_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usable ratings, laid out for a fit that reads them many times."""
+    return materialize(spread(usable_ratings(read_table(spark, data_dir, "ratings")), "seq"))
+
+
 def rater_sets(spark: SparkSession, data_dir: str) -> RatingMatrix:
     """Businesses by users, with a cell wherever there is a row, whatever its stars."""
     return RatingMatrix.by_business(rated_pairs(read_table(spark, data_dir, "ratings")))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starweave.models import biases
 from starweave.plans.scratch import scratch_path
+from starweave.queries import inputs
 from starweave.sources.tables import read_table, stream_table
 from starweave.streaming import feed, ingest, scoring
 
@@ -48,7 +49,7 @@ def stream_minhash_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_score_probes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stream of probes answered from a stored bias model."""
     model_path, output = scratch_path(spark, "model"), scratch_path(spark, "answers")
-    biases.fit(read_table(spark, data_dir, "ratings")).save(model_path)
+    biases.fit(inputs.training_ratings(spark, data_dir)).save(model_path)
     scoring.score_probes(stream_table(spark, data_dir, "probes"), model_path, output).awaitTermination()
     return scoring.predictions(spark, output)
 
