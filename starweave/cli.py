@@ -159,14 +159,14 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     args = build_parser().parse_args(argv)
     if args.run is None:
         for name, query in named_queries().items():
             print(f"{name}: {inspect.getdoc(query)}")
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    spark = build_session(args.master)
+    spark = spark or build_session(args.master)
     try:
         print(json.dumps(args.run(spark, args), indent=2))
     finally:

@@ -49,10 +49,16 @@ def solve_factors(
 
 
 def alternate(
-    ratings: DataFrame, users: DataFrame, rank: int, iterations: int, regularization: float
+    ratings: DataFrame, start: DataFrame, rank: int, iterations: int, regularization: float
 ) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """Yield the user and business factors after each iteration, starting from the given users."""
+    """Yield the user and business factors after each iteration.
+
+    ``start`` holds the initial factors of one kind of id, which each iteration solves last.
+    """
+    order = PAIR if "business_id" in start.columns else PAIR[::-1]
+    solved, newest = {}, start
     for _ in range(iterations):
-        businesses = materialize(solve_factors(ratings, "business_id", users, rank, regularization))
-        users = materialize(solve_factors(ratings, "user_id", businesses, rank, regularization))
-        yield users, businesses
+        for key in order:
+            newest = materialize(solve_factors(ratings, key, newest, rank, regularization))
+            solved[key] = newest
+        yield solved["user_id"], solved["business_id"]

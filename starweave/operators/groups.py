@@ -33,7 +33,8 @@ def similarity_groups(matrix: RatingMatrix, threshold: float) -> DataFrame:
         .select("row", F.coalesce("root", "leader").alias("root"), link_count.alias("link_count"))
         .where(F.col("link_count") > 0)
     )
-    return lookup(linked, linked.groupBy("root").agg(F.count("*").alias("group_size")), "root")
+    sizes = linked.groupBy("root").agg(F.count("*").alias("group_size"))
+    return lookup(linked, sizes, "root").select("row", "root", "group_size", "link_count")
 
 
 def component_roots(edges: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import json
 from typing import Any
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -26,6 +27,12 @@ def require_inputs(spark: SparkSession, *paths: str) -> None:
             raise FileNotFoundError(f"no such input: {path}")
 
 
+def fingerprint(spark: SparkSession, path: str) -> int | None:
+    """A number that changes when a file under the path is added, removed or rewritten."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names of the entries of a folder; empty if it does not exist."""
     filesystem, location = _resolve(spark, folder)

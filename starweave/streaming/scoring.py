@@ -20,7 +20,7 @@ from starweave.streaming.sinks import KeyedTable, append_rows, handle_batches
 MATCH_WINDOW = timedelta(days=7)
 
 _PREDICTIONS = "seq BIGINT, user_id STRING, business_id STRING, prediction DOUBLE"
-_ERROR_SUMS = KeyedTable(
+ERROR_SUMS = KeyedTable(
     "daily_errors",
     ("scorer", "rated_day"),
     "scorer STRING, rated_day DATE, match_count BIGINT, squared_errors DOUBLE, "
@@ -62,14 +62,14 @@ def monitor_errors(
 
     def add_to_totals(batch: DataFrame, batch_id: int) -> None:
         error = F.col("score") - F.col("stars")
-        gained = batch.groupBy(*_ERROR_SUMS.keys).agg(
+        gained = batch.groupBy(*ERROR_SUMS.keys).agg(
             F.count("*").alias("match_count"),
             F.sum(error * error).alias("squared_errors"),
             *band_counts(error),
         )
-        so_far = _ERROR_SUMS.read(batch.sparkSession, output_path, before=batch_id)
-        sums = (F.sum(name).alias(name) for name in gained.drop(*_ERROR_SUMS.keys).columns)
-        _ERROR_SUMS.upsert(gained.unionByName(so_far).groupBy(*_ERROR_SUMS.keys).agg(*sums), batch_id, output_path)
+        so_far = ERROR_SUMS.read(batch.sparkSession, output_path, before=batch_id)
+        sums = (F.sum(name).alias(name) for name in gained.drop(*ERROR_SUMS.keys).columns)
+        ERROR_SUMS.upsert(gained.unionByName(so_far).groupBy(*ERROR_SUMS.keys).agg(*sums), batch_id, output_path)
 
     return handle_batches(matches, "append", add_to_totals, output_path, interval)
 
@@ -77,4 +77,4 @@ def monitor_errors(
 def daily_errors(spark: SparkSession, output_path: str) -> DataFrame:
     """Per scorer and UTC day of the rating: matches, RMSE and error bands so far."""
     rmse = F.sqrt(F.col("squared_errors") / F.col("match_count")).alias("rmse")
-    return _ERROR_SUMS.read(spark, output_path).select(*_ERROR_SUMS.keys, "match_count", rmse, *BAND_COLUMNS)
+    return ERROR_SUMS.read(spark, output_path).select(*ERROR_SUMS.keys, "match_count", rmse, *BAND_COLUMNS)

@@ -11,7 +11,7 @@ pytest.register_assert_rewrite("tests.support")
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
-        "local[4]",
+        "local[8]",
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -20,8 +20,13 @@ def spark(tmp_path_factory):
             "spark.ui.showConsoleProgress": "false",
             # Results must not depend on the time zone, so the tests run far from UTC.
             "spark.sql.session.timeZone": "Pacific/Auckland",
-            # On tables this small, compiling costs more time than it saves.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            # On tables this small, compiling and bookkeeping take longer than the work.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            ),
+            "spark.buffer.pageSize": "1m",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.codegen.wholeStage": "false",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
         },

@@ -1,7 +1,9 @@
 """Building small frames, and comparing results."""
 
+import io
 import math
 from collections import defaultdict
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -10,6 +12,35 @@ import pytest
 
 from starweave.sources.tables import RATINGS, small_table
 
+# Turns off the shortcuts that Spark takes on small tables.
+AS_ON_LARGE_TABLES = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
+
+@contextmanager
+def spark_settings(spark, settings):
+    previous = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in previous.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def executed_plan(result):
+    """Run the query and return its final physical plan."""
+    result.collect()
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain()
+    return text.getvalue()
+
 
 def frame(spark, schema, rows):
     names = [field.split()[0] for field in schema.split(", ")]

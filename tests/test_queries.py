@@ -1,5 +1,7 @@
 """Each query with an exact result against its brute-force SQL, on ordinary, odd and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from starweave.queries import (
@@ -21,7 +23,7 @@ from starweave.queries import (
     streams_sql,
 )
 from starweave.queries.listing import named_queries
-from tests.support import assert_matches_sql, records
+from tests.support import assert_same_rows, run_sql
 
 STATEMENTS = {
     end_to_end.similar_businesses_classic_job: end_to_end_sql.CLASSIC_SIMILAR_PAIRS,
@@ -91,13 +93,33 @@ SUMMARY_ROWS = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The selected queries, run side by side: on tables this small each mostly waits for planning."""
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+
+    def run(query, data_dir):
+        return query(spark, data_dir).toArrow()
+
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {
+        (case["query"], case["tables"]): pool.submit(run, case["query"], request.getfixturevalue(case["tables"]))
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("tables", ["small_dir", "odd_dir", "empty_dir"])
 @pytest.mark.parametrize("query", STATEMENTS)
-def test_query_matches_its_sql(spark, request, query, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(query(spark, data_dir), STATEMENTS[query], data_dir)
+def test_query_matches_its_sql(results, request, query, tables):
+    actual = results[query, tables].result()
+    expected = run_sql(STATEMENTS[query], request.getfixturevalue(tables))
+    assert actual.column_names == expected.column_names
+    assert_same_rows(actual.to_pylist(), expected.to_pylist())
+    assert len(actual) > 0 or tables == "empty_dir"
 
 
+@pytest.mark.parametrize("tables", ["empty_dir"])
 @pytest.mark.parametrize("query", [q for q in named_queries().values() if q not in STATEMENTS])
-def test_query_without_sql_accepts_empty_tables(spark, empty_dir, query):
-    assert len(records(query(spark, empty_dir))) == SUMMARY_ROWS.get(query, 0)
+def test_query_without_sql_accepts_empty_tables(results, query, tables):
+    assert len(results[query, tables].result()) == SUMMARY_ROWS.get(query, 0)
