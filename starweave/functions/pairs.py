@@ -15,6 +15,14 @@ def chooser(condition: Column) -> Callable[[str, str], Column]:
     return lambda first, second: F.when(condition, F.col(first)).otherwise(F.col(second))
 
 
+def first_sorts_before(attribute: str, *tie_breakers: str) -> Column:
+    """True where side 1 precedes side 2, comparing the attributes in turn."""
+    first, second = F.col(f"{attribute}_1"), F.col(f"{attribute}_2")
+    if not tie_breakers:
+        return first < second
+    return (first < second) | ((first == second) & first_sorts_before(*tie_breakers))
+
+
 def mirrored(name: str) -> str:
     """The same column of the other side. A name without a side stays as it is."""
     return name[:-2] + _OPPOSITE.get(name[-2:], name[-2:])

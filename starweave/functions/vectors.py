@@ -25,6 +25,11 @@ def norm(vector: Column | str) -> Column:
     return F.sqrt(dot(vector, vector))
 
 
+def mean_vector(vectors: str, length: int) -> Column:
+    """Aggregate: the element-wise mean of a column of known length."""
+    return F.array(*(F.avg(F.col(vectors)[i]) for i in range(length)))
+
+
 def has_direction(vector_norm: Column) -> Column:
     """False for the norm of a null, empty or zero vector, or one with a non-finite element."""
     return is_finite(vector_norm) & (vector_norm > 0)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starweave.jobs.output import JobOutput
 from starweave.operators import ids
+from starweave.operators.ratings import ID_COLUMNS
 from starweave.plans.concurrency import write_tables
 from starweave.sources.versions import VersionedFolder
 
@@ -38,7 +39,7 @@ def encode_datasets(ratings: DataFrame, probes: DataFrame, output_path: str) ->
     """
     spark = ratings.sparkSession
     entries = ids.index_both_kinds(ratings)
-    users, rated = (entries.where(F.col("kind") == kind).drop("kind") for kind in ("user", "business"))
+    users, rated = (entries.where(F.col("kind") == kind).drop("kind") for kind in ID_COLUMNS)
     rows = ratings.withColumn("dataset", F.lit("train")).unionByName(
         probes.withColumn("dataset", F.lit("probe"))
     )

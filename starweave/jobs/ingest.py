@@ -54,7 +54,8 @@ def load_catalog(spark: SparkSession, input_path: str, table_path: str) -> JobOu
     """Publish the tables ``businesses``, with each one's current record, and ``quarantine``."""
     require_inputs(spark, input_path)
     parsed = profiles.parse_business_lines(read_lines(spark, input_path))
-    parsed = materialize(parsed.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line"))))
+    text_if_rejected = F.when(F.col("reason").isNotNull(), F.col("line"))
+    parsed = materialize(parsed.withColumn("line", text_if_rejected))
     with VersionedFolder(spark, table_path).publish() as folder:
         write_tables(
             folder,

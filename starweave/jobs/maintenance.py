@@ -43,7 +43,9 @@ def refresh_rating_store(feed: DataFrame, store_path: str) -> JobOutput:
     stored, stats = before.table("ratings"), before.table("business_stats")
     with VersionedFolder(spark, store_path).publish() as folder:
         changes, _ = write_tables(
-            folder, rating_changes=feeds.feed_changes(stored, feed), ignored=feed.where(~is_usable())
+            folder,
+            rating_changes=feeds.feed_changes(stored, feed),
+            ignored=feed.where(~is_usable()),
         )
         stats_changes = feeds.stats_changes(stats, changes)
         write_tables(
@@ -61,7 +63,7 @@ def create_pair_store(
     """Publish all similar ``pairs`` of businesses, and the ``raters`` that they rest on."""
     spark = ratings.sparkSession
     with VersionedFolder(spark, store_path).publish() as folder:
-        matrix = RatingMatrix.by_business(write_table(rated_pairs(ratings), f"{folder}/raters"))
+        matrix = RatingMatrix.of_table(write_table(rated_pairs(ratings), f"{folder}/raters"))
         write_table(_named(matrix, jaccard_pairs(matrix, threshold)), f"{folder}/pairs")
         write_report(spark, folder, {"threshold": threshold})
     return JobOutput(spark, folder)
@@ -74,11 +76,12 @@ def refresh_pair_store(feed: DataFrame, store_path: str) -> JobOutput:
     """
     spark = feed.sparkSession
     before = JobOutput.current(spark, store_path)
-    raters, pairs, threshold = before.table("raters"), before.table("pairs"), before.report()["threshold"]
+    raters, pairs = before.table("raters"), before.table("pairs")
+    threshold = before.report()["threshold"]
     gained = materialize(rated_pairs(feed).join(raters, list(PAIR), "left_anti"))
     touched = gained.select("business_id").distinct()
     with VersionedFolder(spark, store_path).publish() as folder:
-        matrix = RatingMatrix.by_business(write_table(raters.unionByName(gained), f"{folder}/raters"))
+        matrix = RatingMatrix.of_table(write_table(raters.unionByName(gained), f"{folder}/raters"))
         fresh = jaccard_pairs_around(matrix, matrix.rows.join(touched, "business_id"), threshold)
         untouched = pairs
         for key in _BUSINESS_PAIR:

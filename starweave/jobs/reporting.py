@@ -16,7 +16,7 @@ from starweave.sources.versions import VersionedFolder
 
 
 def export_predictions(probes: DataFrame, scores: DataFrame, output_path: str) -> JobOutput:
-    """Publish ``predictions``: one CSV folder per scorer, with a line for each probe with both ids."""
+    """Publish ``predictions``: a CSV folder per scorer, with a line per probe that has ids."""
     spark = probes.sparkSession
     lines = scorers.attach_predictions(probes.where(has_both_ids()), scorers.current_scores(scores))
     with VersionedFolder(spark, output_path).publish() as folder:
@@ -35,7 +35,8 @@ def publish_evaluation(probes: DataFrame, scores: DataFrame, output_path: str) -
 
 def publish_rater_sketches(sources: Mapping[str, DataFrame], output_path: str) -> JobOutput:
     """Publish the table ``sketches``: one summary of bounded size per business and named source."""
-    sketches = reduce(DataFrame.unionByName, (rater_sketches(rows, name) for name, rows in sources.items()))
+    by_source = (rater_sketches(rows, name) for name, rows in sources.items())
+    sketches = reduce(DataFrame.unionByName, by_source)
     with VersionedFolder(sketches.sparkSession, output_path).publish() as folder:
         sketches.write.parquet(f"{folder}/sketches")
     return JobOutput(sketches.sparkSession, folder)

@@ -37,6 +37,6 @@ def find_similar_businesses(
             pairs.count,
             lambda: write_table(rating_files.rejected_lines(parsed), f"{folder}/rejected").count(),
         )
-        report = {"threshold": threshold, "pair_count": pair_count, "rejected_count": rejected_count}
-        write_report(spark, folder, report)
+        counts = {"pair_count": pair_count, "rejected_count": rejected_count}
+        write_report(spark, folder, {"threshold": threshold, **counts})
     return JobOutput(spark, folder)

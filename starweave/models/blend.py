@@ -51,4 +51,5 @@ def fit(training: DataFrame, penalty: float = 1.0) -> Blend:
         return Blend(None, {})
     scatter = count * np.array(covariances)
     weights = np.linalg.solve(scatter[:, :-1] + penalty * np.eye(len(INPUTS)), scatter[:, -1])
-    return Blend(float(means[-1] - weights @ means[:-1]), dict(zip(INPUTS, weights.tolist(), strict=True)))
+    intercept = float(means[-1] - weights @ means[:-1])
+    return Blend(intercept, dict(zip(INPUTS, weights.tolist(), strict=True)))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -15,50 +16,53 @@ from starweave.plans.scratch import materialize
 from starweave.plans.skew import lookup
 
 
-def solve_factors(
-    ratings: DataFrame, key: str, others: DataFrame, rank: int, regularization: float
-) -> DataFrame:
-    """The best ``factors`` for each value of ``key``, given the factors of the other kind of id.
+@dataclass(frozen=True)
+class Ridge:
+    """Minimizes squared errors plus ``regularization * rating_count`` times the squared norm."""
 
-    They minimize the squared errors plus ``regularization * rating_count`` times their squared
-    norm. The normal equations are plain sums, which combine before the shuffle, so an id with a
-    third of all ratings costs no more than any other.
-    """
-    (other_key,) = set(PAIR) - {key}
-    upper = np.triu_indices(rank)
-    gram_sums = ", ".join(f"sum(factors[{i}] * factors[{j}])" for i, j in zip(*upper, strict=True))
-    moment_sums = ", ".join(f"sum(factors[{i}] * stars)" for i in range(rank))
+    rank: int
+    regularization: float
 
-    @F.arrow_udf("array<double>")
-    def solve(counts: pa.Array, grams: pa.Array, moments: pa.Array) -> pa.Array:
-        systems = np.empty((len(counts), rank, rank))
-        systems[:, upper[0], upper[1]] = systems[:, upper[1], upper[0]] = to_matrix(grams)
-        systems += regularization * counts.to_numpy()[:, None, None] * np.eye(rank)
-        return from_matrix(np.linalg.solve(systems, to_matrix(moments)[:, :, None])[:, :, 0])
+    def solve(self, ratings: DataFrame, fixed: DataFrame) -> DataFrame:
+        """The best ``factors`` for one kind of id, given the ``fixed`` factors of the other.
 
-    return (
-        lookup(ratings, others.select(other_key, "factors"), other_key)
-        .groupBy(key)
-        .agg(
-            F.count("*").alias("rating_count"),
-            F.expr(f"array({gram_sums})").alias("gram"),
-            F.expr(f"array({moment_sums})").alias("moments"),
-        )
-        .select(key, "rating_count", solve("rating_count", "gram", "moments").alias("factors"))
-    )
+        The normal equations are plain sums, which combine before the shuffle, so an id with a
+        third of all ratings is no harder than any other.
+        """
+        key, fixed_key = PAIR if "business_id" in fixed.columns else PAIR[::-1]
+        rank, penalty = self.rank, self.regularization * np.eye(self.rank)
+        rows, columns = np.triu_indices(rank)
+        gram = (f"sum(factors[{i}] * factors[{j}])" for i, j in zip(rows, columns, strict=True))
+        moment = (f"sum(factors[{i}] * stars)" for i in range(rank))
+
+        @F.arrow_udf("array<double>")
+        def solve_batch(counts: pa.Array, grams: pa.Array, moments: pa.Array) -> pa.Array:
+            systems = np.empty((len(counts), rank, rank))
+            systems[:, rows, columns] = systems[:, columns, rows] = to_matrix(grams)
+            systems += counts.to_numpy()[:, None, None] * penalty
+            return from_matrix(np.linalg.solve(systems, to_matrix(moments)[:, :, None])[:, :, 0])
 
+        return (
+            lookup(ratings, fixed.select(fixed_key, "factors"), fixed_key)
+            .groupBy(key)
+            .agg(
+                F.count("*").alias("rating_count"),
+                F.expr(f"array({', '.join(gram)})").alias("gram"),
+                F.expr(f"array({', '.join(moment)})").alias("moment"),
+            )
+            .withColumn("factors", solve_batch("rating_count", "gram", "moment"))
+            .drop("gram", "moment")
+        )
 
-def alternate(
-    ratings: DataFrame, start: DataFrame, rank: int, iterations: int, regularization: float
-) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """Yield the user and business factors after each iteration.
+    def alternate(
+        self, ratings: DataFrame, start: DataFrame, iterations: int
+    ) -> Iterator[tuple[DataFrame, DataFrame]]:
+        """Yield the user and business factors after each iteration.
 
-    ``start`` holds the initial factors of one kind of id, which each iteration solves last.
-    """
-    order = PAIR if "business_id" in start.columns else PAIR[::-1]
-    solved, newest = {}, start
-    for _ in range(iterations):
-        for key in order:
-            newest = materialize(solve_factors(ratings, key, newest, rank, regularization))
-            solved[key] = newest
-        yield solved["user_id"], solved["business_id"]
+        ``start`` holds the initial factors of one kind of id, which each iteration solves last.
+        """
+        last = start
+        for _ in range(iterations):
+            first = materialize(self.solve(ratings, last))
+            last = materialize(self.solve(ratings, first))
+            yield (first, last) if "user_id" in first.columns else (last, first)

@@ -1,0 +1,73 @@
+"""The dense 32-bit numbers under which MLlib knows users and businesses.
+
+MLlib keeps all ratings of a number in one task. An id with very many ratings therefore gets
+several consecutive numbers, or *slots*, and its ratings are dealt out among them.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from starweave.operators.ratings import ID_COLUMNS, PAIR, by_kind, usable_ratings
+from starweave.plans.ranking import number_rows
+from starweave.plans.scratch import materialize
+from starweave.plans.skew import each_slice, lookup, slice_count
+
+MAX_RATINGS_PER_SLOT = 500_000
+
+
+@dataclass(frozen=True)
+class Slots:
+    """``table`` has ``kind, entity_id, rating_count, shards, shard, slot``."""
+
+    table: DataFrame
+    rating_count: int
+    slot_count: int
+    has_split_ids: bool
+
+    @classmethod
+    def assign(cls, ratings: DataFrame, max_ratings: int = MAX_RATINGS_PER_SLOT) -> Slots:
+        """Slots follow the order of the ids, so a seed gives the same fit on any cluster."""
+        sharded = (
+            by_kind(usable_ratings(ratings))
+            .groupBy("kind", "entity_id")
+            .agg(F.count("*").alias("rating_count"))
+            .withColumn("shards", slice_count(F.col("rating_count"), max_ratings))
+            .withColumn("shard", each_slice(F.col("shards")))
+        )
+        table = materialize(number_rows(sharded, ["entity_id", "shard"], ["kind"], name="slot"))
+        once_per_user = (F.col("kind") == "user") & (F.col("shard") == 0)
+        rating_count, slot_count, has_split_ids = table.agg(
+            F.sum(F.when(once_per_user, F.col("rating_count"))),
+            F.max("slot") + 1,
+            F.max("shards") > 1,
+        ).first()
+        return cls(table, rating_count or 0, slot_count or 0, bool(has_split_ids))
+
+    def encode(self, ratings: DataFrame) -> DataFrame:
+        """The ratings as ``stars, user_slot, business_slot``."""
+        salt = F.xxhash64(*ratings.drop("stars").columns)
+        coded = ratings.select(*PAIR, "stars", salt.alias("salt"))
+        slot = (F.col("slot") + F.pmod("salt", "shards")).cast("int")
+        for kind, key in ID_COLUMNS.items():
+            firsts = self._of(kind).where(F.col("shard") == 0).select(key, "slot", "shards")
+            coded = lookup(coded, firsts, key).withColumn(f"{kind}_slot", slot)
+            coded = coded.drop(key, "slot", "shards")
+        return coded
+
+    def decode(self, factors: DataFrame, kind: str) -> DataFrame:
+        """MLlib's factors under their ids: one row per slot, marked if the id ``is_split``."""
+        named = factors.toDF("slot", "factors").join(self._of(kind), "slot")
+        return named.select(
+            ID_COLUMNS[kind],
+            "rating_count",
+            F.col("factors").cast("array<double>"),
+            (F.col("shards") > 1).alias("is_split"),
+        )
+
+    def _of(self, kind: str) -> DataFrame:
+        own = self.table.where(F.col("kind") == kind)
+        return own.withColumnRenamed("entity_id", ID_COLUMNS[kind])

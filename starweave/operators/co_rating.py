@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starweave.functions.pairs import both_directions, swapped_unless
+from starweave.functions.pairs import both_directions, first_sorts_before, swapped_unless
 from starweave.functions.scores import settle
 from starweave.operators.copies import Copies
 from starweave.operators.matrix import (
@@ -32,7 +32,9 @@ def correlated_pairs(matrix: RatingMatrix) -> DataFrame:
     pairs at all. Only the less popular of a pair's two anchors can be shared; it is looked up.
     """
     cells = matrix.cells.withColumn("value", deviation())
-    at_anchor = cells.select("row", "col", "value", F.lit(True))
+    at_anchor = cells.select("row", "col", "value", F.lit(True)).toDF(
+        "row_2", "anchor_1", "value_2", "has_anchor"
+    )
     first, second = F.col("anchor_value_1"), F.col("value_2")
 
     def completed(partial_sum: str, term: Column) -> Column:
@@ -45,7 +47,7 @@ def correlated_pairs(matrix: RatingMatrix) -> DataFrame:
     )
     return (
         _sums_without_anchors(cells, matrix.anchors())
-        .join(at_anchor.toDF("row_2", "anchor_1", "value_2", "has_anchor"), ["row_2", "anchor_1"], "left")
+        .join(at_anchor, ["row_2", "anchor_1"], "left")
         .withColumn("shared", completed("shared", F.lit(1)))
         .where(F.col("shared") >= 2)
         .select(
@@ -67,11 +69,10 @@ def _sums_without_anchors(cells: DataFrame, anchors: DataFrame) -> DataFrame:
     side_1, side_2 = (
         inner.toDF("col", "col_size", *(f"{name}_{side}" for name in attributes)) for side in (1, 2)
     )
-    rank_1, rank_2 = (F.array(f"anchor_size_{side}", f"anchor_{side}", f"row_{side}") for side in (1, 2))
     first, second = F.col("value_1"), F.col("value_2")
     return (
         fan_out(side_1, side_2, "col", size="col_size", member="row_2")
-        .where(rank_1 < rank_2)
+        .where(first_sorts_before("anchor_size", "anchor", "row"))
         .groupBy(*PAIR_WITH_SIZES, "anchor_1", "anchor_value_1")
         .agg(
             F.count("*").alias("shared"),
@@ -117,7 +118,8 @@ def _search(matrix: RatingMatrix, k: int) -> DataFrame:
         return top_k(scored, ["row_1"], [F.desc("similarity"), "row_2"], k)
 
     sharing_several = materialize(best(correlated_pairs(matrix).select(both_directions(_OVERLAP))))
-    bars = sharing_several.where(F.col("place") == k).select("row_1", F.col("similarity").alias("bar"))
+    last_places = sharing_several.where(F.col("place") == k)
+    bars = last_places.select("row_1", F.col("similarity").alias("bar"))
     cells = matrix.cells.select("col", "row", "row_size")
     asking = lookup(cells.toDF("col", "row_1", "size_1"), bars, "row_1", "left").fillna({"bar": 0})
     hopeful = asking.where(1 / F.col("size_1") >= F.col("bar"))

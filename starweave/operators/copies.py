@@ -46,5 +46,6 @@ class Copies:
     def with_counts(self, pairs: DataFrame) -> DataFrame:
         """Add ``copies_1`` and ``copies_2`` to pairs of leaders."""
         for side in (1, 2):
-            pairs = lookup(pairs, self.groups().toDF(f"row_{side}", f"copies_{side}"), f"row_{side}")
+            counts = self.groups().toDF(f"row_{side}", f"copies_{side}")
+            pairs = lookup(pairs, counts, f"row_{side}")
         return pairs

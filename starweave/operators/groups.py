@@ -72,5 +72,5 @@ def _small_star(links: DataFrame) -> DataFrame:
 def _is_flat(links: DataFrame) -> bool:
     """True when each node that points to a lower one has no other link."""
     ends = links.select(F.posexplode(F.array("low", "high")).alias("points_down", "node"))
-    nodes = ends.groupBy("node").agg(F.max("points_down").alias("points_down"), F.count("*").alias("links"))
-    return nodes.where((F.col("points_down") == 1) & (F.col("links") > 1)).isEmpty()
+    is_unsettled = (F.max("points_down") == 1) & (F.count("*") > 1)
+    return ends.groupBy("node").agg(is_unsettled.alias("unsettled")).where("unsettled").isEmpty()

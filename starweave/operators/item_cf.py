@@ -23,12 +23,13 @@ def predict(latest: DataFrame, probes: DataFrame, default: float = COLD_START_ST
     opening run of equal stars matters, so no probe is ever joined with a whole history.
     """
     latest = materialize(latest)
-    means = rating_stats(latest, "business_id").select("business_id", F.col("mean_stars").alias("mean"))
-    known = lookup(lookup(probes, means, "business_id", "left"), _opening_runs(latest), "user_id", "left")
-    skipped = F.when(F.col("opening_stars") == F.col("mean"), F.col("opening_length")).otherwise(0)
-    rest = F.try_divide(F.col("stars_total") - skipped * F.col("mean"), F.col("rating_count") - skipped)
-    is_cold = F.col("mean").isNull() | F.col("rating_count").isNull()
-    prediction = F.when(is_cold, default).otherwise(F.coalesce(rest, "mean"))
+    means = rating_stats(latest, "business_id").select("business_id", "mean_stars")
+    known = lookup(probes, means, "business_id", "left")
+    known = lookup(known, _opening_runs(latest), "user_id", "left")
+    mean, count = F.col("mean_stars"), F.col("rating_count")
+    skipped = F.when(F.col("opening_stars") == mean, F.col("opening_length")).otherwise(0)
+    rest = F.try_divide(F.col("stars_total") - skipped * mean, count - skipped)
+    prediction = F.when(mean.isNull() | count.isNull(), default).otherwise(F.coalesce(rest, mean))
     return known.select(*probes.columns, prediction.alias("prediction"))
 
 

@@ -111,7 +111,9 @@ def predict_relaxed(
     )
 
 
-def recommend(matrix: RatingMatrix, k: int = 10, threshold: float = NEIGHBOR_THRESHOLD) -> DataFrame:
+def recommend(
+    matrix: RatingMatrix, k: int = 10, threshold: float = NEIGHBOR_THRESHOLD
+) -> DataFrame:
     """Up to ``k`` unrated neighbours of the businesses that each user rated.
 
     Gives ``user_id, place, business_id, prediction, evidence``, ordered by the similarity-weighted
@@ -120,18 +122,20 @@ def recommend(matrix: RatingMatrix, k: int = 10, threshold: float = NEIGHBOR_THR
     copies = Copies.of(matrix)
     links, tallies = _links_and_tallies(matrix, copies, threshold)
     evidence = F.sum(F.col("similarity") * F.col("rated"))
+    weighted_stars = F.sum(F.col("similarity") * F.col("stars_total"))
     already_rated = F.when(F.col("leader") == F.col("other"), F.col("rated")).otherwise(0)
     liked_groups = (
         fan_out(lookup(tallies, _degrees(links), "leader"), links, "leader", "degree", "other")
         .groupBy("col", "other")
         .agg(
-            settle(F.sum(F.col("similarity") * F.col("stars_total")) / evidence).alias("prediction"),
+            settle(weighted_stars / evidence).alias("prediction"),
             settle(evidence).alias("evidence"),
             F.sum(already_rated).alias("already_rated"),
         )
     )
     # Copies score alike, so only the first k unrated ones of a group can make the list.
-    members = number_rows(copies.members.select(F.col("leader").alias("other"), "row"), ["row"], ["other"])
+    by_group = copies.members.select(F.col("leader").alias("other"), "row")
+    members = number_rows(by_group, ["row"], within=["other"])
     candidates = fan_out_first(liked_groups, members, "other", F.col("already_rated") + k).join(
         matrix.cells, ["row", "col"], "left_anti"
     )

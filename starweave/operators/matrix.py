@@ -12,7 +12,7 @@ from starweave.functions.pairs import chooser
 from starweave.plans.concurrency import materialize_together
 from starweave.plans.ranking import with_ordered_code
 from starweave.plans.scratch import materialize
-from starweave.plans.skew import each_slice, lookup, slice_count
+from starweave.plans.skew import fan_out, lookup, slice_count
 
 PAIR_WITH_SIZES = ("row_1", "size_1", "row_2", "size_2")
 
@@ -46,8 +46,14 @@ class RatingMatrix:
     @classmethod
     def by_business(cls, pairs: DataFrame) -> RatingMatrix:
         """Build from one row per user and business. Without ``stars`` the rows are plain sets."""
-        stars = F.col("stars") if "stars" in pairs.columns else F.lit(None).cast("double")
-        pairs = materialize(pairs.select("user_id", "business_id", stars.alias("stars")))
+        wanted = [name for name in ("user_id", "business_id", "stars") if name in pairs.columns]
+        return cls.of_table(materialize(pairs.select(wanted)))
+
+    @classmethod
+    def of_table(cls, pairs: DataFrame) -> RatingMatrix:
+        """Like ``by_business`` for pairs that are already stored, and so cheap to read again."""
+        if "stars" not in pairs.columns:
+            pairs = pairs.withColumn("stars", F.lit(None).cast("double"))
         rows, cols = materialize_together(
             _axis(pairs, "business_id", "row"), _axis(pairs, "user_id", "col")
         )
@@ -100,22 +106,28 @@ class RatingMatrix:
             F.col("col").alias("anchor"),
             deviation().alias("anchor_value"),
         )
-        rows = self.cells.groupBy("row").agg(F.max(cell).alias("top"), F.sum("col_size").alias("reach"))
-        return rows.select("row", "top.*", "reach")
+        return (
+            self.cells.groupBy("row")
+            .agg(F.max(cell).alias("top"), F.sum("col_size").alias("reach"))
+            .select("row", "top.*", "reach")
+        )
 
     @cached_property
     def pages(self) -> DataFrame:
-        """The rows as arrays of bounded length: ``row, page, row_mean, cols, stars``."""
-        page = _page_of(F.col("col"), F.col("row_size")).alias("page")
-        packed = self.cells.groupBy("row", page, "row_mean").agg(
-            F.collect_list(F.struct("col", "stars")).alias("cells")
-        )
-        return materialize(
-            packed.select("row", "page", "row_mean", F.col("cells.col").alias("cols"), "cells.stars")
+        """The rows as arrays of bounded length: ``row, page, pages, mean, cols, stars``."""
+        size = F.col("row_size")
+        keyed = self.cells.groupBy(
+            "row",
+            _page_of(F.col("col"), size).alias("page"),
+            _page_count(size).alias("pages"),
+            F.col("row_mean").alias("mean"),
         )
+        packed = keyed.agg(F.collect_list(F.struct("col", "stars")).alias("cells"))
+        arrays = {"cols": F.col("cells.col"), "stars": F.col("cells.stars")}
+        return materialize(packed.withColumns(arrays).drop("cells"))
 
     def shared_cells(self, pairs: DataFrame) -> DataFrame:
-        """One row per pair and ``col`` in which both have a cell: ``stars_1, mean_1, stars_2, mean_2``.
+        """One row per pair and shared ``col``, with ``stars_1, mean_1, stars_2, mean_2``.
 
         ``pairs`` has ``row_1, size_1, row_2, size_2``; other columns are passed on. The shorter row
         travels to the longer one: in one piece if that has a single page, and otherwise each cell
@@ -125,19 +137,18 @@ class RatingMatrix:
         short_size, long_size = F.least("size_1", "size_2"), F.greatest("size_1", "size_2")
 
         def pages_as(side: str) -> DataFrame:
-            return self.pages.toDF(side, "page", f"{side}_mean", f"{side}_cols", f"{side}_stars")
+            contents = (f"{side}_{name}" for name in ("mean", "cols", "stars"))
+            return self.pages.toDF(side, "page", "pages", *contents)
 
         def stars_at_col(side: str) -> Column:
             return F.col(f"{side}_stars")[F.array_position(f"{side}_cols", F.col("col")) - 1]
 
+        requests = pairs.withColumns(
+            {"short": pick("row_1", "row_2"), "pages": _page_count(short_size)}
+        )
         piece_length = F.when(long_size <= MAX_WHOLE_ROW, F.size("short_cols")).otherwise(1)
         pieces = (
-            pairs.select(
-                "*",
-                pick("row_1", "row_2").alias("short"),
-                each_slice(_page_count(short_size)).alias("page"),
-            )
-            .join(pages_as("short"), ["short", "page"], "left")
+            fan_out(requests, pages_as("short"), "short", size="pages", member="page")
             .withColumn("length", piece_length)
             .withColumn("start", F.explode(F.sequence(F.lit(1), F.size("short_cols"), "length")))
             .select(
@@ -152,7 +163,7 @@ class RatingMatrix:
         # An outer explode keeps Spark from computing each intersection twice, once as a filter.
         shared = F.explode_outer(F.array_intersect("long_cols", "short_cols"))
         return (
-            pieces.join(pages_as("long"), ["long", "page"], "left")
+            pieces.join(pages_as("long"), ["long", "page"])
             .withColumn("col", shared)
             .where(F.col("col").isNotNull())
             .withColumns({f"{side}_stars": stars_at_col(side) for side in ("short", "long")})

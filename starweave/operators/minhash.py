@@ -59,7 +59,7 @@ def candidate_pairs(bucketed: DataFrame, key: str, *attributes: str) -> DataFram
     The key and the attributes of both sides get the suffixes ``_1`` and ``_2``. A large bucket is
     cut into slices, so its pairs come from many tasks.
     """
-    shared = bucketed.where(F.col("bucket_size") > 1).select(*_BUCKET, "bucket_size", key, *attributes)
+    shared = bucketed.select(*_BUCKET, "bucket_size", key, *attributes).where("bucket_size > 1")
     names_1, names_2 = ([f"{name}_{side}" for name in (key, *attributes)] for side in (1, 2))
     first, second = (shared.toDF(*_BUCKET, "bucket_size", *names) for names in (names_1, names_2))
     return (

@@ -108,7 +108,8 @@ def member_pages(ratings: DataFrame, key: str, member: str, page_size: int = 100
     """
     numbered = number_rows(rated_pairs(ratings), [member], within=[key])
     page_no = F.floor(F.col("position") / page_size).cast("int").alias("page_no")
-    pages = numbered.groupBy(key, page_no).agg(F.sort_array(F.collect_list(member)).alias("members"))
+    members = F.sort_array(F.collect_list(member)).alias("members")
+    pages = numbered.groupBy(key, page_no).agg(members)
     return lookup(pages, numbered.groupBy(key).agg(F.count("*").alias("member_count")), key)
 
 

@@ -42,8 +42,8 @@ def is_attributed() -> Column:
 def current_scores(scores: DataFrame) -> DataFrame:
     """Each scorer's last word on each pair as ``prediction``; null if that was not finite."""
     last = F.max_by("score", "score_id")
-    attributed = scores.where(is_attributed())
-    return attributed.groupBy("scorer", *PAIR).agg(F.when(is_finite(last), last).alias("prediction"))
+    by_pair = scores.where(is_attributed()).groupBy("scorer", *PAIR)
+    return by_pair.agg(F.when(is_finite(last), last).alias("prediction"))
 
 
 def attach_predictions(probes: DataFrame, current: DataFrame) -> DataFrame:
@@ -62,7 +62,9 @@ def evaluation_report(probes: DataFrame, current: DataFrame) -> DataFrame:
     figures = (
         scored_probes(probes, current)
         .groupBy("scorer")
-        .agg(F.count("*").alias("scored_count"), rmse(_error()).alias("rmse"), *band_counts(_error()))
+        .agg(
+            F.count("*").alias("scored_count"), rmse(_error()).alias("rmse"), *band_counts(_error())
+        )
     )
     unscored = probes.agg(F.count("*")).scalar() - F.col("scored_count")
     return (
@@ -73,7 +75,9 @@ def evaluation_report(probes: DataFrame, current: DataFrame) -> DataFrame:
     )
 
 
-def error_histogram_by_support(probes: DataFrame, current: DataFrame, ratings: DataFrame) -> DataFrame:
+def error_histogram_by_support(
+    probes: DataFrame, current: DataFrame, ratings: DataFrame
+) -> DataFrame:
     """Per scorer, support class and error band, empty ones included: count and share of probes."""
     unseen, low, enough = SUPPORT_CLASSES
     support = F.col("support")
@@ -101,7 +105,7 @@ def support_threshold_sweep(
     catalog: DataFrame,
     max_supports: Sequence[int] = range(11),
 ) -> DataFrame:
-    """Each scorer's RMSE if the catalogue answered for businesses of up to ``max_support`` raters."""
+    """Each scorer's RMSE if the catalogue took over up to ``max_support`` raters."""
     falls_back = takes_catalog(F.col("max_support") + 1)
     answer = F.when(falls_back, F.col("catalog_stars")).otherwise(F.col("prediction"))
     figures = (
@@ -163,6 +167,7 @@ def ranking_quality(probes: DataFrame, current: DataFrame, depth: int = 5) -> Da
             .drop("length")
         )
 
+    is_top_hit = F.col("actual_first") == F.col("ideal_first")
     return (
         summarize([F.desc("prediction"), "business_id"], "actual")
         .join(summarize([F.desc("stars")], "ideal"), owner)
@@ -170,7 +175,7 @@ def ranking_quality(probes: DataFrame, current: DataFrame, depth: int = 5) -> Da
         .agg(
             F.count("*").alias("user_count"),
             F.avg(F.col("actual_gain") / F.col("ideal_gain")).alias("mean_ndcg"),
-            F.avg((F.col("actual_first") == F.col("ideal_first")).cast("int")).alias("top_hit_rate"),
+            F.avg(is_top_hit.cast("int")).alias("top_hit_rate"),
         )
     )
 

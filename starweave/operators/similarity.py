@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starweave.functions.pairs import swapped_unless
+from starweave.functions.pairs import first_sorts_before, swapped_unless
 from starweave.functions.scores import settle
 from starweave.operators.matrix import PAIR_WITH_SIZES, RatingMatrix, jaccard
 from starweave.plans.scratch import materialize
@@ -67,10 +67,8 @@ def jaccard_candidates(matrix: RatingMatrix, threshold: float, min_shared: int =
     # The shorter row of a pair needs a larger share of its cells, so its prefix ends sooner.
     shorter = prefixes.where(left >= overlap_needed(2 * size))
     meetings = _meetings(shorter, prefixes, ["row", "size", "left"])
-    size_1, size_2 = F.col("size_1"), F.col("size_2")
-    is_ordered = (size_1 < size_2) | ((size_1 == size_2) & (F.col("row_1") < F.col("row_2")))
-    can_reach = F.least("left_1", "left_2") >= overlap_needed(size_1 + size_2)
-    return _distinct_pairs(meetings.where(is_ordered & can_reach))
+    can_reach = F.least("left_1", "left_2") >= overlap_needed(F.col("size_1") + F.col("size_2"))
+    return _distinct_pairs(meetings.where(first_sorts_before("size", "row") & can_reach))
 
 
 def count_shared(matrix: RatingMatrix, pairs: DataFrame) -> DataFrame:
@@ -122,8 +120,8 @@ def score_requests(matrix: RatingMatrix, requests: DataFrame) -> DataFrame:
         rows = matrix.rows.select(matrix.row_key, "row", "row_size")
         sized = lookup(sized, rows.toDF(key, f"row_{side}", f"size_{side}"), key, "left")
     sized = materialize(sized)
-    distinct_pairs = sized.where(F.col("row_1") != F.col("row_2")).select(*PAIR_WITH_SIZES).distinct()
-    overlaps = count_shared(matrix, distinct_pairs).drop("size_1", "size_2")
+    proper_pairs = sized.where(F.col("row_1") != F.col("row_2")).select(*PAIR_WITH_SIZES)
+    overlaps = count_shared(matrix, proper_pairs.distinct()).drop("size_1", "size_2")
     shared = F.when(F.col("row_1") == F.col("row_2"), F.col("size_1")).otherwise(F.col("shared"))
     return (
         lookup(sized, overlaps, ["row_1", "row_2"], "left")

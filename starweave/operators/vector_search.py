@@ -13,10 +13,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starweave.functions.scores import DECIMALS, settle
-from starweave.functions.vectors import best_per_row, dot, has_direction, norm, to_matrix
+from starweave.functions.vectors import (
+    best_per_row,
+    dot,
+    has_direction,
+    mean_vector,
+    norm,
+    to_matrix,
+)
 from starweave.plans.ranking import top_k, with_ordered_code
 from starweave.plans.scratch import materialize
-from starweave.plans.skew import lookup
+from starweave.plans.skew import lookup, slice_count
 from starweave.sources.tables import empty_table
 
 _log = logging.getLogger(__name__)
@@ -25,8 +32,10 @@ _MATCHES = "point BIGINT, neighbor BIGINT, cosine DOUBLE"
 _FIRST_TABLES = 8
 _MAX_TABLES = 1024
 _CONTROL_POINTS = 400
-# A bucket is split again once it has this many times the intended size.
+# A bucket is cut again once it has this many times the intended size.
 _BUCKET_SLACK = 8
+# Points that this many cuts have not parted are ties, and any of them will do as a neighbour.
+_MAX_CUTS = 12
 
 
 def current_vectors(vectors: DataFrame) -> DataFrame:
@@ -52,11 +61,7 @@ def score_requests(vectors: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def nearest_neighbors(
-    vectors: DataFrame,
-    dimensions: int,
-    k: int = 5,
-    recall: float = 0.96,
-    bucket_size: int = 256,
+    vectors: DataFrame, dimensions: int, k: int = 5, recall: float = 0.96, bucket_size: int = 256
 ) -> DataFrame:
     """Each business's ``k`` nearest others: ``business_id, neighbor_id, place, cosine``.
 
@@ -64,12 +69,14 @@ def nearest_neighbors(
     in full. More such tables are added until the share of true neighbours found, measured exactly
     on a few hundred control points, reaches ``recall``. Cosines are exact and reruns agree.
     """
+    if bucket_size <= k:
+        raise ValueError("a bucket must have room for a point and its k neighbours")
     unit = F.transform("features", lambda element: element.cast("double") / F.col("norm"))
     usable = current_vectors(vectors).where(F.size("features") == dimensions)
     points = materialize(
         with_ordered_code(usable.select("business_id", unit.alias("unit")), "business_id", "point")
     )
-    # No hyperplane separates equal directions, and only the first k + 1 of them can be listed.
+    # No hyperplane parts equal directions, and only the first k + 1 of them can be listed.
     directed = points.select("point", "unit", F.col("unit").cast("array<float>").alias("direction"))
     searched = materialize(top_k(directed, ["direction"], ["point"], k + 1))
     found = _search(searched.select("point", "unit"), dimensions, k, recall, bucket_size)
@@ -87,10 +94,13 @@ def _matches_of_later_copies(points: DataFrame, searched: DataFrame, k: int) ->
     earliest = searched.where(F.col("place") <= k).select("direction", "point", "unit")
     later = points.join(searched, "point", "left_anti")
     paired = lookup(later, earliest.toDF("direction", "neighbor", "other"), "direction")
-    return _best(paired.select("point", "neighbor", settle(dot("unit", "other")).alias("cosine")), k)
+    cosine = settle(dot("unit", "other"))
+    return _best(paired.select("point", "neighbor", cosine.alias("cosine")), k)
 
 
-def _search(points: DataFrame, dimensions: int, k: int, recall: float, bucket_size: int) -> DataFrame:
+def _search(
+    points: DataFrame, dimensions: int, k: int, recall: float, bucket_size: int
+) -> DataFrame:
     controls = materialize(_control_points(points, k))
     best = empty_table(points.sparkSession, _MATCHES)
     tables = range(_FIRST_TABLES)
@@ -108,21 +118,21 @@ def _search(points: DataFrame, dimensions: int, k: int, recall: float, bucket_si
         if reached >= recall:
             return best
         if tables.stop >= _MAX_TABLES:
-            _log.warning("recall is only %.3f after %d tables; raise bucket_size", reached, tables.stop)
+            _log.warning("recall stays at %.3f; try a larger bucket_size", reached)
             return best
         tables = range(tables.stop, 2 * tables.stop)
 
 
 def _closest(queries: pa.Table, candidates: pa.Table | pa.RecordBatch, k: int) -> pa.RecordBatch:
-    asking, answering = queries["point"].to_numpy(), candidates["point"].to_numpy()
+    asking, offered = queries["point"].to_numpy(), candidates["point"].to_numpy()
     cosines = (to_matrix(queries["unit"]) @ to_matrix(candidates["unit"]).T).round(DECIMALS)
-    cosines[asking[:, None] == answering] = -np.inf
+    cosines[asking[:, None] == offered] = -np.inf
     rows, columns, values = best_per_row(cosines, k)
-    return pa.record_batch({"point": asking[rows], "neighbor": answering[columns], "cosine": values})
+    return pa.record_batch({"point": asking[rows], "neighbor": offered[columns], "cosine": values})
 
 
 def _control_points(points: DataFrame, k: int) -> DataFrame:
-    """For a fixed number of points, how many true neighbours they have and the cosine of the last."""
+    """For a fixed number of points: how many true neighbours they have, and the last cosine."""
     # Ordering by the vector's hash picks the same points in every run.
     chosen = points.orderBy(F.xxhash64("unit"), "point").limit(_CONTROL_POINTS).toArrow()
 
@@ -136,7 +146,7 @@ def _control_points(points: DataFrame, k: int) -> DataFrame:
 def _measured_recall(best: DataFrame, controls: DataFrame) -> float:
     is_hit = F.col("cosine") >= F.col("bar") - 10**-DECIMALS
     wanted, hits = (
-        controls.join(best, "point", "left")
+        controls.join(best.join(controls, "point", "left_semi"), "point", "left")
         .groupBy("point", "wanted")
         .agg(F.count_if(is_hit).alias("hits"))
         .agg(F.sum("wanted"), F.sum("hits"))
@@ -145,17 +155,19 @@ def _measured_recall(best: DataFrame, controls: DataFrame) -> float:
     return hits / wanted if wanted else 1.0
 
 
-def _assign_buckets(points: DataFrame, tables: range, dimensions: int, bucket_size: int) -> DataFrame:
+def _assign_buckets(
+    points: DataFrame, tables: range, dimensions: int, bucket_size: int
+) -> DataFrame:
     """One row per point and table, with a ``bucket`` of bounded size.
 
     Each table starts as a single bucket. An oversized bucket is cut by hyperplanes through its own
     centre, so dense clusters are resolved as well as evenly spread vectors.
     """
     pending = points.withColumn("bucket", F.explode(F.lit(list(tables)).cast("array<long>")))
-    centre = F.array(*(F.round(F.avg(F.col("unit")[i]), 12) for i in range(dimensions)))
-    planes = F.ceil(F.log2(F.col("size") / bucket_size)).cast("int")
+    centre = F.transform(mean_vector("unit", dimensions), settle)
+    parts = slice_count(F.col("size"), bucket_size)
     settled = []
-    for depth in itertools.count():
+    for cuts in itertools.count():
         oversized = materialize(
             pending.groupBy("bucket")
             .agg(F.count("*").alias("size"), centre.alias("centre"))
@@ -163,27 +175,31 @@ def _assign_buckets(points: DataFrame, tables: range, dimensions: int, bucket_si
         )
         if oversized.isEmpty():
             break
-        if depth:
+        if cuts:
             settled.append(lookup(pending, oversized, "bucket", "left_anti"))
-        side = _side_of_planes("bucket", "unit", "centre", planes)
-        split = lookup(pending, oversized, "bucket")
-        pending = materialize(split.select("point", "unit", F.xxhash64("bucket", side).alias("bucket")))
+        part = _sides_of_planes(parts) if cuts < _MAX_CUTS else _any_of(parts)
+        cut = lookup(pending, oversized, "bucket").withColumn("bucket", F.xxhash64("bucket", part))
+        pending = materialize(cut.select(pending.columns))
     return reduce(DataFrame.unionByName, settled, pending)
 
 
-def _side_of_planes(*columns: Column | str) -> Column:
+def _any_of(parts: Column) -> Column:
+    return F.pmod(F.xxhash64("bucket", "unit"), parts)
+
+
+def _sides_of_planes(parts: Column) -> Column:
     """One bit per hyperplane. A bucket's hyperplanes are drawn with the bucket as the seed."""
 
     @F.arrow_udf("long")
     def sides(buckets: pa.Array, units: pa.Array, centres: pa.Array, planes: pa.Array) -> pa.Array:
         offsets = to_matrix(units) - to_matrix(centres)
-        seeds = buckets.to_numpy().view(np.uint64)
+        seeds, counts = buckets.to_numpy().view(np.uint64), planes.to_numpy()
+        order = seeds.argsort()
         codes = np.empty(len(seeds), dtype=np.int64)
-        for seed, first in zip(*np.unique(seeds, return_index=True), strict=True):
-            count = planes[first].as_py()
-            normals = np.random.default_rng(seed).standard_normal((offsets.shape[1], count))
-            members = seeds == seed
+        for members in np.split(order, np.flatnonzero(np.diff(seeds[order])) + 1):
+            generator, count = np.random.default_rng(seeds[members[0]]), counts[members[0]]
+            normals = generator.standard_normal((offsets.shape[1], count))
             codes[members] = (offsets[members] @ normals > 0) @ (1 << np.arange(count))
         return pa.array(codes)
 
-    return sides(*columns)
+    return sides("bucket", "unit", "centre", F.ceil(F.log2(parts)))

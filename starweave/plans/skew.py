@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SLICE_SIZE = 256
+# More slices than any cluster has cores would only repeat each request more often.
+MAX_SLICES = 16_384
 
 
 def _names(keys: str | Sequence[str]) -> list[str]:
@@ -48,10 +50,10 @@ def fan_out(
     """Pair each request with every member of the group that it names.
 
     Both sides carry the group's member count in ``size``. Large groups are salted by the hash of
-    ``member`` and requests go to every slice, so a request yields about ``SLICE_SIZE`` rows per
-    task at most. Adaptive execution cannot do this, since it sees only the input of a join.
+    ``member`` and requests go to every slice, so their pairs come from many tasks. Adaptive
+    execution cannot do this, since it measures only the input of a join and not its output.
     """
-    slices = slice_count(F.col(size))
+    slices = F.least(slice_count(F.col(size)), F.lit(MAX_SLICES))
     salted = members.withColumn("_slice", F.pmod(F.xxhash64(member), slices)).drop(size)
     repeated = requests.withColumn("_slice", each_slice(slices))
     return repeated.join(salted, [*_names(on), "_slice"]).drop("_slice")
@@ -75,6 +77,6 @@ def repeat_for_each(rows: DataFrame, labels: DataFrame, row_key: str) -> DataFra
 
 
 def spread(frame: DataFrame, key: str) -> DataFrame:
-    """Repartition a scan that has too few splits to occupy the cluster; leave others as they are."""
+    """Repartition a scan with too few splits to occupy the cluster; leave others as they are."""
     cores = frame.sparkSession.sparkContext.defaultParallelism
     return frame.repartition(cores, key) if frame.rdd.getNumPartitions() <= cores else frame

@@ -94,7 +94,8 @@ warm AS (
     FROM probes JOIN users_predictions u USING (user_id, business_id)
     JOIN businesses_predictions b USING (user_id, business_id)
     JOIN (SELECT user_id, avg(stars) AS user_mean FROM latest GROUP BY 1) USING (user_id)
-    JOIN (SELECT business_id, avg(stars) AS business_mean FROM latest GROUP BY 1) USING (business_id)
+    JOIN (SELECT business_id, avg(stars) AS business_mean FROM latest GROUP BY 1)
+    USING (business_id)
     WHERE isfinite(stars)
 ),
 predictors(predictor) AS (
@@ -103,8 +104,8 @@ predictors(predictor) AS (
 SELECT predictor, count(guess) AS probe_count, sqrt(avg(pow(guess - stars, 2))) AS rmse,
        avg(abs(guess - stars)) AS mae
 FROM predictors
-LEFT JOIN (UNPIVOT warm ON COLUMNS(* EXCLUDE stars) INTO NAME predictor VALUE guess) USING (predictor)
-GROUP BY 1
+LEFT JOIN (UNPIVOT warm ON COLUMNS(* EXCLUDE stars) INTO NAME predictor VALUE guess)
+USING (predictor) GROUP BY 1
 """
 
 PROBE_COVERAGE = f"""

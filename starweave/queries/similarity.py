@@ -73,10 +73,8 @@ def similar_businesses_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair of businesses whose rater sets have a Jaccard of 0.5 or more."""
     matrix = inputs.rater_sets(spark, data_dir)
     pairs = matrix.name_pairs(similarity.jaccard_pairs(matrix, similarity.SIMILAR_THRESHOLD))
-    union = F.col("size_1") + F.col("size_2") - F.col("shared")
-    return pairs.select(
-        *_BUSINESSES, F.col("shared").alias("shared_raters"), union.alias("all_raters"), "similarity"
-    )
+    union = (F.col("size_1") + F.col("size_2") - F.col("shared")).alias("all_raters")
+    return pairs.select(*_BUSINESSES, F.col("shared").alias("shared_raters"), union, "similarity")
 
 
 def similar_businesses_cosine(spark: SparkSession, data_dir: str) -> DataFrame:

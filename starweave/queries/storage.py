@@ -21,7 +21,7 @@ def load_ratings_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_rating_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many lines of each delivered file are valid, blank, headers or faulty, and in what way."""
+    """How many lines of each delivered file are valid, blank, headers or faulty in some way."""
     train, probe = (
         audit_lines(read_lines(spark, table_path(data_dir, f"{dataset}_lines"))).select(
             F.lit(dataset).alias("dataset"), "*"
@@ -33,8 +33,8 @@ def audit_rating_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_business_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue as a table with the last record of each business."""
-    input_path = table_path(data_dir, "business_lines")
-    return ingest.load_catalog(spark, input_path, scratch_path(spark, "catalog")).table("businesses")
+    input_path, store = table_path(data_dir, "business_lines"), scratch_path(spark, "catalog")
+    return ingest.load_catalog(spark, input_path, store).table("businesses")
 
 
 def export_predictions_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,8 +13,8 @@ from starweave.streaming import feed, ingest, scoring
 
 def stream_ingest_rating_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file, the lines that a streaming load took, skipped and put in quarantine."""
-    output = scratch_path(spark, "ingest")
-    ingest.ingest_rating_lines(stream_table(spark, data_dir, "train_lines"), output).awaitTermination()
+    lines, output = stream_table(spark, data_dir, "train_lines"), scratch_path(spark, "ingest")
+    ingest.ingest_rating_lines(lines, output).awaitTermination()
     return ingest.file_summary(spark, output)
 
 
@@ -50,7 +50,8 @@ def stream_score_probes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stream of probes answered from a stored bias model."""
     model_path, output = scratch_path(spark, "model"), scratch_path(spark, "answers")
     biases.fit(inputs.training_ratings(spark, data_dir)).save(model_path)
-    scoring.score_probes(stream_table(spark, data_dir, "probes"), model_path, output).awaitTermination()
+    probes = stream_table(spark, data_dir, "probes")
+    scoring.score_probes(probes, model_path, output).awaitTermination()
     return scoring.predictions(spark, output)
 
 

@@ -3,7 +3,7 @@
 Every run writes a new numbered version and marks it as published when it is complete::
 
     output/v000001/_PUBLISHED
-    output/v000002/              (a run that was stopped; readers never see it)
+    output/v000002/              (a run that was killed; readers never see it)
     output/v000003/_PUBLISHED    (current)
 
 No rename is involved, so this is as safe on an object store as on HDFS, and a reader of the
@@ -54,9 +54,13 @@ class VersionedFolder:
     def publish(self) -> Iterator[str]:
         """Yield an empty folder that becomes the current version if the block ends normally."""
         number = max(self._numbers(), default=0) + 1
-        version = self._version_path(number)
-        yield version
-        filesystem.write_json(self.spark, f"{version}/{_MARKER}", {"version": number})
+        version = filesystem.OwnedFolder(self.spark, self._version_path(number))
+        try:
+            yield version.path
+        except Exception:
+            version.remove()
+            raise
+        filesystem.write_json(self.spark, f"{version.path}/{_MARKER}", {"version": number})
 
     def _numbers(self) -> list[int]:
         matches = map(_VERSION_NAME.fullmatch, filesystem.child_names(self.spark, self.path))

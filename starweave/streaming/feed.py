@@ -57,7 +57,9 @@ def distinct_events(feed: DataFrame) -> DataFrame:
     return usable_ratings(feed).dropDuplicates(["event_id"])
 
 
-def track_latest_ratings(feed: DataFrame, output_path: str, interval: str | None = None) -> StreamingQuery:
+def track_latest_ratings(
+    feed: DataFrame, output_path: str, interval: str | None = None
+) -> StreamingQuery:
     """Keep ``LATEST_RATINGS``: each pair's newest event, and how many events it has had."""
     updates = (
         distinct_events(feed)
@@ -69,7 +71,10 @@ def track_latest_ratings(feed: DataFrame, output_path: str, interval: str | None
 
 
 def track_daily_stats(
-    feed: DataFrame, output_path: str, interval: str | None = None, late_after: timedelta = LATE_AFTER
+    feed: DataFrame,
+    output_path: str,
+    interval: str | None = None,
+    late_after: timedelta = LATE_AFTER,
 ) -> StreamingQuery:
     """Keep ``DAILY_STATS``: each business's events by the UTC day on which they were rated."""
     is_late = micros_between("rated_at", "received_at") > micros(late_after)
@@ -111,30 +116,35 @@ def track_promotions(
 ) -> StreamingQuery:
     """Keep ``PROMOTIONS``: the businesses that the feed lifts to ``min_support`` raters, and when.
 
-    Events of businesses that have enough raters in ``ratings`` never reach the state. A late event
-    can move a promotion earlier.
+    Only new raters of businesses with too few in ``ratings`` are remembered, in a table rather than
+    in streaming state: Spark splits hot join keys only in queries without state. A late event can
+    move a promotion earlier.
     """
     raters = materialize(rated_pairs(usable_ratings(ratings)))
     support = materialize(raters.groupBy("business_id").agg(F.count("*").alias("raters_before")))
     is_thin = F.col("raters_before") < min_support
-    known_raters = materialize(lookup(raters, support.where(is_thin), "business_id", "left_semi"))
+    old_raters = materialize(lookup(raters, support.where(is_thin), "business_id", "left_semi"))
+
+    def store(events: DataFrame, batch_id: int) -> None:
+        spark = events.sparkSession
+        counted = lookup(events, support, "business_id", "left").fillna({"raters_before": 0})
+        news = lookup(counted.where(is_thin), old_raters, PAIR, "left_anti")
+        known = _NEW_RATERS.read(spark, output_path, before=batch_id)
+        changed = _NEW_RATERS.upsert(_earlier_debuts(news, known), batch_id, output_path)
+        touched = changed.select("business_id").distinct()
+        everyone = lookup(_NEW_RATERS.read(spark, output_path), touched, "business_id", "left_semi")
+        PROMOTIONS.upsert(_promotions(everyone, min_support), batch_id, output_path)
 
     timed = usable_ratings(feed).where(F.col("rated_at").isNotNull())
-    of_thin = lookup(timed, support, "business_id", "left").fillna({"raters_before": 0}).where(is_thin)
-    new_raters = (
-        lookup(of_thin, known_raters, PAIR, "left_anti")
-        .groupBy(*PAIR, "raters_before")
-        .agg(F.min("rated_at").alias("first_rated_at"))
-    )
+    return handle_batches(timed, "append", store, output_path, interval)
 
-    def store(changed: DataFrame, batch_id: int) -> None:
-        spark = changed.sparkSession
-        _NEW_RATERS.upsert(changed, batch_id, output_path)
-        touched = _NEW_RATERS.read_batch(spark, output_path, batch_id).select("business_id").distinct()
-        their_raters = lookup(_NEW_RATERS.read(spark, output_path), touched, "business_id", "left_semi")
-        PROMOTIONS.upsert(_promotions(their_raters, min_support), batch_id, output_path)
 
-    return handle_batches(new_raters, "update", store, output_path, interval)
+def _earlier_debuts(events: DataFrame, known: DataFrame) -> DataFrame:
+    """The raters who are not yet known, or who turn out to have rated sooner."""
+    debuts = events.groupBy(*PAIR, "raters_before").agg(F.min("rated_at").alias("first_rated_at"))
+    so_far = known.select(*PAIR, F.col("first_rated_at").alias("so_far"))
+    is_earlier = F.col("so_far").isNull() | (F.col("first_rated_at") < F.col("so_far"))
+    return debuts.join(so_far, list(PAIR), "left").where(is_earlier).drop("so_far")
 
 
 def _promotions(new_raters: DataFrame, min_support: int) -> DataFrame:

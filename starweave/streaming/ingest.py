@@ -23,7 +23,9 @@ def watch_text_files(spark: SparkSession, folder: str) -> DataFrame:
     return text.select(F.lit(None).cast("long").alias("line_no"), "_metadata.file_name", "line")
 
 
-def ingest_rating_lines(lines: DataFrame, output_path: str, interval: str | None = None) -> StreamingQuery:
+def ingest_rating_lines(
+    lines: DataFrame, output_path: str, interval: str | None = None
+) -> StreamingQuery:
     """Append valid lines to the typed table and faulty ones to the quarantine.
 
     Both are partitions of one sink, so a batch is read once and appears in both or in neither.
@@ -38,11 +40,12 @@ def loaded_ratings(spark: SparkSession, output_path: str) -> DataFrame:
 
 
 def quarantine(spark: SparkSession, output_path: str) -> DataFrame:
-    return rating_files.rejected_lines(_read(spark, output_path).where(F.col("outcome") == "rejected"))
+    rejected = _read(spark, output_path).where(F.col("outcome") == "rejected")
+    return rating_files.rejected_lines(rejected)
 
 
 def file_summary(spark: SparkSession, output_path: str) -> DataFrame:
-    """Per file, how many lines were loaded, skipped and rejected, and the sum of the loaded stars."""
+    """Per file: the loaded, skipped and rejected lines, and the sum of the loaded stars."""
     outcome = F.col("outcome")
     return (
         _read(spark, output_path)

@@ -33,7 +33,8 @@ def score_probes(
 ) -> StreamingQuery:
     """Append a prediction for each probe, from the bias model that is current at the start."""
     model = RatingModel.load(probes.sparkSession, model_path)
-    return append_rows(biases.predict(model, probes.select("seq", *PAIR)), output_path, "predictions", interval)
+    answers = biases.predict(model, probes.select("seq", *PAIR))
+    return append_rows(answers, output_path, "predictions", interval)
 
 
 def predictions(spark: SparkSession, output_path: str) -> DataFrame:
@@ -69,7 +70,8 @@ def monitor_errors(
         )
         so_far = ERROR_SUMS.read(batch.sparkSession, output_path, before=batch_id)
         sums = (F.sum(name).alias(name) for name in gained.drop(*ERROR_SUMS.keys).columns)
-        ERROR_SUMS.upsert(gained.unionByName(so_far).groupBy(*ERROR_SUMS.keys).agg(*sums), batch_id, output_path)
+        totals = gained.unionByName(so_far).groupBy(*ERROR_SUMS.keys).agg(*sums)
+        ERROR_SUMS.upsert(totals, batch_id, output_path)
 
     return handle_batches(matches, "append", add_to_totals, output_path, interval)
 
@@ -77,4 +79,5 @@ def monitor_errors(
 def daily_errors(spark: SparkSession, output_path: str) -> DataFrame:
     """Per scorer and UTC day of the rating: matches, RMSE and error bands so far."""
     rmse = F.sqrt(F.col("squared_errors") / F.col("match_count")).alias("rmse")
-    return ERROR_SUMS.read(spark, output_path).select(*ERROR_SUMS.keys, "match_count", rmse, *BAND_COLUMNS)
+    totals = ERROR_SUMS.read(spark, output_path)
+    return totals.select(*ERROR_SUMS.keys, "match_count", rmse, *BAND_COLUMNS)

@@ -21,7 +21,9 @@ from starweave.sources.versions import VersionedFolder
 
 def _writer(stream: DataFrame, output_path: str, interval: str | None) -> DataStreamWriter:
     writer = stream.writeStream.option("checkpointLocation", f"{output_path}/checkpoint")
-    return writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    if interval:
+        return writer.trigger(processingTime=interval)
+    return writer.trigger(availableNow=True)
 
 
 def append_rows(
@@ -64,14 +66,17 @@ class KeyedTable:
 
         return handle_batches(updates, "update", store, output_path, interval)
 
-    def upsert(self, rows: DataFrame, batch_id: int, output_path: str) -> None:
+    def upsert(self, rows: DataFrame, batch_id: int, output_path: str) -> DataFrame:
+        """Store a batch's rows and return them as written, with repeats if it ran before."""
         spark = rows.sparkSession
         if batch_id and batch_id % self.snapshot_every == 0:
             # Only finished batches go in, so a repeat of this one can still see what came before.
             with self._snapshots(spark, output_path).publish() as folder:
                 self.read(spark, output_path, before=batch_id).write.parquet(f"{folder}/rows")
                 filesystem.write_json(spark, f"{folder}/position.json", {"before": batch_id})
-        rows.write.mode("append").parquet(self._batch_path(output_path, batch_id))
+        batch_path = f"{output_path}/{self.name}/changes/batch_id={batch_id}"
+        rows.write.mode("append").parquet(batch_path)
+        return spark.read.schema(self.schema).parquet(batch_path)
 
     def read(self, spark: SparkSession, output_path: str, before: int | None = None) -> DataFrame:
         """The current rows or, from within a batch, those from ``before`` it."""
@@ -95,12 +100,5 @@ class KeyedTable:
             .agg(*(F.max_by(name, "batch_id").alias(name) for name in values))
         )
 
-    def read_batch(self, spark: SparkSession, output_path: str, batch_id: int) -> DataFrame:
-        """The rows that one batch changed, possibly with repeats."""
-        return spark.read.schema(self.schema).parquet(self._batch_path(output_path, batch_id))
-
-    def _batch_path(self, output_path: str, batch_id: int) -> str:
-        return f"{output_path}/{self.name}/changes/batch_id={batch_id}"
-
     def _snapshots(self, spark: SparkSession, output_path: str) -> VersionedFolder:
         return VersionedFolder(spark, f"{output_path}/{self.name}/snapshots")

@@ -1,6 +1,8 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import Row
 
 from starweave.session import build_session
 from tests import odd_tables
@@ -15,7 +17,8 @@ def spark(tmp_path_factory):
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-            "spark.sql.shuffle.partitions": "4",
+            "spark.sql.shuffle.partitions": "3",
+            "spark.default.parallelism": "2",
             "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
             # Results must not depend on the time zone, so the tests run far from UTC.
@@ -24,6 +27,7 @@ def spark(tmp_path_factory):
             "spark.driver.extraJavaOptions": (
                 "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
             ),
+            "spark.sql.codegen.factoryMode": "NO_CODEGEN",
             "spark.buffer.pageSize": "1m",
             "spark.sql.ui.explainMode": "simple",
             "spark.sql.artifact.isolation.enabled": "false",
@@ -54,3 +58,37 @@ def odd_dir(tmp_path_factory):
 def empty_dir(tmp_path_factory):
     empty = {name: table.slice(0, 0) for name, table in odd_tables.build().items()}
     return odd_tables.write(empty, tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="module")
+def running_queries(spark, request):
+    """Start all queries that the module's selected tests name with ``on_tables``.
+
+    On tables this small a query mostly waits for planning, so several run well side by side.
+    """
+    tests = (item for item in request.session.items if item.module is request.module)
+    cases = [item.callspec.params for item in tests if "result" in item.fixturenames]
+
+    def start(query, tables):
+        data_dir = request.getfixturevalue(tables)
+        return pool.submit(lambda: query(spark, data_dir).toArrow())
+
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {(case["query"], case["tables"]): start(**case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def data_dir(request, tables):
+    return request.getfixturevalue(tables)
+
+
+@pytest.fixture
+def result(running_queries, query, tables):
+    """The query's result as an Arrow table."""
+    return running_queries[query, tables].result()
+
+
+@pytest.fixture
+def rows(result):
+    return [Row(**record) for record in result.to_pylist()]

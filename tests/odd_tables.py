@@ -68,7 +68,8 @@ def build(seed=7):
     probes = [(*pair, rng.choice(STARS)) for pair in probed + probed[:10]]
     fed = [*rng.choices(pairs, k=60), *rng.choices(probed, k=160)]
     fed += [(user, business) for user in ("newcomer", *USERS[:6]) for business in ("new", "11b")]
-    feed = _table(rng, FEED, [(*pair, rng.choice(STARS), _time(rng), START + timedelta(days=4)) for pair in fed])
+    received = START + timedelta(days=4)
+    feed = _table(rng, FEED, [(*pair, rng.choice(STARS), _time(rng), received) for pair in fed])
     return {
         "ratings": _table(rng, [("seq", pa.int64()), *_RATING], ratings),
         "probes": _table(rng, [("seq", pa.int64()), *_RATING], probes),
@@ -114,7 +115,7 @@ def _any_pair(rng):
 
 
 def _rated_pairs(rng):
-    """A dominant business, a busy user, exact and near copies, and a chain of similar businesses."""
+    """A dominant business, a busy user, exact and near copies, and a chain of similar ones."""
     pairs = [(user, "dominant") for user in USERS[:40]]
     for first in range(0, len(BUSINESSES), 3):
         regulars = rng.sample(USERS, rng.randint(1, 9))

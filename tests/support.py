@@ -14,11 +14,17 @@ from starweave.sources.tables import RATINGS, small_table
 
 # Turns off the shortcuts that Spark takes on small tables.
 AS_ON_LARGE_TABLES = {
+    "spark.sql.shuffle.partitions": "8",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
 
 
+def on_tables(query, *tables):
+    """Give a test the ``result`` and ``rows`` of a named query, once per fixture of tables."""
+    return pytest.mark.parametrize(("query", "tables"), [(query, name) for name in tables])
+
+
 @contextmanager
 def spark_settings(spark, settings):
     previous = {name: spark.conf.get(name, None) for name in settings}

@@ -58,5 +58,6 @@ def test_commands_on_tables(spark, run, small_dir, tmp_path):
 def test_tracking_a_feed(spark, run, small_dir, tmp_path):
     (tmp_path / "landing").mkdir()
     shutil.copy(f"{small_dir}/rating_feed.parquet", tmp_path / "landing")
-    folder = run("track", tmp_path / "landing", tmp_path / "live", "--table", "daily-stats")["folder"]
+    paths = tmp_path / "landing", tmp_path / "live"
+    folder = run("track", *paths, "--table", "daily-stats")["folder"]
     assert not DAILY_STATS.read(spark, folder).isEmpty()

@@ -68,7 +68,8 @@ def test_simple_item_predictor_skips_leading_ratings_equal_to_the_mean(latest, p
 
 
 def test_strict_jaccard_predictor_gives_up_on_a_user_who_sorts_late(latest, matrix, probes):
-    neighbors = jaccard_cf.one_sided_neighbors(matrix.name_pairs(similarity.jaccard_pairs(matrix, 0.3)))
+    pairs = matrix.name_pairs(similarity.jaccard_pairs(matrix, 0.3))
+    neighbors = jaccard_cf.one_sided_neighbors(pairs)
     predicted = jaccard_cf.predict_strict(latest, probes, neighbors)
     assert_predicts(predicted, [3.111111, 2.8, 3.75, 2, 2, 3.75, 3.75, 3.75])
 
@@ -126,6 +127,6 @@ def test_results_do_not_depend_on_the_route(spark, odd_matrix, odd_probes, opera
     def run(crowd):
         return records(operator(oriented, odd_probes, crowd=crowd))
 
-    direct, *routed = run_together(spark, *(partial(run, crowd) for crowd in (CROWD, *SMALL_CROWDS)))
+    direct, *routed = run_together(spark, *(partial(run, size) for size in (CROWD, *SMALL_CROWDS)))
     for result in routed:
         assert_same_rows(result, direct)

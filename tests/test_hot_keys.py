@@ -22,8 +22,10 @@ def label(prefix, number):
 def crowd(spark):
     """Each user rates the dominant business, and two more that they share with one partner."""
     couple = F.floor(F.col("id") / 2)
-    rated = F.create_map(F.lit("dominant"), F.lit(5.0), label("x", couple), F.lit(1.0), label("y", couple), F.lit(3.0))
-    return spark.range(SIZE).select(label("u", F.col("id")).alias("user_id"), F.explode(rated).alias("business_id", "stars"))
+    businesses = F.array(F.lit("dominant"), label("x", couple), label("y", couple))
+    rated = F.explode(F.map_from_arrays(businesses, F.lit([5.0, 1.0, 3.0])))
+    rows = spark.range(SIZE).select(label("u", F.col("id")), rated)
+    return rows.toDF("user_id", "business_id", "stars")
 
 
 @pytest.fixture(scope="module")
@@ -89,9 +91,11 @@ def test_groups_count_the_links_among_copies_without_listing_them(copies):
 
 
 def test_top_lists_among_copies(copies):
-    assert counts(co_rating.most_similar(copies, 2), "similarity") == {(1.0,): 2 * SIZE - 2, (2 / 3,): 2}
+    best = co_rating.most_similar(copies, 2)
+    assert counts(best, "similarity") == {(1.0,): 2 * SIZE - 2, (2 / 3,): 2}
 
 
 def test_recommendations_among_copies(copies):
     listed = jaccard_cf.recommend(copies, k=2).orderBy("place").collect()
-    assert [(row.user_id, row.business_id) for row in listed] == [("c", "m000001"), ("c", "m000002")]
+    assert [row.user_id for row in listed] == ["c", "c"]
+    assert [row.business_id for row in listed] == ["m000001", "m000002"]

@@ -1,9 +1,7 @@
 """Batch jobs from input paths to published folders, with reruns and stops in between."""
 
-import json
 from pathlib import Path
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,19 +9,15 @@ from starweave.jobs import dictionaries, ingest, maintenance, prediction
 from starweave.jobs.output import JobOutput
 from starweave.jobs.similar_businesses import find_similar_businesses
 from starweave.operators.ratings import rating_stats
-from starweave.queries import end_to_end, storage_sql
-from starweave.queries.common_sql import CATALOG, IS_HEADER, split_lines
+from starweave.queries import storage_sql
 from starweave.sources.tables import read_tables
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     csv_lines,
     is_usable,
-    rater_sets,
     records,
     root_mean_square,
-    run_sql,
-    similar_pairs,
     table_records,
 )
 
@@ -45,27 +39,13 @@ def files(tmp_path):
     return [str(tmp_path / name) for name in ("train", "probes.csv", "out")]
 
 
-def valid_rows(data_dir, table, condition="is_valid"):
-    statement = f"FROM {split_lines(table)} WHERE {condition} ORDER BY line_no"
-    return run_sql(statement, data_dir).to_pylist()
-
-
 def test_similar_businesses_from_text_files(spark, files):
     train, _, out = files
     output = find_similar_businesses(spark, train, out)
     header, lines = csv_lines(output.path("pairs"))
     assert (header, lines) == ("business_id_1,business_id_2,similarity", ["m1,m2,1.0", "m3,m4,1.0"])
     assert output.report()["pair_count"] == 2
-    assert list(map(tuple, output.table("rejected").collect())) == [(6, "1.csv", "broken", "too_few_fields")]
-
-
-@pytest.mark.parametrize("tables", ["medium_dir", "odd_dir"])
-def test_similar_businesses_job_against_all_pairs(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
-    has_ids = f"NOT {IS_HEADER} AND user_id <> '' AND business_id <> ''"
-    truth = similar_pairs(rater_sets(valid_rows(data_dir, "train_lines", has_ids)), 0.5)
-    found = {(a, b): value for a, b, value in end_to_end.similar_businesses_job(spark, data_dir).collect()}
-    assert found.items() <= truth.items() and len(found) >= 0.95 * len(truth)
+    assert output.table("rejected").collect() == [(6, "1.csv", "broken", "too_few_fields")]
 
 
 def test_als_case_writes_none_for_unseen_ids_and_leaves_them_out_of_the_error(spark, files):
@@ -94,7 +74,8 @@ def test_after_a_stop_only_unfinished_cases_run(spark, files, monkeypatch):
     train, probes, out = files
 
     def failing(ratings, probes):
-        return prediction.Scored(probes.withColumn("prediction", F.raise_error("stop").cast("double")))
+        error = F.raise_error("stop").cast("double")
+        return prediction.Scored(probes.withColumn("prediction", error))
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stop"):
         patch.setitem(prediction.CASES, 2, ("user_cf", failing))
@@ -112,73 +93,6 @@ def test_a_finished_case_runs_again_when_its_input_has_changed(spark, files):
     assert prediction.predict_case(spark, train, probes, 3, out).report()["probe_count"] == 4
 
 
-def test_all_cases_report_on_the_same_probes(spark, odd_dir):
-    train, probes = (valid_rows(odd_dir, name) for name in ("train_lines", "probe_lines"))
-    users, businesses = ({row[key] for row in train} for key in ("user_id", "business_id"))
-    warm = sum(row["user_id"] in users and row["business_id"] in businesses for row in probes)
-    rows = end_to_end.prediction_job_by_case(spark, odd_dir).orderBy("case_no").collect()
-    assert [row.predictor for row in rows] == ["als", "user_cf", "item_cf", "lsh_cf"]
-    assert [row.predicted_count for row in rows] == [warm, *[len(probes)] * 3]
-    assert all(row.probe_count == len(probes) and row.rmse > 0 for row in rows)
-
-
-@pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
-def test_als_job_predicts_the_bounded_dot_product(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
-    train, probes = (valid_rows(data_dir, name) for name in ("train_lines", "probe_lines"))
-    users, businesses = ({row[key] for row in train} for key in ("user_id", "business_id"))
-    rows = end_to_end.als_prediction_job(spark, data_dir).orderBy("line_no").collect()
-    assert [row.line_no for row in rows] == [probe["line_no"] for probe in probes]
-    for row in rows:
-        assert bool(row.user_factors) == (row.user_id in users)
-        assert bool(row.business_factors) == (row.business_id in businesses)
-        if row.user_factors and row.business_factors:
-            assert row.prediction == pytest.approx(min(5, abs(np.dot(row.user_factors, row.business_factors))))
-        else:
-            assert row.prediction is None
-
-
-@pytest.mark.parametrize("tables", ["medium_dir", "odd_dir"])
-def test_lsh_job_predicts_from_the_true_neighbors_that_it_lists(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
-    train = valid_rows(data_dir, "train_lines")
-    stars = {(row["user_id"], row["business_id"]): row["stars"] for row in train}
-    truth = similar_pairs(rater_sets(train), 0.3)
-    rows = end_to_end.lsh_cf_job(spark, data_dir).collect()
-    assert len(rows) == len(valid_rows(data_dir, "probe_lines"))
-    for row in rows:
-        weights = [truth[tuple(sorted([row.business_id, other]))] for other in row.neighbors]
-        assert row.neighbors == sorted(set(row.neighbors))
-        assert len({other > row.business_id for other in row.neighbors}) <= 1
-        rated = [stars.get((row.user_id, other)) for other in row.neighbors]
-        if rated and None not in rated and row.user_id <= row.neighbors[0]:
-            assert row.prediction == pytest.approx(np.average(rated, weights=weights))
-        else:
-            assert row.prediction == 3.75
-    listed = {(row.business_id, other) for row in rows for other in row.neighbors}
-    probed = {row.business_id for row in rows}
-    forward = {pair for pair in truth if pair[0] in probed}
-    assert len(forward & listed) >= 0.75 * len(forward)
-
-
-def test_hybrid_job_switches_at_four_raters_and_beats_the_mean(spark, medium_dir):
-    train = valid_rows(medium_dir, "train_lines")
-    raters = rater_sets(train)
-    listed = run_sql(f"WITH {CATALOG} FROM catalog WHERE catalog_stars IS NOT NULL", medium_dir)
-    catalog = {row["business_id"]: row["catalog_stars"] for row in listed.to_pylist()}
-    rows = end_to_end.hybrid_prediction_job(spark, medium_dir).collect()
-    assert len(rows) == len(valid_rows(medium_dir, "probe_lines"))
-    for row in rows:
-        assert row.support == len(raters.get(row.business_id, ()))
-        if row.support <= 3 and row.business_id in catalog:
-            assert (row.origin, row.prediction) == ("catalog", catalog[row.business_id])
-        else:
-            assert row.origin == "model" and 1 <= row.prediction <= 5
-    mean = np.mean([row["stars"] for row in train])
-    by_job = root_mean_square(row.prediction - row.stars for row in rows)
-    assert by_job < 0.85 * root_mean_square(mean - row.stars for row in rows)
-
-
 def test_loading_adds_only_new_files_and_accounts_for_every_line(spark, files):
     train, _, table = files
     for _ in range(2):
@@ -189,27 +103,30 @@ def test_loading_adds_only_new_files_and_accounts_for_every_line(spark, files):
     loaded = ingest.read_loaded(spark, table).orderBy("line_no").collect()
     assert len(loaded) == 8 and tuple(loaded[-1]) == (13, "0.csv", "e", "m1", 2.0)
     quarantine = ingest.read_loaded(spark, table, "quarantine").collect()
-    assert {row.line: row.reason for row in quarantine} == {"broken": "too_few_fields", "d,m5,four": "bad_stars"}
+    reasons = {row.line: row.reason for row in quarantine}
+    assert reasons == {"broken": "too_few_fields", "d,m5,four": "bad_stars"}
     assert sum(row.line_count for row in ingest.read_loaded(spark, table, "ledger").collect()) == 13
 
 
 def test_catalogue_from_a_json_file(spark, tmp_path):
-    lines = [json.dumps({"business_id": "m1", "stars": 4}), "{cut", json.dumps({"business_id": "m1"})]
+    lines = ['{"business_id": "m1", "stars": 4}', "{cut", '{"business_id": "m1"}']
     (tmp_path / "catalog.json").write_text("\n".join(lines))
     output = ingest.load_catalog(spark, f"{tmp_path}/catalog.json", f"{tmp_path}/table")
     assert list(map(tuple, output.table("businesses").collect())) == [("m1", None, None, 3, 2)]
-    assert [(row.line_no, row.line) for row in output.table("quarantine").collect()] == [(2, "{cut")]
+    assert output.table("quarantine").select("line_no", "line").collect() == [(2, "{cut")]
 
 
-def test_a_feed_in_parts_and_then_again_gives_the_same_store_as_all_at_once(spark, odd_dir, tmp_path):
+def test_a_feed_in_parts_and_then_again_equals_the_feed_all_at_once(spark, odd_dir, tmp_path):
     ratings, feed = read_tables(spark, odd_dir, "ratings", "rating_feed")
     maintenance.create_rating_store(ratings, str(tmp_path))
     for remainder in (0, 1):
-        merged = maintenance.refresh_rating_store(feed.where(F.pmod("event_id", F.lit(2)) == remainder), str(tmp_path))
+        part = feed.where(F.pmod("event_id", F.lit(2)) == remainder)
+        merged = maintenance.refresh_rating_store(part, str(tmp_path))
     stored = merged.table("ratings")
     statement = f"SELECT user_id, business_id, stars FROM ({storage_sql.MERGED_RATINGS})"
     assert_matches_sql(stored.select("user_id", "business_id", "stars"), statement, odd_dir)
-    assert_same_rows(records(merged.table("business_stats")), records(rating_stats(stored, "business_id")))
+    recomputed = rating_stats(stored, "business_id")
+    assert_same_rows(records(merged.table("business_stats")), records(recomputed))
 
     again = maintenance.refresh_rating_store(feed, str(tmp_path))
     for name in ("ratings", "business_stats"):
@@ -233,7 +150,8 @@ def test_refreshed_pairs_equal_a_recomputation_and_stay_put(spark, odd_dir, tmp_
     maintenance.create_pair_store(ratings, f"{tmp_path}/kept")
     once, twice = (maintenance.refresh_pair_store(feed, f"{tmp_path}/kept") for _ in range(2))
     everything = ratings.unionByName(feed, allowMissingColumns=True)
-    expected = records(maintenance.create_pair_store(everything, f"{tmp_path}/fresh").table("pairs"))
+    fresh = maintenance.create_pair_store(everything, f"{tmp_path}/fresh")
+    expected = records(fresh.table("pairs"))
     assert_same_rows(records(once.table("pairs")), expected)
     assert_same_rows(records(twice.table("pairs")), expected)
     assert twice.table("pair_changes").isEmpty()

@@ -68,8 +68,9 @@ def test_number_rows_counts_through_groups_that_span_partitions(spark):
 
 def test_top_k_is_applied_before_the_shuffle(spark):
     best = top_k(spark.range(1000).withColumn("key", F.col("id") % 2), ["key"], [F.desc("id")], 2)
-    assert sorted((row.id, row.place) for row in best.collect()) == [(996, 2), (997, 2), (998, 1), (999, 1)]
-    assert any("WindowGroupLimit" in line and "Partial" in line for line in executed_plan(best).splitlines())
+    assert {row.id: row.place for row in best.collect()} == {996: 2, 997: 2, 998: 1, 999: 1}
+    steps = executed_plan(best).splitlines()
+    assert any("WindowGroupLimit" in step and "Partial" in step for step in steps)
 
 
 def test_intermediate_tables_lie_in_the_configured_folder(spark):

@@ -1,6 +1,6 @@
-"""Each query with an exact result against its brute-force SQL, on ordinary, odd and empty tables."""
+"""Each query with an exact result against brute-force SQL, on ordinary, odd and empty tables."""
 
-from concurrent.futures import ThreadPoolExecutor
+from itertools import product
 
 import pytest
 
@@ -22,8 +22,9 @@ from starweave.queries import (
     streams,
     streams_sql,
 )
+from starweave.queries.common_sql import CURRENT_SCORES
 from starweave.queries.listing import named_queries
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, on_tables, run_sql
 
 STATEMENTS = {
     end_to_end.similar_businesses_classic_job: end_to_end_sql.CLASSIC_SIMILAR_PAIRS,
@@ -93,33 +94,31 @@ SUMMARY_ROWS = {
 }
 
 
-@pytest.fixture(scope="module")
-def results(spark, request):
-    """The selected queries, run side by side: on tables this small each mostly waits for planning."""
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-
-    def run(query, data_dir):
-        return query(spark, data_dir).toArrow()
-
-    pool = ThreadPoolExecutor(max_workers=6)
-    yield {
-        (case["query"], case["tables"]): pool.submit(run, case["query"], request.getfixturevalue(case["tables"]))
-        for case in cases
-    }
-    pool.shutdown(cancel_futures=True)
-
-
 @pytest.mark.parametrize("tables", ["small_dir", "odd_dir", "empty_dir"])
 @pytest.mark.parametrize("query", STATEMENTS)
-def test_query_matches_its_sql(results, request, query, tables):
-    actual = results[query, tables].result()
-    expected = run_sql(STATEMENTS[query], request.getfixturevalue(tables))
-    assert actual.column_names == expected.column_names
-    assert_same_rows(actual.to_pylist(), expected.to_pylist())
-    assert len(actual) > 0 or tables == "empty_dir"
+def test_query_matches_its_sql(query, tables, data_dir, result):
+    expected = run_sql(STATEMENTS[query], data_dir)
+    assert result.column_names == expected.column_names
+    assert_same_rows(result.to_pylist(), expected.to_pylist())
+    assert len(result) > 0 or tables == "empty_dir"
 
 
 @pytest.mark.parametrize("tables", ["empty_dir"])
 @pytest.mark.parametrize("query", [q for q in named_queries().values() if q not in STATEMENTS])
-def test_query_without_sql_accepts_empty_tables(results, query, tables):
-    assert len(results[query, tables].result()) == SUMMARY_ROWS.get(query, 0)
+def test_query_without_sql_accepts_empty_tables(query, result):
+    assert len(result) == SUMMARY_ROWS.get(query, 0)
+
+
+@on_tables(evaluation.approx_error_quantiles, "medium_dir", "odd_dir")
+def test_error_quantiles_are_errors_of_the_right_rank(data_dir, rows):
+    statement = f"""
+        WITH {CURRENT_SCORES} SELECT scorer, list(error ORDER BY error) FROM scored GROUP BY 1
+    """
+    errors = dict(zip(*run_sql(statement, data_dir).to_pydict().values()))
+    keys = [(row.scorer, row.pct) for row in rows]
+    assert sorted(keys) == sorted(product(errors, (50, 90, 95, 99)))
+    for row in rows:
+        ordered = errors[row.scorer]
+        assert row.scored_count == len(ordered)
+        positions = [place for place, error in enumerate(ordered, 1) if error == row.abs_error]
+        assert min(abs(place - len(ordered) * row.pct / 100) for place in positions) <= 1

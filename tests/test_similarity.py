@@ -1,6 +1,7 @@
 """Similarity joins against comparing every set with every other."""
 
 import random
+from functools import partial
 from statistics import mean
 
 import numpy as np
@@ -12,6 +13,7 @@ from starweave.operators import co_rating, minhash, similarity, vector_search
 from starweave.operators.groups import component_roots, similarity_groups
 from starweave.operators.matrix import MAX_WHOLE_ROW, RatingMatrix
 from starweave.operators.ratings import rated_pairs
+from starweave.plans.concurrency import run_together
 from starweave.queries import ratings as rating_queries
 from starweave.queries import similarity as queries
 from starweave.sources.tables import SCHEMAS, read_table
@@ -19,6 +21,7 @@ from tests.support import (
     frame,
     is_finite,
     jaccard,
+    on_tables,
     rater_sets,
     rating_frame,
     records,
@@ -50,7 +53,8 @@ def test_a_threshold_outside_the_unit_interval_is_refused(odd_matrix, threshold)
 
 def test_rows_of_many_pages_overlap_correctly_with_each_other_and_with_short_ones(spark):
     giant = MAX_WHOLE_ROW + 1
-    spans = {"a": range(giant), "b": range(500, giant + 900), "c": range(490, 520), "d": range(giant - 1)}
+    bounds = {"a": (0, giant), "b": (500, giant + 900), "c": (490, 520), "d": (0, giant - 1)}
+    spans = {business: range(*ends) for business, ends in bounds.items()}
     rows = [(f"u{n}", business, 4.0) for business, span in spans.items() for n in span]
     matrix = RatingMatrix.by_business(rating_frame(spark, rows))
     asked = [(first, second) for first in spans for second in spans]
@@ -63,7 +67,8 @@ def test_rows_of_many_pages_overlap_correctly_with_each_other_and_with_short_one
 @pytest.mark.parametrize("family", [SEEDED_HASHES, WIDE_HASHES, CLASSIC_HASHES])
 def test_lsh_finds_nearly_all_pairs_and_no_false_ones(spark, medium_dir, family):
     truth = similar_pairs(rater_sets(table_records(medium_dir, "ratings")), 0.5)
-    found = as_dict(minhash.similar_businesses(read_table(spark, medium_dir, "ratings"), 0.5, family))
+    ratings = read_table(spark, medium_dir, "ratings")
+    found = as_dict(minhash.similar_businesses(ratings, 0.5, family))
     assert found.items() <= truth.items()
     assert len(found) >= 0.95 * len(truth)
     assert all(pair in found for pair, value in truth.items() if value == 1)
@@ -77,30 +82,26 @@ def test_crowded_buckets_lose_no_pair_to_the_exact_join(spark, odd_dir):
     assert paired.items() <= rerouted.items() <= truth.items()
 
 
-@pytest.mark.parametrize("tables", ["medium_dir", "odd_dir"])
-def test_signatures_estimate_the_overlap(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
+@on_tables(queries.minhash_similarity_estimate, "medium_dir", "odd_dir")
+def test_signatures_estimate_the_overlap(data_dir, rows):
     sets = rater_sets(table_records(data_dir, "ratings"))
     truth = {
         row["request_id"]: jaccard(sets[row["business_id_1"]], sets[row["business_id_2"]])
         for row in table_records(data_dir, "pair_requests")
         if row["business_id_1"] in sets and row["business_id_2"] in sets
     }
-    rows = queries.minhash_similarity_estimate(spark, data_dir).collect()
     estimates = {row.request_id: row.estimate for row in rows}
     assert len(rows) == len(truth) and estimates.keys() == truth.keys()
     assert all(estimates[key] == value for key, value in truth.items() if value in (0, 1))
     assert mean(abs(estimates[key] - value) for key, value in truth.items() if value) < 0.08
 
 
-@pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
-def test_sketches_are_exact_for_few_raters(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
+@on_tables(rating_queries.approx_business_support, "small_dir", "odd_dir")
+def test_sketches_are_exact_for_few_raters(data_dir, rows):
     stored, fed = (rater_sets(table_records(data_dir, name)) for name in ("ratings", "rating_feed"))
     sides = {key: (stored.get(key, set()), fed.get(key, set())) for key in stored | fed}
     expected = [(key, len(old), len(new), len(old | new)) for key, (old, new) in sides.items()]
-    result = rating_queries.approx_business_support(spark, data_dir).collect()
-    assert sorted(map(tuple, result)) == sorted(expected)
+    assert sorted(map(tuple, rows)) == sorted(expected)
 
 
 def test_components_of_long_shuffled_chains(spark):
@@ -134,11 +135,12 @@ def test_copies_alone_form_a_group(spark):
 
 def neighbor_recall(vector_rows, listed, k=5):
     """Check the lists' form and cosines against the full matrix, and return their recall."""
-    last = {row["business_id"]: row["features"] for row in sorted(vector_rows, key=lambda r: r["seq"])}
+    in_order = sorted(vector_rows, key=lambda row: row["seq"])
+    last = {row["business_id"]: row["features"] or [] for row in in_order}
     usable = {
         key: vector
         for key, vector in last.items()
-        if key is not None and len(vector or ()) == 16 and all(map(is_finite, vector)) and any(vector)
+        if key is not None and len(vector) == 16 and all(map(is_finite, vector)) and any(vector)
     }
     index = {key: number for number, key in enumerate(usable)}
     units = np.array(list(usable.values()), dtype=np.float32).astype(float)
@@ -148,7 +150,8 @@ def neighbor_recall(vector_rows, listed, k=5):
     bars = np.sort(cosines, axis=1)[:, -k]
     lists = {key: [] for key in usable}
     for row in sorted(listed, key=lambda r: r["place"]):
-        assert abs(row["cosine"] - cosines[index[row["business_id"]], index[row["neighbor_id"]]]) < 1e-9
+        exact = cosines[index[row["business_id"]], index[row["neighbor_id"]]]
+        assert abs(row["cosine"] - exact) < 1e-9
         lists[row["business_id"]].append((-row["cosine"], row["neighbor_id"]))
         assert row["place"] == len(lists[row["business_id"]]) <= k
     assert all(entries == sorted(set(entries)) for entries in lists.values())
@@ -156,22 +159,24 @@ def neighbor_recall(vector_rows, listed, k=5):
     return hits / (k * len(usable))
 
 
-@pytest.mark.parametrize("tables", ["medium_dir", "odd_dir"])
-def test_vector_neighbors_on_the_tables(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
-    listed = records(queries.vector_neighbors(spark, data_dir))
-    assert neighbor_recall(table_records(data_dir, "business_vectors"), listed) >= 0.9
+@on_tables(queries.vector_neighbors, "medium_dir", "odd_dir")
+def test_vector_neighbors_on_the_tables(data_dir, rows):
+    assert neighbor_recall(table_records(data_dir, "business_vectors"), rows) >= 0.9
 
 
 def test_vector_search_copes_with_noise_a_dense_cluster_and_copies(spark):
     rng = np.random.default_rng(5)
     noise, cluster = rng.normal(size=(600, 16)), 1 + rng.normal(size=(600, 16)) / 100
     copies = np.tile(noise[0], (600, 1))
-    rows = [(n, f"b{n}", vector) for n, vector in enumerate(np.vstack([noise, cluster, copies]).tolist())]
+    features = np.vstack([noise, cluster, copies]).tolist()
+    rows = [(n, f"b{n}", vector) for n, vector in enumerate(features)]
     vectors = frame(spark, SCHEMAS["business_vectors"], rows)
-    first, second = (
-        records(vector_search.nearest_neighbors(table, 16, bucket_size=32).orderBy("business_id", "place"))
-        for table in (vectors, vectors.repartition(3))
-    )
+
+    def search(table):
+        found = vector_search.nearest_neighbors(table, 16, bucket_size=32)
+        return records(found.orderBy("business_id", "place"))
+
+    layouts = vectors, vectors.repartition(3)
+    first, second = run_together(spark, *(partial(search, table) for table in layouts))
     assert neighbor_recall(records(vectors), first) >= 0.9
     assert first == second

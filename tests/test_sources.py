@@ -1,4 +1,4 @@
-"""Reading raw files, writing CSV, and publishing folders. Corrupted lines are made up for the tests."""
+"""Reading raw files, writing CSV and publishing folders. Faulty lines are made up for the tests."""
 
 import gzip
 import re
@@ -43,7 +43,8 @@ def test_rater_lines_need_no_stars(spark):
     parsed = rating_files.parse_rater_lines(lines_frame(spark, ["a,m1", " b , m2,four", "c", "d,"]))
     valid = rating_files.valid_lines(parsed)
     assert in_order(valid, "user_id", "business_id") == [("a", "m1"), ("b ", " m2")]
-    assert in_order(rating_files.rejected_lines(parsed), "reason") == [("too_few_fields",), ("empty_id",)]
+    reasons = in_order(rating_files.rejected_lines(parsed), "reason")
+    assert reasons == [("too_few_fields",), ("empty_id",)]
 
 
 FIELDS = st.lists(st.text("a1.' \t\r\n\xa0", max_size=3), max_size=4).map(",".join)

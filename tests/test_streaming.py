@@ -13,14 +13,21 @@ from starweave.queries import streams, streams_sql
 from starweave.sources.tables import read_table, stream_table
 from starweave.streaming import feed, ingest, scoring
 from starweave.streaming.sinks import KeyedTable
-from tests.support import assert_matches_sql, assert_same_rows, frame, rater_sets, records, table_records
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    frame,
+    rater_sets,
+    records,
+    table_records,
+)
 
 PARTS = 3
 
 
 @pytest.fixture
 def deliver(spark, odd_dir, tmp_path):
-    """Feed a job its tables part by part. The first run ends as if killed just before its commit."""
+    """Feed a job its tables part by part. The first run ends as if killed just before a commit."""
     landing, output = tmp_path / "landing", tmp_path / "output"
 
     def land(names, part):
@@ -28,7 +35,8 @@ def deliver(spark, odd_dir, tmp_path):
             table = pq.read_table(f"{odd_dir}/{name}.parquet")
             folder = landing / f"{name}.parquet"
             folder.mkdir(parents=True, exist_ok=True)
-            pq.write_table(table.take(list(range(part, len(table), PARTS))), folder / f"{part}.parquet")
+            share = table.take(list(range(part, len(table), PARTS)))
+            pq.write_table(share, folder / f"{part}.parquet")
 
     def run(start, *names):
         def catch_up():
@@ -52,7 +60,8 @@ def test_ingest(spark, odd_dir, deliver):
     summary = ingest.file_summary(spark, output)
     assert_matches_sql(summary, streams_sql.INGESTED_FILES, odd_dir)
     totals = summary.groupBy().sum("loaded_count", "rejected_count").first()
-    assert (ingest.loaded_ratings(spark, output).count(), ingest.quarantine(spark, output).count()) == totals
+    loaded, quarantine = ingest.loaded_ratings(spark, output), ingest.quarantine(spark, output)
+    assert (loaded.count(), quarantine.count()) == totals
 
 
 def test_ingest_of_text_files(spark, tmp_path):
@@ -60,7 +69,8 @@ def test_ingest_of_text_files(spark, tmp_path):
     landing.mkdir()
     for name, text in (("a.csv", "user_id, business_id, stars\nu,m,4\n"), ("b.csv", "u,m,2\nu\n")):
         Path(landing, name).write_text(text)
-        ingest.ingest_rating_lines(ingest.watch_text_files(spark, str(landing)), output).awaitTermination()
+        lines = ingest.watch_text_files(spark, str(landing))
+        ingest.ingest_rating_lines(lines, output).awaitTermination()
     summary = sorted(map(tuple, ingest.file_summary(spark, output).collect()))
     assert summary == [("a.csv", 1, 1, 0, 4.0), ("b.csv", 1, 0, 1, 2.0)]
 
@@ -77,7 +87,7 @@ def test_daily_stats(spark, odd_dir, deliver):
 
 def test_promotions(spark, odd_dir, deliver):
     ratings = read_table(spark, odd_dir, "ratings")
-    output = deliver(lambda events, path: feed.track_promotions(events, ratings, path), "rating_feed")
+    output = deliver(lambda new, path: feed.track_promotions(new, ratings, path), "rating_feed")
     assert_matches_sql(feed.PROMOTIONS.read(spark, output), streams_sql.PROMOTIONS, odd_dir)
 
 
@@ -90,7 +100,7 @@ def test_signatures(spark, odd_dir, deliver):
                 min((a * zlib.crc32(user.encode()) + b) % WIDE_HASHES.modulus for user in users)
                 for a, b in zip(WIDE_HASHES.multipliers, WIDE_HASHES.offsets)
             ],
-            "last_event_id": max(row["event_id"] for row in events if row["business_id"] == business),
+            "last_event_id": max(e["event_id"] for e in events if e["business_id"] == business),
         }
         for business, users in rater_sets(events).items()
     ]
@@ -103,7 +113,8 @@ def test_scoring(spark, odd_dir, deliver, tmp_path):
     model_path = str(tmp_path / "model")
     biases.fit(read_table(spark, odd_dir, "ratings")).save(model_path)
     output = deliver(lambda probes, path: scoring.score_probes(probes, model_path, path), "probes")
-    assert_matches_sql(scoring.predictions(spark, output), streams_sql.BASELINE_PREDICTIONS, odd_dir)
+    predictions = scoring.predictions(spark, output)
+    assert_matches_sql(predictions, streams_sql.BASELINE_PREDICTIONS, odd_dir)
 
 
 def test_error_monitor(spark, odd_dir, deliver, monkeypatch):
