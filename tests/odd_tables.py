@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 
 START = datetime(2025, 3, 1, tzinfo=timezone.utc)
 
-ODD_IDS = ["", " a", "a ", "A", "a", "é", "é", "～", "\U0001f35c", "None", 'q"u,o\nte']
+ODD_IDS = ["", " a", "a ", "A", "a", "\u00e9", "e\u0301", "\uff5e", "\U0001f35c", "None", 'q"u,o\nte']
 USERS = [*ODD_IDS, *(f"{n:02d}u" for n in range(40))]
 BUSINESSES = [*ODD_IDS, *(f"{n:02d}b" for n in range(10, 60))]
 STARS = [1.0, 2.0, 3.0, 3.5, 4.0, 5.0] * 8 + [0.0, 6.0, -1.0, None, math.nan, math.inf]
@@ -23,7 +23,7 @@ JUNK_LINES = [
     "",
     " \t\x0b\x0c\r",
     "user_id, business_id, stars",
-    "﻿user_id, business_id, stars",
+    "\ufeffuser_id, business_id, stars",
     "user_id,business_id,stars",
     "01u,10b,4,user_id, business_id, stars",
     "01u",
@@ -39,9 +39,9 @@ JUNK_LINES = [
     "02u,12b,1e0",
     "02u,12b, 4",
     "02u,12b,4\n,x",
-    "02u,12b,٤",
+    "02u,12b,\u0664",
     '"02u","12b",3',
-    " 03u,13b,''2.5''\t",
+    "\u00a003u,13b,''2.5''\t",
 ]
 
 _ID = pa.string()
@@ -65,6 +65,7 @@ def build(seed=7):
     ratings = [(*pair, rng.choice(STARS)) for pair in pairs]
     probed = [*rng.sample(pairs, 30), *(_any_pair(rng) for _ in range(150))]
     probed += [(user, "dominant") for user in USERS[::2]] + [("busy", "twin03"), ("20u", "twin03")]
+    probed += [("busy", "link03"), ("chain3", "dominant")]
     probes = [(*pair, rng.choice(STARS)) for pair in probed + probed[:10]]
     fed = [*rng.choices(pairs, k=60), *rng.choices(probed, k=160)]
     fed += [(user, business) for user in ("newcomer", *USERS[:6]) for business in ("new", "11b")]
@@ -153,7 +154,7 @@ def _json_lines(rng, key, field):
 
 def _scores(rng, probed):
     values = [*(n / 4 for n in range(-6, 40)), None, math.nan, math.inf, -math.inf]
-    scorers = ["ash", "ash", "Ash", "", "a/b=é 1", None]
+    scorers = ["ash", "ash", "Ash", "", "a/b=\u00e9 1", None]
     rows = [(rng.choice(scorers), *rng.choice(probed), rng.choice(values)) for _ in range(700)]
     return [(*row, _time(rng)) for row in [*rows, ("mute", "01u", "10b", None)]]
 

@@ -121,7 +121,7 @@ def test_most_similar_is_exact_for_short_lists(odd_matrix, odd_dir, k):
     for business, raters in sets.items():
         others = [other for other in sets if other != business and raters & sets[other]]
         ranked = sorted((-jaccard(raters, sets[other]), other) for other in others)
-        expected += [(business, place, other) for place, (_, other) in enumerate(ranked[:k], start=1)]
+        expected += [(business, place, other) for place, (_, other) in enumerate(ranked[:k], 1)]
     named = odd_matrix.name_rows(co_rating.most_similar(odd_matrix, k), row_1="one", row_2="other")
     assert sorted(map(tuple, named.select("one", "place", "other").collect())) == sorted(expected)
 

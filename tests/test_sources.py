@@ -12,7 +12,7 @@ from starweave.sources.filesystem import OwnedFolder, require_inputs
 from starweave.sources.lines import read_lines
 from starweave.sources.tables import LINES
 from starweave.sources.versions import VersionedFolder
-from tests.support import csv_lines, frame, records, spark_settings
+from tests.support import AS_ON_LARGE_TABLES, csv_lines, frame, records, spark_settings
 
 
 def lines_frame(spark, lines):
@@ -73,7 +73,7 @@ def test_text_lines_are_numbered_in_file_order_across_splits(spark, tmp_path):
 def test_a_record_is_one_whole_object_and_its_values_keep_their_json_types(spark):
     expected = {
         '{"business_id":"a","stars":4,"review_count":3}': ("a", 4.0, 3, None),
-        ' {"stars":1,"stars":25e-1,"business_id":"\\u00e9"}\r': ("é", 2.5, None, None),
+        ' {"stars":1,"stars":25e-1,"business_id":"\\u00e9"}\r': ("\u00e9", 2.5, None, None),
         '{"business_id":"b","stars":"4","review_count":3.0}': ("b", None, None, None),
         '{"business_id":"c","more":{"stars":3}}': ("c", None, None, None),
         '{"business_id":7}': (None, None, None, "no_business_id"),
@@ -99,13 +99,13 @@ def test_predictions_are_written_in_probe_order_with_none_for_missing(spark, tmp
 
 
 def test_scorer_folders_give_back_any_id_in_order_across_files(spark, tmp_path):
-    ids = ["", " a ", "None", "a,b", '"', "a\\", "a\nb", "a\r\nb", "\r", "#", "﻿", "user_id"]
+    ids = ["", " a ", "None", "a,b", '"', "a\\", "a\nb", "a\r\nb", "\r", "#", "\ufeff", "user_id"]
     rows = [
         (scorer, position, name, name, 1 / position)
-        for scorer in ("007", "a b/é", "")
+        for scorer in ("007", "a b/\u00e9", "")
         for position, name in enumerate(ids, start=1)
     ]
-    with spark_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with spark_settings(spark, AS_ON_LARGE_TABLES):
         csv_files.write_scorer_csvs(frame(spark, PREDICTIONS, rows[::-1]), str(tmp_path / "out"))
     assert len(list(tmp_path.glob("out/*/*.csv"))) > 3
     read_back = records(csv_files.read_scorer_csvs(spark, str(tmp_path / "out")))
