@@ -169,5 +169,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     spark = spark or build_session(args.master)
     try:
         print(json.dumps(args.run(spark, args), indent=2))
+    except (FileNotFoundError, ValueError) as error:
+        raise SystemExit(f"starweave: {error}") from error
     finally:
         release_scratch(spark)

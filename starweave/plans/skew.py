@@ -5,6 +5,7 @@ None of them forces a broadcast: Spark chooses one only for a side whose size it
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -22,15 +23,18 @@ def _names(keys: str | Sequence[str]) -> list[str]:
 def lookup(
     facts: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join ``facts``, which may have hot keys, to a ``table`` without null keys.
+    """Join ``facts``, which may have hot keys, to a ``table`` with few rows per key.
 
     Adaptive execution splits an oversized partition only if both sides come straight from a
-    shuffle and nothing later relies on the join's partitioning. An ordinary join to a fresh
-    aggregate reuses that aggregate's partitions and so leaves the hot key in one task. The
-    null-safe comparison partitions on an expression of its own, which meets both conditions.
+    shuffle and nothing later relies on the join's partitioning. An ordinary join next to an
+    aggregate or another join on the same key shares their partitions, and so leaves the hot key in
+    one task. Matching on a hash of the key as well, seeded by what is being looked up, gives this
+    join a partitioning of its own.
     """
     aliases = {key: f"_lookup_{key}" for key in _names(on)}
-    matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    seed = F.lit(zlib.crc32(repr([how, *table.columns]).encode()))
+    matches = [F.col(key) == F.col(alias) for key, alias in aliases.items()]
+    matches.append(F.hash(seed, *aliases) == F.hash(seed, *aliases.values()))
     return facts.join(table.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 

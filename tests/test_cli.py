@@ -32,6 +32,11 @@ def test_an_unknown_case_is_refused():
         main(["predict", "train", "probes", "out", "--case", "5"])
 
 
+def test_a_missing_input_ends_with_a_plain_message(run, tmp_path):
+    with pytest.raises(SystemExit, match="no such input"):
+        run("similar", tmp_path / "missing.csv", tmp_path / "pairs")
+
+
 def test_commands_on_raw_files(run, tmp_path):
     ratings, catalog = tmp_path / "ratings.csv", tmp_path / "catalog.json"
     ratings.write_text("a,m1,5\na,m2,3\n")

@@ -14,18 +14,26 @@ from starweave.plans.skew import SLICE_SIZE, fan_out, fan_out_first, lookup, rep
 from tests.support import AS_ON_LARGE_TABLES, executed_plan, frame, spark_settings
 
 
-def test_lookup_lets_spark_split_a_hot_key_even_against_a_fresh_aggregate(spark):
-    key = F.when(F.col("id") % 3 > 0, F.lit("hot")).otherwise(F.col("id").try_cast("string"))
-    facts = scratch.materialize(spark.range(60_000, numPartitions=8).withColumn("key", key))
+def plain_join(facts, table, key):
+    return facts.join(table, key)
+
+
+@pytest.mark.parametrize(("join", "split_joins"), [(plain_join, 0), (lookup, 2)])
+def test_only_lookup_gets_a_hot_key_split_between_aggregates_on_that_key(spark, join, split_joins):
+    key = F.when(F.col("id") % 3 > 0, -1).otherwise(F.col("id"))
+    facts = spark.range(60_000, numPartitions=8).withColumn("key", key)
     sensitive = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     }
+    joined = facts
+    for bound in (F.min("id").alias("low"), F.max("id").alias("high")):
+        joined = join(joined, facts.groupBy("key").agg(bound), "key")
+    result = joined.groupBy("key").agg(F.sum(F.col("high") - F.col("low") + F.col("id")))
     with spark_settings(spark, AS_ON_LARGE_TABLES | sensitive):
-        assert "skew=true" not in executed_plan(facts.join(facts.groupBy("key").count(), "key"))
-        assert "skew=true" in executed_plan(lookup(facts, facts.groupBy("key").count(), "key"))
+        assert executed_plan(result).count("skew=true") == split_joins
 
 
 def test_fan_out_spreads_one_large_group_over_all_tasks(spark):
