@@ -73,9 +73,11 @@ def fan_out_first(
     return joined.where(F.col("position") < count).drop("_slice", "position")
 
 
-def repeat_for_each(rows: DataFrame, labels: DataFrame, row_key: str) -> DataFrame:
+def repeat_for_each(
+    rows: DataFrame, labels: DataFrame, row_key: str, block_count: int = 4096
+) -> DataFrame:
     """Give every row of ``labels`` its own copy of ``rows``, through a join on hashed blocks."""
-    blocks = F.lit(rows.sparkSession.sparkContext.defaultParallelism * 4)
+    blocks = F.lit(block_count)
     blocked = rows.withColumn("_block", F.pmod(F.xxhash64(row_key), blocks))
     return blocked.join(labels.withColumn("_block", each_slice(blocks)), "_block").drop("_block")
 
