@@ -7,6 +7,7 @@ an ``interval`` it processes what has arrived and stops, which suits a scheduler
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -18,6 +19,8 @@ from starweave.sources import filesystem
 from starweave.sources.tables import empty_table
 from starweave.sources.versions import VersionedFolder
 
+_BATCH_PREFIX = "batch_id="
+
 
 def _writer(stream: DataFrame, output_path: str, interval: str | None) -> DataStreamWriter:
     writer = stream.writeStream.option("checkpointLocation", f"{output_path}/checkpoint")
@@ -74,31 +77,42 @@ class KeyedTable:
             with self._snapshots(spark, output_path).publish() as folder:
                 self.read(spark, output_path, before=batch_id).write.parquet(f"{folder}/rows")
                 filesystem.write_json(spark, f"{folder}/position.json", {"before": batch_id})
-        batch_path = f"{output_path}/{self.name}/changes/batch_id={batch_id}"
+        batch_path = f"{self._changes_path(output_path)}/{_BATCH_PREFIX}{batch_id}"
         rows.write.mode("append").parquet(batch_path)
         return spark.read.schema(self.schema).parquet(batch_path)
 
-    def read(self, spark: SparkSession, output_path: str, before: int | None = None) -> DataFrame:
+    def read(self, spark: SparkSession, output_path: str, before: float = math.inf) -> DataFrame:
         """The current rows or, from within a batch, those from ``before`` it."""
-        history, first_batch = empty_table(spark, self.schema), 0
-        snapshots = self._snapshots(spark, output_path)
-        if snapshots.is_published():
-            folder = snapshots.current()
-            history = spark.read.schema(self.schema).parquet(f"{folder}/rows")
-            first_batch = filesystem.read_json(spark, f"{folder}/position.json")["before"]
-        changes_path = f"{output_path}/{self.name}/changes"
-        if not filesystem.exists(spark, changes_path):
-            return history
-        changes = spark.read.schema(f"{self.schema}, batch_id BIGINT").parquet(changes_path)
-        changes = changes.where(F.col("batch_id") >= first_batch)
-        if before is not None:
-            changes = changes.where(F.col("batch_id") < before)
-        values = [name for name in history.columns if name not in self.keys]
+        snapshot, first_batch = self._last_snapshot(spark, output_path)
+        changes_path = self._changes_path(output_path)
+        batch_paths = [
+            f"{changes_path}/{name}"
+            for name in filesystem.child_names(spark, changes_path)
+            if first_batch <= int(name.removeprefix(_BATCH_PREFIX)) < before
+        ]
+        if not batch_paths:
+            return snapshot
+        reader = spark.read.schema(f"{self.schema}, batch_id BIGINT")
+        values = [name for name in snapshot.columns if name not in self.keys]
         return (
-            changes.unionByName(history.withColumn("batch_id", F.lit(first_batch - 1)))
+            reader.option("basePath", changes_path)
+            .parquet(*batch_paths)
+            .unionByName(snapshot.withColumn("batch_id", F.lit(first_batch - 1)))
             .groupBy(*self.keys)
             .agg(*(F.max_by(name, "batch_id").alias(name) for name in values))
         )
 
+    def _last_snapshot(self, spark: SparkSession, output_path: str) -> tuple[DataFrame, int]:
+        """Its rows, and the first batch that they do not include."""
+        snapshots = self._snapshots(spark, output_path)
+        if not snapshots.is_published():
+            return empty_table(spark, self.schema), 0
+        folder = snapshots.current()
+        rows = spark.read.schema(self.schema).parquet(f"{folder}/rows")
+        return rows, filesystem.read_json(spark, f"{folder}/position.json")["before"]
+
+    def _changes_path(self, output_path: str) -> str:
+        return f"{output_path}/{self.name}/changes"
+
     def _snapshots(self, spark: SparkSession, output_path: str) -> VersionedFolder:
         return VersionedFolder(spark, f"{output_path}/{self.name}/snapshots")

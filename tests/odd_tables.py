@@ -13,7 +13,8 @@ import pyarrow.parquet as pq
 
 START = datetime(2025, 3, 1, tzinfo=timezone.utc)
 
-ODD_IDS = ["", " a", "a ", "A", "a", "\u00e9", "e\u0301", "\uff5e", "\U0001f35c", "None", 'q"u,o\nte']
+UNICODE_IDS = ["é", "é", "～", "\U0001f35c"]
+ODD_IDS = ["", " a", "a ", "A", "a", *UNICODE_IDS, "None", 'q"u,o\nte']
 USERS = [*ODD_IDS, *(f"{n:02d}u" for n in range(40))]
 BUSINESSES = [*ODD_IDS, *(f"{n:02d}b" for n in range(10, 60))]
 STARS = [1.0, 2.0, 3.0, 3.5, 4.0, 5.0] * 8 + [0.0, 6.0, -1.0, None, math.nan, math.inf]

@@ -128,6 +128,16 @@ def test_only_a_finished_version_becomes_current(spark, tmp_path):
     assert store.read_all("rows").count() == 101
 
 
+def test_a_failed_run_removes_only_its_own_version(spark, tmp_path):
+    store = VersionedFolder(spark, str(tmp_path))
+    with store.publish():
+        pass
+    with pytest.raises(RuntimeError), store.publish() as failed:
+        spark.range(1).write.parquet(f"{failed}/rows")
+        raise RuntimeError
+    assert [path.name for path in tmp_path.iterdir()] == ["v000001"]
+
+
 def test_an_existing_folder_cannot_be_claimed_for_removal(spark, tmp_path):
     with pytest.raises(FileExistsError):
         OwnedFolder(spark, str(tmp_path))
