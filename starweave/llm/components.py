@@ -1,0 +1,54 @@
+"""Connected components by alternating large-star and small-star (Kiveris et al., 2014).
+
+An edge always points from a ``node`` to a smaller ``target``. Both steps need only the smallest
+neighbour of each node, which is aggregated before the shuffle, so no task gathers a hub's edges.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from starweave.llm.tables import store
+from starweave.plans.skew import lookup
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """``node`` and ``component``, the smallest node it reaches, from a frame of two id columns.
+
+    The smallest node of each component gets no row. Loops and links with a null end are ignored.
+    """
+    one, other = links.columns
+    edges = store(
+        links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("target"))
+        .where(F.col("node") != F.col("target"))
+        .distinct()
+    )
+    while not _is_star_forest(edges):
+        edges = store(_small_star(_large_star(edges)))
+    return edges.withColumnRenamed("target", "component")
+
+
+def _smallest_neighbors(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("node").agg(F.min("target").alias("smallest"))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Every node hands its larger neighbours to its smallest neighbour."""
+    of_target = _smallest_neighbors(edges).withColumnRenamed("node", "target")
+    moved = lookup(edges, of_target, "target", "left")
+    return moved.select("node", F.coalesce("smallest", "target").alias("target"))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Every node hands itself and its smaller neighbours to the smallest of them."""
+    mover = F.when(F.col("target") == F.col("smallest"), F.col("node")).otherwise(F.col("target"))
+    moved = lookup(edges, _smallest_neighbors(edges), "node")
+    return moved.select(mover.alias("node"), F.col("smallest").alias("target")).distinct()
+
+
+def _is_star_forest(edges: DataFrame) -> bool:
+    """Whether each node that points somewhere has no other edge."""
+    ends = edges.select(F.posexplode(F.array("target", "node")).alias("points", "end"))
+    degrees = ends.groupBy("end").agg(F.max("points").alias("points"), F.count("*").alias("edges"))
+    return degrees.where((F.col("points") == 1) & (F.col("edges") > 1)).isEmpty()
