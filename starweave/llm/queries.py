@@ -6,14 +6,23 @@ digest of them, so that two runs can be compared cheaply.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starweave.llm import (
+    decontamination,
+    language,
+    licenses,
+    near_duplicates,
     packing,
+    quotations,
+    repeated_spans,
     secrets,
     sharding,
     tokenizing,
+    vector_search,
 )
 from starweave.llm.tables import read_corpus_table, text_or_empty
 from starweave.plans.skew import spread
@@ -26,6 +35,31 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_corpus_table(spark, data_dir, "documents"), "doc_id")
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document contains a benchmark item, with up to a fifth of its words edited."""
+    benchmark = read_corpus_table(spark, data_dir, "benchmark")
+    matches = decontamination.find_benchmark_passages(_documents(spark, data_dir), benchmark)
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return decontamination.contamination_report(docs, matches).select(
+        "doc_id",
+        "contaminated",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.array_join("item_ids", ",").alias("items"),
+        "min_edits",
+    )
+
+
+def embedding_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five highest inner products for every 50th embedding, in fixed point with 8 bits."""
+    vectors = (
+        read_corpus_table(spark, data_dir, "embeddings")
+        .where(F.forall("embedding", lambda value: F.abs(value) < math.inf))
+        .select("vec_id", F.col("embedding").cast("array<double>"))
+        .withColumn("embedding", F.transform("embedding", lambda value: F.floor(256 * value)))
+    )
+    return vector_search.top_inner_products(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
+
+
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets as ``kind:start:end``, counted by kind and by verdict."""
     docs = read_corpus_table(spark, data_dir, "documents")
@@ -52,6 +86,12 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation as chat text, in reply order and without quotes."""
+    messages = read_corpus_table(spark, data_dir, "conversations")
+    return quotations.format_conversations(quotations.link_replies(messages))
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens."""
     pieces = tokenizing.tokenize_pieces(_documents(spark, data_dir), SEQUENCE_LENGTH)
@@ -61,6 +101,49 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack_pieces(digests, SEQUENCE_LENGTH)
 
 
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's licence labels, and where it mentions the three base licences."""
+    scanned = licenses.scan_licenses(_documents(spark, data_dir))
+
+    def labels(matches: str) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(f"{matches}.label")), ",")
+
+    return scanned.withColumn("base", F.filter("matches", lambda match: match["base"])).select(
+        "doc_id",
+        "n_words",
+        F.size("base").cast("long").alias("n_base"),
+        F.array_min("base.start").alias("first_word"),
+        F.array_max("base.start").alias("last_word"),
+        labels("base").alias("base_labels"),
+        labels("matches").alias("labels"),
+        F.coalesce(F.array_max("matches.score"), F.lit(0.0)).alias("score"),
+    )
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, by 5-word shingles and a similarity of 0.75."""
+    return near_duplicates.near_duplicate_groups(_documents(spark, data_dir)).drop("key")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the runs of 35 words that also occur elsewhere."""
+    cleaned = repeated_spans.remove_repeated_spans(_documents(spark, data_dir), window=35)
+    single_spaced = F.trim(F.regexp_replace("text", r"[\x09-\x0D]\s*| \s+", " "))
+    return cleaned.select(
+        "doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256")
+    )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model for which a fifth of the documents is held out."""
+    docs = _documents(spark, data_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = language.fit_language_model(docs.where(~held_out))
+    return docs.select("doc_id", held_out.alias("held_out"), model.identify().alias("guess")).select(
+        "doc_id", "held_out", F.col("guess.lang").alias("lang_pred"), "guess.score", "guess.rejected"
+    )
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard of 16 and slot there, and its shard once a 17th is appended."""
     text = text_or_empty("text")
