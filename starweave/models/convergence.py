@@ -45,7 +45,10 @@ def loss_curve(
     held_out = _by_iteration(history, usable_ratings(probes)).agg(
         rmse(bound(score) - stars).alias("probe_rmse")
     )
-    return on_training.join(held_out, "iteration", "left")
+    numbers = ratings.sparkSession.range(1, iterations + 1, numPartitions=1)
+    each = numbers.select(F.col("id").cast("int").alias("iteration"))
+    trained = each.join(on_training, "iteration", "left").fillna({"loss": 0.0})
+    return trained.join(held_out, "iteration", "left")
 
 
 def _histories(steps: Sequence[DataFrame], key: str) -> DataFrame:

@@ -90,6 +90,7 @@ STATEMENTS = {
 SUMMARY_ROWS = {
     end_to_end.prediction_job_by_case: 4,
     models.als_grid_search: 4,
+    models.als_loss_curve: 6,
     models.retrain_after_feed: 2,
 }
 
