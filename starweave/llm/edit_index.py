@@ -33,7 +33,8 @@ class WalkHasher:
         random = np.random.default_rng(seed)
         self.tables = walks * TABLES_PER_WALK
         # A walk passes a word in two steps on average.
-        self._coins = random.integers(2**32, size=(2 * MAX_PASSAGE_WORDS, walks), dtype=np.uint32) | 1
+        steps = 2 * MAX_PASSAGE_WORDS
+        self._coins = random.integers(2**32, size=(steps, walks), dtype=np.uint32) | 1
         self._sampled = random.random((COORDINATES_PER_TABLE, self.tables))
 
     def keys(self, windows: np.ndarray, sizes: np.ndarray) -> np.ndarray:

@@ -17,8 +17,10 @@ class Template:
     base: bool = False
 
 
-_FREE_SOFTWARE = "you can redistribute it and/or modify it under the terms of the"
-_PUBLISHED = "as published by the Free Software Foundation, either"
+_GPL_NOTICE = (
+    "you can redistribute it and/or modify it under the terms of the {GNU General Public License} "
+    "as published by the Free Software Foundation, either "
+)
 
 # Short references to licences, and the opening words of their standard notices.
 TEMPLATES = (
@@ -47,8 +49,8 @@ TEMPLATES = (
     ),
     Template("gpl-2", "licensed under the {GNU General Public License}, {version 2}"),
     Template("gpl-3", "licensed under the {GNU General Public License}, {version 3}"),
-    Template("gpl-2", f"{_FREE_SOFTWARE} {{GNU General Public License}} {_PUBLISHED} {{version 2}}"),
-    Template("gpl-3", f"{_FREE_SOFTWARE} {{GNU General Public License}} {_PUBLISHED} {{version 3}}"),
+    Template("gpl-2", _GPL_NOTICE + "{version 2}"),
+    Template("gpl-3", _GPL_NOTICE + "{version 3}"),
     Template("gpl-2", "{SPDX-License-Identifier: GPL-2.0}"),
     Template("gpl-3", "{SPDX-License-Identifier: GPL-3.0}"),
     Template("lgpl", "under the terms of the {GNU Lesser General Public License}"),
@@ -60,6 +62,6 @@ TEMPLATES = (
     Template("cc-by-sa", "{Creative Commons Attribution-ShareAlike}"),
     Template("cc-by-nc", "{Creative Commons Attribution-NonCommercial}"),
     Template("cc0", "{CC0 1.0} Universal"),
-    Template("unlicense", "This is {free and unencumbered software} released into the public domain"),
+    Template("unlicense", "{free and unencumbered software} released into the public domain"),
     Template("all-rights-reserved", "{All rights reserved}"),
 )

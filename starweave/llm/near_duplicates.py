@@ -141,10 +141,10 @@ def _blocks(circles: DataFrame, block_size: int) -> DataFrame:
     """Each member in one block of its circle, and the pivot in all of them."""
     sizes = circles.groupBy("pivot").agg(_block_count(block_size).alias("blocks"))
     everywhere = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
-    is_pivot = F.col("doc_id") == F.col("pivot")
+    is_pivot, own_block = F.col("doc_id") == F.col("pivot"), F.array(_block_of("blocks"))
     return lookup(circles, sizes, "pivot").select(
         "pivot",
-        F.explode(F.when(is_pivot, everywhere).otherwise(F.array(_block_of("blocks")))).alias("tile"),
+        F.explode(F.when(is_pivot, everywhere).otherwise(own_block)).alias("tile"),
         "doc_id",
         F.col("doc_id").alias("label"),
         F.lit(True).alias("probe"),

@@ -139,9 +139,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _documents(spark, data_dir)
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     model = language.fit_language_model(docs.where(~held_out))
-    return docs.select("doc_id", held_out.alias("held_out"), model.identify().alias("guess")).select(
-        "doc_id", "held_out", F.col("guess.lang").alias("lang_pred"), "guess.score", "guess.rejected"
-    )
+    judged = docs.select("doc_id", held_out.alias("held_out"), model.identify().alias("guess"))
+    return judged.select("doc_id", "held_out", "guess.*").withColumnRenamed("lang", "lang_pred")
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,6 @@ what it answers.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
 
@@ -117,7 +116,7 @@ def _quoted_messages(passages: DataFrame) -> DataFrame:
 def _parse(messages: DataFrame) -> DataFrame:
     def parse(part: pa.RecordBatch) -> tuple:
         parsed = [parse_message(text) for text in part["text"].to_pylist()]
-        return part["conv_id"], part["turn"], part["role"], part["text_hash"], *columns_of(parsed, 2)
+        return *part.drop_columns("text").columns, *columns_of(parsed, 2)
 
     rows = messages.select(
         F.col("conv_id").cast("long"),
@@ -141,8 +140,8 @@ def parse_message(text: str) -> tuple[str, list[tuple[int, int, int]]]:
     return "\n".join(own), passages
 
 
-def _levelled_lines(text: str) -> Iterator[tuple[int, str]]:
-    """Lines with their quote level, less those that introduce a quote. Fenced code has no quotes."""
+def _levelled_lines(text: str) -> list[tuple[int, str]]:
+    """Lines with their quote level, less those that introduce a quote. Fenced code is no quote."""
     lines: list[tuple[int, str]] = []
     fenced, last_filled = False, None
     for line in re.split(r"\r?\n", text):
@@ -156,4 +155,4 @@ def _levelled_lines(text: str) -> Iterator[tuple[int, str]]:
                     lines[last_filled] = (above, "")
             last_filled = len(lines)
         lines.append((level, content))
-    return iter(lines)
+    return lines

@@ -148,7 +148,8 @@ def _walks(texts: DataFrame, window: int) -> DataFrame:
     sketches = store(sketched.withColumn("row", F.monotonically_increasing_id()))
     places = sketches.select("row", F.inline(F.arrays_zip("gram", "at")))
     repeated = places.groupBy("gram").count().where(F.col("count") > 1)
-    anchors = lookup(places, repeated, "gram").groupBy("row").agg(F.collect_list("at").alias("anchors"))
+    listed = F.collect_list("at").alias("anchors")
+    anchors = lookup(places, repeated, "gram").groupBy("row").agg(listed)
     # Rows with one key have one text, and so the same anchors.
     by_key = sketches.select("row", "key").join(anchors, "row").drop("row").dropDuplicates(["key"])
     suspects = lookup(texts, store(by_key), "key")

@@ -72,7 +72,8 @@ def _order_tours(replies: DataFrame, longest: int) -> DataFrame:
     )
     number, parent = F.col("number"), F.nullif("parent", F.lit(NO_PARENT))
     entering = (2 * number, F.coalesce(2 * F.col("elder") + 1, 2 * parent), F.lit(1).cast("long"))
-    leaving = (2 * number + 1, F.coalesce(2 * F.col("youngest") + 1, 2 * number), F.lit(0).cast("long"))
+    last_inside = F.coalesce(2 * F.col("youngest") + 1, 2 * number)
+    leaving = (2 * number + 1, last_inside, F.lit(0).cast("long"))
     tour = F.stack(F.lit(2), *entering, *leaving).alias("step", "before", "entered")
     steps = store(family.select("thread", tour))
     for _ in range((2 * longest).bit_length()):

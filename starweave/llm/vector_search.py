@@ -51,9 +51,10 @@ def top_inner_products(
     """
     if k < 1 or not 1 <= bits <= 8:
         raise ValueError("k must be positive, and bits from 1 to 8")
-    kinds = (frame.select(vector_col).schema[0].dataType.elementType for frame in (queries, vectors))
+    frames = queries, vectors
+    kinds = (frame.select(vector_col).schema[0].dataType.elementType for frame in frames)
     number = "BIGINT" if all(isinstance(kind, IntegralType) for kind in kinds) else "DOUBLE"
-    queries, vectors = (store(_usable(each, id_col, vector_col, number)) for each in (queries, vectors))
+    queries, vectors = (store(_usable(frame, id_col, vector_col, number)) for frame in frames)
     pages = F.lit(max(1, math.ceil(vectors.count() / page_size)))
     blocks = F.lit(max(1, math.ceil(queries.count() / block_size)))
     lot = F.xxhash64("id", "vector")
@@ -68,7 +69,8 @@ def top_inner_products(
         width = max(pc.max(pc.list_value_length(each["vector"])).as_py() for each in (page, block))
         file = ApproximationFile(page["id"].to_numpy(), _matrix(page["vector"], width), bits)
         query_ids = block["id"].to_numpy()
-        results = file.search(_matrix(block["vector"], width), k, query_ids if skip_own_id else None)
+        own_ids = query_ids if skip_own_id else None
+        results = file.search(_matrix(block["vector"], width), k, own_ids)
         ids, scores = zip(*results)
         asked = np.repeat(query_ids, [len(each) for each in ids])
         return pa.table([asked, np.concatenate(ids), np.concatenate(scores)], schema=target)
@@ -124,7 +126,8 @@ class ApproximationFile:
         for first in range(0, len(queries), _QUERIES_AT_ONCE):
             some = queries[first : first + _QUERIES_AT_ONCE].astype(float)
             rounding = _ROUNDING * np.abs(some) @ largest
-            yield from np.hstack([some.clip(min=0), some.clip(max=0)]) @ corners.T + rounding[:, None]
+            signed_parts = np.hstack([some.clip(min=0), some.clip(max=0)])
+            yield from signed_parts @ corners.T + rounding[:, None]
 
     def _refine(
         self, query: np.ndarray, bounds: np.ndarray, unread: np.ndarray, k: int

@@ -20,7 +20,8 @@ REGISTERS = [
 
 
 def sample(numbers, words=lambda n: 2 + n % 60):
-    return [(n, text(prose(n, words(n), REGISTERS[n % 4][1])), REGISTERS[n % 4][0]) for n in numbers]
+    chosen = ((n, *REGISTERS[n % 4]) for n in numbers)
+    return [(n, text(prose(n, words(n), syllables)), lang) for n, lang, syllables in chosen]
 
 
 def guesses(spark, model, texts):
@@ -84,5 +85,6 @@ def test_held_out_accuracy_on_the_corpus(data_dir, rows):
     truth = {doc["doc_id"]: doc["lang"] for doc in table_records(data_dir, "documents")}
     assert sorted(row.doc_id for row in rows) == sorted(truth)
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in rows)
-    right = [row.lang_pred == truth[row.doc_id] and not row.rejected for row in rows if row.held_out]
+    held_out = [row for row in rows if row.held_out]
+    right = [row.lang_pred == truth[row.doc_id] and not row.rejected for row in held_out]
     assert sum(right) >= 0.99 * len(right)

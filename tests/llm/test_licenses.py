@@ -9,7 +9,11 @@ from starweave.llm import licenses, queries
 from starweave.llm.license_templates import Template
 from tests.llm.corpus import documents, tuples
 
-PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
+PHRASES = {
+    "under the mit license": "mit",
+    "apache license version 2": "apache-2",
+    "cc by nc": "cc-by-nc",
+}
 
 
 def plain_report(text):
@@ -27,7 +31,7 @@ def plain_report(text):
 
 def test_base_mentions_equal_a_plain_search(spark, as_tables):
     rng = random.Random(3)
-    parts = ["Under the", "MIT", "license", "Apache License,", "Version 2.0", "CC", "by-NC", "É", "\n"]
+    parts = "Under the|MIT|license|Apache License,|Version 2.0|CC|by-NC|É|\n".split("|")
     texts = [None, "", "under the", "MIT License", "cc by nc " * 20_000, "cc by\xa0nc"]
     texts += [" ".join(rng.choices(parts, k=30)) for _ in range(400)]
     docs = documents(spark, list(enumerate(texts)))
@@ -39,7 +43,9 @@ def test_base_mentions_equal_a_plain_search(spark, as_tables):
 
 
 def test_notices_may_be_reworded_but_need_their_key_phrases(spark):
-    granted = "Permission is hereby granted, free of charge, to {} obtaining a copy of this software"
+    granted = (
+        "Permission is hereby granted, free of charge, to {} obtaining a copy of this software"
+    )
     dealing = " and associated documentation files, to deal in the Software {} restriction"
     texts = [
         "Intro. " + granted.format("anybody at all") + dealing.format("without"),

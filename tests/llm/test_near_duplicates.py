@@ -55,7 +55,8 @@ def hard_rows():
 
 @pytest.mark.parametrize("block_size", [512, 8])
 def test_groups_equal_brute_force_at_any_block_size(spark, hard_rows, block_size):
-    groups = near_duplicates.near_duplicate_groups(documents(spark, hard_rows), block_size=block_size)
+    docs = documents(spark, hard_rows)
+    groups = near_duplicates.near_duplicate_groups(docs, block_size=block_size)
     assert tuples(groups, *COLUMNS) == brute_force(hard_rows)
 
 
@@ -86,4 +87,5 @@ def test_components_of_shuffled_chains_and_a_hub(spark):
     chain, hub = nodes[:150], nodes[150:]
     links = [*zip(chain, chain[1:]), *((max(hub), node) for node in hub), (None, 1), chain[:2]]
     expected = [(node, min(part)) for part in (chain, hub) for node in part if node != min(part)]
-    assert tuples(connected_components(frame(spark, "a BIGINT, b BIGINT", links))) == ordered(expected)
+    found = connected_components(frame(spark, "a BIGINT, b BIGINT", links))
+    assert tuples(found) == ordered(expected)

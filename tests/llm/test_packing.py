@@ -69,7 +69,7 @@ def test_sequences_give_back_every_document(spark, ids_of):
         assert ids[sequence.n_tokens :] == [7] * (64 - sequence.n_tokens)
         found += [(s.doc_id, s.start, ids[s.offset :][: s.length]) for s in sequence.segments]
     encoded = [(key, [*ids_of(content), 0]) for key, content in rows]
-    expected = [(key, at, ids[at : at + 64]) for key, ids in encoded for at in range(0, len(ids), 64)]
+    expected = [(key, at, ids[at:][:64]) for key, ids in encoded for at in range(0, len(ids), 64)]
     assert ordered(found) == ordered(expected)
 
 

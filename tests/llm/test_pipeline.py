@@ -26,7 +26,8 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, as_tables):
     # The password is made up for the test.
     texts |= {70: f"{text(prose(70, 50))} password = k8Vx2mQ9zt"}
     rows = [(key, content, "aa", "s", len(content or "")) for key, content in texts.items()]
-    rows += [rows[0], (None, texts[3], "aa", None, None), (31, text(prose(31, 9)), None, None, None)]
+    rows += [rows[0], (None, texts[3], "aa", None, None)]
+    rows += [(31, text(prose(31, 9)), None, None, None)]
     rows += [(43, text(prose(43, 80, "θε λω γυ ξι")), None, "s", 0)]
     docs = documents(spark, rows, SCHEMA)
     folder = as_tables(benchmark=documents(spark, [(1, text(item))], "item_id BIGINT, text STRING"))

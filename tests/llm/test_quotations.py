@@ -21,7 +21,10 @@ def depth_first(parents, below=NO_PARENT):
 
 
 def test_quotes_and_their_introductions_go_but_code_stays():
-    message = "On Monday, Kim wrote:\r\n\r\n> Sam wrote:\n> > Is it\n>> ready?\n> No.\n\nTry:\n```\n>>> 1\n```"
+    message = (
+        "On Monday, Kim wrote:\r\n\r\n> Sam wrote:\n> > Is it\n>> ready?\n> No.\n\n"
+        "Try:\n```\n>>> 1\n```"
+    )
     own, passages = parse_message(message)
     assert own == "Try:\n```\n>>> 1\n```"
     assert [level for level, *_ in passages] == [2, 1, 0]
@@ -42,7 +45,8 @@ def test_a_thread_is_rebuilt_from_shortened_and_rewrapped_quotes(spark):
         f"{quote(parents[parent], '> > ', 3)}\n{quote(parent, '>', 1)}\n> Thanks.\n{body}"
         for parent, body in zip(parents[1:], bodies[1:])
     ]
-    linked = link_replies(documents(spark, [(1, 2 * n, "user", m) for n, m in enumerate(mails)], SCHEMA))
+    turns = [(1, 2 * number, "user", mail) for number, mail in enumerate(mails)]
+    linked = link_replies(documents(spark, turns, SCHEMA))
     rows = linked.orderBy("position").collect()
     assert [row.number for row in rows] == depth_first(parents)
     assert all(row.text == bodies[row.number] for row in rows)
@@ -85,7 +89,8 @@ def test_reply_order_does_not_depend_on_the_size_of_a_thread(spark, max_in_task)
     rows = [(key, *reply) for key, parents in enumerate(threads) for reply in enumerate(parents)]
     replies = frame(spark, "thread BIGINT, number BIGINT, parent BIGINT", rows)
     placed = depth_first_positions(replies.withColumn("thread", F.struct("thread")), max_in_task)
-    expected = [(key, *at) for key, each in enumerate(threads) for at in enumerate(depth_first(each))]
+    orders = enumerate(map(depth_first, threads))
+    expected = [(key, *placed) for key, order in orders for placed in enumerate(order)]
     assert tuples(placed, "thread.thread", "position", "number") == ordered(expected)
 
 

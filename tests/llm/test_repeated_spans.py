@@ -14,7 +14,9 @@ from tests.support import on_tables, table_records
 def brute_force(rows, window):
     """Id, word count and the words that are kept, for each row."""
     texts = [tuple((content or "").encode().split()) for _, content in rows]
-    seen = Counter(words[at : at + window] for words in texts for at in range(len(words) - window + 1))
+    seen = Counter(
+        words[at : at + window] for words in texts for at in range(len(words) - window + 1)
+    )
     for (key, _), words in zip(rows, texts):
         starts = [at for at in range(len(words) - window + 1) if seen[words[at : at + window]] > 1]
         removed = {at + step for at in starts for step in range(window)}
@@ -28,7 +30,8 @@ def test_removal_equals_brute_force(spark, window):
     texts = [text(rng.choices("abc", k=rng.randrange(40))) for _ in range(25)]
     texts += [text(prose(n, 9), shared[n * 7 :][: 30 + n], prose(-n, 5)) for n in range(2, 20)]
     texts += [text(prose(30, 30_000), prose(31, 35)), text(prose(31, 35)), text(prose(32, 34))]
-    texts += [text(prose(32, 34)), "z " * window, "y " * (window + 1), "p q r " * 30, None, "", " \n"]
+    texts += [text(prose(32, 34)), "z " * window, "y " * (window + 1), "p q r " * 30]
+    texts += [None, "", " \n"]
     texts += [text(prose(33, 40), ["between"], prose(33, 40))]
     rows = [*enumerate(texts), (None, text(prose(40, 50))), *[(3, text(prose(41, 50)))] * 2]
     cleaned = repeated_spans.remove_repeated_spans(documents(spark, rows), window).collect()

@@ -33,7 +33,7 @@ def base_spans(text):
 
 def test_base_spans_equal_a_plain_search(spark, as_tables):
     rng = random.Random(2)
-    parts = [HEX, HEX[:20], ACCESS, "AKIA12", "ToKen", "api_key", "ſecret", "=", ": '", " ", "\n", "😀"]
+    parts = [HEX, HEX[:20], ACCESS, "AKIA12", "ToKen", "api_key", "ſecret", "=", ": '", *" \n😀"]
     texts = [None, "", "token=token= 12345678", f"😀 secret={HEX} " * 3000]
     texts += ["".join(rng.choices(parts, k=12)) for _ in range(300)]
     docs = documents(spark, [(n, text, f"s{n % 5}") for n, text in enumerate(texts)], SCHEMA)

@@ -29,14 +29,17 @@ def fixed_point_neighbors(rows):
     return brute_force([row for row in vectors if row[0] % 50 == 0], vectors, 5)
 
 
-@pytest.mark.parametrize(("bits", "page_size", "block_size"), [(6, 8192, 8192), (1, 40, 7), (8, 3, 99)])
+@pytest.mark.parametrize(
+    ("bits", "page_size", "block_size"), [(6, 8192, 8192), (1, 40, 7), (8, 3, 99)]
+)
 def test_results_equal_brute_force_whatever_the_layout(spark, bits, page_size, block_size):
     values = np.random.default_rng(7).integers(-3, 4, (120, 5)).tolist()
     vectors = list(enumerate([*values, *[values[0]] * 60, [], [9], [0] * 5, [1] * 5000]))
     odd = [vectors[1], (None, [9] * 5), (900, None), (901, [9, None])]
     table = documents(spark, vectors + odd, "vec_id BIGINT, embedding ARRAY<INT>")
+    asking = table.where("vec_id % 5 < 2")
     found = top_inner_products(
-        table.where("vec_id % 5 < 2"), table, 4, bits=bits, page_size=page_size, block_size=block_size
+        asking, table, 4, bits=bits, page_size=page_size, block_size=block_size
     )
     assert tuples(found) == brute_force([row for row in vectors if row[0] % 5 < 2], vectors, 4)
 
@@ -51,7 +54,8 @@ def test_the_bounds_spare_most_exact_vectors():
 
 
 def test_unusable_embeddings_take_no_part_and_short_lists_stay_short(spark, as_tables):
-    rows = [(0, [0.5, -0.25]), (1, [-0.001, 1.0]), (2, [0.0, 0.0]), (50, None), (100, [math.nan, 1.0])]
+    rows = [(0, [0.5, -0.25]), (1, [-0.001, 1.0]), (2, [0.0, 0.0])]
+    rows += [(50, None), (100, [math.nan, 1.0])]
     rows += [(3, [math.inf, 1.0]), (4, [None, 1.0]), (-50, [2.0, 2.0])]
     table = documents(spark, rows, "vec_id BIGINT, embedding ARRAY<FLOAT>")
     found = queries.embedding_neighbors(spark, as_tables(embeddings=table))
