@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starweave.jobs.output import JobOutput
@@ -11,22 +11,28 @@ from starweave.plans.scratch import materialize
 from starweave.plans.skew import lookup
 from starweave.sources import profiles, rating_files
 from starweave.sources.filesystem import require_inputs
-from starweave.sources.lines import read_lines
+from starweave.sources.lines import read_lines, read_lines_with_origin
 from starweave.sources.versions import VersionedFolder
 
 
 def load_rating_files(spark: SparkSession, input_path: str, table_path: str) -> None:
-    """Append the files that have not been loaded yet; they are recognized by name.
+    """Append the lines that have not been loaded yet.
 
-    Each load publishes ``ratings``, ``quarantine`` and a ``ledger`` that counts every file's lines
-    by status. If line numbers of the delivery are taken, all of them move up behind the last one.
+    A text file is known by its full path, and a line of a table by file name and line number. Of
+    a file that has grown, the new lines are loaded. If lines that were loaded before have changed,
+    the whole delivery is refused with a ``ValueError``; nothing is ever skipped unseen.
+
+    Each load publishes ``ratings``, ``quarantine``, a ``ledger`` that counts every file's lines by
+    status, and the ``extents`` that were loaded. If line numbers of the delivery are taken, all of
+    them move up behind the last one.
     """
     require_inputs(spark, input_path)
     store = VersionedFolder(spark, table_path)
-    lines = read_lines(spark, input_path)
+    lines = read_lines_with_origin(spark, input_path)
+    lines = lines.withColumn("print", F.xxhash64("position", "line"))
     if store.is_published():
         ledger = read_loaded(spark, table_path, "ledger")
-        lines = lookup(lines, ledger.select("file_name").distinct(), "file_name", "left_anti")
+        lines = _not_yet_loaded(lines, read_loaded(spark, table_path, "extents"))
         first_new = lines.agg(F.min("line_no")).first()[0]
         if first_new is None:
             return
@@ -42,11 +48,32 @@ def load_rating_files(spark: SparkSession, input_path: str, table_path: str) ->
             ledger=parsed.groupBy("file_name", "status").agg(
                 F.count("*").alias("line_count"), F.max("line_no").alias("last_line_no")
             ),
+            extents=parsed.groupBy("source").agg(
+                F.min("position").alias("first"), F.max("position").alias("last"), _content()
+            ),
         )
 
 
+def _content() -> Column:
+    """Aggregate: the number of lines and a fingerprint of their texts and positions."""
+    return F.struct(F.count("*").alias("lines"), F.bit_xor("print").alias("print")).alias("content")
+
+
+def _not_yet_loaded(lines: DataFrame, extents: DataFrame) -> DataFrame:
+    """The lines outside all loaded extents, after making sure that those inside are unchanged."""
+    extent = F.struct("first", "last", "content")
+    loaded = extents.groupBy("source").agg(F.collect_list(extent).alias("extents"))
+    position = F.col("position")
+    around = F.filter("extents", lambda each: position.between(each["first"], each["last"]))
+    placed = lookup(lines, loaded, "source", "left").withColumn("extent", F.get(around, 0))
+    seen_again = placed.where(F.col("extent").isNotNull()).groupBy("source", "extent")
+    if changed := seen_again.agg(_content()).where("content <> extent.content").first():
+        raise ValueError(f"{changed.source} differs from what was loaded under that name")
+    return placed.where(F.col("extent").isNull()).select(lines.columns)
+
+
 def read_loaded(spark: SparkSession, table_path: str, part: str = "ratings") -> DataFrame:
-    """The ``ratings``, ``quarantine`` or ``ledger`` of all completed loads."""
+    """The ``ratings``, ``quarantine``, ``ledger`` or ``extents`` of all completed loads."""
     return VersionedFolder(spark, table_path).read_all(part)
 
 

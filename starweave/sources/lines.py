@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starweave.plans.ranking import number_runs
 from starweave.plans.scratch import materialize
-from starweave.plans.skew import spread
+from starweave.plans.skew import lookup, spread
 from starweave.sources.tables import LINES
 
 
@@ -18,9 +18,28 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     a folder of them or a glob pattern; their lines are numbered from 1, file by file in order of
     path.
     """
-    if path.rstrip("/").endswith(".parquet"):
+    if _is_table(path):
         return spread(spark.read.schema(LINES).parquet(path), "line_no")
-    return _read_text_files(spark, path)
+    return _read_text_files(spark, path).drop("source")
+
+
+def read_lines_with_origin(spark: SparkSession, path: str) -> DataFrame:
+    """The same rows with a ``source`` and ``position`` that name each line in any later delivery.
+
+    For text files they are the full path and the line's place in that file; for a table, the file
+    name and the line number.
+    """
+    if _is_table(path):
+        origin = {"source": F.coalesce("file_name", F.lit("")), "position": F.col("line_no")}
+        return read_lines(spark, path).withColumns(origin)
+    lines = _read_text_files(spark, path)
+    firsts = lines.groupBy("source").agg(F.min("line_no").alias("first"))
+    position = F.col("line_no") - F.col("first")
+    return lookup(lines, firsts, "source").withColumn("position", position).drop("first")
+
+
+def _is_table(path: str) -> bool:
+    return path.rstrip("/").endswith(".parquet")
 
 
 def _read_text_files(spark: SparkSession, path: str) -> DataFrame:
@@ -37,4 +56,5 @@ def _read_text_files(spark: SparkSession, path: str) -> DataFrame:
         )
     )
     numbered = number_runs(ticked, ["file_path", "file_block_start"], "tick", (), "position")
-    return numbered.select((F.col("position") + 1).alias("line_no"), "file_name", "line")
+    line_no = (F.col("position") + 1).alias("line_no")
+    return numbered.select(line_no, "file_name", "line", F.col("file_path").alias("source"))
