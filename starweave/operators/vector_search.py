@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import itertools
-import logging
 from collections.abc import Iterator
 from functools import reduce
 
@@ -23,19 +22,13 @@ from starweave.functions.vectors import (
 )
 from starweave.plans.ranking import top_k, with_ordered_code
 from starweave.plans.scratch import materialize
-from starweave.plans.skew import lookup, slice_count
+from starweave.plans.skew import each_slice, lookup, slice_count
 from starweave.sources.tables import empty_table
 
-_log = logging.getLogger(__name__)
-
 _MATCHES = "point BIGINT, neighbor BIGINT, cosine DOUBLE"
 _FIRST_TABLES = 8
-_MAX_TABLES = 1024
-_CONTROL_POINTS = 400
 # A bucket is cut again once it has this many times the intended size.
 _BUCKET_SLACK = 8
-# Points that this many cuts have not parted are ties, and any of them will do as a neighbour.
-_MAX_CUTS = 12
 
 
 def current_vectors(vectors: DataFrame) -> DataFrame:
@@ -61,13 +54,22 @@ def score_requests(vectors: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def nearest_neighbors(
-    vectors: DataFrame, dimensions: int, k: int = 5, recall: float = 0.96, bucket_size: int = 256
+    vectors: DataFrame,
+    dimensions: int,
+    k: int = 5,
+    recall: float = 0.96,
+    bucket_size: int = 256,
+    control_points: int = 400,
+    max_cuts: int = 12,
 ) -> DataFrame:
     """Each business's ``k`` nearest others: ``business_id, neighbor_id, place, cosine``.
 
-    Random hyperplanes (Charikar 2002) cut the vectors into buckets of bounded size, each searched
-    in full. More such tables are added until the share of true neighbours found, measured exactly
-    on a few hundred control points, reaches ``recall``. Cosines are exact and reruns agree.
+    Random hyperplanes (Charikar 2002) cut the vectors into buckets, each searched in full; one that
+    is still too large after ``max_cuts`` is searched block by block. More such tables are added
+    until the share of true neighbours found reaches ``recall``. That share is measured exactly on
+    ``control_points`` vectors chosen by hash; 400 give it a standard error of about 0.01 at most.
+    When further tables would cost more than comparing all blocks, that is done instead, so no
+    result is returned under its target. Cosines are exact and reruns agree.
     """
     if bucket_size <= k:
         raise ValueError("a bucket must have room for a point and its k neighbours")
@@ -79,7 +81,9 @@ def nearest_neighbors(
     # No hyperplane parts equal directions, and only the first k + 1 of them can be listed.
     directed = points.select("point", "unit", F.col("unit").cast("array<float>").alias("direction"))
     searched = materialize(top_k(directed, ["direction"], ["point"], k + 1))
-    found = _search(searched.select("point", "unit"), dimensions, k, recall, bucket_size)
+    units = searched.select("point", "unit")
+    controls = materialize(_control_points(units, k, control_points))
+    found = _search(units, controls, dimensions, k, recall, bucket_size, max_cuts)
     matches = found.unionByName(_matches_of_later_copies(directed, searched, k))
     ids = points.select("point", "business_id")
     named = lookup(lookup(matches, ids, "point"), ids.toDF("neighbor", "neighbor_id"), "neighbor")
@@ -99,9 +103,14 @@ def _matches_of_later_copies(points: DataFrame, searched: DataFrame, k: int) ->
 
 
 def _search(
-    points: DataFrame, dimensions: int, k: int, recall: float, bucket_size: int
+    points: DataFrame,
+    controls: DataFrame,
+    dimensions: int,
+    k: int,
+    recall: float,
+    bucket_size: int,
+    max_cuts: int,
 ) -> DataFrame:
-    controls = materialize(_control_points(points, k))
     best = empty_table(points.sparkSession, _MATCHES)
     tables = range(_FIRST_TABLES)
 
@@ -110,17 +119,16 @@ def _search(
         return pa.Table.from_batches([_closest(ordered, ordered, k)])
 
     while True:
-        bucketed = _assign_buckets(points, tables, dimensions, bucket_size)
+        bucketed = _assign_buckets(points, tables, dimensions, bucket_size, max_cuts)
         matches = bucketed.groupBy("bucket").applyInArrow(search_bucket, _MATCHES)
         merged = matches.unionByName(best.drop("place")).groupBy("point", "neighbor")
         best = materialize(_best(merged.agg(F.max("cosine").alias("cosine")), k))
-        reached = _measured_recall(best, controls)
-        if reached >= recall:
-            return best
-        if tables.stop >= _MAX_TABLES:
-            _log.warning("recall stays at %.3f; try a larger bucket_size", reached)
+        if max_cuts == 0 or _measured_recall(best, controls) >= recall:
             return best
-        tables = range(tables.stop, 2 * tables.stop)
+        if 2 * tables.stop * bucket_size < points.count():
+            tables = range(tables.stop, 2 * tables.stop)
+        else:
+            tables, max_cuts = range(1), 0
 
 
 def _closest(queries: pa.Table, candidates: pa.Table | pa.RecordBatch, k: int) -> pa.RecordBatch:
@@ -131,10 +139,10 @@ def _closest(queries: pa.Table, candidates: pa.Table | pa.RecordBatch, k: int) -
     return pa.record_batch({"point": asking[rows], "neighbor": offered[columns], "cosine": values})
 
 
-def _control_points(points: DataFrame, k: int) -> DataFrame:
-    """For a fixed number of points: how many true neighbours they have, and the last cosine."""
+def _control_points(points: DataFrame, k: int, count: int) -> DataFrame:
+    """For ``count`` points: how many true neighbours they have, and the last cosine."""
     # Ordering by the vector's hash picks the same points in every run.
-    chosen = points.orderBy(F.xxhash64("unit"), "point").limit(_CONTROL_POINTS).toArrow()
+    chosen = points.orderBy(F.xxhash64("unit"), "point").limit(count).toArrow()
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_closest(chosen, batch, k) for batch in batches if batch.num_rows)
@@ -156,9 +164,9 @@ def _measured_recall(best: DataFrame, controls: DataFrame) -> float:
 
 
 def _assign_buckets(
-    points: DataFrame, tables: range, dimensions: int, bucket_size: int
+    points: DataFrame, tables: range, dimensions: int, bucket_size: int, max_cuts: int
 ) -> DataFrame:
-    """One row per point and table, with a ``bucket`` of bounded size.
+    """Each point with its ``bucket`` of bounded size in every table.
 
     Each table starts as a single bucket. An oversized bucket is cut by hyperplanes through its own
     centre, so dense clusters are resolved as well as evenly spread vectors.
@@ -177,14 +185,20 @@ def _assign_buckets(
             break
         if cuts:
             settled.append(lookup(pending, oversized, "bucket", "left_anti"))
-        part = _sides_of_planes(parts) if cuts < _MAX_CUTS else _any_of(parts)
-        cut = lookup(pending, oversized, "bucket").withColumn("bucket", F.xxhash64("bucket", part))
+        crowded = lookup(pending, oversized, "bucket")
+        if cuts == max_cuts:
+            pending = _in_pairs_of_blocks(crowded, parts).select(pending.columns)
+            break
+        cut = crowded.withColumn("bucket", F.xxhash64("bucket", _sides_of_planes(parts)))
         pending = materialize(cut.select(pending.columns))
     return reduce(DataFrame.unionByName, settled, pending)
 
 
-def _any_of(parts: Column) -> Column:
-    return F.pmod(F.xxhash64("bucket", "unit"), parts)
+def _in_pairs_of_blocks(crowded: DataFrame, blocks: Column) -> DataFrame:
+    """Make a bucket of every two blocks of a bucket, so that all its points still meet."""
+    own = F.pmod(F.xxhash64("point"), blocks)
+    pair = F.xxhash64("bucket", F.least(own, "other"), F.greatest(own, "other"))
+    return crowded.withColumn("other", each_slice(blocks)).withColumn("bucket", pair)
 
 
 def _sides_of_planes(parts: Column) -> Column:
