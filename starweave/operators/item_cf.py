@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starweave.operators.matrix import deviation
 from starweave.operators.pearson_cf import COLD_START_STARS
 from starweave.operators.ratings import rating_stats
 from starweave.plans.ranking import top_k
@@ -27,7 +28,8 @@ def predict(latest: DataFrame, probes: DataFrame, default: float = COLD_START_ST
     known = lookup(probes, means, "business_id", "left")
     known = lookup(known, _opening_runs(latest), "user_id", "left")
     mean, count = F.col("mean_stars"), F.col("rating_count")
-    skipped = F.when(F.col("opening_stars") == mean, F.col("opening_length")).otherwise(0)
+    opens_at_mean = deviation("opening_stars", "mean_stars") == 0
+    skipped = F.when(opens_at_mean, F.col("opening_length")).otherwise(0)
     rest = F.try_divide(F.col("stars_total") - skipped * mean, count - skipped)
     prediction = F.when(mean.isNull() | count.isNull(), default).otherwise(F.coalesce(rest, mean))
     return known.select(*probes.columns, prediction.alias("prediction"))

@@ -80,6 +80,7 @@ def test_a_record_is_one_whole_object_and_its_values_keep_their_json_types(spark
         '{"business_id":"d","stars":4': (None, None, None, "not_an_object"),
         '{"business_id":"e"} trailing': (None, None, None, "not_an_object"),
         '[{"business_id":"f"}]': (None, None, None, "not_an_object"),
+        '{"business_id":"g"},{"_end_of_line":true}]': (None, None, None, "not_an_object"),
     }
     parsed = profiles.parse_business_lines(lines_frame(spark, expected))
     columns = ("business_id", "stars", "review_count", "reason")
