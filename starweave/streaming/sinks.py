@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from starweave.session import ROCKSDB_PROVIDER, STATE_PROVIDER_SETTING
 from starweave.sources import filesystem
 from starweave.sources.tables import empty_table
 from starweave.sources.versions import VersionedFolder
@@ -23,6 +24,10 @@ _BATCH_PREFIX = "batch_id="
 
 
 def _writer(stream: DataFrame, output_path: str, interval: str | None) -> DataStreamWriter:
+    # State grows with the feed, so it is kept off the heap unless the caller has chosen a store.
+    settings = stream.sparkSession.conf
+    if settings.get(STATE_PROVIDER_SETTING, None) is None:
+        settings.set(STATE_PROVIDER_SETTING, ROCKSDB_PROVIDER)
     writer = stream.writeStream.option("checkpointLocation", f"{output_path}/checkpoint")
     if interval:
         return writer.trigger(processingTime=interval)

@@ -10,6 +10,7 @@ import pytest
 from starweave.functions.hashing import WIDE_HASHES
 from starweave.models import biases
 from starweave.queries import streams, streams_sql
+from starweave.session import STATE_PROVIDER_SETTING
 from starweave.sources.tables import read_table, stream_table
 from starweave.streaming import feed, ingest, scoring
 from starweave.streaming.sinks import KeyedTable
@@ -131,3 +132,11 @@ def test_a_keyed_table_shows_the_newest_rows_across_snapshots_and_repeats(spark,
         table.upsert(frame(spark, table.schema, batches[batch_id]), batch_id, str(tmp_path))
     assert dict(table.read(spark, str(tmp_path)).collect()) == {"a": 2, "b": 1, "c": None, "d": 4}
     assert dict(table.read(spark, str(tmp_path), before=2).collect()) == {"a": 2, "b": 1, "c": 2}
+
+
+def test_state_is_kept_in_rocksdb_if_the_caller_has_chosen_no_store(spark, odd_dir, tmp_path):
+    plain = spark.newSession()
+    plain.conf.unset(STATE_PROVIDER_SETTING)
+    query = feed.track_daily_stats(stream_table(plain, odd_dir, "rating_feed"), str(tmp_path))
+    query.awaitTermination()
+    assert "rocksdbGetCount" in query.recentProgress[0].stateOperators[0].customMetrics
