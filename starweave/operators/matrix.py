@@ -97,20 +97,16 @@ class RatingMatrix:
         return lookup(frame, self.cols.select("col", self.col_key), "col").drop("col")
 
     def anchors(self) -> DataFrame:
-        """Each row's most popular column: ``row, anchor_size, anchor, anchor_value, reach``.
+        """Each row's most popular column: ``row, anchor_size, anchor, anchor_value``.
 
-        The value is the row's deviation there; ``reach`` sums the sizes of all its columns.
+        The value is the row's deviation there.
         """
         cell = F.struct(
             F.col("col_size").alias("anchor_size"),
             F.col("col").alias("anchor"),
             deviation().alias("anchor_value"),
         )
-        return (
-            self.cells.groupBy("row")
-            .agg(F.max(cell).alias("top"), F.sum("col_size").alias("reach"))
-            .select("row", "top.*", "reach")
-        )
+        return self.cells.groupBy("row").agg(F.max(cell).alias("top")).select("row", "top.*")
 
     @cached_property
     def pages(self) -> DataFrame:

@@ -1,5 +1,6 @@
 """The neighbourhood predictors on a case worked out by hand, and on each of their routes."""
 
+import random
 from functools import partial
 
 import pytest
@@ -92,6 +93,11 @@ def test_a_user_who_always_gives_the_same_decimal_has_no_weight(spark):
     assert_predicts(predicted, [3.7])
 
 
+def test_leading_decimal_ratings_equal_a_mean_of_the_same_decimal(spark):
+    ratings = parse(spark, "x t 3.7, y t 3.7, z t 3.7, u a 3.7, u b 1")
+    assert_predicts(item_cf.predict(ratings, parse(spark, "u t 3")), [1.0])
+
+
 @pytest.fixture(scope="module")
 def odd_matrix(spark, odd_dir):
     return inputs.star_matrix(spark, odd_dir)
@@ -130,3 +136,22 @@ def test_results_do_not_depend_on_the_route(spark, odd_matrix, odd_probes, opera
     direct, *routed = run_together(spark, *(partial(run, size) for size in (CROWD, *SMALL_CROWDS)))
     for result in routed:
         assert_same_rows(result, direct)
+
+
+@pytest.mark.parametrize(
+    "operator", [pearson_cf.predict, partial(pearson_cf.predict_from_nearest, k=9)]
+)
+def test_several_anchors_give_the_results_of_the_direct_route(spark, operator):
+    rng = random.Random(2)
+    rated = (
+        (f"u{n}", business)
+        for n in range(120)
+        for business in [*rng.sample("ABC", rng.randint(2, 3)), f"rare{rng.randrange(50)}"]
+    )
+    ratings = rating_frame(spark, [(*pair, float(rng.choice([1, 3, 5]))) for pair in rated])
+    by_user = RatingMatrix.by_user(ratings)
+    asked = rating_frame(spark, [(f"u{n}", "A", None) for n in range(120)]).drop("stars")
+    targets = Neighborhoods.find(by_user, asked, crowd=20).targets
+    assert {len(row.anchors) for row in targets.where("anchored").collect()} == {2, 3}
+    runs = (partial(operator, by_user, asked, crowd=crowd) for crowd in (20, CROWD))
+    assert_same_rows(*map(records, run_together(spark, *runs)))
