@@ -54,6 +54,11 @@ def _predict(spark: SparkSession, args: argparse.Namespace) -> Any:
     return {case_no: _summary(output) for case_no, output in outputs.items()}
 
 
+def _predict_classic(spark: SparkSession, args: argparse.Namespace) -> Any:
+    """Run case 4 with the classic hashes and the spaced header of existing prediction files."""
+    return _summary(prediction.predict_classic(spark, args.train, args.probes, args.output))
+
+
 def _hybrid(spark: SparkSession, args: argparse.Namespace) -> Any:
     """Predict with the biased factor model, and with the catalogue for rarely rated businesses."""
     paths = args.train, args.probes, args.catalog, args.output
@@ -136,6 +141,7 @@ def build_parser() -> argparse.ArgumentParser:
     predict = add("predict", _predict, "train", "probes", "output")
     predict.add_argument("--case", type=int, choices=prediction.CASES, action="append")
     predict.add_argument("--again", action="store_true", help="also redo finished cases")
+    add("predict-classic", _predict_classic, "train", "probes", "output")
     add("hybrid", _hybrid, "train", "probes", "catalog", "output")
     add("load-ratings", _load_ratings, "files", "table")
     add("load-catalog", _load_catalog, "files", "table")

@@ -65,33 +65,40 @@ def create_pair_store(
     with VersionedFolder(spark, store_path).publish() as folder:
         matrix = RatingMatrix.of_table(write_table(rated_pairs(ratings), f"{folder}/raters"))
         write_table(_named(matrix, jaccard_pairs(matrix, threshold)), f"{folder}/pairs")
-        write_report(spark, folder, {"threshold": threshold})
+        write_report(spark, folder, {"threshold": threshold, "rater_versions": [_name_of(folder)]})
     return JobOutput(spark, folder)
 
 
 def refresh_pair_store(feed: DataFrame, store_path: str) -> JobOutput:
     """Add the feed's raters, and list the pairs that enter, leave or change as ``pair_changes``.
 
-    Only pairs with a business that gained a rater are verified again.
+    Only businesses that gained a rater look for partners again. The new version stores just the
+    gained ``raters``; its report names the versions that hold the others.
     """
     spark = feed.sparkSession
     before = JobOutput.current(spark, store_path)
-    raters, pairs = before.table("raters"), before.table("pairs")
-    threshold = before.report()["threshold"]
+    report, pairs = before.report(), before.table("pairs")
+    threshold = report["threshold"]
+    versions = report.get("rater_versions", [_name_of(before.folder)])
+    raters = spark.read.parquet(*(f"{store_path}/{version}/raters" for version in versions))
     gained = materialize(rated_pairs(feed).join(raters, list(PAIR), "left_anti"))
     touched = gained.select("business_id").distinct()
     with VersionedFolder(spark, store_path).publish() as folder:
-        matrix = RatingMatrix.of_table(write_table(raters.unionByName(gained), f"{folder}/raters"))
+        matrix = RatingMatrix.of_table(raters.unionByName(write_table(gained, f"{folder}/raters")))
         fresh = jaccard_pairs_around(matrix, matrix.rows.join(touched, "business_id"), threshold)
         untouched = pairs
         for key in _BUSINESS_PAIR:
             untouched = lookup(untouched, touched.toDF(key), key, "left_anti")
         after = write_table(untouched.unionByName(_named(matrix, fresh)), f"{folder}/pairs")
         write_table(_pair_changes(pairs, after), f"{folder}/pair_changes")
-        write_report(spark, folder, {"threshold": threshold})
+        write_report(spark, folder, report | {"rater_versions": [*versions, _name_of(folder)]})
     return JobOutput(spark, folder)
 
 
+def _name_of(folder: str) -> str:
+    return folder.rpartition("/")[2]
+
+
 def _named(matrix: RatingMatrix, pairs: DataFrame) -> DataFrame:
     return matrix.name_pairs(pairs).select(*_BUSINESS_PAIR, "similarity")
 

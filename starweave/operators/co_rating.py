@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starweave.functions.pairs import both_directions, first_sorts_before, swapped_unless
 from starweave.functions.scores import settle
-from starweave.operators.copies import Copies
+from starweave.operators.copies import Copies, fingerprint
 from starweave.operators.matrix import (
     PAIR_WITH_SIZES,
     RatingMatrix,
@@ -15,6 +15,8 @@ from starweave.operators.matrix import (
     deviation,
     jaccard,
 )
+from starweave.operators.neighborhoods import CROWD
+from starweave.operators.similarity import count_shared
 from starweave.plans.ranking import top_k
 from starweave.plans.scratch import materialize
 from starweave.plans.skew import fan_out, lookup
@@ -22,8 +24,8 @@ from starweave.plans.skew import fan_out, lookup
 _OVERLAP = (*PAIR_WITH_SIZES, "shared")
 
 
-def correlated_pairs(matrix: RatingMatrix) -> DataFrame:
-    """Pairs of rows with two or more shared columns.
+def correlated_pairs(matrix: RatingMatrix, apart: DataFrame | None = None) -> DataFrame:
+    """Pairs of rows with two or more shared columns, except for pairs of two rows of ``apart``.
 
     Gives ``row_1 < row_2`` with ``size_1, size_2, shared`` and the Pearson ``weight``.
 
@@ -46,7 +48,7 @@ def correlated_pairs(matrix: RatingMatrix) -> DataFrame:
         completed("squares_2", second * second),
     )
     return (
-        _sums_without_anchors(cells, matrix.anchors())
+        _sums_without_anchors(cells, matrix.anchors(), apart)
         .join(at_anchor, ["row_2", "anchor_1"], "left")
         .withColumn("shared", completed("shared", F.lit(1)))
         .where(F.col("shared") >= 2)
@@ -58,7 +60,9 @@ def correlated_pairs(matrix: RatingMatrix) -> DataFrame:
     )
 
 
-def _sums_without_anchors(cells: DataFrame, anchors: DataFrame) -> DataFrame:
+def _sums_without_anchors(
+    cells: DataFrame, anchors: DataFrame, apart: DataFrame | None
+) -> DataFrame:
     """Sums over the other shared columns of each pair; side 1 has the less popular anchor."""
     attributes = ("value", "row", "size", "anchor", "anchor_size", "anchor_value")
     inner = materialize(
@@ -66,13 +70,22 @@ def _sums_without_anchors(cells: DataFrame, anchors: DataFrame) -> DataFrame:
         .where(F.col("col") != F.col("anchor"))
         .select("col", "col_size", *attributes)
     )
-    side_1, side_2 = (
-        inner.toDF("col", "col_size", *(f"{name}_{side}" for name in attributes)) for side in (1, 2)
-    )
+
+    def meet(one: DataFrame, other: DataFrame) -> DataFrame:
+        side_1, side_2 = (
+            part.select(inner.columns).withColumnsRenamed({a: f"{a}_{side}" for a in attributes})
+            for side, part in ((1, one), (2, other))
+        )
+        return fan_out(side_1, side_2, "col", size="col_size", member="row_2")
+
+    if apart is None:
+        meetings = meet(inner, inner)
+    else:
+        kept_apart, free = (lookup(inner, apart, "row", how) for how in ("left_semi", "left_anti"))
+        meetings = meet(inner, free).union(meet(free, kept_apart))
     first, second = F.col("value_1"), F.col("value_2")
     return (
-        fan_out(side_1, side_2, "col", size="col_size", member="row_2")
-        .where(first_sorts_before("anchor_size", "anchor", "row"))
+        meetings.where(first_sorts_before("anchor_size", "anchor", "row"))
         .groupBy(*PAIR_WITH_SIZES, "anchor_1", "anchor_value_1")
         .agg(
             F.count("*").alias("shared"),
@@ -83,7 +96,7 @@ def _sums_without_anchors(cells: DataFrame, anchors: DataFrame) -> DataFrame:
     )
 
 
-def most_similar(matrix: RatingMatrix, k: int) -> DataFrame:
+def most_similar(matrix: RatingMatrix, k: int, crowd: int = CROWD) -> DataFrame:
     """Each row's ``k`` overlapping rows of highest Jaccard, ties to the lower id. Exact.
 
     Gives ``row_1, place, row_2, shared, similarity``. Of a group of copies only the first
@@ -103,10 +116,37 @@ def most_similar(matrix: RatingMatrix, k: int) -> DataFrame:
         F.col("row_size").alias("shared"),
         F.lit(1.0).alias("similarity"),
     )
-    return among_copies.unionByName(_search(matrix.restricted_to(searched), k))
+    return among_copies.unionByName(_search(matrix.restricted_to(searched), k, crowd))
+
+
+def _sharing_several(matrix: RatingMatrix, k: int, crowd: int) -> DataFrame:
+    """The pairs with several shared columns that could make a list of ``k``.
+
+    Of rows with the same crowded columns, the ``k + 1`` shortest beat the others wherever nothing
+    else is shared. Two such *followers* therefore need to meet only in uncrowded columns.
+    """
+    is_crowded = F.col("col_size") > crowd
+    profiles = (
+        matrix.cells.where(is_crowded)
+        .groupBy("row", "row_size")
+        .agg(fingerprint(is_crowded).alias("profile"), F.count("*").alias("crowded"))
+        .where(F.col("crowded") > 1)
+    )
+    shortest = top_k(profiles, ["profile"], ["row_size", "row"], k + 1)
+    followers = materialize(profiles.join(shortest, "row", "left_anti").select("row"))
+    if followers.isEmpty():
+        return correlated_pairs(matrix).select(*_OVERLAP)
+    quiet = matrix.restricted_to(followers).cells.where(~is_crowded)
+    side_1, side_2 = (
+        quiet.select("col", "col_size", "row", "row_size").toDF("col", "col_size", *names)
+        for names in (PAIR_WITH_SIZES[:2], PAIR_WITH_SIZES[2:])
+    )
+    met = fan_out(side_1, side_2, "col", size="col_size", member="row_2").where("row_1 < row_2")
+    among_followers = count_shared(matrix, met.select(*PAIR_WITH_SIZES).distinct())
+    return correlated_pairs(matrix, apart=followers).select(*_OVERLAP).union(among_followers)
 
 
-def _search(matrix: RatingMatrix, k: int) -> DataFrame:
+def _search(matrix: RatingMatrix, k: int, crowd: int) -> DataFrame:
     """Rank the rows that share several columns, then see which that share one can get past them.
 
     Among the latter the shortest have the highest Jaccard, so each column needs to offer only its
@@ -117,7 +157,8 @@ def _search(matrix: RatingMatrix, k: int) -> DataFrame:
         scored = pairs.withColumn("similarity", jaccard())
         return top_k(scored, ["row_1"], [F.desc("similarity"), "row_2"], k)
 
-    sharing_several = materialize(best(correlated_pairs(matrix).select(both_directions(_OVERLAP))))
+    overlaps = _sharing_several(matrix, k, crowd)
+    sharing_several = materialize(best(overlaps.select(both_directions(_OVERLAP))))
     last_places = sharing_several.where(F.col("place") == k)
     bars = last_places.select("row_1", F.col("similarity").alias("bar"))
     cells = matrix.cells.select("col", "row", "row_size")

@@ -18,7 +18,7 @@ def similarity_groups(matrix: RatingMatrix, threshold: float) -> DataFrame:
 
     A link is a Jaccard of at least ``threshold``; ``root`` is the lowest row of the group.
     """
-    copies = Copies.of(matrix)
+    copies = Copies.near(matrix)
     links = materialize(copies.with_counts(jaccard_pairs(copies.leaders, threshold)))
     outer_links = (
         links.select(both_directions(links.columns))
@@ -27,7 +27,8 @@ def similarity_groups(matrix: RatingMatrix, threshold: float) -> DataFrame:
     )
     roots = component_roots(links.select("row_1", "row_2")).toDF("leader", "root")
     linked_leaders = outer_links.join(roots, "leader", "left")
-    link_count = F.col("copies") - 1 + F.coalesce("outer_links", F.lit(0))
+    inner_links = F.when(F.col("likeness") >= threshold, F.col("copies") - 1).otherwise(0)
+    link_count = inner_links + F.coalesce("outer_links", F.lit(0))
     linked = (
         lookup(copies.members, linked_leaders, "leader", "left")
         .select("row", F.coalesce("root", "leader").alias("root"), link_count.alias("link_count"))

@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starweave.functions.pairs import both_directions
 from starweave.functions.scores import settle, weighted_mean
 from starweave.operators.copies import Copies
 from starweave.operators.matrix import RatingMatrix
 from starweave.operators.ratings import PAIR, rated_pairs
-from starweave.operators.similarity import NEIGHBOR_THRESHOLD, jaccard_pairs
+from starweave.operators.similarity import NEIGHBOR_THRESHOLD, jaccard_pairs, jaccard_pairs_around
 from starweave.plans.concurrency import materialize_together
 from starweave.plans.ranking import number_rows, top_k
 from starweave.plans.scratch import materialize
@@ -34,21 +33,48 @@ def one_sided_neighbors(pairs: DataFrame) -> DataFrame:
 
     forward = directed("business_id_1", "business_id_2", "forward")
     inverse = directed("business_id_2", "business_id_1", "inverse")
+    return _forward_or_inverse(forward, inverse)
+
+
+def probed_neighbors(copies: Copies, pairs: DataFrame, probes: DataFrame) -> DataFrame:
+    """The same neighbours for the probed businesses only, from pairs between groups of copies."""
+    members = copies.members.join(copies.leaders.rows.select("row", "business_id"), "row")
+    probed = members.join(probes.select("business_id").distinct(), "business_id", "left_semi")
+    links = _directed(pairs)
+    asking = lookup(probed.select("business_id", "leader"), _degrees(links), "leader")
+    sizes = copies.groups().select(F.col("leader").alias("other"), "copies")
+    partners = fan_out(
+        lookup(fan_out(asking, links, "leader", size="degree", member="other"), sizes, "other"),
+        members.select("leader", "copies", "business_id").toDF("other", "copies", "neighbor_id"),
+        "other",
+        size="copies",
+        member="neighbor_id",
+    ).select("business_id", "neighbor_id", "similarity")
+    forward = partners.where(F.col("neighbor_id") > F.col("business_id"))
+    inverse = partners.where(F.col("neighbor_id") < F.col("business_id"))
+    return _forward_or_inverse(forward, inverse)
+
+
+def _forward_or_inverse(forward: DataFrame, inverse: DataFrame) -> DataFrame:
     served = forward.select("business_id").distinct()
     return forward.unionByName(lookup(inverse, served, "business_id", "left_anti"))
 
 
+def with_neighbor_lists(probes: DataFrame, neighbors: DataFrame) -> DataFrame:
+    """Add all ``neighbors`` of each probe's business as one sorted array."""
+    listed = F.sort_array(F.collect_list("neighbor_id")).alias("neighbors")
+    joined = lookup(probes, neighbors.groupBy("business_id").agg(listed), "business_id", "left")
+    return joined.withColumn("neighbors", F.coalesce("neighbors", F.array()))
+
+
 def predict_strict(
     latest: DataFrame, probes: DataFrame, neighbors: DataFrame, default: float = NO_NEIGHBOR_STARS
 ) -> DataFrame:
-    """Add the business's sorted ``neighbors`` and an all-or-nothing ``prediction``.
+    """Add the business's ``neighbor_count`` and an all-or-nothing ``prediction``.
 
     That is the similarity-weighted mean of the user's ratings of the neighbours, provided the user
     rated every one and the user's id sorts after none of theirs. Otherwise it is ``default``.
     """
-    lists = neighbors.groupBy("business_id").agg(
-        F.sort_array(F.collect_list("neighbor_id")).alias("neighbors")
-    )
     extents = neighbors.groupBy("business_id").agg(
         F.count("*").alias("degree"), F.min("neighbor_id").alias("first_neighbor")
     )
@@ -67,9 +93,10 @@ def predict_strict(
         )
         .where(F.col("rated") == F.col("degree"))
     )
-    return lookup(lookup(probes, answers, PAIR, "left"), lists, "business_id", "left").select(
+    answered = lookup(probes, answers.drop("degree"), PAIR, "left")
+    return lookup(answered, extents, "business_id", "left").select(
         *probes.columns,
-        F.coalesce("neighbors", F.array().cast("array<string>")).alias("neighbors"),
+        F.coalesce("degree", F.lit(0)).alias("neighbor_count"),
         F.coalesce("prediction", F.lit(default)).alias("prediction"),
     )
 
@@ -84,12 +111,16 @@ def predict_relaxed(
 
     All businesses at or above the threshold count, in both directions; unrated ones are skipped.
     """
-    copies = Copies.of(matrix)
-    links, tallies = _links_and_tallies(matrix, copies, threshold)
-    located = materialize(matrix.locate(probes))
+    copies = Copies.near(matrix)
+    located = materialize(
+        lookup(matrix.locate(probes), copies.members.select("row", "leader"), "row", "left")
+    )
+    probed = located.select(F.col("leader").alias("row"))
+    pairs = jaccard_pairs_around(copies.leaders, probed, threshold)
+    links, tallies = _links_and_tallies(matrix, copies, copies.with_inner_pairs(pairs, threshold))
     own = matrix.cells.select("row", "col", F.col("stars").alias("own_stars"))
-    targets = located.select("row", "col").dropna().distinct().join(own, ["row", "col"], "left")
-    requests = lookup(lookup(targets, copies.members, "row"), _degrees(links), "leader")
+    targets = located.select("row", "col", "leader").dropna().distinct()
+    requests = lookup(targets.join(own, ["row", "col"], "left"), _degrees(links), "leader")
     # A business is no neighbour of itself, so its own rating leaves the tally of its group.
     is_own = (F.col("leader") == F.col("other")) & F.col("own_stars").isNotNull()
     rated = F.col("rated") - F.when(is_own, 1).otherwise(0)
@@ -119,24 +150,25 @@ def recommend(
     Gives ``user_id, place, business_id, prediction, evidence``, ordered by the similarity-weighted
     mean of the user's ratings, then by the summed similarity behind it, then by id.
     """
-    copies = Copies.of(matrix)
-    links, tallies = _links_and_tallies(matrix, copies, threshold)
+    copies = Copies.near(matrix)
+    pairs = copies.with_inner_pairs(jaccard_pairs(copies.leaders, threshold), threshold)
+    links, tallies = _links_and_tallies(matrix, copies, pairs)
     evidence = F.sum(F.col("similarity") * F.col("rated"))
     weighted_stars = F.sum(F.col("similarity") * F.col("stars_total"))
-    already_rated = F.when(F.col("leader") == F.col("other"), F.col("rated")).otherwise(0)
     liked_groups = (
         fan_out(lookup(tallies, _degrees(links), "leader"), links, "leader", "degree", "other")
         .groupBy("col", "other")
         .agg(
             settle(weighted_stars / evidence).alias("prediction"),
             settle(evidence).alias("evidence"),
-            F.sum(already_rated).alias("already_rated"),
         )
+        .join(tallies.withColumnRenamed("leader", "other"), ["col", "other"], "left")
+        .fillna({"rated": 0})
     )
     # Copies score alike, so only the first k unrated ones of a group can make the list.
     by_group = copies.members.select(F.col("leader").alias("other"), "row")
     members = number_rows(by_group, ["row"], within=["other"])
-    candidates = fan_out_first(liked_groups, members, "other", F.col("already_rated") + k).join(
+    candidates = fan_out_first(liked_groups, members, "other", F.col("rated") + k).join(
         matrix.cells, ["row", "col"], "left_anti"
     )
     best = top_k(candidates, ["col"], [F.desc("prediction"), F.desc("evidence"), "row"], k)
@@ -145,23 +177,26 @@ def recommend(
 
 
 def _links_and_tallies(
-    matrix: RatingMatrix, copies: Copies, threshold: float
+    matrix: RatingMatrix, copies: Copies, pairs: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
     """The neighbour graph and the ratings, both in terms of groups of copies.
 
-    Links are ``leader, other, similarity, degree``; a group of several is linked to itself.
     Tallies are ``col, leader, rated, stars_total``: what a user gave to the members of a group.
     """
-    between, tallies = materialize_together(
-        jaccard_pairs(copies.leaders, threshold).select("row_1", "row_2", "similarity"),
+    pairs, tallies = materialize_together(
+        pairs,
         lookup(matrix.cells, copies.members.select("row", "leader"), "row")
         .groupBy("col", "leader")
         .agg(F.count("*").alias("rated"), F.sum("stars").alias("stars_total")),
     )
-    within = copies.groups().where(F.col("copies") > 1).select("leader", "leader", F.lit(1.0))
-    directed = between.select(both_directions(between.columns))
-    links = directed.union(within).toDF("leader", "other", "similarity")
-    return lookup(links, _degrees(links), "leader"), tallies
+    return _directed(pairs), tallies
+
+
+def _directed(pairs: DataFrame) -> DataFrame:
+    """Pairs of groups as links in both directions: ``leader, other, similarity, degree``."""
+    mirrored = pairs.where(F.col("row_1") != F.col("row_2")).select("row_2", "row_1", "similarity")
+    links = pairs.union(mirrored).toDF("leader", "other", "similarity")
+    return lookup(links, _degrees(links), "leader")
 
 
 def _degrees(links: DataFrame) -> DataFrame:

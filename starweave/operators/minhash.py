@@ -6,8 +6,6 @@ b bands of r values they share a bucket with probability 1 - (1 - s^r)^b.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,12 +14,7 @@ from starweave.operators.copies import Copies
 from starweave.operators.ids import index_ids
 from starweave.operators.matrix import PAIR_WITH_SIZES, RatingMatrix
 from starweave.operators.ratings import has_both_ids, rated_pairs
-from starweave.operators.similarity import (
-    check_threshold,
-    jaccard_candidates,
-    jaccard_pairs,
-    verify_jaccard,
-)
+from starweave.operators.similarity import check_threshold, jaccard_candidates, verify_jaccard
 from starweave.plans.concurrency import run_together
 from starweave.plans.scratch import materialize
 from starweave.plans.skew import fan_out, lookup
@@ -29,7 +22,7 @@ from starweave.plans.skew import fan_out, lookup
 ROWS_PER_BAND = 2
 MAX_PAIRED_BUCKET = 256
 
-_BUCKET = ("band", "hashes")
+BUCKET = ("band", "hashes")
 
 
 def signatures(ratings: DataFrame, family: HashFamily = SEEDED_HASHES) -> DataFrame:
@@ -48,9 +41,18 @@ def signatures(ratings: DataFrame, family: HashFamily = SEEDED_HASHES) -> DataFr
 
 def buckets(signed: DataFrame, rows_per_band: int = ROWS_PER_BAND) -> DataFrame:
     """Replace each ``signature`` by one row per band: ``band, hashes, bucket_size``."""
-    bands = F.posexplode(_bands(F.col("signature"), rows_per_band)).alias(*_BUCKET)
-    banded = signed.select("*", bands).drop("signature")
-    return lookup(banded, banded.groupBy(*_BUCKET).agg(F.count("*").alias("bucket_size")), _BUCKET)
+    banded = F.posexplode(bands(F.col("signature"), rows_per_band)).alias(*BUCKET)
+    return with_bucket_size(signed.select("*", banded).drop("signature"))
+
+
+def bands(signature: Column, width: Column | int) -> Column:
+    """The signature cut into consecutive bands of ``width`` values."""
+    starts = F.sequence(F.lit(1), F.size(signature) - width + 1, F.lit(width))
+    return F.transform(starts, lambda start: F.slice(signature, start, width))
+
+
+def with_bucket_size(banded: DataFrame) -> DataFrame:
+    return lookup(banded, banded.groupBy(*BUCKET).agg(F.count("*").alias("bucket_size")), BUCKET)
 
 
 def candidate_pairs(bucketed: DataFrame, key: str, *attributes: str) -> DataFrame:
@@ -59,11 +61,11 @@ def candidate_pairs(bucketed: DataFrame, key: str, *attributes: str) -> DataFram
     The key and the attributes of both sides get the suffixes ``_1`` and ``_2``. A large bucket is
     cut into slices, so its pairs come from many tasks.
     """
-    shared = bucketed.select(*_BUCKET, "bucket_size", key, *attributes).where("bucket_size > 1")
+    shared = bucketed.select(*BUCKET, "bucket_size", key, *attributes).where("bucket_size > 1")
     names_1, names_2 = ([f"{name}_{side}" for name in (key, *attributes)] for side in (1, 2))
-    first, second = (shared.toDF(*_BUCKET, "bucket_size", *names) for names in (names_1, names_2))
+    first, second = (shared.toDF(*BUCKET, "bucket_size", *names) for names in (names_1, names_2))
     return (
-        fan_out(first, second, _BUCKET, size="bucket_size", member=f"{key}_2")
+        fan_out(first, second, BUCKET, size="bucket_size", member=f"{key}_2")
         .where(F.col(f"{key}_1") < F.col(f"{key}_2"))
         .groupBy(*names_1, *names_2)
         .agg(F.count("*").cast("int").alias("shared_bands"))
@@ -79,14 +81,38 @@ def similar_businesses(
 ) -> DataFrame:
     """Rows of ``business_id_1 < business_id_2, similarity`` for the pairs that LSH finds.
 
-    Every candidate is verified on the true sets, so no pair is false, and equal sets are always
-    found. A bucket of more than ``max_paired_bucket`` businesses, as one very busy user causes,
-    is not expanded into pairs: its members go through the exact join, which misses nothing.
+    Those are the pairs that share a band and reach the threshold on their true sets, so no pair is
+    false, and equal sets are always found. ``max_paired_bucket`` changes only the plan.
     """
     check_threshold(threshold)
-    matrix, signed = _signed_matrix(ratings, family)
+    matrix, signed = signed_matrix(ratings, family)
+    found = _banded_pairs(matrix, signed, threshold, rows_per_band, max_paired_bucket)
+    return matrix.name_pairs(found).select("business_id_1", "business_id_2", "similarity")
+
+
+def similar_groups(
+    ratings: DataFrame, threshold: float, family: HashFamily = SEEDED_HASHES
+) -> tuple[Copies, DataFrame]:
+    """The same pairs with exact copies folded: the groups, and ``row_1, row_2, similarity``.
+
+    A pair of leaders stands for all pairs of their members; a group of several has one with itself.
+    """
+    check_threshold(threshold)
+    matrix, signed = signed_matrix(ratings, family)
+    copies = Copies.of(matrix)
+    leaders = signed.join(copies.groups().withColumnRenamed("leader", "row"), "row", "left_semi")
+    found = _banded_pairs(matrix, leaders, threshold, ROWS_PER_BAND, MAX_PAIRED_BUCKET)
+    return copies, materialize(copies.with_inner_pairs(found, threshold))
+
+
+def _banded_pairs(
+    matrix: RatingMatrix, signed: DataFrame, threshold: float, width: int, max_paired_bucket: int
+) -> DataFrame:
+    """Small buckets are expanded into pairs. A crowded one, as a very busy user causes, is not:
+    the exact join proposes pairs among its members, of which those that share a band remain.
+    """
     sized = signed.select("row", F.col("row_size").alias("size"), "signature")
-    bucketed = materialize(buckets(sized, rows_per_band).where(F.col("bucket_size") > 1))
+    bucketed = materialize(buckets(sized, width).where(F.col("bucket_size") > 1))
     is_crowded = F.col("bucket_size") > max_paired_bucket
     best_case = F.least("size_1", "size_2") / F.greatest("size_1", "size_2")
     candidates = (
@@ -96,10 +122,10 @@ def similar_businesses(
     )
     crowded = bucketed.where(is_crowded)
     if not crowded.isEmpty():
-        exact = jaccard_candidates(matrix.restricted_to(crowded), threshold)
-        candidates = candidates.unionByName(exact).distinct()
-    found = matrix.name_pairs(verify_jaccard(matrix, candidates, threshold))
-    return found.select("business_id_1", "business_id_2", "similarity")
+        proposed = jaccard_candidates(matrix.restricted_to(crowded), threshold)
+        banded = _with_signatures(proposed, signed, "row").where(_share_a_band(width))
+        candidates = candidates.union(banded.select(*PAIR_WITH_SIZES)).distinct()
+    return verify_jaccard(matrix, candidates, threshold)
 
 
 def estimate_similarity(requests: DataFrame, signed: DataFrame) -> DataFrame:
@@ -110,54 +136,7 @@ def estimate_similarity(requests: DataFrame, signed: DataFrame) -> DataFrame:
     return paired.select(*requests.columns, estimate.alias("estimate"))
 
 
-def banding_sweep(
-    ratings: DataFrame, family: HashFamily, band_widths: Sequence[int], percents: Sequence[int]
-) -> DataFrame:
-    """For each band width and threshold, count the candidate, true and found pairs.
-
-    Businesses with equal rater sets are compared once and counted by multiplication.
-    """
-    matrix, signed = _signed_matrix(ratings, family)
-    copies = Copies.of(matrix)
-    leaders = materialize(signed.join(copies.groups().toDF("row", "copies"), "row"))
-    true_pairs = copies.with_counts(jaccard_pairs(copies.leaders, min(percents) / 100))
-
-    def pair_count(condition: Column) -> Column:
-        weight = F.col("copies_1") * F.col("copies_2")
-        return F.coalesce(F.sum(F.when(condition, weight)), F.lit(0))
-
-    def outcome(width: int, percent: int) -> Column:
-        is_true = F.col("similarity") >= percent / 100
-        return F.struct(
-            F.lit(width).alias("rows_per_band"),
-            F.lit(percent).alias("threshold_pct"),
-            pair_count(is_true).alias("true_pairs"),
-            pair_count(is_true & _share_a_band(width)).alias("found_pairs"),
-        )
-
-    def candidate_count(width: int) -> Column:
-        pairs = candidate_pairs(buckets(leaders, width), "row", "copies")
-        return F.when(F.col("rows_per_band") == width, pairs.agg(pair_count(F.lit(True))).scalar())
-
-    outcomes = F.array(*(outcome(width, percent) for width in band_widths for percent in percents))
-    among_copies = leaders.agg(F.expr("coalesce(sum(copies * (copies - 1) DIV 2), 0)")).scalar()
-    counts = ("candidate_pairs", "true_pairs", "found_pairs")
-    return (
-        _with_signatures(true_pairs, leaders, "row")
-        .agg(outcomes.alias("outcomes"))
-        .select(F.inline("outcomes"))
-        .withColumn("candidate_pairs", F.coalesce(*map(candidate_count, band_widths)))
-        .select(
-            "rows_per_band",
-            "threshold_pct",
-            *((F.col(name) + among_copies).alias(name) for name in counts),
-        )
-        .withColumn("recall", F.try_divide("found_pairs", "true_pairs"))
-        .withColumn("hit_rate", F.try_divide("found_pairs", "candidate_pairs"))
-    )
-
-
-def _signed_matrix(ratings: DataFrame, family: HashFamily) -> tuple[RatingMatrix, DataFrame]:
+def signed_matrix(ratings: DataFrame, family: HashFamily) -> tuple[RatingMatrix, DataFrame]:
     """The matrix of rater sets, and its rows with their ``signature``."""
     matrix, signed = run_together(
         ratings.sparkSession,
@@ -167,13 +146,8 @@ def _signed_matrix(ratings: DataFrame, family: HashFamily) -> tuple[RatingMatrix
     return matrix, matrix.rows.join(signed, "business_id").select("row", "row_size", "signature")
 
 
-def _bands(signature: Column, width: int) -> Column:
-    starts = F.sequence(F.lit(1), F.size(signature) - width + 1, F.lit(width))
-    return F.transform(starts, lambda start: F.slice(signature, start, width))
-
-
 def _share_a_band(width: int) -> Column:
-    first, second = (_bands(F.col(f"signature_{side}"), width) for side in (1, 2))
+    first, second = (bands(F.col(f"signature_{side}"), width) for side in (1, 2))
     return F.array_contains(F.zip_with(first, second, lambda one, other: one == other), True)
 
 

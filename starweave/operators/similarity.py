@@ -42,16 +42,16 @@ def jaccard_pairs(matrix: RatingMatrix, threshold: float, min_shared: int = 1) -
 
 def jaccard_pairs_around(matrix: RatingMatrix, rows: DataFrame, threshold: float) -> DataFrame:
     """Those of the pairs that include at least one of the given rows."""
-    candidates = jaccard_candidates(matrix, threshold)
-    for side in (1, 2):
-        marked = rows.select("row", F.lit(True)).toDF(f"row_{side}", f"wanted_{side}")
-        candidates = lookup(candidates, marked, f"row_{side}", "left")
-    wanted = candidates.where(F.col("wanted_1") | F.col("wanted_2")).select(*PAIR_WITH_SIZES)
-    return verify_jaccard(matrix, wanted, threshold)
+    return verify_jaccard(matrix, jaccard_candidates(matrix, threshold, around=rows), threshold)
+
 
+def jaccard_candidates(
+    matrix: RatingMatrix, threshold: float, min_shared: int = 1, around: DataFrame | None = None
+) -> DataFrame:
+    """A small superset of the pairs that reach the threshold, not yet verified.
 
-def jaccard_candidates(matrix: RatingMatrix, threshold: float, min_shared: int = 1) -> DataFrame:
-    """A small superset of the pairs that reach the threshold, not yet verified."""
+    With ``around``, a frame of rows, two other rows are never brought together.
+    """
     check_threshold(threshold)
     lenient = threshold * _LENIENCE
 
@@ -65,8 +65,14 @@ def jaccard_candidates(matrix: RatingMatrix, threshold: float, min_shared: int =
         .select("col", "col_size", "row", "row_size", "left")
     )
     # The shorter row of a pair needs a larger share of its cells, so its prefix ends sooner.
-    shorter = prefixes.where(left >= overlap_needed(2 * size))
-    meetings = _meetings(shorter, prefixes, ["row", "size", "left"])
+    as_shorter, attributes = left >= overlap_needed(2 * size), ["row", "size", "left"]
+    if around is None:
+        meetings = _meetings(prefixes.where(as_shorter), prefixes, attributes)
+    else:
+        own = lookup(prefixes, around.select("row").distinct(), "row", "left_semi")
+        meetings = _meetings(own.where(as_shorter), prefixes, attributes).unionByName(
+            _meetings(prefixes.where(as_shorter), own, attributes)
+        )
     can_reach = F.least("left_1", "left_2") >= overlap_needed(F.col("size_1") + F.col("size_2"))
     return _distinct_pairs(meetings.where(first_sorts_before("size", "row") & can_reach))
 

@@ -18,22 +18,47 @@ asked AS (
     SELECT line_no, user_id, business_id, stars FROM {split_lines("probe_lines")} WHERE is_valid
 )"""
 
-CLASSIC_SIMILAR_PAIRS = f"""
-WITH parsed AS (
-    SELECT line_no AS seq, user_id, business_id FROM {split_lines("train_lines")}
-    WHERE NOT {IS_HEADER} AND user_id <> '' AND business_id <> ''
-),
+# Overlapping businesses that share a band, in both directions; needs a subquery named parsed.
+_CLASSIC_CANDIDATES = f"""
 raters AS (SELECT DISTINCT user_id, business_id FROM parsed),
 {OVERLAPS}, {CLASSIC_FAMILY}, {minimums("parsed")},
 bands AS (
     SELECT business_id, (k - 1) // 2 AS band, list(value ORDER BY k) AS hashes
     FROM minimums GROUP BY ALL
+),
+candidates AS (
+    SELECT DISTINCT business_id_1, business_id_2, similarity
+    FROM overlapping
+    JOIN bands a ON a.business_id = business_id_1
+    JOIN bands b ON b.business_id = business_id_2 AND b.band = a.band AND b.hashes = a.hashes
+)"""
+
+CLASSIC_SIMILAR_PAIRS = f"""
+WITH parsed AS (
+    SELECT line_no AS seq, user_id, business_id FROM {split_lines("train_lines")}
+    WHERE NOT {IS_HEADER} AND user_id <> '' AND business_id <> ''
+),
+{_CLASSIC_CANDIDATES}
+FROM candidates WHERE business_id_1 < business_id_2 AND similarity >= 0.5
+"""
+
+CLASSIC_LSH_PREDICTIONS = f"""
+WITH {_DELIVERY},
+parsed AS (
+    SELECT line_no AS seq, user_id, business_id FROM {split_lines("train_lines")} WHERE is_valid
+),
+{_CLASSIC_CANDIDATES},
+neighbors AS (
+    SELECT business_id_1 AS business_id, business_id_2 AS neighbor_id, similarity
+    FROM candidates WHERE similarity >= 0.3
+    QUALIFY rank() OVER (PARTITION BY business_id_1 ORDER BY business_id_2 < business_id_1) = 1
 )
-SELECT DISTINCT business_id_1, business_id_2, similarity
-FROM overlapping
-JOIN bands a ON a.business_id = business_id_1
-JOIN bands b ON b.business_id = business_id_2 AND b.band = a.band AND b.hashes = a.hashes
-WHERE business_id_1 < business_id_2 AND similarity >= 0.5
+SELECT a.*, count(neighbor_id) AS neighbor_count,
+       if(bool_and(h.stars IS NOT NULL AND a.user_id <= neighbor_id),
+          sum(similarity * h.stars) / sum(similarity), 3.75) AS prediction
+FROM asked a LEFT JOIN neighbors n ON n.business_id = a.business_id
+LEFT JOIN latest h ON h.user_id = a.user_id AND h.business_id = neighbor_id
+GROUP BY ALL
 """
 
 USER_CF_PREDICTIONS = f"""
@@ -47,7 +72,8 @@ WITH {_DELIVERY},
 means AS (SELECT business_id, avg(stars) AS mean FROM latest GROUP BY 1),
 weighed AS (
     SELECT line_no, mean, h.stars,
-           bool_or(h.stars <> mean) OVER (PARTITION BY line_no ORDER BY h.business_id) AS counts
+           bool_or(abs(h.stars - mean) >= 1e-12)
+               OVER (PARTITION BY line_no ORDER BY h.business_id) AS counts
     FROM asked JOIN means USING (business_id) JOIN latest h USING (user_id)
 ),
 answers AS (

@@ -1,6 +1,14 @@
 """DuckDB statements of the neighbourhood predictors and the fallbacks."""
 
-from starweave.queries.common_sql import CATALOG, LATEST, OVERLAPS, SUPPORT, pearson, published
+from starweave.queries.common_sql import (
+    CATALOG,
+    IS_USABLE,
+    LATEST,
+    OVERLAPS,
+    SUPPORT,
+    pearson,
+    published,
+)
 
 _USER_CF = f"{LATEST}, {pearson('cf', 'user_id', 'business_id', 'probes')}"
 
@@ -65,6 +73,40 @@ SELECT user_id,
 FROM rated_neighbors ANTI JOIN latest USING (user_id, business_id) QUALIFY place <= 10
 """
 
+RECOMMENDATION_HIT_RATES = f"""
+WITH by_neighbors AS ({NEIGHBOR_RECOMMENDATIONS}), {LATEST},
+liked AS (
+    SELECT user_id, business_id FROM probes ANTI JOIN latest USING (user_id, business_id)
+    WHERE {IS_USABLE} AND user_id IN (SELECT user_id FROM latest)
+    GROUP BY ALL HAVING arg_max(stars, seq) >= 4
+),
+users AS (SELECT user_id, count(*) AS liked_count FROM liked GROUP BY 1),
+by_support AS (
+    SELECT user_id, business_id,
+           row_number() OVER (PARTITION BY user_id ORDER BY support DESC, business_id) AS place
+    FROM (FROM users, (SELECT business_id, count(*) AS support FROM latest GROUP BY 1))
+    ANTI JOIN latest USING (user_id, business_id) QUALIFY place <= 10
+),
+listed AS (
+    FROM (SELECT 'neighbors' AS name, user_id, business_id, place FROM by_neighbors
+          UNION ALL SELECT 'popular', * FROM by_support)
+    SEMI JOIN users USING (user_id)
+    LEFT JOIN (SELECT *, true AS hit FROM liked) USING (user_id, business_id)
+),
+recommenders(name) AS (VALUES ('neighbors'), ('popular')),
+judged AS (
+    SELECT name, user_id, liked_count, count(place) AS length, count(hit) AS hits,
+           coalesce(1 / min(place) FILTER (hit), 0) AS reciprocal_rank
+    FROM (FROM recommenders, users) LEFT JOIN listed USING (name, user_id) GROUP BY ALL
+)
+SELECT r.name AS recommender, count(user_id) AS user_count,
+       count(*) FILTER (length > 0) AS served_count,
+       (SELECT count(DISTINCT business_id) FROM listed WHERE name = r.name) AS business_count,
+       coalesce(sum(hits), 0)::BIGINT AS hit_count, avg(hits / 10) AS mean_precision,
+       avg(hits / liked_count) AS mean_recall, avg(reciprocal_rank) AS mean_reciprocal_rank
+FROM recommenders r LEFT JOIN judged USING (name) GROUP BY r.name
+"""
+
 CATALOG_FALLBACK = f"""
 WITH {SUPPORT}, {CATALOG}
 SELECT score_id, coalesce(supports.support, 0) AS support,

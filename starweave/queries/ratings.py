@@ -33,6 +33,13 @@ def user_business_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.user_business_sets(read_table(spark, data_dir, "ratings"))
 
 
+def user_business_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's distinct businesses in the imported ratings, in sorted pages of 1,000."""
+    imported = read_table(spark, data_dir, "imported_ratings")
+    pages = ratings.member_pages(imported, "user_id", "business_id")
+    return pages.withColumnsRenamed({"members": "businesses", "member_count": "business_count"})
+
+
 def user_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, sum and mean of each user's latest ratings."""
     latest = ratings.latest_ratings(read_table(spark, data_dir, "ratings"))

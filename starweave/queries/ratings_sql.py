@@ -1,6 +1,6 @@
 """DuckDB statements of the dictionaries, sets and statistics."""
 
-from starweave.queries.common_sql import LATEST, RATERS, USABLE
+from starweave.queries.common_sql import HAS_IDS, LATEST, RATERS, USABLE
 
 ID_DICTIONARIES = """
 SELECT kind, entity_id, min(seq) AS first_seq,
@@ -34,6 +34,17 @@ SELECT user_id, list(business_id ORDER BY business_id) AS businesses, count(*) A
 FROM raters GROUP BY 1
 """
 
+USER_BUSINESS_PAGES = f"""
+WITH paged AS (
+    SELECT *, count(*) OVER (PARTITION BY user_id) AS business_count,
+           (row_number() OVER (PARTITION BY user_id ORDER BY business_id) - 1) // 1000 AS page
+    FROM (SELECT DISTINCT user_id, business_id FROM imported_ratings WHERE {HAS_IDS})
+)
+SELECT user_id, page::INT AS page_no, list(business_id ORDER BY business_id) AS businesses,
+       business_count
+FROM paged GROUP BY ALL
+"""
+
 _STATS = "count(*) AS rating_count, sum(stars) AS stars_total, avg(stars) AS mean_stars"
 
 USER_STATS = f"WITH {LATEST} SELECT user_id, {_STATS} FROM latest GROUP BY 1"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starweave.functions.hashing import CLASSIC_HASHES, WIDE_HASHES
-from starweave.operators import co_rating, minhash, similarity, vector_search
+from starweave.operators import banding, co_rating, minhash, similarity, vector_search
 from starweave.operators.groups import similarity_groups
 from starweave.operators.jaccard_cf import one_sided_neighbors
 from starweave.operators.ratings import rated_pairs
@@ -40,7 +40,7 @@ def lsh_candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def lsh_banding_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recall and cost of bands of 2, 3 and 5 values, against all truly similar pairs."""
     ratings = read_table(spark, data_dir, "ratings")
-    return minhash.banding_sweep(ratings, WIDE_HASHES, band_widths=(2, 3, 5), percents=(30, 50))
+    return banding.banding_sweep(ratings, WIDE_HASHES, band_widths=(2, 3, 5), percents=(30, 50))
 
 
 def minhash_similarity_estimate(spark: SparkSession, data_dir: str) -> DataFrame:

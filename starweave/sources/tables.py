@@ -15,6 +15,7 @@ LINES = "line_no BIGINT, file_name STRING, line STRING"
 SCHEMAS = {
     "ratings": RATINGS,
     "probes": RATINGS,
+    "imported_ratings": RATINGS,
     "train_lines": LINES,
     "probe_lines": LINES,
     "business_lines": LINES,

@@ -92,6 +92,11 @@ def build(seed=7):
             [("seq", pa.int64()), ("business_id", _ID), ("features", pa.list_(pa.float32()))],
             _vectors(rng),
         ),
+        "imported_ratings": _table(
+            rng,
+            [("seq", pa.int64()), *_RATING],
+            ratings + [("guest", f"b{number % 2000}", 3.0) for number in range(2100)],
+        ),
     }
 
 

@@ -28,6 +28,7 @@ from tests.support import assert_same_rows, on_tables, run_sql
 
 STATEMENTS = {
     end_to_end.similar_businesses_classic_job: end_to_end_sql.CLASSIC_SIMILAR_PAIRS,
+    end_to_end.lsh_cf_classic_job: end_to_end_sql.CLASSIC_LSH_PREDICTIONS,
     end_to_end.user_cf_job: end_to_end_sql.USER_CF_PREDICTIONS,
     end_to_end.item_cf_job: end_to_end_sql.ITEM_CF_PREDICTIONS,
     storage.load_ratings_csv: storage_sql.LOADED_RATINGS,
@@ -43,6 +44,7 @@ STATEMENTS = {
     ratings.dedupe_ratings: ratings_sql.DEDUPED_RATINGS,
     ratings.business_rater_sets: ratings_sql.RATER_PAGES,
     ratings.user_business_sets: ratings_sql.USER_BUSINESS_SETS,
+    ratings.user_business_pages: ratings_sql.USER_BUSINESS_PAGES,
     ratings.user_stats: ratings_sql.USER_STATS,
     ratings.business_stats: ratings_sql.BUSINESS_STATS,
     ratings.rating_matrix_profile: ratings_sql.DEGREE_PROFILE,
@@ -65,6 +67,7 @@ STATEMENTS = {
     neighborhood.user_cf_nearest_predict: neighborhood_sql.NEAREST_USER_PREDICTIONS,
     neighborhood.jaccard_cf_relaxed_predict: neighborhood_sql.RELAXED_JACCARD_PREDICTIONS,
     neighborhood.recommend_from_neighbors: neighborhood_sql.NEIGHBOR_RECOMMENDATIONS,
+    neighborhood.recommendation_hit_rate: neighborhood_sql.RECOMMENDATION_HIT_RATES,
     neighborhood.metadata_fallback: neighborhood_sql.CATALOG_FALLBACK,
     neighborhood.profile_cold_start_predict: neighborhood_sql.PROFILE_PREDICTIONS,
     evaluation.attach_predictions: evaluation_sql.ATTACHED_PREDICTIONS,
