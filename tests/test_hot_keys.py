@@ -6,10 +6,15 @@ They are large enough that pairing up the rows of that key, some 10^9 pairs, wou
 import pytest
 from pyspark.sql import functions as F
 
+from starweave.functions.hashing import wide_hashes
+from starweave.jobs.prediction import by_lsh_cf
 from starweave.operators import co_rating, jaccard_cf, minhash, pearson_cf, similarity, sketches
+from starweave.operators.banding import banding_sweep
 from starweave.operators.groups import similarity_groups
 from starweave.operators.matrix import RatingMatrix
+from starweave.operators.neighborhoods import Neighborhoods
 from starweave.operators.ratings import member_pages
+from tests.support import rating_frame
 
 SIZE = 40_000
 
@@ -99,3 +104,65 @@ def test_recommendations_among_copies(copies):
     listed = jaccard_cf.recommend(copies, k=2).orderBy("place").collect()
     assert [row.user_id for row in listed] == ["c", "c"]
     assert [row.business_id for row in listed] == ["m000001", "m000002"]
+
+
+def test_two_dominant_businesses_that_go_together_pair_nobody_up(spark, crowd):
+    probes = crowd.where(F.col("business_id") == "dominant")
+    twin = probes.select("user_id", F.lit("twin"), F.lit(5.0))
+    matrix = RatingMatrix.by_user(crowd.union(twin))
+    assert Neighborhoods.find(matrix, probes).listed().count() == 2 * SIZE
+    assert counts(pearson_cf.predict(matrix, probes), "prediction") == {(5.0,): SIZE}
+    nearest = pearson_cf.predict_from_nearest(matrix, probes, k=3)
+    assert counts(nearest, "neighbor_count", "prediction") == {(3, 5.0): SIZE}
+    best = co_rating.most_similar(matrix, 2)
+    assert counts(best, "place", "similarity") == {(1, 1.0): SIZE, (2, 2 / 6): SIZE}
+
+
+def two_raters_each(spark, second_rater):
+    raters = F.explode(F.array(F.lit("busy"), second_rater)).alias("user_id")
+    rows = spark.range(SIZE).select("id", raters, label("m", F.col("id")), F.lit(4.0))
+    return rows.toDF("seq", "user_id", "business_id", "stars")
+
+
+@pytest.fixture(scope="module")
+def near_copies(spark):
+    """Each business has one busy rater and one of its own, so any two have a Jaccard of 1/3."""
+    return two_raters_each(spark, label("u", F.col("id")))
+
+
+@pytest.fixture(scope="module")
+def near_matrix(near_copies):
+    return RatingMatrix.by_business(near_copies)
+
+
+def test_groups_among_near_copies(near_matrix):
+    groups = similarity_groups(near_matrix, 0.3)
+    assert counts(groups, "group_size", "link_count") == {(SIZE, SIZE - 1): SIZE}
+    assert similarity_groups(near_matrix, 0.5).isEmpty()
+
+
+def test_predictions_and_recommendations_among_near_copies(near_copies, near_matrix):
+    predicted = jaccard_cf.predict_relaxed(near_matrix, near_copies)
+    expected = {(SIZE - 1, 4.0): SIZE, (0, 3.75): SIZE}
+    assert counts(predicted, "rated_neighbors", "prediction") == expected
+    listed = jaccard_cf.recommend(near_matrix, k=1)
+    assert counts(listed, "business_id") == {("m000000",): SIZE - 1, ("m000001",): 1}
+
+
+def test_the_sweep_counts_the_pairs_of_near_copies_without_listing_them(near_copies):
+    loose, strict = sorted(banding_sweep(near_copies, wide_hashes(), [3], [30, 50]).collect())
+    assert (loose.true_pairs, strict.true_pairs) == (SIZE * (SIZE - 1) // 2, 0)
+    assert loose.found_pairs == loose.candidate_pairs == strict.candidate_pairs > SIZE**2 / 20
+
+
+def test_only_the_touched_business_looks_for_partners(near_matrix):
+    touched = near_matrix.rows.where(F.col("business_id") == "m020000")
+    assert similarity.jaccard_pairs_around(near_matrix, touched, 0.3).count() == SIZE - 1
+
+
+def test_the_lsh_predictor_counts_the_pairs_of_copies_without_listing_them(spark):
+    probes = rating_frame(spark, [("busy", f"m{n:06}", None) for n in (0, 100, SIZE - 1, SIZE)])
+    scored = by_lsh_cf(two_raters_each(spark, F.lit("other")), probes)
+    assert scored.figures == {"pair_count": SIZE * (SIZE - 1) // 2}
+    expected = {(SIZE - 1, 4.0): 2, (SIZE - 101, 4.0): 1, (0, 3.75): 1}
+    assert counts(scored.rows, "neighbor_count", "prediction") == expected

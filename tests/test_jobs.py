@@ -10,11 +10,12 @@ from starweave.jobs.output import JobOutput
 from starweave.jobs.similar_businesses import find_similar_businesses
 from starweave.operators.ratings import rating_stats
 from starweave.queries import storage_sql
-from starweave.sources.tables import read_tables
+from starweave.sources.tables import LINES, read_tables
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     csv_lines,
+    frame,
     is_usable,
     records,
     root_mean_square,
@@ -108,6 +109,47 @@ def test_loading_adds_only_new_files_and_accounts_for_every_line(spark, files):
     assert sum(row.line_count for row in ingest.read_loaded(spark, table, "ledger").collect()) == 13
 
 
+def loaded_users(spark, table):
+    """The users of the loaded lines, after checking that the ledger accounts for each row."""
+    rows = ingest.read_loaded(spark, table).orderBy("line_no").collect()
+    ledger = ingest.read_loaded(spark, table, "ledger").collect()
+    assert sum(row.line_count for row in ledger) == len({row.line_no for row in rows}) == len(rows)
+    return "".join(row.user_id for row in rows)
+
+
+def test_a_file_is_known_by_its_path_and_may_grow_but_not_change(spark, tmp_path):
+    table = str(tmp_path / "table")
+
+    def deliver(folder, users):
+        (tmp_path / folder).mkdir(exist_ok=True)
+        (tmp_path / folder / "train.csv").write_text("".join(f"{user},m1,5\n" for user in users))
+        ingest.load_rating_files(spark, str(tmp_path / folder), table)
+        return loaded_users(spark, table)
+
+    assert deliver("first", "a") == "a"
+    assert deliver("second", "bc") == "abc"
+    assert deliver("first", "ade") == deliver("first", "ade") == "abcde"
+    with pytest.raises(ValueError, match="second/train.csv differs"):
+        deliver("second", "bxy")
+    assert loaded_users(spark, table) == "abcde"
+
+
+def test_a_table_adds_the_lines_that_are_new_under_a_known_file_name(spark, tmp_path):
+    table, lines = str(tmp_path / "table"), [(n, "1.csv", f"{u},m1,5") for n, u in enumerate("abc")]
+    deliveries = [(lines[:2], "ab"), (lines, "abc"), (lines, "abc")]
+    for number, (delivered, expected) in enumerate(deliveries):
+        frame(spark, LINES, delivered).write.parquet(f"{tmp_path}/{number}.parquet")
+        ingest.load_rating_files(spark, f"{tmp_path}/{number}.parquet", table)
+        assert loaded_users(spark, table) == expected
+
+
+def test_the_classic_job_writes_the_header_of_existing_files(spark, files):
+    output = prediction.predict_classic(spark, *files)
+    header, lines = csv_lines(output.path("predictions"))
+    assert header == "user_id, business_id, prediction"
+    assert lines == ["c,m1,3.75", "a,m9,3.75", "a,m1,3.0"] and output.report()["pair_count"] == 2
+
+
 def test_catalogue_from_a_json_file(spark, tmp_path):
     lines = ['{"business_id": "m1", "stars": 4}', "{cut", '{"business_id": "m1"}']
     (tmp_path / "catalog.json").write_text("\n".join(lines))
@@ -154,7 +196,7 @@ def test_refreshed_pairs_equal_a_recomputation_and_stay_put(spark, odd_dir, tmp_
     expected = records(fresh.table("pairs"))
     assert_same_rows(records(once.table("pairs")), expected)
     assert_same_rows(records(twice.table("pairs")), expected)
-    assert twice.table("pair_changes").isEmpty()
+    assert twice.table("pair_changes").isEmpty() and twice.table("raters").isEmpty()
 
 
 def test_extending_a_dictionary_twice_adds_nothing(spark, odd_dir, tmp_path):

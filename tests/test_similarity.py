@@ -1,7 +1,9 @@
 """Similarity joins against comparing every set with every other."""
 
 import random
+from collections import defaultdict
 from functools import partial
+from itertools import combinations
 from statistics import mean
 
 import numpy as np
@@ -74,12 +76,32 @@ def test_lsh_finds_nearly_all_pairs_and_no_false_ones(spark, medium_dir, family)
     assert all(pair in found for pair, value in truth.items() if value == 1)
 
 
-def test_crowded_buckets_lose_no_pair_to_the_exact_join(spark, odd_dir):
-    ratings = read_table(spark, odd_dir, "ratings")
-    paired = as_dict(minhash.similar_businesses(ratings, 0.3))
-    rerouted = as_dict(minhash.similar_businesses(ratings, 0.3, max_paired_bucket=3))
-    truth = similar_pairs(rater_sets(table_records(odd_dir, "ratings")), 0.3)
-    assert paired.items() <= rerouted.items() <= truth.items()
+def test_lsh_equals_plain_banding_whatever_the_size_of_its_buckets(spark):
+    rng = random.Random(8)
+    others = [f"u{number}" for number in range(400)]
+    raters = {"first": others[:8]}
+    raters |= {f"m{number:04}": ["busy", *rng.sample(others, 2)] for number in range(900)}
+    rows = [(user, business, 4.0) for business, users in raters.items() for user in users]
+    numbers = {user: number for number, user in enumerate(dict.fromkeys(row[0] for row in rows))}
+    buckets = defaultdict(list)
+    for business, users in raters.items():
+        signature = [
+            min((a * numbers[user] + b) % CLASSIC_HASHES.modulus for user in users)
+            for a, b in zip(CLASSIC_HASHES.multipliers, CLASSIC_HASHES.offsets)
+        ]
+        for band in range(0, 30, 2):
+            buckets[band, signature[band], signature[band + 1]].append(business)
+    candidates = {pair for members in buckets.values() for pair in combinations(members, 2)}
+    truth = similar_pairs({business: set(users) for business, users in raters.items()}, 0.5)
+    expected = {pair: value for pair, value in truth.items() if pair in candidates}
+    assert sum(len(members) > 256 for members in buckets.values()) > 2 and expected != truth
+
+    def run(limit):
+        ratings = rating_frame(spark, rows)
+        return as_dict(minhash.similar_businesses(ratings, 0.5, CLASSIC_HASHES, 2, limit))
+
+    for found in run_together(spark, *(partial(run, limit) for limit in (3, 256, 10**9))):
+        assert found == expected
 
 
 @on_tables(queries.minhash_similarity_estimate, "medium_dir", "odd_dir")
@@ -93,7 +115,8 @@ def test_signatures_estimate_the_overlap(data_dir, rows):
     estimates = {row.request_id: row.estimate for row in rows}
     assert len(rows) == len(truth) and estimates.keys() == truth.keys()
     assert all(estimates[key] == value for key, value in truth.items() if value in (0, 1))
-    assert mean(abs(estimates[key] - value) for key, value in truth.items() if value) < 0.08
+    misses = [abs(estimates[key] - value) for key, value in truth.items() if value]
+    assert mean(misses) < 0.08 and mean(miss <= 0.25 for miss in misses) >= 0.95
 
 
 @on_tables(rating_queries.approx_business_support, "small_dir", "odd_dir")
@@ -114,15 +137,16 @@ def test_components_of_long_shuffled_chains(spark):
     assert sorted(map(tuple, roots)) == sorted(expected)
 
 
-@pytest.mark.parametrize("k", [1, 3])
-def test_most_similar_is_exact_for_short_lists(odd_matrix, odd_dir, k):
+@pytest.mark.parametrize(("k", "crowd"), [(1, 1000), (3, 1000), (1, 15), (2, 6)])
+def test_most_similar_is_exact_for_short_lists(odd_matrix, odd_dir, k, crowd):
     sets = rater_sets(table_records(odd_dir, "ratings"))
     expected = []
     for business, raters in sets.items():
         others = [other for other in sets if other != business and raters & sets[other]]
         ranked = sorted((-jaccard(raters, sets[other]), other) for other in others)
         expected += [(business, place, other) for place, (_, other) in enumerate(ranked[:k], 1)]
-    named = odd_matrix.name_rows(co_rating.most_similar(odd_matrix, k), row_1="one", row_2="other")
+    best = co_rating.most_similar(odd_matrix, k, crowd)
+    named = odd_matrix.name_rows(best, row_1="one", row_2="other")
     assert sorted(map(tuple, named.select("one", "place", "other").collect())) == sorted(expected)
 
 
@@ -180,3 +204,16 @@ def test_vector_search_copes_with_noise_a_dense_cluster_and_copies(spark):
     first, second = run_together(spark, *(partial(search, table) for table in layouts))
     assert neighbor_recall(records(vectors), first) >= 0.9
     assert first == second
+
+
+@pytest.mark.parametrize(
+    "limits",
+    [{"bucket_size": 16, "max_cuts": 0}, {"bucket_size": 6, "recall": 1.0, "control_points": 150}],
+    ids=["a bucket that stays oversized", "a recall that tables do not reach"],
+)
+def test_vector_search_falls_back_on_comparing_all_blocks(spark, limits):
+    features = np.random.default_rng(6).normal(size=(150, 16)).tolist()
+    rows = [(n, f"b{n}", vector) for n, vector in enumerate(features)]
+    vectors = frame(spark, SCHEMAS["business_vectors"], rows)
+    found = vector_search.nearest_neighbors(vectors, 16, **limits)
+    assert neighbor_recall(records(vectors), records(found)) == 1
