@@ -20,7 +20,7 @@ from itertools import islice, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from starweave.llm.batches import columns_of, map_texts
@@ -66,11 +66,10 @@ def find_benchmark_passages(
 
     ``benchmark`` has ``item_id`` and ``text``. Of occurrences that touch, the closest is given.
     """
-    texts = id_and_text(docs, id_col, text_col).select(text_key().alias("key"), "text")
-    passages = _passages(benchmark, matching.min_words).distinct().orderBy("item_id", "words")
-    waiting = passages.toLocalIterator()
+    texts = id_and_text(docs, id_col, text_col).select(text_key().alias("key"), _decodable())
+    waiting = store(_passages(benchmark, matching.min_words).distinct()).toLocalIterator()
     matches = empty_table(docs.sparkSession, _MATCHES)
-    while block := list(islice(waiting, matching.block_passages)):
+    while block := sorted(islice(waiting, matching.block_passages), key=lambda row: row.words):
         matches = matches.union(_search(texts, block, matching))
     return store(matches.distinct())
 
@@ -99,6 +98,10 @@ def drop_contaminated(
     return lookup(rows, matches.select("key").distinct(), "key", "left_anti").select("row.*")
 
 
+def _decodable() -> Column:
+    return F.make_valid_utf8("text").alias("text")
+
+
 def _normalized_words(texts: pa.Array) -> Words:
     folded = pc.replace_substring(pc.utf8_lower(texts), "ß", "ss")
     return split_words(pc.replace_substring_regex(folded, _WORD_BREAK, r" \1 "), LOWER_ALPHANUMERIC)
@@ -118,7 +121,8 @@ def _passages(benchmark: DataFrame, min_words: int) -> DataFrame:
         ]
         return columns_of(passages, 2)
 
-    return map_texts(id_and_text(benchmark, "item_id", "text"), cut, "item_id BIGINT, words BINARY")
+    items = id_and_text(benchmark, "item_id", "text").select("doc_id", _decodable())
+    return map_texts(items, cut, "item_id BIGINT, words BINARY")
 
 
 def _search(texts: DataFrame, block: list[Row], matching: Matching) -> DataFrame:

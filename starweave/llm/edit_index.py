@@ -153,16 +153,22 @@ class EditIndex:
             present = np.minimum(sizes, words.bounds[words.text_of(starts) + 1] - starts)
             windows = hashes.take(starts[:, None] + offsets, mode="clip")
             keys = self._hasher.keys(windows * (offsets < present[:, None]), sizes).ravel()
-            low = np.searchsorted(self._keys, keys)
-            hit = np.flatnonzero(self._keys.take(low, mode="clip") == keys)
-            counts = np.searchsorted(self._keys, keys[hit], side="right") - low[hit]
-            entries = np.repeat(low[hit] - running_total(counts)[:-1], counts)
-            owners = self._owners[entries + np.arange(len(entries))].astype(np.int64)
-            hit_starts = np.repeat(starts[hit // self._hasher.tables], counts)
-            pairs.append(np.unique(owners * stride + hit_starts))
+            for hits, owners in self._look_up(keys):
+                pairs.append(np.unique(owners * stride + starts[hits // self._hasher.tables]))
         passages, starts = np.divmod(np.unique(np.concatenate(pairs)), stride)
         return starts, passages
 
+    def _look_up(self, keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Places in ``keys`` and the passages filed there, in parts of bounded size."""
+        low = np.searchsorted(self._keys, keys)
+        hits = np.flatnonzero(self._keys.take(low, mode="clip") == keys)
+        sizes = np.searchsorted(self._keys, keys[hits], side="right") - low[hits]
+        cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // _KEYS_AT_ONCE)) + 1
+        for some, counts in zip(np.split(hits, cuts), np.split(sizes, cuts)):
+            entries = np.repeat(low[some] - running_total(counts)[:-1], counts)
+            owners = self._owners[entries + np.arange(len(entries))]
+            yield np.repeat(some, counts), owners.astype(np.int64)
+
 
 def _bit_of(size: int) -> np.uint64:
     return np.uint64(1 << size - 1)

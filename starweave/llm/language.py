@@ -71,7 +71,7 @@ class LanguageModel:
             counted = (each for part in parts for each in _count_ngrams(part["text"]))
             return pa.array([self._judge(each, min_closeness) for each in counted], kind)
 
-        return F.arrow_udf(identify, _PREDICTION)(text_or_empty(text_col))
+        return F.arrow_udf(identify, _PREDICTION)(F.make_valid_utf8(text_or_empty(text_col)))
 
     def _judge(self, counted: SparseVector, min_closeness: float) -> tuple[str, float, bool]:
         features, weights = _weigh(counted, self.idf)
@@ -99,7 +99,7 @@ def fit_language_model(
     weighs no more than another and the model does not depend on the order of the rows.
     """
     labelled = docs.select(
-        F.col(lang_col).cast("string").alias("lang"), F.col(text_col).cast("string").alias("text")
+        F.col(lang_col).cast("string").alias("lang"), F.make_valid_utf8(text_col).alias("text")
     ).dropna()
     idf, profile = _inverse_frequencies(labelled), arrow_schema(_PROFILE)
 

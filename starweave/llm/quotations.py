@@ -122,7 +122,7 @@ def _parse(messages: DataFrame) -> DataFrame:
         F.col("conv_id").cast("long"),
         F.col("turn").cast("long"),
         F.col("role").cast("string"),
-        text_or_empty("text").alias("text"),
+        F.make_valid_utf8(text_or_empty("text")).alias("text"),
     )
     return map_texts(rows.distinct().withColumn("text_hash", F.xxhash64("text")), parse, _PARSED)
 

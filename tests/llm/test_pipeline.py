@@ -1,21 +1,15 @@
 """The stages on a corpus with one planted case for each, and all queries on empty tables."""
 
-import inspect
-
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from starweave.llm import queries
+from starweave.llm.__main__ import corpus_queries, main
 from starweave.llm.tables import store
 from tests.llm.corpus import documents, prose, text
 
 SCHEMA = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT"
-QUERIES = [
-    function
-    for name, function in inspect.getmembers(queries, inspect.isfunction)
-    if function.__module__ == queries.__name__ and not name.startswith("_")
-]
 
 
 def test_each_stage_removes_its_own_cases_and_nothing_else(spark, as_tables):
@@ -59,6 +53,32 @@ def empty_corpus_dir(small_dir, tmp_path_factory):
 
 
 @pytest.mark.parametrize("tables", ["empty_corpus_dir"])
-@pytest.mark.parametrize("query", [corpus_pipeline.run, *QUERIES])
+@pytest.mark.parametrize("query", [corpus_pipeline.run, *corpus_queries().values()])
 def test_empty_tables_give_no_rows(query, result):
     assert result.num_rows == 0
+
+
+@pytest.fixture(scope="module")
+def broken_corpus_dir(small_dir, tmp_path_factory):
+    """The first rows of the tables, with texts that are made invalid as UTF-8 for the test."""
+    folder = tmp_path_factory.mktemp("broken_corpus")
+    texts = pa.array([b"cut \xe2\x82 short and long enough", b"\xff\xfe token=12345678", b"fine"])
+    for name in ("documents", "benchmark", "conversations"):
+        table = pq.read_table(f"{small_dir}/{name}.parquet")[:3].drop_columns("text")
+        broken = table.append_column("text", texts.view(pa.string()))
+        pq.write_table(broken, folder / f"{name}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("tables", ["broken_corpus_dir"])
+@pytest.mark.parametrize(
+    "query", [query for name, query in corpus_queries().items() if name != "embedding_neighbors"]
+)
+def test_invalid_bytes_stop_no_query(query, result):
+    assert result.num_rows > 0
+
+
+def test_the_command_line_publishes_a_query(spark, small_dir, tmp_path, capsys):
+    main(["document_shards", small_dir, str(tmp_path)], spark)
+    published = pq.read_table(capsys.readouterr().out.strip())
+    assert len(published) == len(pq.read_table(f"{small_dir}/documents.parquet"))
