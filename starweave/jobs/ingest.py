@@ -39,7 +39,7 @@ def load_rating_files(spark: SparkSession, input_path: str, table_path: str) ->
         first_free = ledger.agg(F.greatest(F.max("last_line_no") + 1, F.lit(first_new))).first()[0]
         lines = lines.withColumn("line_no", F.col("line_no") + (first_free - first_new))
 
-    parsed = materialize(rating_files.drop_loaded_text(rating_files.parse_rating_lines(lines)))
+    parsed = materialize(rating_files.drop_loaded_text(rating_files.parse_headers_first(lines)))
     with store.publish() as folder:
         write_tables(
             folder,

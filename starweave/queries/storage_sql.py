@@ -14,7 +14,7 @@ from starweave.queries.common_sql import (
 
 LOADED_RATINGS = f"""
 SELECT line_no, file_name, user_id, business_id, stars
-FROM {split_lines("train_lines")} WHERE is_valid
+FROM {split_lines("train_lines")} WHERE is_valid AND NOT {IS_HEADER}
 """
 
 FILE_AUDIT = f"""
