@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of
-tables. All but the last return the columns of ``documents``. What a stage does with null texts,
-repeated rows and missing ids is stated by its operator.
+tables. All but the last return the columns that they were given, extra ones included. Every stage
+reads texts of any length whole, and gives no rows for no rows.
 """
 
 from __future__ import annotations
@@ -17,31 +17,47 @@ from starweave.plans.skew import spread
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents without letters, and those far from every language in the labels."""
+    """Drop null texts, those without letters, and those far from every language in ``lang``.
+
+    A row is judged by its text alone, also if it is repeated or its id or label is null. Without
+    any label, all texts with letters stay.
+    """
     return language.keep_identified(docs, language.fit_language_model(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
+    """Keep the document with the smallest id of each group of near copies.
+
+    One row stays for each id, and none without an id. Null and blank texts are copies of nothing.
+    """
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of the table ``benchmark``."""
+    """Drop the documents that contain an item of the table ``benchmark``.
+
+    A row is judged by its text alone, whatever its id. Null and empty texts stay.
+    """
     benchmark = read_corpus_table(spark, sf_dir, "benchmark")
     matches = decontamination.find_benchmark_passages(docs, benchmark)
     return decontamination.drop_contaminated(docs, matches)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret but the widely copied examples by a marker; all documents stay."""
+    """Replace every secret but the widely copied examples by a marker, and recount ``n_chars``.
+
+    All rows stay, whatever their id, and a null text stays null. Null sources are one owner.
+    """
     private = secrets.find_secrets(docs).where(F.col("verdict") != "example")
     redacted = secrets.redact_secrets(docs, private)
     return redacted.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every piece of every document, with its sequence and offset."""
+    """The token ids of every piece of every document, with its sequence and offset.
+
+    Every row is packed, whatever its id. A null or empty text gives the separator alone.
+    """
     pieces = tokenizing.tokenize_pieces(docs, SEQUENCE_LENGTH)
     return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")), SEQUENCE_LENGTH)
 
