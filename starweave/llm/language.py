@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from starweave.llm.batches import arrow_schema, columns_of, map_texts, text_slices
 from starweave.llm.tables import text_or_empty
-from starweave.plans.ranking import top_k
 
 UNDETERMINED = "und"
 FEATURE_BITS = 16
@@ -108,7 +107,8 @@ def fit_language_model(
         return part["lang"], part["draw"], *columns_of(vectors, 2)
 
     def fit(sample: pa.Table) -> pa.Table:
-        return pa.Table.from_pylist([_fit_language(sample, centroids_per_language)], profile)
+        first = sample.sort_by("draw")[:texts_per_language]
+        return pa.Table.from_pylist([_fit_language(first, centroids_per_language)], profile)
 
     vectors = map_texts(
         _sample(labelled, texts_per_language),
@@ -170,23 +170,21 @@ def _inverse_frequencies(labelled: DataFrame) -> np.ndarray:
 
 
 def _sample(labelled: DataFrame, size: int) -> DataFrame:
-    """Each language's ``size`` texts of smallest hash. Only hashes are sorted to find them."""
+    """About ``size`` distinct texts of each language: those whose hash is in the lowest share."""
     drawn = labelled.withColumn("draw", F.xxhash64("text"))
-    lowest = top_k(drawn.select("lang", "draw").distinct(), ["lang"], ["draw"], size)
-    limits = lowest.groupBy("lang").agg(F.max("draw")).take(MAX_LANGUAGES + 1)
-    if len(limits) > MAX_LANGUAGES:
+    counts = drawn.groupBy("lang").agg(F.count_distinct("draw")).take(MAX_LANGUAGES + 1)
+    if len(counts) > MAX_LANGUAGES:
         raise ValueError(f"a model holds at most {MAX_LANGUAGES} languages")
-    limit_of = F.create_map(*(F.lit(value) for pair in limits for value in pair))
-    limit = limit_of.cast("map<string, bigint>")[F.col("lang")]
-    return drawn.where(F.col("draw") <= limit).distinct()
+    shares = F.create_map(*(F.lit(each) for lang, count in counts for each in (lang, size / count)))
+    share = shares.cast("map<string, double>")[F.col("lang")]
+    return drawn.where(F.col("draw") / 2.0**64 + 0.5 <= share).distinct()
 
 
 def _fit_language(sample: pa.Table, clusters: int) -> dict:
     """Spherical k-means on one language's sample, and its usual cosines by length."""
-    rows = sample.sort_by("draw")
     vectors = [
         (features.values.to_numpy(), weights.values.to_numpy())
-        for features, weights in zip(rows["features"], rows["weights"])
+        for features, weights in zip(sample["features"], sample["weights"])
     ]
     clusters = max(1, min(clusters, len(vectors) // _MIN_TEXTS_PER_CENTROID))
     nearest = np.arange(len(vectors)) % clusters
@@ -206,7 +204,7 @@ def _fit_language(sample: pa.Table, clusters: int) -> dict:
     bands = np.array_split(np.argsort(lengths, kind="stable"), min(_LENGTH_BANDS, len(vectors)))
     mean = sums.sum(axis=1)
     return {
-        "lang": rows["lang"][0].as_py(),
+        "lang": sample["lang"][0].as_py(),
         "mean": (mean / np.linalg.norm(mean)).tobytes(),
         "centroids": (sums / norms).T.tobytes(),
         "lengths": [float(np.median(lengths[band])) for band in bands],
