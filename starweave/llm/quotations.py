@@ -124,7 +124,8 @@ def _parse(messages: DataFrame) -> DataFrame:
         F.col("role").cast("string"),
         F.make_valid_utf8(text_or_empty("text")).alias("text"),
     )
-    return map_texts(rows.distinct().withColumn("text_hash", F.xxhash64("text")), parse, _PARSED)
+    # Repeats go after parsing, so that the quotes, often most of the text, are never shuffled.
+    return map_texts(rows.withColumn("text_hash", F.xxhash64("text")), parse, _PARSED).distinct()
 
 
 def parse_message(text: str) -> tuple[str, list[tuple[int, int, int]]]:
