@@ -95,7 +95,8 @@ def fit_language_model(
 
     Document frequencies are counted over all those rows. The centroids of a language are fitted
     on at most ``texts_per_language`` of its distinct texts, chosen by hash, so a much copied text
-    weighs no more than another and the model does not depend on the order of the rows.
+    weighs no more than another and the model does not depend on the order of the rows. More than
+    ``MAX_LANGUAGES`` different labels are refused, since the model travels to every task.
     """
     labelled = docs.select(
         F.col(lang_col).cast("string").alias("lang"), F.make_valid_utf8(text_col).alias("text")
