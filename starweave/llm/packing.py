@@ -22,7 +22,10 @@ from starweave.plans.ranking import number_rows
 from starweave.plans.skew import lookup
 from starweave.sources.tables import small_table
 
-_PLACES = "length BIGINT, first_rank BIGINT, end_rank BIGINT, first_sequence BIGINT, offset BIGINT"
+_PLACES = (
+    "length BIGINT, first_rank BIGINT, end_rank BIGINT, "
+    "first_sequence BIGINT, sequences BIGINT, first_offset BIGINT"
+)
 
 
 class Pattern(NamedTuple):
@@ -56,21 +59,25 @@ def plan_patterns(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
 
 
 def _places(patterns: Sequence[Pattern]) -> Iterator[dict[str, int]]:
-    """For each place in a pattern, the ranks of the pieces that take it, one per sequence."""
+    """For each length in a pattern, the ranks of the pieces that take its places.
+
+    A length that repeats in a pattern has one row, so very short pieces do not multiply the join.
+    """
     ranked: Counter[int] = Counter()
     first_sequence = 0
     for pattern in patterns:
         offset = 0
-        for length in pattern.lengths:
+        for length, repeats in Counter(pattern.lengths).items():
             yield {
                 "length": length,
                 "first_rank": ranked[length],
-                "end_rank": ranked[length] + pattern.sequences,
+                "end_rank": ranked[length] + repeats * pattern.sequences,
                 "first_sequence": first_sequence,
-                "offset": offset,
+                "sequences": pattern.sequences,
+                "first_offset": offset,
             }
-            ranked[length] += pattern.sequences
-            offset += length
+            ranked[length] += repeats * pattern.sequences
+            offset += repeats * length
         first_sequence += pattern.sequences
 
 
@@ -97,11 +104,12 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     places = small_table(pieces.sparkSession, list(_places(patterns)), _PLACES)
 
     ranked = number_rows(fitting, ["doc_id", "start", "piece"], ["length"], "rank")
-    sequence_id = F.col("first_sequence") + F.col("rank") - F.col("first_rank")
+    sequence_id = F.expr("first_sequence + (rank - first_rank) % sequences")
+    offset = F.expr("first_offset + ((rank - first_rank) DIV sequences) * length")
     placed = (
         lookup(ranked, places, "length")
         .where((F.col("rank") >= F.col("first_rank")) & (F.col("rank") < F.col("end_rank")))
-        .select("piece", sequence_id.alias("sequence_id"), "offset")
+        .select("piece", sequence_id.alias("sequence_id"), offset.alias("offset"))
     )
     row = F.col("row").withField("sequence_id", F.col("sequence_id"))
     joined = stored.select("piece", "row").join(placed, "piece", "left")
