@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starweave.plans.scratch import materialize
-from starweave.plans.skew import lookup
 
 
 def number_rows(
@@ -36,7 +35,9 @@ def number_runs(
     )
     so_far = Window.partitionBy(*within).orderBy(*run)
     shift = F.sum("_length").over(so_far) - F.col("_length") - F.col("_first")
-    shifted = lookup(frame, runs.select(*within, *run, shift.alias("_shift")), [*within, *run])
+    shifts = runs.select(*within, *run, shift.alias("_shift"))
+    # A run is at most one partition or file, so none of these keys is hot.
+    shifted = frame.join(shifts, [*within, *run]).select(*frame.columns, "_shift")
     return shifted.withColumn(name, F.col(tick) + F.col("_shift")).drop(tick, "_shift")
 
 

@@ -6,7 +6,7 @@ None of them forces a broadcast: Spark chooses one only for a side whose size it
 from __future__ import annotations
 
 import zlib
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,12 +32,18 @@ def lookup(
     join a partitioning of its own.
     """
     aliases = {key: f"_lookup_{key}" for key in _names(on)}
-    seed = F.lit(zlib.crc32(repr([how, *table.columns]).encode()))
-    matches = [F.col(key) == F.col(alias) for key, alias in aliases.items()]
-    matches.append(F.hash(seed, *aliases) == F.hash(seed, *aliases.values()))
+    seed = zlib.crc32(repr([how, *table.columns]).encode())
+    sides = (_with_hash(names, seed) for names in (aliases, aliases.values()))
+    # One parsed condition takes a single call to the JVM; built from columns it takes dozens.
+    matches = F.expr(" AND ".join(f"{left} = {right}" for left, right in zip(*sides)))
     return facts.join(table.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def _with_hash(names: Iterable[str], seed: int) -> list[str]:
+    quoted = [f"`{name}`" for name in names]
+    return [*quoted, f"hash({seed}, {', '.join(quoted)})"]
+
+
 def slice_count(size: Column, slice_size: int = SLICE_SIZE) -> Column:
     """Number of slices that a group of ``size`` rows is cut into; at least one."""
     return F.greatest(F.ceil(size / slice_size), F.lit(1))
