@@ -33,31 +33,31 @@ def one_sided_neighbors(pairs: DataFrame) -> DataFrame:
 
     forward = directed("business_id_1", "business_id_2", "forward")
     inverse = directed("business_id_2", "business_id_1", "inverse")
-    return _forward_or_inverse(forward, inverse)
+    served = forward.select("business_id").distinct()
+    return forward.unionByName(lookup(inverse, served, "business_id", "left_anti"))
 
 
 def probed_neighbors(copies: Copies, pairs: DataFrame, probes: DataFrame) -> DataFrame:
-    """The same neighbours for the probed businesses only, from pairs between groups of copies."""
+    """The same neighbours for the probed businesses only, from pairs between groups of copies.
+
+    The last member of all linked groups tells the direction, so the partners are listed only once.
+    """
     members = copies.members.join(copies.leaders.rows.select("row", "business_id"), "row")
     probed = members.join(probes.select("business_id").distinct(), "business_id", "left_semi")
-    links = _directed(pairs)
-    asking = lookup(probed.select("business_id", "leader"), _degrees(links), "leader")
-    sizes = copies.groups().select(F.col("leader").alias("other"), "copies")
+    groups = copies.members.groupBy(F.col("leader").alias("other"), "copies")
+    links = lookup(_directed(pairs), groups.agg(F.max("row").alias("last")), "other")
+    extents = links.groupBy("leader").agg(F.count("*").alias("degree"), F.max("last").alias("last"))
+    asking = lookup(probed.select("business_id", "row", "leader"), extents, "leader")
     partners = fan_out(
-        lookup(fan_out(asking, links, "leader", size="degree", member="other"), sizes, "other"),
+        fan_out(asking, links.drop("last"), "leader", size="degree", member="other"),
         members.select("leader", "copies", "business_id").toDF("other", "copies", "neighbor_id"),
         "other",
         size="copies",
         member="neighbor_id",
-    ).select("business_id", "neighbor_id", "similarity")
-    forward = partners.where(F.col("neighbor_id") > F.col("business_id"))
-    inverse = partners.where(F.col("neighbor_id") < F.col("business_id"))
-    return _forward_or_inverse(forward, inverse)
-
-
-def _forward_or_inverse(forward: DataFrame, inverse: DataFrame) -> DataFrame:
-    served = forward.select("business_id").distinct()
-    return forward.unionByName(lookup(inverse, served, "business_id", "left_anti"))
+    )
+    own, other = F.col("business_id"), F.col("neighbor_id")
+    on_its_side = F.when(F.col("last") > F.col("row"), other > own).otherwise(other < own)
+    return partners.where(on_its_side).select("business_id", "neighbor_id", "similarity")
 
 
 def with_neighbor_lists(probes: DataFrame, neighbors: DataFrame) -> DataFrame:
