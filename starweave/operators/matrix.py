@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -9,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starweave.functions.pairs import chooser
-from starweave.plans.concurrency import materialize_together
+from starweave.plans.concurrency import materialize_together, run_together
 from starweave.plans.ranking import with_ordered_code
 from starweave.plans.scratch import materialize
 from starweave.plans.skew import fan_out, lookup, slice_count
@@ -44,13 +45,16 @@ class RatingMatrix:
     cells: DataFrame
 
     @classmethod
-    def by_business(cls, pairs: DataFrame) -> RatingMatrix:
-        """Build from one row per user and business. Without ``stars`` the rows are plain sets."""
+    def by_business(cls, pairs: DataFrame, store_cells: bool = True) -> RatingMatrix:
+        """Build from one row per user and business. Without ``stars`` the rows are plain sets.
+
+        A job that reads the cells only to make ``pages`` of them has no need to store them.
+        """
         wanted = [name for name in ("user_id", "business_id", "stars") if name in pairs.columns]
-        return cls.of_table(materialize(pairs.select(wanted)))
+        return cls.of_table(materialize(pairs.select(wanted)), store_cells)
 
     @classmethod
-    def of_table(cls, pairs: DataFrame) -> RatingMatrix:
+    def of_table(cls, pairs: DataFrame, store_cells: bool = True) -> RatingMatrix:
         """Like ``by_business`` for pairs that are already stored, and so cheap to read again."""
         if "stars" not in pairs.columns:
             pairs = pairs.withColumn("stars", F.lit(None).cast("double"))
@@ -58,7 +62,9 @@ class RatingMatrix:
             _axis(pairs, "business_id", "row"), _axis(pairs, "user_id", "col")
         )
         coded = lookup(lookup(pairs, rows, "business_id"), cols, "user_id")
-        cells = materialize(coded.drop("user_id", "business_id"))
+        cells = coded.drop("user_id", "business_id")
+        if store_cells:
+            cells = materialize(cells)
         return cls("business_id", "user_id", rows, cols, cells)
 
     @classmethod
@@ -122,6 +128,10 @@ class RatingMatrix:
         arrays = {"cols": F.col("cells.col"), "stars": F.col("cells.stars")}
         return materialize(packed.withColumns(arrays).drop("cells"))
 
+    def while_paging(self, search: Callable[[], DataFrame]) -> DataFrame:
+        """Run a search for pairs while the ``pages`` on which they will be compared are written."""
+        return run_together(self.cells.sparkSession, search, lambda: self.pages)[0]
+
     def shared_cells(self, pairs: DataFrame) -> DataFrame:
         """One row per pair and shared ``col``, with ``stars_1, mean_1, stars_2, mean_2``.
 

@@ -85,7 +85,7 @@ def similar_businesses(
     false, and equal sets are always found. ``max_paired_bucket`` changes only the plan.
     """
     check_threshold(threshold)
-    matrix, signed = signed_matrix(ratings, family)
+    matrix, signed = signed_matrix(ratings, family, store_cells=False)
     found = _banded_pairs(matrix, signed, threshold, rows_per_band, max_paired_bucket)
     return matrix.name_pairs(found).select("business_id_1", "business_id_2", "similarity")
 
@@ -112,7 +112,8 @@ def _banded_pairs(
     the exact join proposes pairs among its members, of which those that share a band remain.
     """
     sized = signed.select("row", F.col("row_size").alias("size"), "signature")
-    bucketed = materialize(buckets(sized, width).where(F.col("bucket_size") > 1))
+    shared = F.col("bucket_size") > 1
+    bucketed = matrix.while_paging(lambda: materialize(buckets(sized, width).where(shared)))
     is_crowded = F.col("bucket_size") > max_paired_bucket
     best_case = F.least("size_1", "size_2") / F.greatest("size_1", "size_2")
     candidates = (
@@ -136,11 +137,13 @@ def estimate_similarity(requests: DataFrame, signed: DataFrame) -> DataFrame:
     return paired.select(*requests.columns, estimate.alias("estimate"))
 
 
-def signed_matrix(ratings: DataFrame, family: HashFamily) -> tuple[RatingMatrix, DataFrame]:
+def signed_matrix(
+    ratings: DataFrame, family: HashFamily, store_cells: bool = True
+) -> tuple[RatingMatrix, DataFrame]:
     """The matrix of rater sets, and its rows with their ``signature``."""
     matrix, signed = run_together(
         ratings.sparkSession,
-        lambda: RatingMatrix.by_business(rated_pairs(ratings)),
+        lambda: RatingMatrix.by_business(rated_pairs(ratings), store_cells),
         lambda: materialize(signatures(ratings, family)),
     )
     return matrix, matrix.rows.join(signed, "business_id").select("row", "row_size", "signature")

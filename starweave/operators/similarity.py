@@ -36,13 +36,14 @@ def jaccard_pairs(matrix: RatingMatrix, threshold: float, min_shared: int = 1) -
 
     Gives ``row_1 < row_2`` with ``size_1, size_2, shared, similarity``.
     """
-    candidates = jaccard_candidates(matrix, threshold, min_shared)
+    candidates = matrix.while_paging(lambda: jaccard_candidates(matrix, threshold, min_shared))
     return verify_jaccard(matrix, candidates, threshold).where(F.col("shared") >= min_shared)
 
 
 def jaccard_pairs_around(matrix: RatingMatrix, rows: DataFrame, threshold: float) -> DataFrame:
     """Those of the pairs that include at least one of the given rows."""
-    return verify_jaccard(matrix, jaccard_candidates(matrix, threshold, around=rows), threshold)
+    candidates = matrix.while_paging(lambda: jaccard_candidates(matrix, threshold, around=rows))
+    return verify_jaccard(matrix, candidates, threshold)
 
 
 def jaccard_candidates(
