@@ -38,9 +38,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     A row is judged by its text alone, whatever its id. Null and empty texts stay.
     """
-    benchmark = read_corpus_table(spark, sf_dir, "benchmark")
-    matches = decontamination.find_benchmark_passages(docs, benchmark)
-    return decontamination.drop_contaminated(docs, matches)
+    return decontamination.drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Finding and dropping the documents that contain benchmark items, also in edited form.
 
 Items are cut into passages and indexed (see ``edit_index``), a bounded block of them at a time.
-Each block's index travels to the documents, which are searched where they lie: only the matches
-are shuffled.
+Each block's index travels to the documents, which are searched where they lie: a report shuffles
+only keys and matches, and dropping contaminated documents shuffles nothing.
 
 Texts are compared as words, regardless of case and punctuation; Chinese and Japanese characters are
 words of their own. In all functions a null text has no words, and a long one is searched whole.
@@ -13,19 +13,19 @@ read. An empty benchmark matches nothing, and an empty corpus gives no rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starweave.llm.batches import columns_of, map_texts
+from starweave.llm.batches import columns_of, map_texts, text_slices
 from starweave.llm.edit_index import MAX_PASSAGE_WORDS, EditIndex
-from starweave.llm.tables import TEXT_KEY, id_and_text, store, text_key
+from starweave.llm.tables import TEXT_KEY, id_and_text, store, text_key, text_or_empty
 from starweave.llm.words import LOWER_ALPHANUMERIC, Words, split_words
 from starweave.plans.skew import lookup
 from starweave.sources.tables import empty_table
@@ -67,10 +67,9 @@ def find_benchmark_passages(
     ``benchmark`` has ``item_id`` and ``text``. Of occurrences that touch, the closest is given.
     """
     texts = id_and_text(docs, id_col, text_col).select(text_key().alias("key"), _decodable())
-    waiting = store(_passages(benchmark, matching.min_words).distinct()).toLocalIterator()
     matches = empty_table(docs.sparkSession, _MATCHES)
-    while block := sorted(islice(waiting, matching.block_passages), key=lambda row: row.words):
-        matches = matches.union(_search(texts, block, matching))
+    for index, item_ids in _indexed_blocks(benchmark, matching):
+        matches = matches.union(_search(texts, index, item_ids))
     return store(matches.distinct())
 
 
@@ -91,11 +90,16 @@ def contamination_report(
 
 
 def drop_contaminated(
-    docs: DataFrame, matches: DataFrame, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching(), text_col: str = "text"
 ) -> DataFrame:
-    """The rows, unchanged, in whose text nothing was found."""
-    rows = docs.select(F.struct("*").alias("row"), text_key(id_col, text_col).alias("key"))
-    return lookup(rows, matches.select("key").distinct(), "key", "left_anti").select("row.*")
+    """The rows, unchanged, in whose text :func:`find_benchmark_passages` would find nothing.
+
+    Each block of passages is one filter. What it leaves is stored before the next block is
+    applied, so that no task holds more than one index.
+    """
+    for done, (index, _) in enumerate(_indexed_blocks(benchmark, matching)):
+        docs = (store(docs) if done else docs).where(~_holds_passage(text_col, index))
+    return docs
 
 
 def _decodable() -> Column:
@@ -125,11 +129,29 @@ def _passages(benchmark: DataFrame, min_words: int) -> DataFrame:
     return map_texts(items, cut, "item_id BIGINT, words BINARY")
 
 
-def _search(texts: DataFrame, block: list[Row], matching: Matching) -> DataFrame:
-    passages = [np.frombuffer(row.words, np.uint64) for row in block]
-    index = EditIndex(passages, matching.max_edit_share, matching.target_recall)
-    item_ids = pa.array([row.item_id for row in block], pa.int64())
+def _indexed_blocks(
+    benchmark: DataFrame, matching: Matching
+) -> Iterator[tuple[EditIndex, pa.Array]]:
+    """The index of each block of passages, with the item that each passage belongs to."""
+    waiting = store(_passages(benchmark, matching.min_words).distinct()).toLocalIterator()
+    while block := sorted(islice(waiting, matching.block_passages), key=lambda row: row.words):
+        passages = [np.frombuffer(row.words, np.uint64) for row in block]
+        index = EditIndex(passages, matching.max_edit_share, matching.target_recall)
+        yield index, pa.array([row.item_id for row in block], pa.int64())
+
+
+def _holds_passage(text_col: str, index: EditIndex) -> Column:
+    def holds_passage(texts: pa.Array) -> pa.Array:
+        answers = []
+        for part in text_slices([pa.record_batch([texts], ["text"])]):
+            found = {row for row, *_ in index.search(_normalized_words(part["text"]))}
+            answers += [row in found for row in range(part.num_rows)]
+        return pa.array(answers, pa.bool_())
+
+    return F.arrow_udf(holds_passage, "BOOLEAN")(F.make_valid_utf8(text_or_empty(text_col)))
+
 
+def _search(texts: DataFrame, index: EditIndex, item_ids: pa.Array) -> DataFrame:
     def search(part: pa.RecordBatch) -> tuple:
         found = np.array(list(index.search(_normalized_words(part["text"]))), np.int64)
         rows, passage, *placed = found.reshape(-1, 5).T
