@@ -25,7 +25,8 @@ _CACHE_BYTES = 32 << 20
 _ONE_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏА-я]+")
 # Byte-level vocabularies spell the bytes that Latin-1 cannot show as the characters from U+0100 on.
 _UNSHOWN = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
-_STAND_INS = {byte: 0x100 + rank for rank, byte in enumerate(_UNSHOWN)}
+_STAND_INS = [0x100 + _UNSHOWN.index(byte) if byte in _UNSHOWN else byte for byte in range(256)]
+_IS_PUNCTUATION = np.isin(np.arange(256), list(b".,:;!?"))
 
 
 def default_tokenizer_path() -> str:
@@ -81,7 +82,7 @@ def _encodes_words_alone(definition: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not any(
-            token["lstrip"] or token["rstrip"] or re.search(r"[\s.,]", token["content"])
+            token["lstrip"] or token["rstrip"] or re.search(r"[\s.,:;!?]", token["content"])
             for token in definition.get("added_tokens", [])
         )
     )
@@ -116,7 +117,10 @@ class CachingEncoder:
     def _look_up(self, chunks: pa.Array) -> pa.Array:
         if self._known.nbytes + self._known_ids.nbytes > _CACHE_BYTES:
             self._forget()
-        places = pc.index_in(chunks, self._known).fill_null(-1).to_numpy().copy()
+        # Each call builds a hash table, so it is built of the chunks and not of the larger cache.
+        wanted = pc.index_in(self._known, chunks).fill_null(-1).to_numpy()
+        places = np.full(len(chunks), -1)
+        places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
         new = chunks.filter(places < 0)
         places[places < 0] = len(self._known) + np.arange(len(new))
         learned = map(self._ids_of, new.to_numpy(zero_copy_only=False))
@@ -137,8 +141,9 @@ class CachingEncoder:
 def _safe_cuts(data: np.ndarray) -> np.ndarray:
     """Marks places at which byte-level tokenizers always split.
 
-    Those are in front of white space that follows a visible character, and between a letter and a
-    full stop or comma. Only characters whose class the bytes show at a glance are considered.
+    Those are in front of white space that follows a visible character, between such a line feed
+    and a letter, and between a letter and punctuation. Only characters whose class the bytes show
+    at a glance are considered.
     """
     lower = data | 0x20
     after_letter = np.zeros(len(data) + 1, bool)
@@ -146,6 +151,8 @@ def _safe_cuts(data: np.ndarray) -> np.ndarray:
     after_visible = np.zeros(len(data) + 1, bool)
     after_visible[1:] = (data > 0x20) & (data < 0x7F)
     after_visible[2:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
-    after_letter[:-1] &= (data == ord(".")) | (data == ord(","))
+    line_start = np.zeros(len(data) + 1, bool)
+    line_start[1:-1] = after_visible[:-2] & (data[:-1] == ord("\n")) & after_letter[2:]
+    after_letter[:-1] &= _IS_PUNCTUATION[data]
     after_visible[:-1] &= (data == ord(" ")) | (data == ord("\n"))
-    return after_letter | after_visible
+    return after_letter | after_visible | line_start

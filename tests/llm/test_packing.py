@@ -17,7 +17,7 @@ from starweave.llm import packing, queries, tokenizing
 from tests.llm.corpus import documents, ordered, prose, text, tuples, with_clashing_columns
 from tests.support import frame, on_tables, table_records
 
-FRAGMENTS = [*" \n\t\xa0 \x85.,'1!×éß日я😀", "word", "Zo", "'s", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\xa0 \x85.,:;?'1!×éß日я😀", "word", "Zo", "'s", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
