@@ -14,7 +14,12 @@ from starweave.jobs.output import JobOutput, write_report
 from starweave.operators import feed as feeds
 from starweave.operators.matrix import RatingMatrix
 from starweave.operators.ratings import PAIR, is_usable, rated_pairs, rating_stats
-from starweave.operators.similarity import SIMILAR_THRESHOLD, jaccard_pairs, jaccard_pairs_around
+from starweave.operators.similarity import (
+    SIMILAR_THRESHOLD,
+    jaccard_pairs,
+    jaccard_pairs_around,
+    raters_around,
+)
 from starweave.plans.concurrency import write_tables
 from starweave.plans.scratch import materialize
 from starweave.plans.skew import lookup
@@ -72,8 +77,9 @@ def create_pair_store(
 def refresh_pair_store(feed: DataFrame, store_path: str) -> JobOutput:
     """Add the feed's raters, and list the pairs that enter, leave or change as ``pair_changes``.
 
-    Only businesses that gained a rater look for partners again. The new version stores just the
-    gained ``raters``; its report names the versions that hold the others.
+    Only businesses that gained a rater look for partners again, in a matrix of just themselves and
+    their possible partners. The new version stores only the gained ``raters``; its report names the
+    versions that hold the others, and counts the ``raters_compared``.
     """
     spark = feed.sparkSession
     before = JobOutput.current(spark, store_path)
@@ -84,14 +90,16 @@ def refresh_pair_store(feed: DataFrame, store_path: str) -> JobOutput:
     gained = materialize(rated_pairs(feed).join(raters, list(PAIR), "left_anti"))
     touched = gained.select("business_id").distinct()
     with VersionedFolder(spark, store_path).publish() as folder:
-        matrix = RatingMatrix.of_table(raters.unionByName(write_table(gained, f"{folder}/raters")))
+        raters = raters.unionByName(write_table(gained, f"{folder}/raters"))
+        matrix = RatingMatrix.by_business(raters_around(raters, touched, threshold))
         fresh = jaccard_pairs_around(matrix, matrix.rows.join(touched, "business_id"), threshold)
         untouched = pairs
         for key in _BUSINESS_PAIR:
             untouched = lookup(untouched, touched.toDF(key), key, "left_anti")
         after = write_table(untouched.unionByName(_named(matrix, fresh)), f"{folder}/pairs")
         write_table(_pair_changes(pairs, after), f"{folder}/pair_changes")
-        write_report(spark, folder, report | {"rater_versions": [*versions, _name_of(folder)]})
+        report["rater_versions"] = [*versions, _name_of(folder)]
+        write_report(spark, folder, report | {"raters_compared": matrix.cells.count()})
     return JobOutput(spark, folder)
 
 

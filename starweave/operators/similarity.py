@@ -8,6 +8,8 @@ reach the threshold. A dominant column comes last and therefore brings almost no
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +24,7 @@ SIMILAR_THRESHOLD = 0.5
 NEIGHBOR_THRESHOLD = 0.3
 
 _GRADES_PER_DOUBLING = 8
+_SIZE_BITS = 64
 # Filters are this much more lenient than the final test, so that rounding loses no pair.
 _LENIENCE = 1 - 1e-7
 
@@ -46,6 +49,31 @@ def jaccard_pairs_around(matrix: RatingMatrix, rows: DataFrame, threshold: float
     return verify_jaccard(matrix, candidates, threshold)
 
 
+def raters_around(raters: DataFrame, businesses: DataFrame, threshold: float) -> DataFrame:
+    """The part of ``raters``, distinct pairs, that decides which are similar to ``businesses``.
+
+    It has the whole rater set of each business that shares a rater with one of them and is near
+    enough in size. A dominant business has no peer in size, so naming it pulls in nothing.
+    """
+    check_threshold(threshold)
+    # A size's scale is its number of binary digits; those of similar sets are within reach.
+    scale, reach = F.col("scale"), math.ceil(-math.log2(threshold))
+    digits = F.length(F.bin(F.count("*"))).alias("scale")
+    sized = materialize(raters.groupBy("business_id").agg(digits))
+    census = sized.groupBy("scale").count().take(_SIZE_BITS)
+    peerless = [
+        own for own, _ in census if sum(n for other, n in census if abs(other - own) <= reach) == 1
+    ]
+    asking = materialize(sized.where(~scale.isin(peerless)).join(businesses, "business_id", "semi"))
+    scales = {"lowest": scale - reach, "highest": scale + reach}
+    widest = F.min("lowest").alias("lowest"), F.max("highest").alias("highest")
+    asked = lookup(raters, asking.withColumns(scales), "business_id").groupBy("user_id")
+    met = lookup(raters, materialize(asked.agg(*widest)), "user_id").groupBy("business_id")
+    fits = scale.between(F.col("lowest"), F.col("highest"))
+    involved = met.agg(*widest).join(sized, "business_id").where(fits).select("business_id")
+    return lookup(raters, materialize(involved), "business_id", "left_semi")
+
+
 def jaccard_candidates(
     matrix: RatingMatrix, threshold: float, min_shared: int = 1, around: DataFrame | None = None
 ) -> DataFrame:

@@ -1,5 +1,7 @@
 """Batch jobs from input paths to published folders, with reruns and stops in between."""
 
+from collections import defaultdict
+from itertools import combinations
 from pathlib import Path
 
 import pytest
@@ -199,6 +201,28 @@ def test_refreshed_pairs_equal_a_recomputation_and_stay_put(spark, odd_dir, tmp_
     assert twice.table("pair_changes").isEmpty() and twice.table("raters").isEmpty()
 
 
+@pytest.mark.parametrize("threshold", [0.3, 0.5])
+def test_a_small_feed_compares_only_its_surroundings(spark, tmp_path, threshold):
+    schema = "user_id STRING, business_id STRING"
+    rows = [(f"u{n}", business) for n in range(600) for business in ("dominant", f"b{n // 3}")]
+    rows += [("u0", "small"), *((f"u{n}", "wide") for n in range(6)), ("u9", "other")]
+    gained = [("u1", "small"), ("new", "dominant")]
+    maintenance.create_pair_store(frame(spark, schema, rows), f"{tmp_path}/kept", threshold)
+    refreshed = maintenance.refresh_pair_store(frame(spark, schema, gained), f"{tmp_path}/kept")
+
+    raters = defaultdict(set)
+    for user, business in rows + gained:
+        raters[business].add(user)
+    overlaps = {
+        (one, other): len(raters[one] & raters[other]) / len(raters[one] | raters[other])
+        for one, other in combinations(sorted(raters), 2)
+    }
+    found = {(one, other): value for one, other, value in refreshed.table("pairs").collect()}
+    assert found == {pair: value for pair, value in overlaps.items() if value >= threshold}
+    surroundings = sum(len(raters[business]) for business in ("small", "b0", "wide"))
+    assert refreshed.report()["raters_compared"] == surroundings
+
+
 def test_extending_a_dictionary_twice_adds_nothing(spark, odd_dir, tmp_path):
     ratings, probes = read_tables(spark, odd_dir, "ratings", "probes")
     base, once, twice = (
