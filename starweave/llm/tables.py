@@ -43,14 +43,14 @@ def text_key(id_col: str = "doc_id", text_col: str = "text") -> Column:
     )
 
 
-def store(frame: DataFrame) -> DataFrame:
-    """Write a frame to the shared checkpoint folder and continue from the written copy.
+def store(frame: DataFrame, path: str | None = None) -> DataFrame:
+    """Write a frame, by default to the shared checkpoint folder, and continue from that copy.
 
     The copy outlives any executor, so the shuffle files that led to it are released at once and
     not at the next garbage collection. A job then needs disk for its largest step, not for all.
     """
     spark = frame.sparkSession
-    path = scratch_path(spark, "corpus")
+    path = path or scratch_path(spark, "corpus")
     with _shuffle_cleanup(spark):
         frame.write.parquet(path, compression="zstd")
     return spark.read.schema(frame.schema).parquet(path)
