@@ -14,11 +14,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starweave.llm.batches import arrow_schema, columns_of, map_texts, text_slices
 from starweave.llm.tables import text_or_empty
+from starweave.plans.concurrency import write_tables
+from starweave.sources.tables import small_table
+from starweave.sources.versions import VersionedFolder
 
 UNDETERMINED = "und"
 FEATURE_BITS = 16
@@ -34,9 +37,8 @@ _MIN_TEXTS_PER_CENTROID = 20
 _LENGTH_BANDS = 8
 
 _PREDICTION = "lang STRING, score DOUBLE, rejected BOOLEAN"
-_PROFILE = (
-    "lang STRING, mean BINARY, centroids BINARY, lengths ARRAY<DOUBLE>, cosines ARRAY<DOUBLE>"
-)
+_LANGUAGE = "lang STRING, centroids BINARY, lengths ARRAY<DOUBLE>, cosines ARRAY<DOUBLE>"
+_PROFILE = f"{_LANGUAGE}, mean BINARY"
 
 SparseVector = tuple[np.ndarray, np.ndarray]
 
@@ -72,6 +74,28 @@ class LanguageModel:
 
         return F.arrow_udf(identify, _PREDICTION)(F.make_valid_utf8(text_or_empty(text_col)))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Publish the model as the next version in ``path``, for corpora that have no labels."""
+        rows = [
+            {
+                "lang": lang,
+                "centroids": self.centroids.T[np.array(self.languages) == lang].tobytes(),
+                "lengths": lengths,
+                "cosines": cosines,
+            }
+            for lang, (lengths, cosines) in self.usual.items()
+        ]
+        features = small_table(spark, [{"idf": self.idf.tobytes()}], "idf BINARY")
+        with VersionedFolder(spark, path).publish() as folder:
+            write_tables(folder, languages=small_table(spark, rows, _LANGUAGE), features=features)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LanguageModel:
+        folder = VersionedFolder(spark, path).current()
+        idf = np.frombuffer(spark.read.parquet(f"{folder}/features").first().idf, np.float32)
+        rows = spark.read.parquet(f"{folder}/languages").toArrow().sort_by("lang").to_pylist()
+        return _model_of(idf, rows)
+
     def _judge(self, counted: SparseVector, min_closeness: float) -> tuple[str, float, bool]:
         features, weights = _weigh(counted, self.idf)
         if not len(features) or not self.languages:
@@ -216,12 +240,20 @@ def _fit_language(sample: pa.Table, clusters: int) -> dict:
 def _assemble(idf: np.ndarray, profiles: list[dict]) -> LanguageModel:
     """A centroid that is nearer to another language's mean comes from wrong labels, and goes."""
     means = np.array([np.frombuffer(profile["mean"], np.float32) for profile in profiles])
-    centroids, languages = [], []
+    cleaned = []
     for number, profile in enumerate(profiles):
-        own = np.frombuffer(profile["centroids"], np.float32).reshape(-1, FEATURES)
+        own = _centroids_of(profile)
         at_home = (own @ means.T).argmax(axis=1) == number
-        for centroid in own[at_home] if at_home.any() else own:
-            centroids.append(centroid)
-            languages.append(profile["lang"])
+        cleaned.append(profile | {"centroids": (own[at_home] if at_home.any() else own).tobytes()})
+    return _model_of(idf, cleaned)
+
+
+def _centroids_of(profile: dict) -> np.ndarray:
+    return np.frombuffer(profile["centroids"], np.float32).reshape(-1, FEATURES)
+
+
+def _model_of(idf: np.ndarray, profiles: list[dict]) -> LanguageModel:
+    centroids = [centroid for profile in profiles for centroid in _centroids_of(profile)]
+    languages = [profile["lang"] for profile in profiles for _ in _centroids_of(profile)]
     usual = {profile["lang"]: (profile["lengths"], profile["cosines"]) for profile in profiles}
     return LanguageModel(idf, np.array(centroids).T.copy(), languages, usual)

@@ -69,6 +69,14 @@ def test_without_labels_only_texts_without_letters_are_rejected(spark):
     assert guesses(spark, empty, ["words", "1"]) == [("und", 0.0, False), ("und", 0.0, True)]
 
 
+def test_a_saved_model_gives_the_same_answers(spark, model, tmp_path):
+    texts = [None, "θε λω", *(content for _, content, _ in sample(range(5000, 5020)))]
+    for saved in (model, language.fit_language_model(documents(spark, [], SCHEMA))):
+        saved.save(spark, str(tmp_path))
+        loaded = language.LanguageModel.load(spark, str(tmp_path))
+        assert guesses(spark, loaded, texts) == guesses(spark, saved, texts)
+
+
 def test_held_out_labels_are_never_learned(spark, as_tables):
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     docs = documents(spark, sample(range(100)), SCHEMA)
