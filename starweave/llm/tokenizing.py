@@ -6,6 +6,8 @@ import json
 import os
 import re
 from collections.abc import Iterable, Iterator
+from itertools import chain, pairwise
+from operator import attrgetter
 from pathlib import Path
 
 import numpy as np
@@ -13,8 +15,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
-
-from starweave.llm.batches import arrow_schema, cut_bytes, raw_bytes, running_total, text_slices
+from tokenizers.models import BPE
+
+from starweave.llm.batches import (
+    arrow_schema,
+    cut_bytes,
+    cut_list,
+    raw_bytes,
+    running_total,
+    text_slices,
+)
 from starweave.llm.tables import id_and_text
 
 ID_TYPE = np.dtype("<u4")
@@ -22,11 +32,18 @@ PIECES = "doc_id BIGINT, start BIGINT, length BIGINT, doc_tokens BIGINT, ids BIN
 
 _SLICE_BYTES = 4 << 20
 _CACHE_BYTES = 32 << 20
-_ONE_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏА-я]+")
+_WORDS_AT_ONCE = 64
+_ONE_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏА-я]+$"
 # Byte-level vocabularies spell the bytes that Latin-1 cannot show as the characters from U+0100 on.
 _UNSHOWN = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
-_STAND_INS = [0x100 + _UNSHOWN.index(byte) if byte in _UNSHOWN else byte for byte in range(256)]
-_IS_PUNCTUATION = np.isin(np.arange(256), list(b".,:;!?"))
+_STAND_INS = np.array(
+    [0x100 + _UNSHOWN.index(byte) if byte in _UNSHOWN else byte for byte in range(256)], "<u2"
+)
+# No UTF-8 text has this byte.
+_GAP_BYTE = 0xFF
+# ASCII punctuation, less the marks from which the names of special tokens are made.
+_PUNCTUATION = '!"#$%&()*+,-.:;=?@'
+_IS_PUNCTUATION = np.isin(np.arange(256), list(_PUNCTUATION.encode()))
 
 
 def default_tokenizer_path() -> str:
@@ -76,18 +93,29 @@ def tokenize_pieces(
 def _encodes_words_alone(definition: dict) -> bool:
     """Whether the tokenizer itself splits a text wherever :func:`_safe_cuts` does."""
     splitter = definition.get("pre_tokenizer") or {}
+    cut_before = re.compile(rf"[\s{re.escape(_PUNCTUATION)}]")
     return (
         definition.get("normalizer") is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not any(
-            token["lstrip"] or token["rstrip"] or re.search(r"[\s.,:;!?]", token["content"])
+            token["lstrip"] or token["rstrip"] or cut_before.search(token["content"])
             for token in definition.get("added_tokens", [])
         )
     )
 
 
+def _gap_id(tokenizer: Tokenizer) -> int | None:
+    """The id of the gap byte, if the model treats both sides of it as it would treat each alone."""
+    model, gap = tokenizer.model, chr(_STAND_INS[_GAP_BYTE])
+    options = "dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges"
+    if not isinstance(model, BPE) or any(getattr(model, option) for option in options):
+        return None
+    is_never_merged = [token for token in tokenizer.get_vocab() if gap in token] == [gap]
+    return model.token_to_id(gap) if is_never_merged else None
+
+
 class CachingEncoder:
     """Gives the tokenizer's ids, but shows it each distinct word only once."""
 
@@ -97,6 +125,7 @@ class CachingEncoder:
         self._tokenizer.no_padding()
         self._model = self._tokenizer.model
         self._by_word = by_word
+        self._gap_id = _gap_id(self._tokenizer) if by_word else None
         self._forget()
 
     def _forget(self) -> None:
@@ -123,19 +152,32 @@ class CachingEncoder:
         places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
         new = chunks.filter(places < 0)
         places[places < 0] = len(self._known) + np.arange(len(new))
-        learned = map(self._ids_of, new.to_numpy(zero_copy_only=False))
-        new_ids = pa.array(learned, self._known_ids.type)
         self._known = pa.concat_arrays([self._known, new])
-        self._known_ids = pa.concat_arrays([self._known_ids, new_ids])
+        self._known_ids = pa.concat_arrays([self._known_ids, self._ids_of(new)])
         return self._known_ids.take(places)
 
-    def _ids_of(self, chunk: bytes) -> list[int]:
-        text = chunk.decode(errors="replace")
-        if self._by_word and _ONE_WORD.fullmatch(text):
-            # Nothing is left to split, and splitting is most of the tokenizer's work.
-            spelled = chunk.decode("latin-1").translate(_STAND_INS)
-            return [token.id for token in self._model.tokenize(spelled)]
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
+    def _ids_of(self, chunks: pa.Array) -> pa.Array:
+        """Single words go straight to the model, as splitting is most of the tokenizer's work."""
+        matching = pc.match_substring_regex(chunks.view(pa.large_string()), _ONE_WORD)
+        is_word = matching.to_numpy(zero_copy_only=False) & (self._gap_id is not None)
+        texts = (chunk.decode(errors="replace") for chunk in chunks.filter(~is_word).to_pylist())
+        encoded = (self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts)
+        others = pa.array(encoded, self._known_ids.type)
+        if not is_word.any():
+            return others
+        places = np.where(is_word, len(others) + np.cumsum(is_word), np.cumsum(~is_word)) - 1
+        return pa.concat_arrays([others, self._ids_of_words(chunks.filter(is_word))]).take(places)
+
+    def _ids_of_words(self, words: pa.Array) -> pa.Array:
+        """The model gets many words in one call, each followed by the gap byte."""
+        data, offsets = raw_bytes(words)
+        spelled = _STAND_INS[np.insert(data, offsets[1:], _GAP_BYTE)].tobytes().decode("utf-16-le")
+        starts = (offsets[:-1] + np.arange(len(words)))[::_WORDS_AT_ONCE].tolist()
+        lines = (spelled[first:end] for first, end in pairwise([*starts, len(spelled)]))
+        tokens = chain.from_iterable(map(self._model.tokenize, lines))
+        ids = np.fromiter(map(attrgetter("id"), tokens), np.uint32)
+        gaps = np.flatnonzero(ids == self._gap_id)
+        return cut_list(np.delete(ids, gaps), np.append(0, gaps - np.arange(len(gaps))))
 
 
 def _safe_cuts(data: np.ndarray) -> np.ndarray:

@@ -1,5 +1,6 @@
 """Tokenizing against the plain tokenizer, and packing as an exact round trip."""
 
+import json
 import os
 import zlib
 from collections import Counter, defaultdict
@@ -18,6 +19,7 @@ from tests.llm.corpus import documents, ordered, prose, text, tuples, with_clash
 from tests.support import frame, on_tables, table_records
 
 FRAGMENTS = [*" \n\t\xa0 \x85.,:;?'1!×éß日я😀", "word", "Zo", "'s", "<|endoftext|>"]
+FRAGMENTS += [*'"#%(*-=@|ÿ', " and"]
 
 
 @pytest.fixture(scope="module")
@@ -38,6 +40,19 @@ def test_encoding_word_by_word_changes_no_id(encoder, ids_of, texts):
     assert [ids[first:end].tolist() for first, end in pairwise(bounds)] == [*map(ids_of, texts)]
 
 
+@pytest.mark.parametrize("merges_the_gap", [False, True])
+def test_many_new_words_at_once_change_no_id(merges_the_gap):
+    definition = json.loads(Path(tokenizing.default_tokenizer_path()).read_text())
+    if merges_the_gap:
+        model = definition["model"]
+        model["vocab"]["aÿ"] = 60_000
+        model["merges"].insert(0, "a ÿ" if isinstance(model["merges"][0], str) else ["a", "ÿ"])
+    sample = text(prose(1, 500), ["12", "größer?!", "l'eau"], prose(2, 500, "é ка ÿ ñ o"))
+    ids, _ = tokenizing.CachingEncoder(json.dumps(definition), True).encode(pa.array([sample]))
+    plain = Tokenizer.from_str(json.dumps(definition))
+    assert ids.tolist() == plain.encode(sample, add_special_tokens=False).ids
+
+
 def test_a_tokenizer_that_normalizes_sees_whole_texts(spark):
     path, sample = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), "Two  WORDS, é."
     piece = tokenizing.tokenize_pieces(documents(spark, [(1, sample)]), 64, path, 9).first()
