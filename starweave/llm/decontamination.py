@@ -64,12 +64,13 @@ def find_benchmark_passages(
 ) -> DataFrame:
     """Each match: the text's ``key``, ``item_id``, its words ``start`` to ``end``, and ``edits``.
 
-    ``benchmark`` has ``item_id`` and ``text``. Of occurrences that touch, the closest is given.
+    ``benchmark`` has ``item_id`` and ``text``. Of occurrences that touch, the closest is given. The
+    matches so far are stored before each further block, so that no plan holds more than one index.
     """
     texts = id_and_text(docs, id_col, text_col).select(text_key().alias("key"), _decodable())
     matches = empty_table(docs.sparkSession, _MATCHES)
-    for index, item_ids in _indexed_blocks(benchmark, matching):
-        matches = matches.union(_search(texts, index, item_ids))
+    for done, (index, item_ids) in enumerate(_indexed_blocks(benchmark, matching)):
+        matches = (store(matches) if done else matches).union(_search(texts, index, item_ids))
     return store(matches.distinct())
 
 
