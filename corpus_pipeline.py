@@ -3,17 +3,25 @@
 Each stage takes the session, the documents that the stage before it kept, and the folder of
 tables. All but the last return the columns that they were given, extra ones included. Every stage
 reads texts of any length whole, and gives no rows for no rows.
+
+``python corpus_pipeline.py <tables> <output>`` publishes every stage, and resumes a stopped run.
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starweave.llm import decontamination, language, near_duplicates, packing, secrets, tokenizing
 from starweave.llm.queries import SEQUENCE_LENGTH
+from starweave.llm.stages import RESULT, publish_stages
 from starweave.llm.tables import read_corpus_table, store
+from starweave.plans.scratch import release_scratch
 from starweave.plans.skew import spread
+from starweave.session import build_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,6 +75,7 @@ STAGES = [
     ("secret_scan", redact_secrets),
     ("packing", pack_sequences),
 ]
+SIDE_TABLES = {"decontamination": ["benchmark"]}
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -75,3 +84,26 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("tables", help="folder with the Parquet tables documents and benchmark")
+    parser.add_argument("output", help="folder in which each stage is published")
+    parser.add_argument("--master", help="Spark master; by default that of spark-submit, or local")
+    parser.add_argument("--fresh", action="store_true", help="run finished stages again")
+    args = parser.parse_args(argv)
+
+    spark = spark or build_session(args.master)
+    try:
+        paths = args.tables, args.output
+        outputs = publish_stages(spark, STAGES, SIDE_TABLES, *paths, resume=not args.fresh)
+    finally:
+        release_scratch(spark)
+    for name, output in outputs.items():
+        report = output.report()
+        print(f"{name}: {report['rows_in']} rows to {report['rows_out']} in {output.path(RESULT)}")
+
+
+if __name__ == "__main__":
+    main()
