@@ -82,3 +82,13 @@ def test_the_command_line_publishes_a_query(spark, small_dir, tmp_path, capsys):
     main(["document_shards", small_dir, str(tmp_path)], spark)
     published = pq.read_table(capsys.readouterr().out.strip())
     assert len(published) == len(pq.read_table(f"{small_dir}/documents.parquet"))
+
+
+def test_the_pipeline_publishes_each_stage_once(spark, small_dir, tmp_path, capsys):
+    printed = []
+    for _ in range(2):
+        corpus_pipeline.main([small_dir, str(tmp_path)], spark)
+        printed.append(capsys.readouterr().out.splitlines())
+    assert printed[0] == printed[1] and len(printed[0]) == len(corpus_pipeline.STAGES)
+    *_, kept, packed = (pq.read_table(line.split()[-1])["doc_id"] for line in printed[0])
+    assert set(packed.to_pylist()) == set(kept.to_pylist()) != set()
