@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import cached_property
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,8 @@ _SMALL_PAGE = 32
 # A rating this close to a mean equals it; the difference is an artefact of summing decimals.
 _SUMMATION_NOISE = 1e-12
 
+_Found = TypeVar("_Found")
+
 
 @dataclass(frozen=True)
 class RatingMatrix:
@@ -128,7 +131,7 @@ class RatingMatrix:
         arrays = {"cols": F.col("cells.col"), "stars": F.col("cells.stars")}
         return materialize(packed.withColumns(arrays).drop("cells"))
 
-    def while_paging(self, search: Callable[[], DataFrame]) -> DataFrame:
+    def while_paging(self, search: Callable[[], _Found]) -> _Found:
         """Run a search for pairs while the ``pages`` on which they will be compared are written."""
         return run_together(self.cells.sparkSession, search, lambda: self.pages)[0]
 

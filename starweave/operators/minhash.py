@@ -86,22 +86,32 @@ def similar_businesses(
     """
     check_threshold(threshold)
     matrix, signed = signed_matrix(ratings, family, store_cells=False)
-    found = _banded_pairs(matrix, signed, threshold, rows_per_band, max_paired_bucket)
+    candidates = matrix.while_paging(
+        lambda: _banded_pairs(matrix, signed, threshold, rows_per_band, max_paired_bucket)
+    )
+    found = verify_jaccard(matrix, candidates, threshold)
     return matrix.name_pairs(found).select("business_id_1", "business_id_2", "similarity")
 
 
 def similar_groups(
-    ratings: DataFrame, threshold: float, family: HashFamily = SEEDED_HASHES
+    raters: DataFrame, signed: DataFrame, threshold: float
 ) -> tuple[Copies, DataFrame]:
     """The same pairs with exact copies folded: the groups, and ``row_1, row_2, similarity``.
 
-    A pair of leaders stands for all pairs of their members; a group of several has one with itself.
+    It takes stored tables of the distinct ``raters`` and of their ``signatures``. A pair of leaders
+    stands for all pairs of their members; a group of several has one with itself.
     """
     check_threshold(threshold)
-    matrix, signed = signed_matrix(ratings, family)
-    copies = Copies.of(matrix)
-    leaders = signed.join(copies.groups().withColumnRenamed("leader", "row"), "row", "left_semi")
-    found = _banded_pairs(matrix, leaders, threshold, ROWS_PER_BAND, MAX_PAIRED_BUCKET)
+    matrix = RatingMatrix.of_table(raters)
+
+    def search() -> tuple[Copies, DataFrame]:
+        copies = Copies.of(matrix)
+        groups = copies.groups().withColumnRenamed("leader", "row")
+        leaders = _signed_rows(matrix, signed).join(groups, "row", "left_semi")
+        return copies, _banded_pairs(matrix, leaders, threshold, ROWS_PER_BAND, MAX_PAIRED_BUCKET)
+
+    copies, candidates = matrix.while_paging(search)
+    found = verify_jaccard(matrix, candidates, threshold)
     return copies, materialize(copies.with_inner_pairs(found, threshold))
 
 
@@ -112,8 +122,7 @@ def _banded_pairs(
     the exact join proposes pairs among its members, of which those that share a band remain.
     """
     sized = signed.select("row", F.col("row_size").alias("size"), "signature")
-    shared = F.col("bucket_size") > 1
-    bucketed = matrix.while_paging(lambda: materialize(buckets(sized, width).where(shared)))
+    bucketed = materialize(buckets(sized, width).where(F.col("bucket_size") > 1))
     is_crowded = F.col("bucket_size") > max_paired_bucket
     best_case = F.least("size_1", "size_2") / F.greatest("size_1", "size_2")
     candidates = (
@@ -126,7 +135,7 @@ def _banded_pairs(
         proposed = jaccard_candidates(matrix.restricted_to(crowded), threshold)
         banded = _with_signatures(proposed, signed, "row").where(_share_a_band(width))
         candidates = candidates.union(banded.select(*PAIR_WITH_SIZES)).distinct()
-    return verify_jaccard(matrix, candidates, threshold)
+    return candidates
 
 
 def estimate_similarity(requests: DataFrame, signed: DataFrame) -> DataFrame:
@@ -146,7 +155,11 @@ def signed_matrix(
         lambda: RatingMatrix.by_business(rated_pairs(ratings), store_cells),
         lambda: materialize(signatures(ratings, family)),
     )
-    return matrix, matrix.rows.join(signed, "business_id").select("row", "row_size", "signature")
+    return matrix, _signed_rows(matrix, signed)
+
+
+def _signed_rows(matrix: RatingMatrix, signed: DataFrame) -> DataFrame:
+    return matrix.rows.join(signed, "business_id").select("row", "row_size", "signature")
 
 
 def _share_a_band(width: int) -> Column:
