@@ -40,9 +40,13 @@ class Matching:
 
     An item of more than 64 words is cut into equal passages, of which one suffices. A passage may
     differ by word edits up to ``max_edit_share`` of its length. Unchanged passages are always
-    found, and those at that limit with ``target_recall``. Items of fewer than ``min_words`` words
-    would be found in clean texts by chance, and match nothing. ``block_passages`` bounds the size
-    of one index; a larger benchmark takes several passes.
+    found, and those at that limit with ``target_recall``. Passages overlap, starting no further
+    apart than the edits allowed, so an unchanged excerpt counts wherever in the item it begins.
+
+    Items of fewer than ``min_words`` words would be found in clean texts by chance, and match
+    nothing.
+
+    ``block_passages`` bounds the size of one index; a larger benchmark takes several passes.
     """
 
     max_edit_share: float = 0.2
@@ -64,8 +68,9 @@ def find_benchmark_passages(
 ) -> DataFrame:
     """Each match: the text's ``key``, ``item_id``, its words ``start`` to ``end``, and ``edits``.
 
-    ``benchmark`` has ``item_id`` and ``text``. Of occurrences that touch, the closest is given. The
-    matches so far are stored before each further block, so that no plan holds more than one index.
+    ``benchmark`` has ``item_id`` and ``text``. Of a passage's occurrences that touch, the closest
+    is given; those of different passages may overlap. The matches so far are stored before each
+    further block, so that no plan holds more than one index.
     """
     texts = id_and_text(docs, id_col, text_col).select(text_key().alias("key"), _decodable())
     matches = empty_table(docs.sparkSession, _MATCHES)
@@ -112,7 +117,17 @@ def _normalized_words(texts: pa.Array) -> Words:
     return split_words(pc.replace_substring_regex(folded, _WORD_BREAK, r" \1 "), LOWER_ALPHANUMERIC)
 
 
-def _passages(benchmark: DataFrame, min_words: int) -> DataFrame:
+def _overlapping(item: np.ndarray, max_edit_share: float) -> Iterator[np.ndarray]:
+    """The equal parts of an item, each also moved on in strides until the next part begins."""
+    first = 0
+    for size in map(len, np.array_split(item, -(-len(item) // MAX_PASSAGE_WORDS))):
+        stride = max(1, int(size * max_edit_share))
+        for start in range(first, min(first + size, len(item) - size + 1), stride):
+            yield item[start : start + size]
+        first += size
+
+
+def _passages(benchmark: DataFrame, matching: Matching) -> DataFrame:
     """``item_id`` and the packed word hashes of each passage."""
 
     def cut(part: pa.RecordBatch) -> Sequence:
@@ -121,8 +136,8 @@ def _passages(benchmark: DataFrame, min_words: int) -> DataFrame:
         passages = [
             (item_id, passage.tobytes())
             for item_id, (first, end) in zip(part["doc_id"].to_pylist(), pairwise(words.bounds))
-            if end - first >= min_words
-            for passage in np.array_split(hashes[first:end], -((first - end) // MAX_PASSAGE_WORDS))
+            if end - first >= matching.min_words
+            for passage in _overlapping(hashes[first:end], matching.max_edit_share)
         ]
         return columns_of(passages, 2)
 
@@ -134,7 +149,7 @@ def _indexed_blocks(
     benchmark: DataFrame, matching: Matching
 ) -> Iterator[tuple[EditIndex, pa.Array]]:
     """The index of each block of passages, with the item that each passage belongs to."""
-    waiting = store(_passages(benchmark, matching.min_words).distinct()).toLocalIterator()
+    waiting = store(_passages(benchmark, matching).distinct()).toLocalIterator()
     while block := sorted(islice(waiting, matching.block_passages), key=lambda row: row.words):
         passages = [np.frombuffer(row.words, np.uint64) for row in block]
         index = EditIndex(passages, matching.max_edit_share, matching.target_recall)

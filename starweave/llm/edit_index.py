@@ -68,7 +68,8 @@ class EditIndex:
     """Passages, each an array of 2 to ``MAX_PASSAGE_WORDS`` word hashes, ready to be searched for.
 
     ``recall`` is the share of trial passages that were found after the most random edits allowed.
-    A passage that stands in a text unchanged is always found.
+    A passage that stands in a text unchanged is always found, also if it lacks as many words at its
+    ends as edits are allowed: its core, which is left in any such excerpt, has a key of its own.
     """
 
     def __init__(
@@ -78,9 +79,11 @@ class EditIndex:
         self._passages = _pad(passages)
         self._sizes = np.array([len(passage) for passage in passages])
         self._hasher, self.recall = self._calibrate(target_recall)
-        keys = self._hasher.keys(self._passages, self._sizes).ravel()
+        self._tables = self._hasher.tables + 1
+        cores = _pad([words[edits:] for words, edits in zip(passages, self._allowed(self._sizes))])
+        keys = self._all_keys(self._passages, cores, self._sizes)
         order = np.argsort(keys)
-        self._keys, self._owners = keys[order], (order // self._hasher.tables).astype(np.int32)
+        self._keys, self._owners = keys[order], (order // self._tables).astype(np.int32)
 
         self._sizes_with_pair = np.zeros(1 << int(self._sizes.sum()).bit_length() + 2, np.uint64)
         for passage in passages:
@@ -108,6 +111,13 @@ class EditIndex:
     def _allowed(self, sizes: np.ndarray) -> np.ndarray:
         return (sizes * self._max_edit_share + 1e-9).astype(np.int64)
 
+    def _all_keys(self, windows: np.ndarray, cores: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """For one window after another, the exact key of its core and then its sampled keys."""
+        places = np.arange(MAX_PASSAGE_WORDS + 1)
+        inside = places < (sizes - 2 * self._allowed(sizes))[:, None]
+        exact = (scramble(cores + places.astype(np.uint64)) * inside).sum(axis=1)
+        return np.column_stack([exact, self._hasher.keys(windows, sizes)]).ravel()
+
     def _pair_slots(self, hashes: np.ndarray) -> np.ndarray:
         return gram_hashes(hashes, 2).view(np.int64) & len(self._sizes_with_pair) - 1
 
@@ -150,11 +160,15 @@ class EditIndex:
         pairs = [np.empty(0, np.int64)]
         for first in range(0, len(all_starts), step):
             starts, sizes = all_starts[first : first + step], all_sizes[first : first + step]
-            present = np.minimum(sizes, words.bounds[words.text_of(starts) + 1] - starts)
+            rows = words.text_of(starts)
+            present = np.minimum(sizes, words.bounds[rows + 1] - starts)
             windows = hashes.take(starts[:, None] + offsets, mode="clip")
-            keys = self._hasher.keys(windows * (offsets < present[:, None]), sizes).ravel()
-            for hits, owners in self._look_up(keys):
-                pairs.append(np.unique(owners * stride + starts[hits // self._hasher.tables]))
+            windows *= offsets < present[:, None]
+            before_core = np.maximum(starts - self._allowed(sizes), words.bounds[rows])
+            for hits, owners in self._look_up(self._all_keys(windows, windows, sizes)):
+                window, table = np.divmod(hits, self._tables)
+                found = np.where(table == 0, before_core[window], starts[window])
+                pairs.append(np.unique(owners * stride + found))
         passages, starts = np.divmod(np.unique(np.concatenate(pairs)), stride)
         return starts, passages
 
