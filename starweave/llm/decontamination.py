@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from starweave.llm.batches import columns_of, map_texts, text_slices
 from starweave.llm.edit_index import MAX_PASSAGE_WORDS, EditIndex
 from starweave.llm.tables import TEXT_KEY, id_and_text, store, text_key, text_or_empty
-from starweave.llm.words import LOWER_ALPHANUMERIC, Words, split_words
+from starweave.llm.words import LOWER_ALPHANUMERIC, Words, gram_hashes, split_words
 from starweave.plans.skew import lookup
 from starweave.sources.tables import empty_table
 
@@ -43,8 +43,8 @@ class Matching:
     found, and those at that limit with ``target_recall``. Passages overlap, starting no further
     apart than the edits allowed, so an unchanged excerpt counts wherever in the item it begins.
 
-    Items of fewer than ``min_words`` words would be found in clean texts by chance, and match
-    nothing.
+    Items of fewer than ``min_words`` words would be found in clean texts by chance. They match
+    only unchanged, and only as a whole document or as whole lines of one.
 
     ``block_passages`` bounds the size of one index; a larger benchmark takes several passes.
     """
@@ -117,11 +117,57 @@ def _normalized_words(texts: pa.Array) -> Words:
     return split_words(pc.replace_substring_regex(folded, _WORD_BREAK, r" \1 "), LOWER_ALPHANUMERIC)
 
 
-def _overlapping(item: np.ndarray, max_edit_share: float) -> Iterator[np.ndarray]:
+class _BlockIndex:
+    """A block of passages, of which the short ones are looked up as whole lines."""
+
+    def __init__(self, passages: Sequence[np.ndarray], matching: Matching) -> None:
+        self._long: list[int] = []
+        self._short: dict[bytes, list[int]] = {}
+        self._short_hashes: dict[int, list[np.uint64]] = {}
+        for at, passage in enumerate(passages):
+            if (size := len(passage)) >= matching.min_words:
+                self._long.append(at)
+            else:
+                self._short.setdefault(passage.tobytes(), []).append(at)
+                self._short_hashes.setdefault(size, []).append(gram_hashes(passage, size)[0])
+        long = [passages[at] for at in self._long]
+        self._edited = (
+            EditIndex(long, matching.max_edit_share, matching.target_recall) if long else None
+        )
+
+    def search(self, texts: pa.Array) -> Iterator[tuple[int, int, int, int, int]]:
+        """Text, passage, first word, end word and edit distance of each occurrence."""
+        if not self._short:
+            words = _normalized_words(texts)
+        else:
+            split = pc.split_pattern(pc.replace_substring(texts, "\r", "\n"), "\n")
+            lines = _normalized_words(split.values)
+            words = Words(lines.values, lines.bounds[split.offsets.to_numpy()])
+            yield from self._whole_lines(words, np.unique(lines.bounds))
+        if self._edited:
+            for row, passage, *placed in self._edited.search(words):
+                yield row, self._long[passage], *placed
+
+    def _whole_lines(self, words: Words, breaks: np.ndarray) -> Iterator[tuple]:
+        hashes = words.hashes()
+        for size, known in self._short_hashes.items():
+            starts = breaks[np.isin(breaks + size, breaks)]
+            starts = starts[np.isin(gram_hashes(hashes, size)[starts], known)]
+            for start, row in zip(starts, words.text_of(starts)):
+                origin, end = words.bounds[row : row + 2]
+                if start + size <= end:
+                    for passage in self._short.get(hashes[start : start + size].tobytes(), ()):
+                        yield row, passage, start - origin, start + size - origin, 0
+
+
+def _overlapping(item: np.ndarray, matching: Matching) -> Iterator[np.ndarray]:
     """The equal parts of an item, each also moved on in strides until the next part begins."""
+    if len(item) < matching.min_words:
+        yield item
+        return
     first = 0
     for size in map(len, np.array_split(item, -(-len(item) // MAX_PASSAGE_WORDS))):
-        stride = max(1, int(size * max_edit_share))
+        stride = max(1, int(size * matching.max_edit_share))
         for start in range(first, min(first + size, len(item) - size + 1), stride):
             yield item[start : start + size]
         first += size
@@ -136,8 +182,8 @@ def _passages(benchmark: DataFrame, matching: Matching) -> DataFrame:
         passages = [
             (item_id, passage.tobytes())
             for item_id, (first, end) in zip(part["doc_id"].to_pylist(), pairwise(words.bounds))
-            if end - first >= matching.min_words
-            for passage in _overlapping(hashes[first:end], matching.max_edit_share)
+            if end > first
+            for passage in _overlapping(hashes[first:end], matching)
         ]
         return columns_of(passages, 2)
 
@@ -147,29 +193,29 @@ def _passages(benchmark: DataFrame, matching: Matching) -> DataFrame:
 
 def _indexed_blocks(
     benchmark: DataFrame, matching: Matching
-) -> Iterator[tuple[EditIndex, pa.Array]]:
+) -> Iterator[tuple[_BlockIndex, pa.Array]]:
     """The index of each block of passages, with the item that each passage belongs to."""
     waiting = store(_passages(benchmark, matching).distinct()).toLocalIterator()
     while block := sorted(islice(waiting, matching.block_passages), key=lambda row: row.words):
         passages = [np.frombuffer(row.words, np.uint64) for row in block]
-        index = EditIndex(passages, matching.max_edit_share, matching.target_recall)
+        index = _BlockIndex(passages, matching)
         yield index, pa.array([row.item_id for row in block], pa.int64())
 
 
-def _holds_passage(text_col: str, index: EditIndex) -> Column:
+def _holds_passage(text_col: str, index: _BlockIndex) -> Column:
     def holds_passage(texts: pa.Array) -> pa.Array:
         answers = []
         for part in text_slices([pa.record_batch([texts], ["text"])]):
-            found = {row for row, *_ in index.search(_normalized_words(part["text"]))}
+            found = {row for row, *_ in index.search(part["text"])}
             answers += [row in found for row in range(part.num_rows)]
         return pa.array(answers, pa.bool_())
 
     return F.arrow_udf(holds_passage, "BOOLEAN")(F.make_valid_utf8(text_or_empty(text_col)))
 
 
-def _search(texts: DataFrame, index: EditIndex, item_ids: pa.Array) -> DataFrame:
+def _search(texts: DataFrame, index: _BlockIndex, item_ids: pa.Array) -> DataFrame:
     def search(part: pa.RecordBatch) -> tuple:
-        found = np.array(list(index.search(_normalized_words(part["text"]))), np.int64)
+        found = np.array(list(index.search(part["text"])), np.int64)
         rows, passage, *placed = found.reshape(-1, 5).T
         return part["key"].take(rows), item_ids.take(passage), *placed
 
