@@ -2,7 +2,7 @@
 
 Each message is parsed into blocks by quote level (``>``, ``> >`` and so on), and each block into
 sentences, which are hashed without case, punctuation and line breaks. Joining quoted sentences to
-the message that first wrote them shows which message is being answered, also if the quote was
+the messages that wrote them shows which message is being answered, also if the quote was
 shortened or wrapped anew. The quotes themselves are then left out, and each reply is placed behind
 what it answers.
 """
@@ -10,19 +10,20 @@ what it answers.
 from __future__ import annotations
 
 import re
-from itertools import groupby
+from collections import Counter
+from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starweave.llm.batches import columns_of, map_texts
 from starweave.llm.reply_order import NO_PARENT, depth_first_positions
 from starweave.llm.tables import store, text_or_empty
 from starweave.plans.ranking import number_rows
-from starweave.plans.skew import lookup
+from starweave.plans.skew import SLICE_SIZE, fan_out, lookup
 
 CHAT_TEMPLATE = "<|im_start|>%s\n%s<|im_end|>\n"
 UNKNOWN_ROLE = "unknown"
@@ -35,9 +36,14 @@ _PARSED = (
     "conv_id BIGINT, turn BIGINT, role STRING, text_hash BIGINT, text STRING, "
     "passages ARRAY<STRUCT<level: INT, hash: BIGINT, size: INT>>"
 )
+_MESSAGE, _SENTENCE, _KIND = ["thread", "number"], ["thread", "hash"], ["thread", "kind"]
+# A sentence with more writers in its thread is stock. This divides the work and changes no result.
+_STOCK_WRITERS = 16
 
 
-def link_replies(messages: DataFrame, follow_previous: bool = True) -> DataFrame:
+def link_replies(
+    messages: DataFrame, follow_previous: bool = True, max_in_task: int = 10_000
+) -> DataFrame:
     """One row for each message, with its own ``text`` only and its ``position`` in reply order.
 
     ``messages`` has ``conv_id``, ``turn``, ``role`` and ``text``; other columns are not read. A
@@ -49,6 +55,8 @@ def link_replies(messages: DataFrame, follow_previous: bool = True) -> DataFrame
     Repeated rows count once. Null turns come last, and equal turns are ordered by role and a hash
     of the text. A null text is empty, a null role stays null, and messages without ``conv_id``
     form one conversation. Texts and conversations may have any length; no rows give no rows.
+    A conversation of up to ``max_in_task`` sentences is linked as one array. Larger ones are linked
+    by joins, with the same result.
     """
     parsed = store(_parse(messages).withColumn("message", F.monotonically_increasing_id()))
     keys = parsed.select(
@@ -59,10 +67,9 @@ def link_replies(messages: DataFrame, follow_previous: bool = True) -> DataFrame
     )
     numbered = number_rows(keys, ["undated", "turn", "role", "text_hash"], ["thread"], "number")
     numbers = store(numbered.select("message", "thread", "number"))
-    passages = parsed.join(numbers, "message").select("thread", "number", F.inline("passages"))
 
     otherwise = F.col("number") - 1 if follow_previous else F.lit(NO_PARENT)
-    linked = numbers.join(_quoted_messages(passages), ["thread", "number"], "left")
+    linked = numbers.join(_quoted_messages(parsed, numbers, max_in_task), _MESSAGE, "left")
     replies = store(linked.withColumn("parent", F.coalesce("quoted", otherwise)))
     ordered = replies.join(depth_first_positions(replies), ["thread", "number"])
     return parsed.join(ordered, "message").select(
@@ -95,24 +102,139 @@ def format_conversations(
     )
 
 
-def _quoted_messages(passages: DataFrame) -> DataFrame:
+def _quoted_messages(parsed: DataFrame, numbers: DataFrame, max_in_task: int) -> DataFrame:
     """For each message that quotes earlier ones, the one that it answers.
 
-    Only the first writer of a sentence is its source, so a stock phrase multiplies no rows.
+    A message scores the size of all quoted sentences that it wrote, whoever wrote them before.
     """
-    written = passages.where(F.col("level") == 0)
-    sources = written.groupBy("thread", "hash").agg(F.min("number").alias("source"))
-    merit = F.struct(-F.col("level"), "size", "source")
+    threads = parsed.groupBy(F.struct("conv_id").alias("thread"))
+    sizes = threads.agg(F.sum(F.size("passages")).alias("sentences"))
+    large = store(sizes.where(F.col("sentences") > max_in_task))
+    messages = parsed.join(numbers, "message").select(*_MESSAGE, "passages")
+    if large.isEmpty():
+        return _link_arrays(messages)
+    small = _link_arrays(lookup(messages, large, "thread", "left_anti"))
+    others = lookup(messages, large, "thread", "left_semi")
+    return small.unionByName(_link_joins(others.select(*_MESSAGE, F.inline("passages"))))
+
+
+def _link_arrays(messages: DataFrame) -> DataFrame:
+    @F.arrow_udf("ARRAY<BIGINT>")
+    def sources(threads: pa.Array) -> pa.Array:
+        return pa.array((_sources(thread.values) for thread in threads), pa.list_(pa.int64()))
+
+    passages = F.sort_array(F.collect_list(F.struct("number", "passages")))["passages"]
+    threads = messages.groupBy("thread").agg(passages.alias("passages"))
+    return threads.select("thread", F.posexplode(sources("passages")).alias("number", "quoted"))
+
+
+def _sources(messages: pa.ListArray) -> list[int | None]:
+    """For each message of a thread, given as its sentences, the one that it quotes."""
+    sentences = zip(*(field.to_numpy().tolist() for field in messages.flatten().flatten()))
+    writers: dict[int, set[int]] = {}
+    sources = []
+    for number, length in enumerate(messages.value_lengths().to_pylist()):
+        scores: Counter[tuple[int, int]] = Counter()
+        for level, sentence, size in islice(sentences, length):
+            if level == 0:
+                writers.setdefault(sentence, set()).add(number)
+            else:
+                for source in writers.get(sentence, set()) - {number}:
+                    scores[level, source] += size
+        merits = [(-level, size, source) for (level, source), size in scores.items()]
+        sources.append(max(merits)[2] if merits else None)
+    return sources
+
+
+def _link_joins(passages: DataFrame) -> DataFrame:
+    """Link threads that are too large for one task.
+
+    Stock sentences, which have many writers, are not paired with each of them: they are added to
+    the scores of those who wrote a rarer part of the quote, and their other writers are sought only
+    if stock sentences alone could reach the best of these scores.
+    """
+    written, quotes = _written_and_quoted(passages)
+    stock_written, stock_quotes = written.where("stock").drop("stock"), quotes.where("stock")
+    rare_written = written.where("NOT stock").drop("stock")
+    rare = _scores(
+        lookup(quotes.where("NOT stock"), rare_written, _SENTENCE).where("source < number")
+    )
+    asked = rare.drop("size").join(stock_quotes, _MESSAGE)
+    added = lookup(asked, stock_written, [*_SENTENCE, "source"]).select(*rare.columns)
+    leaders = store(_best(_scores(rare.union(added))))
+
+    reach = stock_quotes.groupBy(*_MESSAGE).agg(F.sum("size").alias("reach"))
+    contested = reach.join(leaders, _MESSAGE, "left").where("size IS NULL OR size <= reach")
+    undecided = store(stock_quotes.join(contested, _MESSAGE, "semi"))
+    if not undecided.isEmpty():
+        leaders = _best(leaders.unionByName(_stock_scores(undecided, stock_written)))
+    return leaders.select(*_MESSAGE, F.col("source").alias("quoted"))
+
+
+def _written_and_quoted(passages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each sentence with each ``source`` that wrote it, and the quoted sentences that count.
+
+    Those are the ones with an earlier writer, at the shallowest level where a message has any.
+    """
+    own = passages.where("level = 0").select(*_SENTENCE, F.col("number").alias("source"))
+    own = store(own.distinct())
+    usage = own.groupBy(*_SENTENCE).agg(
+        F.min("source").alias("first"), (F.count("*") > _STOCK_WRITERS).alias("stock")
+    )
+    quotes = (
+        lookup(passages.where("level > 0"), usage, _SENTENCE)
+        .where(F.col("first") < F.col("number"))
+        .withColumn("shallowest", F.min("level").over(Window.partitionBy(*_MESSAGE)))
+        .where("level = shallowest")
+        .select(*_MESSAGE, "hash", "size", "stock")
+    )
+    stock = store(usage.where("stock").drop("first"))
+    return lookup(own, stock, _SENTENCE, "left").fillna({"stock": False}), store(quotes)
+
+
+def _stock_scores(quotes: DataFrame, written: DataFrame) -> DataFrame:
+    """Scores on stock sentences alone.
+
+    Messages that wrote the same set of them are of one ``kind`` and score alike, so only the latest
+    before the quote can win.
+    """
+    sets = written.groupBy("thread", "source").agg(F.collect_list("hash").alias("hashes"))
+    sets = store(sets.withColumn("kind", F.xxhash64(F.sort_array("hashes"))))
+    kinds = sets.dropDuplicates(_KIND).select(*_KIND, F.explode("hashes").alias("hash"))
+    counts = kinds.groupBy(*_SENTENCE).agg(F.count("*").alias("kinds"))
+    requests, members = (lookup(side, counts, _SENTENCE) for side in (quotes, kinds))
+    pairs = fan_out(requests, members, _SENTENCE, "kinds", "kind")
+    scores = store(pairs.groupBy(*_KIND, "number").agg(F.sum("size").alias("size")))
+
+    writers = sets.select(*_KIND, F.col("source").alias("number"), "source")
+    events = scores.unionByName(writers, allowMissingColumns=True)
+    # Pages keep a large kind out of a single task; each inherits the last writer of those before.
+    events = events.withColumn("page", F.floor(F.col("number") / SLICE_SIZE))
+    page = [*_KIND, "page"]
+    pages = events.groupBy(*page).agg(F.max("source").alias("source"))
+    inherited = pages.select(*page, _latest_source(_KIND, "page").alias("inherited"))
     return (
-        lookup(passages.where(F.col("level") > 0), sources, ["thread", "hash"])
-        .where(F.col("source") < F.col("number"))
-        .groupBy("thread", "number", "source", "level")
-        .agg(F.sum("size").alias("size"))
-        .groupBy("thread", "number")
-        .agg(F.max_by("source", merit).alias("quoted"))
+        events.join(inherited, page)
+        .withColumn("source", F.coalesce(_latest_source(page, "number"), "inherited"))
+        .where("size IS NOT NULL AND source IS NOT NULL")
+        .select(*_MESSAGE, "source", "size")
     )
 
 
+def _latest_source(within: list[str], before: str) -> Column:
+    earlier = Window.partitionBy(*within).orderBy(before)
+    return F.max("source").over(earlier.rangeBetween(Window.unboundedPreceding, -1))
+
+
+def _scores(sentences: DataFrame) -> DataFrame:
+    return sentences.groupBy(*_MESSAGE, "source").agg(F.sum("size").alias("size"))
+
+
+def _best(scores: DataFrame) -> DataFrame:
+    best = scores.groupBy(*_MESSAGE).agg(F.max(F.struct("size", "source")).alias("best"))
+    return best.select(*_MESSAGE, "best.source", "best.size")
+
+
 def _parse(messages: DataFrame) -> DataFrame:
     def parse(part: pa.RecordBatch) -> tuple:
         parsed = [parse_message(text) for text in part["text"].to_pylist()]

@@ -2,6 +2,8 @@
 
 import random
 import textwrap
+from collections import Counter
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -57,6 +59,46 @@ def test_a_thread_is_rebuilt_from_shortened_and_rewrapped_quotes(spark):
     assert "".join(part.text for part in parts) == "".join(f"user: {row.text}\n" for row in rows)
 
 
+def quoted_parents(spark, threads, **options):
+    turns = [(key, n, "user", mail) for key in threads for n, mail in enumerate(threads[key])]
+    linked = link_replies(documents(spark, turns, SCHEMA), **options).where("quotes_parent")
+    return {(row.conv_id, row.number): row.parent for row in linked.collect()}
+
+
+def test_a_footer_longer_than_the_body_does_not_take_its_replies(spark):
+    # These mails are made up for the test.
+    footer = "This message is confidential and meant for its addressee only."
+    mails = [f"Any news? {footer}", "Not yet.", f"Ship it Friday. {footer}"]
+    assert quoted_parents(spark, {1: [*mails, f"> {mails[2]}\nAgreed."]}) == {(1, 3): 2}
+
+
+@pytest.mark.parametrize("max_in_task", [10_000, 150])
+def test_parents_equal_a_comparison_with_every_earlier_message(spark, max_in_task):
+    # Made-up mails whose sentences have from one to hundreds of writers.
+    rng = random.Random(11)
+    pool = [f"{text(prose(n, rng.randint(1, 6)))}." for n in range(150)]
+
+    def some(most):
+        return " ".join(rng.choices(pool, [1 / n for n in range(1, 151)], k=rng.randint(0, most)))
+
+    threads = {
+        key: [f"> > {some(2)}\n> {some(4)}\n{some(4)}" for _ in range(size)]
+        for key, size in [(1, 700), (2, 12), (None, 90)]
+    }
+    expected = {}
+    for key, mails in threads.items():
+        parsed = [parse_message(mail)[1] for mail in mails]
+        own = [{sentence for level, sentence, _ in each if not level} for each in parsed]
+        for number, passages in enumerate(parsed):
+            scores = Counter()
+            for (level, sentence, size), source in product(passages, range(number)):
+                if level and sentence in own[source]:
+                    scores[level, source] += size
+            if merits := [(-level, size, source) for (level, source), size in scores.items()]:
+                expected[key, number] = max(merits)[2]
+    assert quoted_parents(spark, threads, max_in_task=max_in_task) == expected
+
+
 def test_odd_messages(spark):
     long = text(prose(1, 50_000))
     rows = [
