@@ -12,14 +12,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starweave.llm import (
+    conversation_repair,
     decontamination,
     language,
+    lexical_search,
     licenses,
     near_duplicates,
     packing,
     quotations,
     repeated_spans,
     secrets,
+    sentence_pieces,
     sharding,
     tokenizing,
     vector_search,
@@ -154,3 +157,26 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     sharded = sharding.assign_shards(manifest, SHARDS)
     return sharded.withColumn("grown_shard", sharding.shard_of("doc_id", SHARDS + 1))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents with the highest BM25 score for each benchmark item."""
+    benchmark = read_corpus_table(spark, data_dir, "benchmark")
+    return lexical_search.rank_documents(_documents(spark, data_dir), benchmark, k=10)
+
+
+def conversation_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation's faults, and the cheapest edits that make its roles alternate."""
+    messages = read_corpus_table(spark, data_dir, "conversations")
+    return conversation_repair.repair_report(conversation_repair.repair_edits(messages))
+
+
+def sentence_piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, with begin and end id, and the text decoded from them."""
+    encoded = sentence_pieces.encode_documents(_documents(spark, data_dir), with_decoded=True)
+    return encoded.select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )

@@ -117,3 +117,29 @@ BASE_LICENSE_MENTIONS = f"""
     FROM documents LEFT JOIN mentions USING (doc_id)
     GROUP BY doc_id
 """
+
+BENCHMARK_RANKING = f"""
+    WITH {_words(_LOWER_TEXT, _ALPHANUMERIC)},
+    counts AS (SELECT doc_id, n_words, word, count(*) AS tf FROM words GROUP BY ALL),
+    corpus AS (SELECT count(DISTINCT doc_id) AS docs, count(*) AS terms FROM words),
+    weights AS (
+        SELECT word, floor(1000 * ln((2 * docs + 2) / (2 * count(*) + 1)))::BIGINT AS weight
+        FROM counts, corpus GROUP BY word, docs
+    ),
+    asked AS (
+        SELECT DISTINCT item_id,
+            unnest(regexp_extract_all({_LOWER_TEXT}, '{_ALPHANUMERIC}')) AS word
+        FROM benchmark
+    ),
+    scored AS (
+        SELECT item_id, doc_id, sum(
+            weight * (1000000000 * tf // (1000 * tf + 8 * (10 + 90 * n_words * docs // terms)))
+        )::BIGINT AS score
+        FROM asked JOIN counts USING (word) JOIN weights USING (word), corpus
+        GROUP BY ALL HAVING score > 0
+    )
+    SELECT item_id,
+        row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank,
+        doc_id, score
+    FROM scored QUALIFY rank <= 10
+"""

@@ -15,6 +15,7 @@ STATEMENTS = {
     queries.near_duplicate_documents: queries_sql.NEAR_DUPLICATE_GROUPS,
     queries.repeated_passages: queries_sql.TEXTS_WITHOUT_REPEATS,
     queries.license_scan: queries_sql.BASE_LICENSE_MENTIONS,
+    queries.benchmark_search: queries_sql.BENCHMARK_RANKING,
 }
 
 
@@ -29,7 +30,9 @@ def odd_corpus_dir(tmp_path_factory):
     vectors = {0: [0.5, -0.25], 1: [1.0, 1.0], 2: [1.0, 1.0], 3: [], 4: [0.3], -50: [-0.001, 2.0]}
     vectors |= {50: None, 100: [math.nan, 1.0], 5: [math.inf, 1.0], 6: [None, 1.0]}
     embeddings = pa.array(vectors.values(), pa.list_(pa.float32()))
+    items = [None, "?!", "ONE, two", "été la", "license", text(story[40:60]), text(passage)]
     tables = {
+        "benchmark": pa.table({"item_id": [1, 2, 3, 3, None, 4, 5], "text": items}),
         "documents": pa.table({"doc_id": range(len(texts), 0, -1), "text": texts}),
         "embeddings": pa.table({"vec_id": list(vectors), "embedding": embeddings}),
     }
