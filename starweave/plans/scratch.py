@@ -60,6 +60,21 @@ def materialize(frame: DataFrame) -> DataFrame:
     return write_table(frame, scratch_path(frame.sparkSession, "table"))
 
 
+def materialize_bucketed(frame: DataFrame, key: str, buckets: int) -> DataFrame:
+    """Like ``materialize``, but the copy is grouped by or joined on ``key`` without a shuffle.
+
+    Spark declares buckets only through its catalog, so the files are an external table of the
+    current database until their layout has been read. Dropping that table leaves them in place.
+    """
+    spark, name = frame.sparkSession, f"starweave_{uuid.uuid4().hex}"
+    writer = frame.write.format("parquet").bucketBy(buckets, key)
+    try:
+        writer.option("path", scratch_path(spark, "buckets")).saveAsTable(name)
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def release_scratch(spark: SparkSession) -> None:
     """Remove this application's intermediate tables. Frames built on them become unreadable."""
     with _folders_lock:

@@ -8,7 +8,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_SIZE = 256
@@ -55,18 +55,42 @@ def each_slice(slices: Column) -> Column:
 
 
 def fan_out(
-    requests: DataFrame, members: DataFrame, on: str | Sequence[str], size: str, member: str
+    requests: DataFrame,
+    members: DataFrame,
+    on: str | Sequence[str],
+    size: str,
+    member: str,
+    slice_size: int = SLICE_SIZE,
+    pinned: bool = False,
 ) -> DataFrame:
     """Pair each request with every member of the group that it names.
 
     Both sides carry the group's member count in ``size``. Large groups are salted by the hash of
     ``member`` and requests go to every slice, so their pairs come from many tasks. Adaptive
     execution cannot do this, since it measures only the input of a join and not its output.
+    With ``pinned`` it may not merge the slices into few tasks either, however small the input is.
     """
-    slices = F.least(slice_count(F.col(size)), F.lit(MAX_SLICES))
+    slices = F.least(slice_count(F.col(size), slice_size), F.lit(MAX_SLICES))
     salted = members.withColumn("_slice", F.pmod(F.xxhash64(member), slices)).drop(size)
     repeated = requests.withColumn("_slice", each_slice(slices))
-    return repeated.join(salted, [*_names(on), "_slice"]).drop("_slice")
+    keys = [*_names(on), "_slice"]
+    if pinned:
+        tasks = shuffle_partitions(requests.sparkSession)
+        repeated, salted = (side.repartition(tasks, *keys) for side in (repeated, salted))
+    return repeated.join(salted, keys).drop("_slice")
+
+
+def fan_out_by_key(
+    requests: DataFrame,
+    members: DataFrame,
+    on: str | Sequence[str],
+    member: str,
+    pinned: bool = False,
+) -> DataFrame:
+    """Like ``fan_out`` for groups whose sizes are not known yet. ``members`` is read twice."""
+    sizes = members.groupBy(*_names(on)).agg(F.count("*").alias("_size"))
+    asking, sized = (lookup(side, sizes, on) for side in (requests, members))
+    return fan_out(asking, sized, on, size="_size", member=member, pinned=pinned).drop("_size")
 
 
 def fan_out_first(
@@ -88,6 +112,10 @@ def repeat_for_each(
     return blocked.join(labels.withColumn("_block", each_slice(blocks)), "_block").drop("_block")
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(frame: DataFrame, key: str) -> DataFrame:
     """Repartition a scan with too few splits to occupy the cluster; leave others as they are."""
     cores = frame.sparkSession.sparkContext.defaultParallelism
