@@ -1,29 +1,23 @@
-"""Recall and cost of MinHash band widths, counted without listing the pairs of a bucket.
+"""Recall and cost of MinHash band widths, counted without listing the pairs of a crowded bucket.
 
-A row's *pattern* is the list of those of its buckets that hold other rows too. Rows of one pattern
-are candidates with the same others, and near copies are similar to the same others, so all counts
-are sums of products of group sizes.
+Rows of one pattern of crowded buckets are candidates with the same others, and rows of one node of
+the neighbour graph are similar to the same others, so those counts are products of group sizes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starweave.functions.hashing import HashFamily
-from starweave.operators.copies import Copies, member_pair_count
-from starweave.operators.minhash import (
-    BUCKET,
-    bands,
-    candidate_pairs,
-    signed_matrix,
-    with_bucket_size,
-)
-from starweave.operators.similarity import jaccard_pairs
-from starweave.plans.concurrency import materialize_together
-from starweave.plans.skew import fan_out, lookup
+from starweave.operators.lsh_graph import SharedBuckets, overlapping_pairs
+from starweave.operators.matrix import RatingMatrix
+from starweave.operators.minhash import signed_matrix
+from starweave.operators.neighbor_graph import HUB_CROWD, NeighborGraph, pair_count
+from starweave.plans.concurrency import run_together
 from starweave.sources.tables import small_table
 
 _SETTING = ["rows_per_band", "threshold_pct"]
@@ -31,28 +25,40 @@ _COUNTS = ["candidate_pairs", "true_pairs", "found_pairs"]
 
 
 def banding_sweep(
-    ratings: DataFrame, family: HashFamily, band_widths: Sequence[int], percents: Sequence[int]
+    ratings: DataFrame,
+    family: HashFamily,
+    band_widths: Sequence[int],
+    percents: Sequence[int],
+    crowd: int = HUB_CROWD,
 ) -> DataFrame:
     """For each band width and threshold, count the candidate, true and found pairs."""
+    spark, lowest = ratings.sparkSession, min(percents) / 100
     matrix, signed = signed_matrix(ratings, family)
-    copies, lowest = Copies.near(matrix), min(percents) / 100
-    similar = copies.with_inner_pairs(jaccard_pairs(copies.leaders, lowest), lowest)
-    links, patterns = materialize_together(similar, _patterns(signed, band_widths))
-
-    def count_by_threshold(pairs: DataFrame, name: str, *keys: str) -> DataFrame:
+    link = partial(NeighborGraph.of, matrix, lowest, crowd=crowd)
+    band = (partial(SharedBuckets.of, signed, width, crowd) for width in band_widths)
+    graph, *bandings = matrix.while_paging(partial(run_together, spark, link, *band))
+
+    def by_width(count: Callable[[SharedBuckets], DataFrame]) -> DataFrame:
+        frames = run_together(spark, *(partial(count, shared) for shared in bandings))
+        widths = zip(frames, band_widths, strict=True)
+        labelled = (frame.withColumn("rows_per_band", F.lit(width)) for frame, width in widths)
+        return reduce(DataFrame.union, labelled)
+
+    def by_threshold(links: DataFrame, name: str, *keys: str) -> DataFrame:
+        threshold = F.col("threshold_pct") / 100
         return (
-            pairs.withColumn("threshold_pct", F.explode(F.lit(list(percents))))
-            .where(F.col("similarity") >= F.col("threshold_pct") / 100)
+            links.withColumn("threshold_pct", F.explode(F.lit(list(percents))))
+            .where((F.col("similarity") >= threshold) & (F.col("replaced") < threshold))
             .groupBy(*keys)
-            .agg(F.sum(member_pair_count()).alias(name))
+            .agg(F.sum("pairs").alias(name))
         )
 
-    true = count_by_threshold(copies.with_counts(links), "true_pairs", "threshold_pct")
-    found = count_by_threshold(_found(links, patterns, copies), "found_pairs", *_SETTING)
+    true = by_threshold(graph.links.withColumn("pairs", pair_count()), "true_pairs", _SETTING[1])
+    found = by_threshold(by_width(partial(_found, matrix, graph, lowest)), "found_pairs", *_SETTING)
     grid = [dict(zip(_SETTING, (width, percent))) for width in band_widths for percent in percents]
     return (
-        small_table(ratings.sparkSession, grid, "rows_per_band INT, threshold_pct INT")
-        .join(_candidate_counts(patterns), "rows_per_band", "left")
+        small_table(spark, grid, "rows_per_band INT, threshold_pct INT")
+        .join(by_width(_candidate_count), "rows_per_band", "left")
         .join(true, "threshold_pct", "left")
         .join(found, _SETTING, "left")
         .select(*_SETTING, *_COUNTS)
@@ -62,44 +68,23 @@ def banding_sweep(
     )
 
 
-def _patterns(signed: DataFrame, band_widths: Sequence[int]) -> DataFrame:
-    """``rows_per_band, row, pattern`` for the rows that share any bucket."""
-    widths = signed.withColumn("rows_per_band", F.explode(F.lit(list(band_widths))))
-    banded = F.posexplode(bands(F.col("signature"), F.col("rows_per_band"))).alias(*BUCKET)
-    return (
-        with_bucket_size(widths.select("rows_per_band", "row", banded))
-        .where(F.col("bucket_size") > 1)
-        .groupBy("rows_per_band", "row")
-        .agg(F.sort_array(F.collect_list(F.struct(*BUCKET))).alias("pattern"))
-    )
-
-
-def _folded(patterns: DataFrame, *keys: str) -> DataFrame:
-    alike = patterns.groupBy("rows_per_band", "pattern", *keys)
-    return alike.agg(F.min("row").alias("row"), F.count("*").alias("copies"))
+def _candidate_count(shared: SharedBuckets) -> DataFrame:
+    counts = shared.listed.agg(F.count("*").alias("pairs"))
+    if shared.patterns is not None:
+        # Candidates need no similarity, so all rows are one node that is linked with itself.
+        link = shared.listed.sparkSession.sql("SELECT 0 AS node_1, 0 AS node_2")
+        members = shared.patterns.withColumn("node", F.lit(0))
+        counts = counts.union(overlapping_pairs(link, members).select("pairs"))
+    return counts.agg(F.sum("pairs").alias("candidate_pairs"))
 
 
-def _candidate_counts(patterns: DataFrame) -> DataFrame:
-    groups = _folded(patterns)
-    bucketed = with_bucket_size(groups.select("*", F.inline("pattern")).drop("pattern"))
-    between = candidate_pairs(bucketed, "row", "copies", "rows_per_band").select(
-        F.col("rows_per_band_1").alias("rows_per_band"), "row_1", "copies_1", "row_2", "copies_2"
-    )
-    pairs = between.union(groups.select("rows_per_band", "row", "copies", "row", "copies"))
-    return pairs.groupBy("rows_per_band").agg(F.sum(member_pair_count()).alias("candidate_pairs"))
-
-
-def _found(links: DataFrame, patterns: DataFrame, copies: Copies) -> DataFrame:
-    """The linked groups split by pattern, as far as the two patterns share a bucket."""
-    parts = _folded(patterns.join(copies.members.select("row", "leader"), "row"), "leader")
-    parts = parts.withColumn("pattern", F.transform("pattern", lambda bucket: F.xxhash64(bucket)))
-    part_counts = parts.groupBy("leader").agg(F.count("*").alias("parts"))
-    sized = lookup(parts, part_counts, "leader")
-    pairs = links.toDF("leader_1", "leader_2", "similarity")
-    for side, also_on in ((1, []), (2, ["rows_per_band"])):
-        names = {name: f"{name}_{side}" for name in sized.columns if name != "rows_per_band"}
-        requests = lookup(pairs, part_counts.withColumnsRenamed(names), names["leader"])
-        on = [names["leader"], *also_on]
-        pairs = fan_out(requests, sized.withColumnsRenamed(names), on, names["parts"], names["row"])
-    once = (F.col("leader_1") != F.col("leader_2")) | (F.col("row_1") <= F.col("row_2"))
-    return pairs.where(once & F.arrays_overlap("pattern_1", "pattern_2"))
+def _found(
+    matrix: RatingMatrix, graph: NeighborGraph, threshold: float, shared: SharedBuckets
+) -> DataFrame:
+    """``similarity, replaced, pairs`` of the similar pairs that are candidates."""
+    singly = {"replaced": F.lit(0.0), "pairs": F.lit(1)}
+    found = shared.similar(matrix, threshold).select("similarity").withColumns(singly)
+    if shared.patterns is None:
+        return found
+    members = graph.members.join(shared.patterns, "row")
+    return found.union(overlapping_pairs(graph.links, members).select(found.columns))

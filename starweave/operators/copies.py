@@ -18,10 +18,9 @@ from starweave.plans.skew import lookup
 
 @dataclass(frozen=True)
 class Copies:
-    """``members`` has ``row, row_size, leader, copies, likeness`` for every row of a matrix.
+    """``members`` has ``row, row_size, leader, copies`` for every row of a matrix.
 
     The leader is the group's lowest row, and ``leaders`` is the matrix restricted to those.
-    ``likeness`` is the Jaccard of any two members of the group.
     """
 
     members: DataFrame
@@ -29,53 +28,16 @@ class Copies:
 
     @classmethod
     def of(cls, matrix: RatingMatrix) -> Copies:
-        """Group the rows that have exactly the same columns."""
-        return cls._grouped(matrix, F.lit(True))
-
-    @classmethod
-    def near(cls, matrix: RatingMatrix) -> Copies:
-        """Group the rows of equal size that differ only in columns which no other row has."""
-        return cls._grouped(matrix, F.col("col_size") > 1)
-
-    @classmethod
-    def _grouped(cls, matrix: RatingMatrix, counts: Column) -> Copies:
-        common = F.count_if(counts)
-        rows = matrix.cells.groupBy("row", "row_size").agg(
-            fingerprint(counts).alias("print"),
-            (common / (2 * F.col("row_size") - common)).alias("likeness"),
-        )
+        """Group the rows of equal size whose cells lie in the same columns."""
+        rows = matrix.cells.groupBy("row", "row_size").agg(fingerprint(F.lit(True)).alias("print"))
         groups = rows.groupBy("row_size", "print").agg(
             F.min("row").alias("leader"), F.count("*").alias("copies")
         )
         members = materialize(lookup(rows, groups, ["row_size", "print"]).drop("print"))
         return cls(members, matrix.restricted_to(members.where(F.col("row") == F.col("leader"))))
 
-    def groups(self) -> DataFrame:
-        """One row per group: ``leader, copies, likeness``."""
-        leaders = self.members.where(F.col("row") == F.col("leader"))
-        return leaders.select("leader", "copies", "likeness")
-
-    def with_inner_pairs(self, pairs: DataFrame, threshold: float) -> DataFrame:
-        """Pairs of leaders, and each leader with itself if its group's members are that similar."""
-        alike = self.groups().where((F.col("copies") > 1) & (F.col("likeness") >= threshold))
-        inner = alike.select("leader", "leader", "likeness")
-        return pairs.select("row_1", "row_2", "similarity").union(inner)
-
-    def with_counts(self, pairs: DataFrame) -> DataFrame:
-        """Add ``copies_1`` and ``copies_2`` to pairs of leaders."""
-        for side in (1, 2):
-            counts = self.groups().drop("likeness").toDF(f"row_{side}", f"copies_{side}")
-            pairs = lookup(pairs, counts, f"row_{side}")
-        return pairs
-
 
 def fingerprint(counts: Column) -> Column:
     """Aggregate over cells: 128 bits that stand for the set of columns where ``counts`` holds."""
     halves = (F.when(counts, F.xxhash64(F.lit(half), "col")) for half in (1, 2))
     return F.struct(*map(F.bit_xor, halves))
-
-
-def member_pair_count() -> Column:
-    """How many pairs of members two groups stand for, or one group that is paired with itself."""
-    within = F.expr("copies_1 * (copies_1 - 1) DIV 2")
-    return F.when(F.col("row_1") == F.col("row_2"), within).otherwise(F.expr("copies_1 * copies_2"))

@@ -5,35 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starweave.functions.pairs import both_directions
-from starweave.operators.copies import Copies
 from starweave.operators.matrix import RatingMatrix
-from starweave.operators.similarity import jaccard_pairs
+from starweave.operators.neighbor_graph import HUB_CROWD, NeighborGraph, is_counted, leader_of
 from starweave.plans.scratch import materialize
 from starweave.plans.skew import lookup
 
 
-def similarity_groups(matrix: RatingMatrix, threshold: float) -> DataFrame:
+def similarity_groups(matrix: RatingMatrix, threshold: float, crowd: int = HUB_CROWD) -> DataFrame:
     """Rows of ``row, root, group_size, link_count`` for every row with a link.
 
-    A link is a Jaccard of at least ``threshold``; ``root`` is the lowest row of the group.
+    A link is a Jaccard of at least ``threshold``; ``root`` is the lowest row of the group. All
+    members of a linked node are connected, so only the nodes' leaders enter the search.
     """
-    copies = Copies.near(matrix)
-    links = materialize(copies.with_counts(jaccard_pairs(copies.leaders, threshold)))
-    outer_links = (
-        links.select(both_directions(links.columns))
-        .groupBy(F.col("row_1").alias("leader"))
-        .agg(F.sum("copies_2").alias("outer_links"))
-    )
-    roots = component_roots(links.select("row_1", "row_2")).toDF("leader", "root")
-    linked_leaders = outer_links.join(roots, "leader", "left")
-    inner_links = F.when(F.col("likeness") >= threshold, F.col("copies") - 1).otherwise(0)
-    link_count = inner_links + F.coalesce("outer_links", F.lit(0))
-    linked = (
-        lookup(copies.members, linked_leaders, "leader", "left")
-        .select("row", F.coalesce("root", "leader").alias("root"), link_count.alias("link_count"))
-        .where(F.col("link_count") > 0)
+    graph = NeighborGraph.of(matrix, threshold, crowd=crowd)
+    partners = F.col("copies_2") - (F.col("node_1") == F.col("node_2")).cast("int")
+    of_nodes = graph.directed().where(is_counted()).groupBy(F.col("node_1").alias("node"))
+    rows = materialize(
+        lookup(graph.members, of_nodes.agg(F.sum(partners).alias("partners")), "node")
+        .groupBy("row")
+        .agg(F.sum("partners").alias("link_count"), F.collect_set(leader_of("node")).alias("all"))
+        .withColumn("leader", F.array_min("all"))
     )
+    across_nodes = graph.links.where(is_counted()).select(leader_of("node_1"), leader_of("node_2"))
+    across_layers = rows.where(F.size("all") > 1).select("leader", F.explode("all")).distinct()
+    roots = component_roots(across_layers.union(across_nodes)).toDF("leader", "root")
+    linked = lookup(rows, roots, "leader", "left").withColumn("root", F.coalesce("root", "leader"))
     sizes = linked.groupBy("root").agg(F.count("*").alias("group_size"))
     return lookup(linked, sizes, "root").select("row", "root", "group_size", "link_count")
 

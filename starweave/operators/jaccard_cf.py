@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starweave.functions.scores import settle, weighted_mean
-from starweave.operators.copies import Copies
+from starweave.operators.lsh_graph import LshGraph
 from starweave.operators.matrix import RatingMatrix
+from starweave.operators.neighbor_graph import HUB_CROWD, NeighborGraph, gain, is_counted, layer_of
 from starweave.operators.ratings import PAIR, rated_pairs
-from starweave.operators.similarity import NEIGHBOR_THRESHOLD, jaccard_pairs, jaccard_pairs_around
+from starweave.operators.similarity import NEIGHBOR_THRESHOLD
 from starweave.plans.concurrency import materialize_together
 from starweave.plans.ranking import number_rows, top_k
 from starweave.plans.scratch import materialize
@@ -37,27 +40,13 @@ def one_sided_neighbors(pairs: DataFrame) -> DataFrame:
     return forward.unionByName(lookup(inverse, served, "business_id", "left_anti"))
 
 
-def probed_neighbors(copies: Copies, pairs: DataFrame, probes: DataFrame) -> DataFrame:
-    """The same neighbours for the probed businesses only, from pairs between groups of copies.
-
-    The last member of all linked groups tells the direction, so the partners are listed only once.
-    """
-    members = copies.members.join(copies.leaders.rows.select("row", "business_id"), "row")
-    probed = members.join(probes.select("business_id").distinct(), "business_id", "left_semi")
-    groups = copies.members.groupBy(F.col("leader").alias("other"), "copies")
-    links = lookup(_directed(pairs), groups.agg(F.max("row").alias("last")), "other")
-    extents = links.groupBy("leader").agg(F.count("*").alias("degree"), F.max("last").alias("last"))
-    asking = lookup(probed.select("business_id", "row", "leader"), extents, "leader")
-    partners = fan_out(
-        fan_out(asking, links.drop("last"), "leader", size="degree", member="other"),
-        members.select("leader", "copies", "business_id").toDF("other", "copies", "neighbor_id"),
-        "other",
-        size="copies",
-        member="neighbor_id",
-    )
-    own, other = F.col("business_id"), F.col("neighbor_id")
-    on_its_side = F.when(F.col("last") > F.col("row"), other > own).otherwise(other < own)
-    return partners.where(on_its_side).select("business_id", "neighbor_id", "similarity")
+def probed_neighbors(graph: LshGraph, probes: DataFrame) -> DataFrame:
+    """The same neighbours, without their direction, for the probed businesses only."""
+    partners = graph.partners(_probed_rows(graph.matrix, probes))
+    lasts = partners.groupBy("row_1").agg(F.max("row_2").alias("last"))
+    on_its_side = (F.col("row_2") > F.col("row_1")) | (F.col("last") < F.col("row_1"))
+    neighbors = lookup(partners, lasts, "row_1").where(on_its_side).drop("last")
+    return graph.matrix.name_rows(neighbors, row_1="business_id", row_2="neighbor_id")
 
 
 def with_neighbor_lists(probes: DataFrame, neighbors: DataFrame) -> DataFrame:
@@ -91,14 +80,43 @@ def predict_strict(
             F.count("*").alias("rated"),
             weighted_mean(F.col("stars"), F.col("similarity")).alias("prediction"),
         )
-        .where(F.col("rated") == F.col("degree"))
     )
-    answered = lookup(probes, answers.drop("degree"), PAIR, "left")
-    return lookup(answered, extents, "business_id", "left").select(
-        *probes.columns,
-        F.coalesce("degree", F.lit(0)).alias("neighbor_count"),
-        F.coalesce("prediction", F.lit(default)).alias("prediction"),
+    return _all_or_nothing(probes, extents, answers, default)
+
+
+def predict_strict_by_runs(
+    graph: LshGraph, probes: DataFrame, default: float = NO_NEIGHBOR_STARS
+) -> DataFrame:
+    """The result of ``predict_strict`` on the graph's neighbours, without a row for each of them.
+
+    Runs of partners are summed up in the task in which they meet a request, and only a user with
+    as many ratings as the business has neighbours makes one.
+    """
+    matrix = graph.matrix
+    extents = materialize(_extents(graph, probes))
+    eligible = materialize(
+        lookup(lookup(rated_pairs(probes), extents, "business_id"), matrix.cols, "user_id")
+        .where(F.col("user_id") <= F.col("first_neighbor"))
+        .where(F.col("col_size") >= F.col("degree"))
+        .select(*PAIR, "row_1", "col", "forward", "degree")
+    )
+    stars = materialize(
+        lookup(matrix.cells, eligible.select("col").distinct(), "col", "left_semi").select(
+            "row", "col", F.col("stars").alias("value")
+        )
+    )
+    weighted, weight = (F.sum(gain() * F.col(name)) for name in ("total", "length"))
+    answers = (
+        graph.runs(eligible, stars, ["col"])
+        .where((F.col("first") > F.col("row_1")) == F.col("forward"))
+        .groupBy("row_1", "col")
+        .agg(
+            F.sum(F.when(is_counted(), F.col("length"))).alias("rated"),
+            (weighted / weight).alias("prediction"),
+        )
+        .join(eligible, ["row_1", "col"])
     )
+    return _all_or_nothing(probes, extents, answers, default)
 
 
 def predict_relaxed(
@@ -106,33 +124,28 @@ def predict_relaxed(
     probes: DataFrame,
     threshold: float = NEIGHBOR_THRESHOLD,
     default: float = NO_NEIGHBOR_STARS,
+    crowd: int = HUB_CROWD,
 ) -> DataFrame:
     """Add ``rated_neighbors`` and their similarity-weighted mean as ``prediction``.
 
     All businesses at or above the threshold count, in both directions; unrated ones are skipped.
     """
-    copies = Copies.near(matrix)
-    located = materialize(
-        lookup(matrix.locate(probes), copies.members.select("row", "leader"), "row", "left")
-    )
-    probed = located.select(F.col("leader").alias("row"))
-    pairs = jaccard_pairs_around(copies.leaders, probed, threshold)
-    links, tallies = _links_and_tallies(matrix, copies, copies.with_inner_pairs(pairs, threshold))
+    located = materialize(matrix.locate(probes))
+    graph = NeighborGraph.of(matrix, threshold, located.select("row").distinct(), crowd)
     own = matrix.cells.select("row", "col", F.col("stars").alias("own_stars"))
-    targets = located.select("row", "col", "leader").dropna().distinct()
-    requests = lookup(targets.join(own, ["row", "col"], "left"), _degrees(links), "leader")
-    # A business is no neighbour of itself, so its own rating leaves the tally of its group.
-    is_own = (F.col("leader") == F.col("other")) & F.col("own_stars").isNotNull()
+    targets = located.select("row", "col").dropna().distinct().join(own, ["row", "col"], "left")
+    requests = lookup(targets, graph.members.select("row", F.col("node").alias("node_1")), "row")
+    # A business is no neighbour of itself, so its own rating leaves the tally of its node.
+    is_own = (F.col("node_1") == F.col("node_2")) & F.col("own_stars").isNotNull()
     rated = F.col("rated") - F.when(is_own, 1).otherwise(0)
     total = F.col("stars_total") - F.when(is_own, F.col("own_stars")).otherwise(0.0)
-    similarity = F.col("similarity")
+    tallies = _tallies(matrix, graph).withColumnRenamed("node", "node_2")
     answers = (
-        fan_out(requests, links, "leader", size="degree", member="other")
-        .join(tallies.withColumnRenamed("leader", "other"), ["col", "other"])
+        lookup(graph.follow(requests), tallies, ["col", "node_2"])
         .groupBy("row", "col")
         .agg(
-            F.sum(rated).alias("rated_neighbors"),
-            F.try_divide(F.sum(similarity * total), F.sum(similarity * rated)).alias("prediction"),
+            F.sum(F.when(is_counted(), rated)).alias("rated_neighbors"),
+            F.try_divide(F.sum(gain() * total), F.sum(gain() * rated)).alias("prediction"),
         )
     )
     return (
@@ -143,32 +156,33 @@ def predict_relaxed(
 
 
 def recommend(
-    matrix: RatingMatrix, k: int = 10, threshold: float = NEIGHBOR_THRESHOLD
+    matrix: RatingMatrix, k: int = 10, threshold: float = NEIGHBOR_THRESHOLD, crowd: int = HUB_CROWD
 ) -> DataFrame:
     """Up to ``k`` unrated neighbours of the businesses that each user rated.
 
     Gives ``user_id, place, business_id, prediction, evidence``, ordered by the similarity-weighted
     mean of the user's ratings, then by the summed similarity behind it, then by id.
     """
-    copies = Copies.near(matrix)
-    pairs = copies.with_inner_pairs(jaccard_pairs(copies.leaders, threshold), threshold)
-    links, tallies = _links_and_tallies(matrix, copies, pairs)
-    evidence = F.sum(F.col("similarity") * F.col("rated"))
-    weighted_stars = F.sum(F.col("similarity") * F.col("stars_total"))
-    liked_groups = (
-        fan_out(lookup(tallies, _degrees(links), "leader"), links, "leader", "degree", "other")
-        .groupBy("col", "other")
-        .agg(
-            settle(weighted_stars / evidence).alias("prediction"),
-            settle(evidence).alias("evidence"),
-        )
-        .join(tallies.withColumnRenamed("leader", "other"), ["col", "other"], "left")
-        .fillna({"rated": 0})
+    graph = NeighborGraph.of(matrix, threshold, crowd=crowd)
+    tallies = materialize(_tallies(matrix, graph))
+    gains = graph.follow(tallies.withColumnRenamed("node", "node_1")).select(
+        "col",
+        F.col("node_2").alias("node"),
+        (gain() * F.col("rated")).alias("evidence"),
+        (gain() * F.col("stars_total")).alias("weighted"),
     )
-    # Copies score alike, so only the first k unrated ones of a group can make the list.
-    by_group = copies.members.select(F.col("leader").alias("other"), "row")
-    members = number_rows(by_group, ["row"], within=["other"])
-    candidates = fan_out_first(liked_groups, members, "other", F.col("rated") + k).join(
+    scored = _summed(gains, tallies.drop("stars_total"))
+    if graph.depth > 1:
+        scored = _handed_down(graph, scored, k)
+    liked = (
+        scored.where(F.col("evidence") > 0)
+        .withColumn("prediction", settle(F.col("weighted") / F.col("evidence")))
+        .withColumn("evidence", settle("evidence"))
+    )
+    # Members of a first-layer node score alike, so only its first k unrated can make the list.
+    first_layer = graph.members.where(layer_of("node") == 0).select("node", "row")
+    members = number_rows(first_layer, ["row"], within=["node"])
+    candidates = fan_out_first(liked, members, "node", F.col("rated") + k).join(
         matrix.cells, ["row", "col"], "left_anti"
     )
     best = top_k(candidates, ["col"], [F.desc("prediction"), F.desc("evidence"), "row"], k)
@@ -176,28 +190,66 @@ def recommend(
     return named.select("user_id", "place", "business_id", "prediction", "evidence")
 
 
-def _links_and_tallies(
-    matrix: RatingMatrix, copies: Copies, pairs: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """The neighbour graph and the ratings, both in terms of groups of copies.
+def _probed_rows(matrix: RatingMatrix, probes: DataFrame) -> DataFrame:
+    return matrix.rows.join(probes.select("business_id").distinct(), "business_id", "left_semi")
 
-    Tallies are ``col, leader, rated, stars_total``: what a user gave to the members of a group.
-    """
-    pairs, tallies = materialize_together(
-        pairs,
-        lookup(matrix.cells, copies.members.select("row", "leader"), "row")
-        .groupBy("col", "leader")
-        .agg(F.count("*").alias("rated"), F.sum("stars").alias("stars_total")),
+
+def _all_or_nothing(
+    probes: DataFrame, extents: DataFrame, answers: DataFrame, default: float
+) -> DataFrame:
+    complete = answers.where(F.col("rated") == F.col("degree")).select(*PAIR, "prediction")
+    answered = lookup(probes, complete, PAIR, "left")
+    return lookup(answered, extents.select("business_id", "degree"), "business_id", "left").select(
+        *probes.columns,
+        F.coalesce("degree", F.lit(0)).alias("neighbor_count"),
+        F.coalesce("prediction", F.lit(default)).alias("prediction"),
+    )
+
+
+def _extents(graph: LshGraph, probes: DataFrame) -> DataFrame:
+    """Whether a probed business's neighbours lie ``forward``, their number and the first's id."""
+    matrix = graph.matrix
+    asking = _probed_rows(matrix, probes).select(F.col("row").alias("row_1"))
+    sides = (
+        graph.runs(asking, matrix.rows.select("row", F.lit(0.0).alias("value")))
+        .where(is_counted())
+        .groupBy("row_1", (F.col("first") > F.col("row_1")).alias("forward"))
+        .agg(F.sum("length").alias("degree"), F.min("first").alias("first"))
     )
-    return _directed(pairs), tallies
+    chosen = top_k(sides, ["row_1"], [F.desc("forward")], 1).withColumn("own", F.col("row_1"))
+    return matrix.name_rows(chosen, own="business_id", first="first_neighbor")
 
 
-def _directed(pairs: DataFrame) -> DataFrame:
-    """Pairs of groups as links in both directions: ``leader, other, similarity, degree``."""
-    mirrored = pairs.where(F.col("row_1") != F.col("row_2")).select("row_2", "row_1", "similarity")
-    links = pairs.union(mirrored).toDF("leader", "other", "similarity")
-    return lookup(links, _degrees(links), "leader")
+def _tallies(matrix: RatingMatrix, graph: NeighborGraph) -> DataFrame:
+    """``col, node, rated, stars_total``: what each user gave to the members of each node."""
+    by_node = lookup(matrix.cells, graph.members, "row").groupBy("col", "node")
+    return by_node.agg(F.count("*").alias("rated"), F.sum("stars").alias("stars_total"))
 
 
-def _degrees(links: DataFrame) -> DataFrame:
-    return links.groupBy("leader").agg(F.count("*").alias("degree"))
+def _summed(*frames: DataFrame) -> DataFrame:
+    """The sums of all other columns by ``col, node``. A column that a frame lacks counts as 0."""
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
+    sums = (F.sum(name).alias(name) for name in rows.drop("col", "node").columns)
+    return rows.groupBy("col", "node").agg(*sums).fillna(0)
+
+
+def _handed_down(graph: NeighborGraph, scored: DataFrame, k: int) -> DataFrame:
+    """Whole scores of the first-layer nodes that could hold one of a user's best ``k``.
+
+    A node inherits the score of the one above it. Nodes in or below which the user has neither a
+    rating nor a score all tie with their parent, so only the first ``k`` of them are visited.
+    """
+    scored, ancestry = materialize_together(scored, graph.ancestry())
+    marks = lookup(scored, ancestry, "node").select("col", "above", F.lit(1))
+    scored = materialize(_summed(scored, marks.toDF("col", "node", "below")))
+    reached = scored.where(layer_of("node") == graph.depth - 1)
+    for layer in reversed(range(graph.depth - 1)):
+        own = scored.where(layer_of("node") == layer)
+        children = ancestry.where((layer_of("node") == layer) & (layer_of("above") == layer + 1))
+        parents = reached.where(F.col("evidence") > 0).withColumnRenamed("node", "above")
+        numbered = number_rows(children, ["node"], within=["above"])
+        first = fan_out_first(parents, numbered, "above", F.col("below") + k)
+        visited = first.select("col", "node").union(own.select("col", "node")).distinct()
+        inherited = lookup(lookup(visited, children, "node"), parents, ["col", "above"])
+        reached = materialize(_summed(own, inherited.select("col", "node", "evidence", "weighted")))
+    return reached

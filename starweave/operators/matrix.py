@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starweave.functions.pairs import chooser
+from starweave.operators.bitmaps import set_pages
 from starweave.plans.concurrency import materialize_together, run_together
 from starweave.plans.ranking import with_ordered_code
 from starweave.plans.scratch import materialize
@@ -87,6 +88,14 @@ class RatingMatrix:
         """Keep the cells of the given rows. Sizes and means still describe the whole matrix."""
         return replace(self, cells=lookup(self.cells, rows.select("row"), "row", "left_semi"))
 
+    def with_columns_from(self, col_size: int) -> RatingMatrix:
+        """Likewise keep the cells of the columns that have at least so many rows."""
+        return replace(self, cells=self.cells.where(F.col("col_size") >= col_size))
+
+    def stored(self) -> RatingMatrix:
+        """The same matrix with its cells written, for a restriction that is read several times."""
+        return replace(self, cells=materialize(self.cells))
+
     def locate(self, probes: DataFrame) -> DataFrame:
         """Add the code, size and mean of each probe's row and column; null for unknown ids."""
         with_rows = lookup(probes, self.rows, self.row_key, "left")
@@ -131,9 +140,18 @@ class RatingMatrix:
         arrays = {"cols": F.col("cells.col"), "stars": F.col("cells.stars")}
         return materialize(packed.withColumns(arrays).drop("cells"))
 
-    def while_paging(self, search: Callable[[], _Found]) -> _Found:
-        """Run a search for pairs while the ``pages`` on which they will be compared are written."""
-        return run_together(self.cells.sparkSession, search, lambda: self.pages)[0]
+    @cached_property
+    def bitmaps(self) -> DataFrame:
+        """The rows as plain sets, for counting what they share (see ``bitmaps``)."""
+        return materialize(set_pages(self.cells))
+
+    def while_paging(self, search: Callable[[], _Found], with_stars: bool = False) -> _Found:
+        """Search for pairs while the ``bitmaps`` or ``pages`` to compare them on are written."""
+
+        def write() -> DataFrame:
+            return self.pages if with_stars else self.bitmaps
+
+        return run_together(self.cells.sparkSession, search, write)[0]
 
     def shared_cells(self, pairs: DataFrame) -> DataFrame:
         """One row per pair and shared ``col``, with ``stars_1, mean_1, stars_2, mean_2``.

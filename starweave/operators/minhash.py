@@ -10,11 +10,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starweave.functions.hashing import SEEDED_HASHES, AffineHashes, HashFamily, minhash
-from starweave.operators.copies import Copies
 from starweave.operators.ids import index_ids
 from starweave.operators.matrix import PAIR_WITH_SIZES, RatingMatrix
 from starweave.operators.ratings import has_both_ids, rated_pairs
-from starweave.operators.similarity import check_threshold, jaccard_candidates, verify_jaccard
+from starweave.operators.similarity import (
+    check_threshold,
+    jaccard_candidates,
+    near_in_size,
+    verify_jaccard,
+)
 from starweave.plans.concurrency import run_together
 from starweave.plans.scratch import materialize
 from starweave.plans.skew import fan_out, lookup
@@ -93,28 +97,6 @@ def similar_businesses(
     return matrix.name_pairs(found).select("business_id_1", "business_id_2", "similarity")
 
 
-def similar_groups(
-    raters: DataFrame, signed: DataFrame, threshold: float
-) -> tuple[Copies, DataFrame]:
-    """The same pairs with exact copies folded: the groups, and ``row_1, row_2, similarity``.
-
-    It takes stored tables of the distinct ``raters`` and of their ``signatures``. A pair of leaders
-    stands for all pairs of their members; a group of several has one with itself.
-    """
-    check_threshold(threshold)
-    matrix = RatingMatrix.of_table(raters)
-
-    def search() -> tuple[Copies, DataFrame]:
-        copies = Copies.of(matrix)
-        groups = copies.groups().withColumnRenamed("leader", "row")
-        leaders = _signed_rows(matrix, signed).join(groups, "row", "left_semi")
-        return copies, _banded_pairs(matrix, leaders, threshold, ROWS_PER_BAND, MAX_PAIRED_BUCKET)
-
-    copies, candidates = matrix.while_paging(search)
-    found = verify_jaccard(matrix, candidates, threshold)
-    return copies, materialize(copies.with_inner_pairs(found, threshold))
-
-
 def _banded_pairs(
     matrix: RatingMatrix, signed: DataFrame, threshold: float, width: int, max_paired_bucket: int
 ) -> DataFrame:
@@ -124,10 +106,9 @@ def _banded_pairs(
     sized = signed.select("row", F.col("row_size").alias("size"), "signature")
     bucketed = materialize(buckets(sized, width).where(F.col("bucket_size") > 1))
     is_crowded = F.col("bucket_size") > max_paired_bucket
-    best_case = F.least("size_1", "size_2") / F.greatest("size_1", "size_2")
     candidates = (
         candidate_pairs(bucketed.where(~is_crowded), "row", "size")
-        .where(best_case >= threshold)
+        .where(near_in_size(threshold))
         .select(*PAIR_WITH_SIZES)
     )
     crowded = bucketed.where(is_crowded)
@@ -155,10 +136,11 @@ def signed_matrix(
         lambda: RatingMatrix.by_business(rated_pairs(ratings), store_cells),
         lambda: materialize(signatures(ratings, family)),
     )
-    return matrix, _signed_rows(matrix, signed)
+    return matrix, signed_rows(matrix, signed)
 
 
-def _signed_rows(matrix: RatingMatrix, signed: DataFrame) -> DataFrame:
+def signed_rows(matrix: RatingMatrix, signed: DataFrame) -> DataFrame:
+    """``signatures`` by row code: ``row, row_size, signature``."""
     return matrix.rows.join(signed, "business_id").select("row", "row_size", "signature")
 
 

@@ -9,12 +9,14 @@ reach the threshold. A dominant column comes last and therefore brings almost no
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starweave.functions.pairs import first_sorts_before, swapped_unless
 from starweave.functions.scores import settle
+from starweave.operators.bitmaps import count_common
 from starweave.operators.matrix import PAIR_WITH_SIZES, RatingMatrix, jaccard
 from starweave.plans.scratch import materialize
 from starweave.plans.skew import fan_out, lookup
@@ -74,41 +76,70 @@ def raters_around(raters: DataFrame, businesses: DataFrame, threshold: float) ->
     return lookup(raters, materialize(involved), "business_id", "left_semi")
 
 
+@dataclass(frozen=True)
+class Prefixes:
+    """The ``cells`` in which rows must meet, each with the number that is ``left`` of its row."""
+
+    cells: DataFrame
+    threshold: float
+
+    @classmethod
+    def of(cls, matrix: RatingMatrix, threshold: float, min_shared: int = 1) -> Prefixes:
+        check_threshold(threshold)
+        needed = F.greatest(F.col("row_size") * (threshold * _LENIENCE), F.lit(min_shared))
+        cells = _with_weight_left(matrix, F.lit(1)).where(F.col("left") >= needed)
+        stored = materialize(cells.select("col", "col_size", "row", "row_size", "left"))
+        return cls(stored, threshold)
+
+    def below(self, col_size: int) -> Prefixes:
+        """What it takes to find the similar pairs that share a column of fewer rows than this."""
+        return replace(self, cells=self.cells.where(F.col("col_size") < col_size))
+
+    def crowded(self, crowd: int) -> DataFrame:
+        """``col, col_size`` of the columns in which each row would meet over ``crowd`` others."""
+        counts = self.cells.where(self._as_shorter()).groupBy("col", "col_size").count()
+        return counts.where(F.col("count") > crowd).drop("count")
+
+    def candidates(self, around: DataFrame | None = None) -> DataFrame:
+        """A small superset of the pairs that reach the threshold, not yet verified.
+
+        With ``around``, a frame of rows, two other rows are never brought together.
+        """
+        cells, as_shorter, attributes = self.cells, self._as_shorter(), ["row", "size", "left"]
+        if around is None:
+            meetings = _meetings(cells.where(as_shorter), cells, attributes)
+        else:
+            own = lookup(cells, around.select("row").distinct(), "row", "left_semi")
+            meetings = _meetings(own.where(as_shorter), cells, attributes).unionByName(
+                _meetings(cells.where(as_shorter), own, attributes)
+            )
+        needed = self._overlap_needed(F.col("size_1") + F.col("size_2"))
+        can_reach = F.least("left_1", "left_2") >= needed
+        return _distinct_pairs(meetings.where(first_sorts_before("size", "row") & can_reach))
+
+    def _overlap_needed(self, size_sum: Column) -> Column:
+        lenient = self.threshold * _LENIENCE
+        return size_sum * (lenient / (1 + lenient))
+
+    def _as_shorter(self) -> Column:
+        """A pair's shorter row needs a larger share of its cells, so its prefix ends sooner."""
+        return F.col("left") >= self._overlap_needed(2 * F.col("row_size"))
+
+
 def jaccard_candidates(
     matrix: RatingMatrix, threshold: float, min_shared: int = 1, around: DataFrame | None = None
 ) -> DataFrame:
-    """A small superset of the pairs that reach the threshold, not yet verified.
-
-    With ``around``, a frame of rows, two other rows are never brought together.
-    """
-    check_threshold(threshold)
-    lenient = threshold * _LENIENCE
+    return Prefixes.of(matrix, threshold, min_shared).candidates(around)
 
-    def overlap_needed(size_sum: Column) -> Column:
-        return size_sum * (lenient / (1 + lenient))
 
-    left, size = F.col("left"), F.col("row_size")
-    prefixes = materialize(
-        _with_weight_left(matrix, F.lit(1))
-        .where((left >= size * lenient) & (left >= min_shared))
-        .select("col", "col_size", "row", "row_size", "left")
-    )
-    # The shorter row of a pair needs a larger share of its cells, so its prefix ends sooner.
-    as_shorter, attributes = left >= overlap_needed(2 * size), ["row", "size", "left"]
-    if around is None:
-        meetings = _meetings(prefixes.where(as_shorter), prefixes, attributes)
-    else:
-        own = lookup(prefixes, around.select("row").distinct(), "row", "left_semi")
-        meetings = _meetings(own.where(as_shorter), prefixes, attributes).unionByName(
-            _meetings(prefixes.where(as_shorter), own, attributes)
-        )
-    can_reach = F.least("left_1", "left_2") >= overlap_needed(F.col("size_1") + F.col("size_2"))
-    return _distinct_pairs(meetings.where(first_sorts_before("size", "row") & can_reach))
+def near_in_size(threshold: float) -> Column:
+    """True for pairs that would reach the threshold if the shorter row lay within the longer."""
+    return F.least("size_1", "size_2") / F.greatest("size_1", "size_2") >= threshold
 
 
 def count_shared(matrix: RatingMatrix, pairs: DataFrame) -> DataFrame:
     """Add ``shared`` to distinct pairs of rows. Pairs that share nothing drop out."""
-    return matrix.shared_cells(pairs).groupBy(*pairs.columns).agg(F.count("*").alias("shared"))
+    return count_common(matrix.bitmaps, pairs)
 
 
 def verify_jaccard(matrix: RatingMatrix, candidates: DataFrame, threshold: float) -> DataFrame:

@@ -3,17 +3,21 @@
 They are large enough that pairing up the rows of that key, some 10^9 pairs, would not finish.
 """
 
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
-from starweave.functions.hashing import wide_hashes
+from starweave.functions.hashing import CLASSIC_HASHES, wide_hashes
 from starweave.jobs.prediction import by_lsh_cf
 from starweave.operators import co_rating, jaccard_cf, minhash, pearson_cf, similarity, sketches
 from starweave.operators.banding import banding_sweep
 from starweave.operators.groups import similarity_groups
 from starweave.operators.matrix import RatingMatrix
+from starweave.operators.neighbor_graph import NeighborGraph
 from starweave.operators.neighborhoods import Neighborhoods
-from starweave.operators.ratings import member_pages
+from starweave.operators.ratings import latest_ratings, member_pages, rated_pairs
+from starweave.plans.concurrency import run_together
 from tests.support import rating_frame
 
 SIZE = 40_000
@@ -166,3 +170,56 @@ def test_the_lsh_predictor_counts_the_pairs_of_copies_without_listing_them(spark
     assert scored.figures == {"pair_count": SIZE * (SIZE - 1) // 2}
     expected = {(SIZE - 1, 4.0): 2, (SIZE - 101, 4.0): 1, (0, 3.75): 1}
     assert counts(scored.rows, "neighbor_count", "prediction") == expected
+
+
+def around_a_hub(spark, size):
+    """Each business has the busy rater and a second one, who rates a twin and a large business."""
+    pair = F.floor(F.col("id") / 2)
+    small = two_raters_each(spark, label("u", pair)).where(F.col("seq") < size)
+    elsewhere = small.where(F.col("user_id") != "busy").withColumns(
+        {"seq": F.col("seq") + SIZE, "business_id": label("x", F.floor(F.col("seq") / 40))}
+    )
+    return small.union(elsewhere)
+
+
+def test_the_graph_around_a_hub_grows_like_the_businesses(spark):
+    def link_count(size):
+        matrix = RatingMatrix.by_business(rated_pairs(around_a_hub(spark, size)))
+        return NeighborGraph.of(matrix, 0.3).links.count()
+
+    sizes = 1000, 2000, SIZE
+    link_counts = run_together(spark, *(partial(link_count, size) for size in sizes))
+    assert link_counts == [size // 2 + 1 for size in sizes]
+
+
+def test_everything_around_a_hub_is_counted_by_multiplication(spark):
+    ratings = around_a_hub(spark, SIZE)
+    matrix = RatingMatrix.by_business(latest_ratings(ratings))
+    probes = ratings.where((F.col("user_id") == "busy") & (F.col("seq") % 4000 == 0))
+
+    def strict(family, listing):
+        scored = by_lsh_cf(ratings, probes, family=family, list_neighbors=listing)
+        return scored.figures["pair_count"], counts(scored.rows, "neighbor_count", "prediction")
+
+    by_lists, by_runs, classic, sweep, recommended, relaxed, groups = run_together(
+        spark,
+        partial(strict, wide_hashes(), True),
+        partial(strict, wide_hashes(), False),
+        partial(strict, CLASSIC_HASHES, False),
+        lambda: banding_sweep(ratings, wide_hashes(), [2], [30]).first(),
+        lambda: counts(jaccard_cf.recommend(matrix, k=1), "business_id", "evidence"),
+        lambda: counts(jaccard_cf.predict_relaxed(matrix, ratings), "rated_neighbors"),
+        lambda: counts(similarity_groups(matrix, 0.3), "group_size", "link_count"),
+    )
+    assert sweep.true_pairs == SIZE * (SIZE - 1) // 2 > classic[0] > SIZE**2 / 20
+    assert by_lists == by_runs and by_runs[0] == sweep.found_pairs > SIZE**2 / 20
+    assert recommended == {("m000000", 0.666666667): SIZE // 2 - 1, ("m000002", 0.666666667): 1}
+    assert relaxed == {(SIZE - 1,): SIZE, (1,): SIZE, (0,): SIZE}
+    assert groups == {(SIZE, SIZE - 1): SIZE}
+
+
+def test_many_copies_can_be_probed_for_the_busy_user(spark):
+    ratings = two_raters_each(spark, F.lit("other"))
+    rows = by_lsh_cf(ratings, ratings.where("user_id = 'busy' AND seq % 20 = 19")).rows
+    expected = {(SIZE - 1, 4.0): SIZE // 20 - 1, (2 * SIZE - 2, 4.0): 1}
+    assert counts(rows, F.col("seq") + F.col("neighbor_count"), "prediction") == expected

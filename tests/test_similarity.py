@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from starweave.functions.hashing import CLASSIC_HASHES, SEEDED_HASHES, WIDE_HASHES
 from starweave.operators import co_rating, minhash, similarity, vector_search
+from starweave.operators.bitmaps import MAX_ARRAY
 from starweave.operators.groups import component_roots, similarity_groups
 from starweave.operators.matrix import MAX_WHOLE_ROW, RatingMatrix
 from starweave.operators.ratings import rated_pairs
@@ -20,6 +21,8 @@ from starweave.queries import ratings as rating_queries
 from starweave.queries import similarity as queries
 from starweave.sources.tables import SCHEMAS, read_table
 from tests.support import (
+    AS_ON_LARGE_TABLES,
+    executed_plan,
     frame,
     is_finite,
     jaccard,
@@ -28,6 +31,7 @@ from tests.support import (
     rating_frame,
     records,
     similar_pairs,
+    spark_settings,
     table_records,
 )
 
@@ -66,6 +70,19 @@ def test_rows_of_many_pages_overlap_correctly_with_each_other_and_with_short_one
     assert matrix.pages.agg(F.max(F.size("cols"))).first()[0] <= MAX_WHOLE_ROW
 
 
+def test_long_rows_are_compared_by_words_of_64_raters(spark):
+    rng = random.Random(5)
+    sizes = {"dense": 9000, "half": 5000, "thin": MAX_ARRAY + 1, "array": MAX_ARRAY, "one": 1}
+    sets = {business: set(rng.sample(range(10_000), size)) for business, size in sizes.items()}
+    rows = [(f"u{n}", business, 4.0) for business, raters in sets.items() for n in raters]
+    with spark_settings(spark, AS_ON_LARGE_TABLES):
+        matrix = RatingMatrix.by_business(rating_frame(spark, rows))
+        found = matrix.name_pairs(similarity.jaccard_pairs(matrix, 1e-5))
+        assert as_dict(found) == similar_pairs(sets, 1e-5)
+    assert matrix.bitmaps.count() < 3 * 10_000 / 60
+    assert "explode(array_intersect" not in executed_plan(found)
+
+
 @pytest.mark.parametrize("family", [SEEDED_HASHES, WIDE_HASHES, CLASSIC_HASHES])
 def test_lsh_finds_nearly_all_pairs_and_no_false_ones(spark, medium_dir, family):
     truth = similar_pairs(rater_sets(table_records(medium_dir, "ratings")), 0.5)
