@@ -24,7 +24,7 @@ MAX_WHOLE_ROW = 2048
 _SMALL_PAGE = 32
 
 # A rating this close to a mean equals it; the difference is an artefact of summing decimals.
-_SUMMATION_NOISE = 1e-12
+SUMMATION_NOISE = 1e-12
 
 _Found = TypeVar("_Found")
 
@@ -208,7 +208,7 @@ class RatingMatrix:
 def deviation(stars: str = "stars", mean: str = "row_mean") -> Column:
     """A cell's stars less the mean of its whole row."""
     difference = F.col(stars) - F.col(mean)
-    return F.when(F.abs(difference) < _SUMMATION_NOISE, 0.0).otherwise(difference)
+    return F.when(F.abs(difference) < SUMMATION_NOISE, 0.0).otherwise(difference)
 
 
 def correlation() -> Column:

@@ -7,11 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from starweave.functions.scores import BAND_COLUMNS
-from starweave.operators import item_cf, jaccard_cf, pearson_cf, similarity
+from starweave.operators import blocked_pearson, item_cf, jaccard_cf, pearson_cf, similarity
 from starweave.operators.evaluation import accuracy
 from starweave.operators.fallback import catalog_fallback
-from starweave.operators.matrix import RatingMatrix
-from starweave.operators.neighborhoods import CROWD, Neighborhoods
+from starweave.operators.matrix import MAX_WHOLE_ROW, RatingMatrix
+from starweave.operators.neighborhoods import CROWD, MAX_ANCHORS, Neighborhoods
 from starweave.operators.ratings import latest_ratings
 from starweave.plans.concurrency import run_together
 from starweave.queries import inputs
@@ -155,3 +155,24 @@ def test_several_anchors_give_the_results_of_the_direct_route(spark, operator):
     assert {len(row.anchors) for row in targets.where("anchored").collect()} == {2, 3}
     runs = (partial(operator, by_user, asked, crowd=crowd) for crowd in (20, CROWD))
     assert_same_rows(*map(records, run_together(spark, *runs)))
+
+
+def test_blocks_give_the_results_of_the_direct_route_and_list_only_long_raters(spark, monkeypatch):
+    monkeypatch.setattr(blocked_pearson, "ROWS_PER_BLOCK", 70)
+    rng, popular = random.Random(3), [f"p{n}" for n in range(MAX_ANCHORS + 8)]
+    rated = [("guest", name) for name in (*popular, *(f"r{n}" for n in range(MAX_WHOLE_ROW)))]
+    for n in range(200):
+        own = rng.sample(popular, 3 if n < 10 else MAX_ANCHORS + 1 + n % 3)
+        rated += [(f"u{n}", name) for name in {*own, *(f"r{rng.randrange(150)}" for _ in "abc")}]
+    stars = [(*pair, 3.7 if pair[0] == "u50" else rng.choice([1.0, 2.5, 5.0])) for pair in rated]
+    by_user = RatingMatrix.by_user(rating_frame(spark, stars))
+    asked = [(f"u{n}", name) for n in range(200) for name in ("p0", "p1", "r7")]
+    asked += [("guest", "p0"), ("u99", "p2")]
+    probes = rating_frame(spark, [(*pair, None) for pair in asked]).drop("stars")
+
+    find = partial(Neighborhoods.find, by_user, probes, crowd=20, with_blocks=True)
+    runs = (partial(pearson_cf.predict, by_user, probes, crowd=crowd) for crowd in (20, CROWD))
+    found, *predictions = run_together(spark, find, *runs)
+    assert_same_rows(*map(records, predictions))
+    in_blocks = found.listed().join(found.blocked, ["row_1", "target"], "left_semi")
+    assert found.blocked.count() == in_blocks.count() == 2 * 190 + 1
