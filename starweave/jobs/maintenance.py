@@ -7,6 +7,8 @@ nothing the second time.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,45 +22,59 @@ from starweave.operators.similarity import (
     jaccard_pairs_around,
     raters_around,
 )
-from starweave.plans.concurrency import write_tables
+from starweave.plans.concurrency import run_together, write_tables
 from starweave.plans.scratch import materialize
 from starweave.plans.skew import lookup
+from starweave.sources.buckets import ROWS_PER_BUCKET, BucketedTable
 from starweave.sources.tables import write_table
 from starweave.sources.versions import VersionedFolder
 
 _BUSINESS_PAIR = ["business_id_1", "business_id_2"]
 
 
-def create_rating_store(ratings: DataFrame, store_path: str) -> JobOutput:
-    """Publish the tables ``ratings``, with the last rating of each pair, and ``business_stats``."""
+def create_rating_store(
+    ratings: DataFrame, store_path: str, rows_per_bucket: int = ROWS_PER_BUCKET
+) -> JobOutput:
+    """Publish the tables ``ratings``, with the last rating of each pair, and ``business_stats``.
+
+    Both lie in hash buckets. Ratings are dealt by their pair, so a dominant id fills no bucket.
+    """
     spark = ratings.sparkSession
+    rows, businesses = ratings.agg(F.count("*"), F.approx_count_distinct("business_id")).first()
     with VersionedFolder(spark, store_path).publish() as folder:
-        stored = write_table(feeds.initial_table(ratings), f"{folder}/ratings")
-        write_table(rating_stats(stored, "business_id"), f"{folder}/business_stats")
+        create = partial(BucketedTable.create, rows_per_bucket=rows_per_bucket)
+        stored = create(feeds.initial_table(ratings), folder, "ratings", PAIR, rows)
+        totals = rating_stats(stored.read(), "business_id")
+        stats = create(totals, folder, "business_stats", ["business_id"], businesses)
+        write_report(spark, folder, {table.name: table.summary() for table in (stored, stats)})
     return JobOutput(spark, folder)
 
 
 def refresh_rating_store(feed: DataFrame, store_path: str) -> JobOutput:
     """Merge a feed into both tables. The statistics follow from the changed rows alone.
 
-    The version also holds ``rating_changes``, ``stats_changes`` and the ``ignored`` events.
+    Only the buckets that the feed names are read, and only those that it changes are written. The
+    report counts the latter, and names the earlier versions that still hold the others. The version
+    also holds ``rating_changes``, ``stats_changes`` and the ``ignored`` events.
     """
     spark = feed.sparkSession
-    before = JobOutput.current(spark, store_path)
-    stored, stats = before.table("ratings"), before.table("business_stats")
-    with VersionedFolder(spark, store_path).publish() as folder:
+    store = VersionedFolder(spark, store_path)
+    load = partial(BucketedTable.load, spark, store.current())
+    stored, stats = load("ratings"), load("business_stats")
+    named = stored.read(stored.buckets_of(feed.where(is_usable())))
+    with store.publish() as folder:
         changes, _ = write_tables(
-            folder,
-            rating_changes=feeds.feed_changes(stored, feed),
-            ignored=feed.where(~is_usable()),
-        )
-        stats_changes = feeds.stats_changes(stats, changes)
-        write_tables(
-            folder,
-            ratings=feeds.apply_changes(stored, changes),
-            stats_changes=stats_changes,
-            business_stats=feeds.apply_stats_changes(stats, stats_changes),
+            folder, rating_changes=feeds.feed_changes(named, feed), ignored=feed.where(~is_usable())
         )
+
+        def update_stats() -> BucketedTable:
+            changed = feeds.stats_changes(stats.read(stats.buckets_of(changes)), changes)
+            changed = write_table(changed, f"{folder}/stats_changes")
+            return stats.update(changed, feeds.apply_stats_changes, folder)
+
+        update_ratings = partial(stored.update, changes, feeds.apply_changes, folder)
+        tables = run_together(spark, update_ratings, update_stats)
+        write_report(spark, folder, {table.name: table.summary() for table in tables})
     return JobOutput(spark, folder)
 
 

@@ -9,6 +9,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from starweave.sources import filesystem
+from starweave.sources.buckets import BucketedTable
 from starweave.sources.versions import VersionedFolder
 
 _log = logging.getLogger(__name__)
@@ -31,6 +32,8 @@ class JobOutput:
         return f"{self.folder}/{name}"
 
     def table(self, name: str) -> DataFrame:
+        if BucketedTable.exists(self.spark, self.folder, name):
+            return BucketedTable.load(self.spark, self.folder, name).read()
         return self.spark.read.parquet(self.path(name))
 
     def report(self) -> dict[str, Any]:
