@@ -10,32 +10,41 @@ from starweave.plans.concurrency import write_tables
 from starweave.plans.scratch import materialize
 from starweave.plans.skew import lookup
 from starweave.sources import profiles, rating_files
-from starweave.sources.filesystem import require_inputs
-from starweave.sources.lines import read_lines, read_lines_with_origin
+from starweave.sources.filesystem import exists, require_inputs
+from starweave.sources.lines import list_files, read_lines, read_lines_with_origin
 from starweave.sources.versions import VersionedFolder
 
 
-def load_rating_files(spark: SparkSession, input_path: str, table_path: str) -> None:
+def load_rating_files(
+    spark: SparkSession, input_path: str, table_path: str, recheck: bool = False
+) -> None:
     """Append the lines that have not been loaded yet.
 
     A text file is known by its full path, and a line of a table by file name and line number. Of
     a file that has grown, the new lines are loaded. If lines that were loaded before have changed,
-    the whole delivery is refused with a ``ValueError``; nothing is ever skipped unseen.
+    the whole delivery is refused with a ``ValueError``. Files that still have the size and time of
+    modification with which they were loaded are not opened, unless ``recheck`` is set.
 
     Each load publishes ``ratings``, ``quarantine``, a ``ledger`` that counts every file's lines by
-    status, and the ``extents`` that were loaded. If line numbers of the delivery are taken, all of
-    them move up behind the last one.
+    status, the ``extents`` that were loaded and the new or changed ``files``. If line numbers of
+    the delivery are taken, all of them move up behind the last one.
     """
     require_inputs(spark, input_path)
     store = VersionedFolder(spark, table_path)
-    lines = read_lines_with_origin(spark, input_path)
+    # Listed before reading, so that a file that grows in between is read again next time.
+    files, only = list_files(spark, input_path), None
+    if store.is_published() and not recheck:
+        files = _not_yet_seen(files, store)
+        # Spark's driver lists all files of a scan anyway; these are only the ones to be read.
+        only = files.select("file_path").toArrow()["file_path"].to_pylist()
+        if not only:
+            return
+    lines = read_lines_with_origin(spark, input_path, only)
     lines = lines.withColumn("print", F.xxhash64("position", "line"))
     if store.is_published():
         ledger = read_loaded(spark, table_path, "ledger")
         lines = _not_yet_loaded(lines, read_loaded(spark, table_path, "extents"))
-        first_new = lines.agg(F.min("line_no")).first()[0]
-        if first_new is None:
-            return
+        first_new = lines.agg(F.min("line_no")).first()[0] or 0
         first_free = ledger.agg(F.greatest(F.max("last_line_no") + 1, F.lit(first_new))).first()[0]
         lines = lines.withColumn("line_no", F.col("line_no") + (first_free - first_new))
 
@@ -43,6 +52,7 @@ def load_rating_files(spark: SparkSession, input_path: str, table_path: str) ->
     with store.publish() as folder:
         write_tables(
             folder,
+            files=files,
             ratings=rating_files.valid_lines(parsed),
             quarantine=rating_files.rejected_lines(parsed),
             ledger=parsed.groupBy("file_name", "status").agg(
@@ -59,6 +69,13 @@ def _content() -> Column:
     return F.struct(F.count("*").alias("lines"), F.bit_xor("print").alias("print")).alias("content")
 
 
+def _not_yet_seen(files: DataFrame, store: VersionedFolder) -> DataFrame:
+    """The files that no load has read in this state. Older loads kept no record of theirs."""
+    manifests = (f"{version}/files" for version in store.published())
+    kept = [manifest for manifest in manifests if exists(store.spark, manifest)]
+    return files.join(store.spark.read.parquet(*kept), files.columns, "anti") if kept else files
+
+
 def _not_yet_loaded(lines: DataFrame, extents: DataFrame) -> DataFrame:
     """The lines outside all loaded extents, after making sure that those inside are unchanged."""
     extent = F.struct("first", "last", "content")
@@ -73,7 +90,7 @@ def _not_yet_loaded(lines: DataFrame, extents: DataFrame) -> DataFrame:
 
 
 def read_loaded(spark: SparkSession, table_path: str, part: str = "ratings") -> DataFrame:
-    """The ``ratings``, ``quarantine``, ``ledger`` or ``extents`` of all completed loads."""
+    """One of the tables that a load publishes, over all completed loads."""
     return VersionedFolder(spark, table_path).read_all(part)
 
 

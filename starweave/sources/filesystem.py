@@ -19,11 +19,21 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in a form that means the same in any working directory."""
+    filesystem, location = _resolve(spark, path)
+    return filesystem.makeQualified(location).toString()
+
+
+def has_match(spark: SparkSession, pattern: str) -> bool:
+    filesystem, location = _resolve(spark, pattern)
+    return bool(filesystem.globStatus(location))
+
+
 def require_inputs(spark: SparkSession, *paths: str) -> None:
     """Raise ``FileNotFoundError`` unless every path or glob pattern names something."""
     for path in paths:
-        filesystem, location = _resolve(spark, path)
-        if not filesystem.globStatus(location):
+        if not has_match(spark, path):
             raise FileNotFoundError(f"no such input: {path}")
 
 

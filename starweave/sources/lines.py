@@ -2,49 +2,82 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starweave.plans.ranking import number_runs
 from starweave.plans.scratch import materialize
 from starweave.plans.skew import lookup, spread
-from starweave.sources.tables import LINES
+from starweave.sources.filesystem import has_match
+from starweave.sources.tables import LINES, small_table
+from starweave.sources.versions import VersionedFolder
+
+# The folder in which a published version keeps text files that other jobs are to read.
+PUBLISHED_LINES = "lines"
+
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Rows of ``line_no, file_name, line``.
 
     A path that ends in ``.parquet`` is a table with those columns. Any other names a text file,
-    a folder of them or a glob pattern; their lines are numbered from 1, file by file in order of
-    path.
+    a folder of them, a glob pattern or a job's published lines; their lines are numbered from 1,
+    file by file in order of path.
     """
     if _is_table(path):
         return spread(spark.read.schema(LINES).parquet(path), "line_no")
-    return _read_text_files(spark, path).drop("source")
+    return _read_text_files(spark, [_current(spark, path)]).drop("source")
 
 
-def read_lines_with_origin(spark: SparkSession, path: str) -> DataFrame:
+def read_lines_with_origin(
+    spark: SparkSession, path: str, only: Sequence[str] | None = None
+) -> DataFrame:
     """The same rows with a ``source`` and ``position`` that name each line in any later delivery.
 
     For text files they are the full path and the line's place in that file; for a table, the file
-    name and the line number.
+    name and the line number. ``only`` names the text files to open, as ``list_files`` does. A table
+    is always read whole, since any of its parts may hold lines of any source.
     """
     if _is_table(path):
         origin = {"source": F.coalesce("file_name", F.lit("")), "position": F.col("line_no")}
         return read_lines(spark, path).withColumns(origin)
-    lines = _read_text_files(spark, path)
+    literally = [_GLOB_CHARACTER.sub(r"\\\g<0>", unquote(uri)) for uri in only or ()]
+    lines = _read_text_files(spark, literally or [_current(spark, path)])
     firsts = lines.groupBy("source").agg(F.min("line_no").alias("first"))
     position = F.col("line_no") - F.col("first")
     return lookup(lines, firsts, "source").withColumn("position", position).drop("first")
 
 
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """``file_path, file_size, file_modification_time`` as of now. No file is opened."""
+    files = spark.read.format("binaryFile").load(_current(spark, path))
+    return files.select("_metadata.*").select("file_path", "file_size", "file_modification_time")
+
+
+def write_lines(lines: DataFrame, path: str, header: str) -> None:
+    """Write text files that give, in name order, the header and then each ``line`` by number."""
+    first = small_table(lines.sparkSession, [{"line": header}], "line_no BIGINT, line STRING")
+    first.union(lines.select(first.columns)).orderBy("line_no").select("line").write.text(path)
+
+
 def _is_table(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
-def _read_text_files(spark: SparkSession, path: str) -> DataFrame:
+def _current(spark: SparkSession, path: str) -> str:
+    if has_match(spark, f"{path}/v{'[0-9]' * 6}/{PUBLISHED_LINES}"):
+        return f"{VersionedFolder(spark, path).current()}/{PUBLISHED_LINES}"
+    return path
+
+
+def _read_text_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     # Only a line feed ends a line; a carriage return is left for the parser to strip.
-    text = spark.read.schema("line STRING").text(path, lineSep="\n")
+    text = spark.read.schema("line STRING").text(paths, lineSep="\n")
     # One task reads a split from start to end, so its lines need no sort, only an offset.
     ticked = materialize(
         text.select(

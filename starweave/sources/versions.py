@@ -23,6 +23,7 @@ from starweave.sources import filesystem
 
 _VERSION_NAME = re.compile(r"v(\d{6,})")
 _MARKER = "_PUBLISHED"
+_FOLLOWS = "_PUBLISHED_WITH"
 
 
 @dataclass(frozen=True)
@@ -33,7 +34,7 @@ class VersionedFolder:
     def published(self) -> Iterator[str]:
         """Paths of the complete versions, newest first."""
         for number in sorted(self._numbers(), reverse=True):
-            if filesystem.exists(self.spark, f"{self._version_path(number)}/{_MARKER}"):
+            if self._is_complete(self._version_path(number)):
                 yield self._version_path(number)
 
     def is_published(self) -> bool:
@@ -53,14 +54,44 @@ class VersionedFolder:
     @contextmanager
     def publish(self) -> Iterator[str]:
         """Yield an empty folder that becomes the current version if the block ends normally."""
-        number = max(self._numbers(), default=0) + 1
-        version = filesystem.OwnedFolder(self.spark, self._version_path(number))
+        with self.publish_with() as (folder,):
+            yield folder
+
+    @contextmanager
+    def publish_with(self, *others: VersionedFolder) -> Iterator[list[str]]:
+        """Like ``publish`` for several outputs, whose new versions become current in one step.
+
+        All get the same number. The others are told beforehand to count as published as soon as
+        this one is, so that a stop between two markers cannot leave versions of different runs.
+        """
+        outputs = self, *others
+        number = max((each for output in outputs for each in output._numbers()), default=0) + 1
+        versions: list[filesystem.OwnedFolder] = []
         try:
-            yield version.path
+            for output in outputs:
+                versions.append(filesystem.OwnedFolder(self.spark, output._version_path(number)))
+            yield [version.path for version in versions]
         except Exception:
-            version.remove()
+            for version in versions:
+                version.remove()
             raise
-        filesystem.write_json(self.spark, f"{version.path}/{_MARKER}", {"version": number})
+        for version in versions[1:]:
+            leader = {"leader": filesystem.qualified(self.spark, versions[0].path)}
+            filesystem.write_json(self.spark, f"{version.path}/{_FOLLOWS}", leader)
+        for version in versions:
+            filesystem.write_json(self.spark, f"{version.path}/{_MARKER}", {"version": number})
+
+    def _is_complete(self, version: str) -> bool:
+        if filesystem.exists(self.spark, f"{version}/{_MARKER}"):
+            return True
+        note = f"{version}/{_FOLLOWS}"
+        if not filesystem.exists(self.spark, note):
+            return False
+        try:
+            return self._is_complete(filesystem.read_json(self.spark, note)["leader"])
+        except ValueError:
+            # The note was cut off, so the run stopped before any marker was written.
+            return False
 
     def _numbers(self) -> list[int]:
         matches = map(_VERSION_NAME.fullmatch, filesystem.child_names(self.spark, self.path))

@@ -1,5 +1,6 @@
 """Batch jobs from input paths to published folders, with reruns and stops in between."""
 
+import os
 from collections import defaultdict
 from itertools import combinations
 from pathlib import Path
@@ -136,6 +137,35 @@ def test_a_file_is_known_by_its_path_and_may_grow_but_not_change(spark, tmp_path
     assert loaded_users(spark, table) == "abcde"
 
 
+def test_a_reload_opens_only_new_and_changed_files(spark, tmp_path):
+    table, landing = str(tmp_path / "table"), tmp_path / "in 100%"
+    old, growing, new = (landing / name for name in ("old.csv", "g[1]*.csv", "n{e,w} é+%20.csv"))
+
+    def load(**options):
+        ingest.load_rating_files(spark, str(landing), table, **options)
+        return JobOutput.current(spark, table)
+
+    landing.mkdir()
+    old.write_text("a,m1,5\n")
+    growing.write_text("b,m1,5\n")
+    first = load()
+    # An edit that keeps the size and the time shows whether the file is opened again.
+    times = old.stat().st_atime_ns, old.stat().st_mtime_ns
+    old.write_text("x,m1,5\n")
+    os.utime(old, ns=times)
+    assert load() == first
+    growing.write_text("b,m1,5\nc,m1,5\n")
+    new.write_text("d,m1,5\n")
+    assert load().table("files").count() == 2 and loaded_users(spark, table) == "bacd"
+    os.utime(new, (0, 0))
+    assert load() == load() and loaded_users(spark, table) == "bacd"
+    with pytest.raises(ValueError, match="old.csv differs"):
+        load(recheck=True)
+    os.utime(old, (0, 0))
+    with pytest.raises(ValueError, match="old.csv differs"):
+        load()
+
+
 def test_a_table_adds_the_lines_that_are_new_under_a_known_file_name(spark, tmp_path):
     table, lines = str(tmp_path / "table"), [(n, "1.csv", f"{u},m1,5") for n, u in enumerate("abc")]
     deliveries = [(lines[:2], "ab"), (lines, "abc"), (lines, "abc")]
@@ -182,7 +212,7 @@ def test_a_feed_in_parts_and_then_again_equals_the_feed_all_at_once(spark, odd_d
 def test_a_stopped_merge_leaves_the_old_store(spark, odd_dir, tmp_path, monkeypatch):
     ratings, feed = read_tables(spark, odd_dir, "ratings", "rating_feed")
     created = maintenance.create_rating_store(ratings, str(tmp_path))
-    failing = spark.range(1).select(F.raise_error("stop").cast("int").alias("never"))
+    failing = spark.range(1).select(F.raise_error("stop").cast("string").alias("business_id"))
     monkeypatch.setattr(maintenance.feeds, "apply_stats_changes", lambda *_: failing)
     with pytest.raises(Exception, match="stop"):
         maintenance.refresh_rating_store(feed, str(tmp_path))
