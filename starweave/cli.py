@@ -12,10 +12,11 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from starweave.functions.hashing import CLASSIC_HASHES, SEEDED_HASHES, WIDE_HASHES
-from starweave.jobs import ingest, maintenance, prediction, training
+from starweave.jobs import ingest, maintenance, prediction, training, validation
 from starweave.jobs.output import JobOutput
 from starweave.jobs.similar_businesses import find_similar_businesses
 from starweave.models import als, biased_mf, biases
+from starweave.operators.holdout import ONE_IN
 from starweave.operators.similarity import SIMILAR_THRESHOLD
 from starweave.plans.scratch import release_scratch
 from starweave.queries.listing import named_queries
@@ -41,8 +42,20 @@ Command = Callable[[SparkSession, argparse.Namespace], Any]
 
 def _similar(spark: SparkSession, args: argparse.Namespace) -> Any:
     """Find businesses rated by nearly the same people."""
-    family = _HASHES[args.hashes]
-    return _summary(find_similar_businesses(spark, args.train, args.output, args.threshold, family))
+    options = args.threshold, _HASHES[args.hashes], args.hashes == "classic"
+    return _summary(find_similar_businesses(spark, args.train, args.output, *options))
+
+
+def _split(spark: SparkSession, args: argparse.Namespace) -> Any:
+    """Cut rating files into training and probe files, holding out each user's latest ratings."""
+    paths = args.files, args.train, args.probes
+    return _summary(validation.split_rating_files(spark, *paths, args.one_in))
+
+
+def _backtest(spark: SparkSession, args: argparse.Namespace) -> Any:
+    """Replay a feed and predict each rating from the means known before it arrived."""
+    tables = _read(spark, "ratings", args.ratings), _read(spark, "rating_feed", args.feed)
+    return _summary(validation.backtest_feed(*tables, args.output))
 
 
 def _predict(spark: SparkSession, args: argparse.Namespace) -> Any:
@@ -67,7 +80,7 @@ def _hybrid(spark: SparkSession, args: argparse.Namespace) -> Any:
 
 def _load_ratings(spark: SparkSession, args: argparse.Namespace) -> Any:
     """Append rating files that are not yet loaded to a typed table."""
-    ingest.load_rating_files(spark, args.files, args.table)
+    ingest.load_rating_files(spark, args.files, args.table, args.recheck)
     parts = ("ratings", "quarantine")
     return {part: ingest.read_loaded(spark, args.table, part).count() for part in parts}
 
@@ -80,13 +93,13 @@ def _load_catalog(spark: SparkSession, args: argparse.Namespace) -> Any:
 def _create_store(spark: SparkSession, args: argparse.Namespace) -> Any:
     """Store the current ratings with their statistics, or all similar pairs."""
     create, _ = _STORES[args.kind]
-    return {"folder": create(_read(spark, "ratings", args.ratings), args.store).folder}
+    return _summary(create(_read(spark, "ratings", args.ratings), args.store))
 
 
 def _refresh_store(spark: SparkSession, args: argparse.Namespace) -> Any:
     """Merge a feed of rating events into such a store."""
     _, refresh = _STORES[args.kind]
-    return {"folder": refresh(_read(spark, "rating_feed", args.feed), args.store).folder}
+    return _summary(refresh(_read(spark, "rating_feed", args.feed), args.store))
 
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> Any:
@@ -97,8 +110,8 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> Any:
 def _recommend(spark: SparkSession, args: argparse.Namespace) -> Any:
     """List each user's best unrated businesses under a stored biased factor model."""
     ratings = _read(spark, "ratings", args.ratings)
-    output = training.publish_recommendations(ratings, args.model, args.output, args.top)
-    return {"folder": output.folder}
+    paths = args.model, args.output
+    return _summary(training.publish_recommendations(ratings, *paths, args.top, args.exact))
 
 
 def _track(spark: SparkSession, args: argparse.Namespace) -> Any:
@@ -143,7 +156,11 @@ def build_parser() -> argparse.ArgumentParser:
     predict.add_argument("--again", action="store_true", help="also redo finished cases")
     add("predict-classic", _predict_classic, "train", "probes", "output")
     add("hybrid", _hybrid, "train", "probes", "catalog", "output")
-    add("load-ratings", _load_ratings, "files", "table")
+    split = add("split", _split, "files", "train", "probes")
+    split.add_argument("--one-in", type=int, default=ONE_IN, help="hold out one rating in so many")
+    add("backtest", _backtest, "ratings", "feed", "output")
+    load = add("load-ratings", _load_ratings, "files", "table")
+    load.add_argument("--recheck", action="store_true", help="also read files that look unchanged")
     add("load-catalog", _load_catalog, "files", "table")
     for store in (
         add("create-store", _create_store, "ratings", "store"),
@@ -154,6 +171,7 @@ def build_parser() -> argparse.ArgumentParser:
     train.add_argument("--kind", choices=_MODELS, default="biased")
     recommend = add("recommend", _recommend, "ratings", "model", "output")
     recommend.add_argument("--top", type=int, default=10)
+    recommend.add_argument("--exact", action="store_true", help="miss nothing, at a higher cost")
     track = add("track", _track, "feed", "output")
     track.add_argument("--table", choices=_TRACKERS, default="latest-ratings")
     track.add_argument("--interval", help='such as "1 minute"; by default stop when caught up')

@@ -24,6 +24,7 @@ def find_similar_businesses(
     output_path: str,
     threshold: float = SIMILAR_THRESHOLD,
     family: HashFamily = SEEDED_HASHES,
+    spaced_header: bool = False,
 ) -> JobOutput:
     """Publish the CSV folder ``pairs``, the table ``rejected`` and a report with their sizes."""
     require_inputs(spark, input_path)
@@ -33,7 +34,7 @@ def find_similar_businesses(
     with VersionedFolder(spark, output_path).publish() as folder:
         _, pair_count, rejected_count = run_together(
             spark,
-            lambda: write_pairs_csv(pairs, f"{folder}/pairs"),
+            lambda: write_pairs_csv(pairs, f"{folder}/pairs", spaced_header),
             pairs.count,
             lambda: write_table(rating_files.rejected_lines(parsed), f"{folder}/rejected").count(),
         )

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starweave.functions.scores import bound
+from starweave.jobs import validation
 from starweave.jobs.reporting import publish_evaluation
 from starweave.operators import evaluation, scorers
 from starweave.operators.fallback import catalog_gap
 from starweave.plans.scratch import scratch_path
 from starweave.queries import inputs
-from starweave.sources.tables import read_table, read_tables
+from starweave.sources.tables import read_table, read_tables, table_path
 
 
 def attach_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,6 +74,19 @@ def catalog_rating_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog_gap(inputs.latest(spark, data_dir), inputs.catalog(spark, data_dir))
 
 
+def holdout_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last training line of each pair, with the latest fifth of each user's held out."""
+    sides = (scratch_path(spark, side) for side in ("train", "probe"))
+    output = validation.split_rating_files(spark, table_path(data_dir, "train_lines"), *sides)
+    return output.table("split").drop("stars_text")
+
+
+def backtest_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each event of the feed predicted from the means that were known just before it arrived."""
+    tables = read_tables(spark, data_dir, "ratings", "rating_feed")
+    return validation.backtest_feed(*tables, scratch_path(spark, "backtest")).table("predictions")
+
+
 def _probes_and_scores(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     probes, scores = read_tables(spark, data_dir, "probes", "outside_scores")
     return probes, scorers.current_scores(scores)

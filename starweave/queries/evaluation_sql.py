@@ -4,10 +4,13 @@ from starweave.queries.common_sql import (
     BAND_COUNTS,
     CATALOG,
     CURRENT_SCORES,
+    EVENTS,
+    IS_HEADER,
     IS_USABLE,
     LATEST,
     SUPPORT,
     pearson,
+    split_lines,
 )
 
 ATTACHED_PREDICTIONS = f"""
@@ -141,3 +144,52 @@ SELECT business_id,
        coalesce(n, 0) <= 3 AND catalog_stars IS NULL AS fallback_missing
 FROM stats FULL JOIN catalog USING (business_id)
 """
+
+HOLDOUT_SPLIT = f"""
+WITH winners AS (
+    SELECT line_no, user_id, business_id, stars
+    FROM {split_lines("train_lines")} WHERE is_valid AND NOT {IS_HEADER}
+    QUALIFY row_number() OVER (PARTITION BY user_id, business_id ORDER BY line_no DESC) = 1
+),
+sides AS (
+    SELECT *, CASE WHEN row_number() OVER (PARTITION BY user_id ORDER BY line_no DESC)
+                        <= count(*) OVER (PARTITION BY user_id) // 5
+                   THEN 'probe' ELSE 'train' END AS dataset
+    FROM winners
+)
+SELECT *, count(*) FILTER (dataset = 'train') OVER (PARTITION BY business_id) AS support FROM sides
+"""
+
+# A rating is in force from its own arrival until that of the first event of its pair that beats it.
+REPLAYED_FEED = f"""
+WITH {LATEST}, {EVENTS},
+numbered AS (
+    SELECT *, row_number() OVER (ORDER BY received_at, event_id) AS arrival,
+           row_number() OVER (ORDER BY rated_at NULLS FIRST, event_id) AS age
+    FROM rated_events
+),
+versions AS (
+    SELECT user_id, business_id, stars, 0 AS arrival, 0 AS age FROM latest
+    UNION ALL SELECT user_id, business_id, stars, arrival, age FROM numbered
+),
+spans AS (
+    SELECT v.*, coalesce(min(n.arrival), 9223372036854775807) AS beaten
+    FROM versions v LEFT JOIN numbered n
+      ON n.user_id = v.user_id AND n.business_id = v.business_id AND n.age > v.age
+    GROUP BY ALL
+),
+known AS (
+    SELECT n.event_id, n.stars,
+           count(*) FILTER (s.user_id = n.user_id) AS user_count,
+           avg(s.stars) FILTER (s.user_id = n.user_id) AS user_mean,
+           count(*) FILTER (s.business_id = n.business_id) AS support,
+           avg(s.stars) FILTER (s.business_id = n.business_id) AS business_mean,
+           coalesce(avg(s.stars), 3.5) AS global_mean
+    FROM numbered n LEFT JOIN spans s ON s.arrival < n.arrival AND n.arrival <= s.beaten
+    GROUP BY n.event_id, n.stars
+)
+SELECT *, least(5, greatest(1,
+    coalesce(user_mean, global_mean) + coalesce(business_mean, global_mean) - global_mean
+)) AS prediction
+FROM known
+"""

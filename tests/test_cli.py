@@ -41,7 +41,11 @@ def test_commands_on_raw_files(run, tmp_path):
     ratings, catalog = tmp_path / "ratings.csv", tmp_path / "catalog.json"
     ratings.write_text("a,m1,5\na,m2,3\n")
     catalog.write_text(json.dumps({"business_id": "m2", "stars": 1.5}))
-    assert run("similar", ratings, tmp_path / "pairs", "--hashes", "classic")["pair_count"] == 1
+    similar = run("similar", ratings, tmp_path / "pairs", "--hashes", "classic")
+    assert similar["pair_count"] == 1
+    assert csv_lines(f"{similar['folder']}/pairs")[0] == "business_id_1, business_id_2, similarity"
+    sides = tmp_path / "train", tmp_path / "probes"
+    assert run("split", ratings, *sides, "--one-in", 2)["probe_count"] == 1
     folder = run("predict", ratings, ratings, tmp_path / "cases", "--case", 3)["3"]["folder"]
     assert csv_lines(f"{folder}/predictions")[1] == ["a,m1,3.0", "a,m2,4.0"]
     assert run("load-ratings", ratings, tmp_path / "typed") == {"ratings": 2, "quarantine": 0}
@@ -53,6 +57,7 @@ def test_commands_on_tables(spark, run, small_dir, tmp_path):
     ratings, feed = f"{small_dir}/ratings.parquet", f"{small_dir}/rating_feed.parquet"
     run("create-store", ratings, tmp_path / "store")
     assert run("refresh-store", feed, tmp_path / "store")["folder"].endswith("v000002")
+    assert 0 < run("backtest", ratings, feed, tmp_path / "backtest")["rmse"] < 2
     assert run("train", ratings, tmp_path / "model")["rank"] == 20
     best = run("recommend", ratings, tmp_path / "model", tmp_path / "best", "--top", 1)["folder"]
     stats = run("query", "user_stats", small_dir, tmp_path / "stats")["folder"]

@@ -79,6 +79,8 @@ STATEMENTS = {
     evaluation.compare_predictors: evaluation_sql.PREDICTOR_COMPARISON,
     evaluation.probe_coverage: evaluation_sql.PROBE_COVERAGE,
     evaluation.catalog_rating_gap: evaluation_sql.CATALOG_GAP,
+    evaluation.holdout_split_job: evaluation_sql.HOLDOUT_SPLIT,
+    evaluation.backtest_feed_job: evaluation_sql.REPLAYED_FEED,
     models.bias_baseline_fit: models_sql.BIAS_TABLE,
     models.cross_validate_baseline: models_sql.CROSS_VALIDATION,
     streams.stream_ingest_rating_files: streams_sql.INGESTED_FILES,
