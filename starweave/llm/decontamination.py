@@ -1,21 +1,25 @@
 """Finding and dropping the documents that contain benchmark items, also in edited form.
 
-Items are cut into passages and indexed (see ``edit_index``), a bounded block of them at a time.
-Each block's index travels to the documents, which are searched where they lie: a report shuffles
-only keys and matches, and dropping contaminated documents shuffles nothing.
+1. Items are cut into passages, which are dealt into blocks. A passage that may have e edits has
+   e + 1 *seeds*, runs of words that do not overlap, so every occurrence leaves one intact.
+2. The corpus is scanned once, whatever the size of the benchmark. A Bloom filter of all seeds picks
+   the *regions* in which a passage could stand, and only their word hashes go on.
+3. A join on the seeds sends each region to the blocks that it concerns. There its item-sized
+   windows are embedded, looked up in the block's LSH tables and verified (see ``edit_index``).
 
 Texts are compared as words, regardless of case and punctuation; Chinese and Japanese characters are
 words of their own. In all functions a null text has no words, and a long one is searched whole.
 Every row of the corpus is judged by its own text, also if its id is null or repeated. Repeated
-items count once, and an item without an id is searched for like any other. Other columns are not
-read. An empty benchmark matches nothing, and an empty corpus gives no rows.
+items count once, and items without an id are one item. Other columns are not read. An empty
+benchmark matches nothing, and an empty corpus gives no rows.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import islice, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,40 +27,67 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starweave.llm.batches import columns_of, map_texts, text_slices
-from starweave.llm.edit_index import MAX_PASSAGE_WORDS, EditIndex
-from starweave.llm.tables import TEXT_KEY, id_and_text, store, text_key, text_or_empty
+from starweave.llm.batches import arrow_schema, columns_of, cut_list, map_texts, raw_bytes
+from starweave.llm.bloom import BloomFilter
+from starweave.llm.edit_index import (
+    MAX_PASSAGE_WORDS,
+    RECALL_TRIALS,
+    EditIndex,
+    WalkHasher,
+    allowed_edits,
+    calibrate,
+)
+from starweave.llm.tables import TEXT_KEY, id_and_text, store, text_key
 from starweave.llm.words import LOWER_ALPHANUMERIC, Words, gram_hashes, split_words
-from starweave.plans.skew import lookup
+from starweave.plans.skew import each_slice, fan_out_by_key, lookup, shuffle_partitions, slice_count
 from starweave.sources.tables import empty_table
 
-_MATCHES = f"key {TEXT_KEY}, item_id BIGINT, start BIGINT, end BIGINT, edits BIGINT"
+# Up to so many contaminated rows are dropped by a list of their hashes, and more by a join.
+MAX_LISTED_ROWS = 4_000_000
+
+_MAX_SEED_WORDS = 5
+_MAX_REGION_WORDS = 4096
 _WORD_BREAK = r"[^\x00-\x7F\pL\pN\pM]|([\p{Han}\p{Hiragana}\p{Katakana}])"
+_PLACED = "start BIGINT, end BIGINT, edits BIGINT, whole_lines BOOLEAN, decisive BOOLEAN"
+_REGIONS = (
+    f"key {TEXT_KEY}, origin BIGINT, words BINARY, breaks BINARY, "
+    "hits ARRAY<STRUCT<seed: BIGINT, place: BIGINT>>"
+)
 
 
 @dataclass(frozen=True)
 class Matching:
     """When a document counts as containing an item.
 
-    An item of more than 64 words is cut into equal passages, of which one suffices. A passage may
-    differ by word edits up to ``max_edit_share`` of its length. Unchanged passages are always
-    found, and those at that limit with ``target_recall``. Passages overlap, starting no further
-    apart than the edits allowed, so an unchanged excerpt counts wherever in the item it begins.
+    An item of more than 64 words is cut into passages of exactly 64, of which one suffices, so the
+    overlap needed never falls as an item grows. A passage may differ by word edits up to
+    ``max_edit_share`` of its length. Unchanged passages are always found, and those at that limit
+    with ``target_recall``. Passages overlap, starting no further apart than the edits allowed, so
+    an unchanged excerpt counts wherever in the item it begins.
 
-    Items of fewer than ``min_words`` words would be found in clean texts by chance. They match
-    only unchanged, and only as a whole document or as whole lines of one.
+    Items of any length are searched for and reported. But those of fewer than ``min_words`` words
+    stand in clean texts by chance, so they make a document contaminated only as whole lines of it.
 
-    ``block_passages`` bounds the size of one index; a larger benchmark takes several passes.
+    ``block_passages`` is the size of one index. It changes the work, and never the rule.
     """
 
     max_edit_share: float = 0.2
     target_recall: float = 0.99
     min_words: int = 5
-    block_passages: int = 20_000
+    block_passages: int = 512
 
     def __post_init__(self) -> None:
-        if not (0 <= self.max_edit_share <= 0.3 and 0 < self.target_recall < 1 < self.min_words):
-            raise ValueError("need max_edit_share <= 0.3, target_recall < 1 and min_words >= 2")
+        if not (0 <= self.max_edit_share <= 0.3 and 0 < self.target_recall < 1):
+            raise ValueError("need max_edit_share <= 0.3 and target_recall < 1")
+
+    def edits(self, size: int) -> int:
+        return int(allowed_edits(np.int64(size), self.max_edit_share))
+
+    def seeds(self, size: int) -> list[tuple[int, int]]:
+        """The offset and the length of each seed of a passage."""
+        count = self.edits(size) + 1
+        cuts = pairwise(part * size // count for part in range(count + 1))
+        return [(start, min(end - start, _MAX_SEED_WORDS)) for start, end in cuts]
 
 
 def find_benchmark_passages(
@@ -68,23 +99,48 @@ def find_benchmark_passages(
 ) -> DataFrame:
     """Each match: the text's ``key``, ``item_id``, its words ``start`` to ``end``, and ``edits``.
 
-    ``benchmark`` has ``item_id`` and ``text``. Of a passage's occurrences that touch, the closest
-    is given; those of different passages may overlap. The matches so far are stored before each
-    further block, so that no plan holds more than one index.
+    ``whole_lines`` tells that it begins and ends with a line, and ``decisive`` that it makes the
+    text contaminated. ``benchmark`` has ``item_id`` and ``text``. Where occurrences of a passage
+    that may be edited touch, the closest is given; of equally close ones, that which ends first,
+    at its shortest. Matches of different passages may overlap.
     """
+    passages = store(_passages(benchmark, matching).distinct())
+    by_size = passages.groupBy("size").count().take(MAX_PASSAGE_WORDS)
+    if not by_size:
+        return empty_table(docs.sparkSession, f"key {TEXT_KEY}, item_id BIGINT, {_PLACED}")
+    sizes, counts = zip(*by_size)
+    block = F.pmod("passage", F.lit(math.ceil(sum(counts) / matching.block_passages)))
+    indexed = passages.select(block.alias("block"), "passage", "words")
+    seeds = store(_seeds(indexed, matching).distinct())
+
     texts = id_and_text(docs, id_col, text_col).select(text_key().alias("key"), _decodable())
-    matches = empty_table(docs.sparkSession, _MATCHES)
-    for done, (index, item_ids) in enumerate(_indexed_blocks(benchmark, matching)):
-        matches = (store(matches) if done else matches).union(_search(texts, index, item_ids))
-    return store(matches.distinct())
+    regions = _regions(texts, BloomFilter.of(seeds.select("seed")), sizes, matching)
+    regions = store(regions.withColumn("region", F.monotonically_increasing_id()))
+    window = F.struct((F.col("place") - F.col("offset")).alias("start"), "size")
+    requests = store(
+        fan_out_by_key(regions.select("region", F.inline("hits")), seeds, "seed", "block")
+        .groupBy("region", "block")
+        .agg(F.collect_set(window).alias("windows"))
+    )
+    found = _search(requests, regions, indexed, _calibrated(passages, matching), matching)
+    matches = fan_out_by_key(found, passages.select("passage", "item_id"), "passage", "item_id")
+    return store(matches.select("key", "item_id", *arrow_schema(_PLACED).names).distinct())
 
 
 def contamination_report(
     docs: DataFrame, matches: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """For each row: ``doc_id``, ``contaminated``, the ``item_ids`` found and the fewest edits."""
+    """For each row: ``doc_id``, ``contaminated``, the decisive ``item_ids`` and their fewest edits.
+
+    ``n_embedded`` counts the other matches, those of short items within a line.
+    """
+    decisive = F.col("decisive")
+    # Wrapped, so that a null id is listed like any other.
+    items = F.sort_array(F.collect_set(F.when(decisive, F.struct("item_id"))))["item_id"]
     found = matches.groupBy("key").agg(
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"), F.min("edits").alias("min_edits")
+        items.alias("item_ids"),
+        F.min(F.when(decisive, F.col("edits"))).alias("min_edits"),
+        F.count_if(~decisive).alias("n_embedded"),
     )
     rows = docs.select(text_key(id_col, text_col).alias("key"))
     return lookup(rows, found, "key", "left").select(
@@ -92,20 +148,30 @@ def contamination_report(
         F.col("min_edits").isNotNull().alias("contaminated"),
         F.coalesce("item_ids", F.array()).alias("item_ids"),
         "min_edits",
+        F.zeroifnull("n_embedded").alias("n_embedded"),
     )
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching(), text_col: str = "text"
+    docs: DataFrame,
+    benchmark: DataFrame,
+    matching: Matching = Matching(),
+    text_col: str = "text",
+    id_col: str = "doc_id",
 ) -> DataFrame:
-    """The rows, unchanged, in whose text :func:`find_benchmark_passages` would find nothing.
+    """The rows, unchanged, in whose text :func:`find_benchmark_passages` finds nothing decisive."""
+    matches = find_benchmark_passages(docs, benchmark, matching, id_col, text_col)
+    keys = store(matches.where("decisive").select("key").distinct())
+    key = text_key(id_col, text_col)
+    if keys.count() > MAX_LISTED_ROWS:
+        rows = docs.select(F.struct("*").alias("row"), key.alias("key"))
+        return lookup(rows, keys, "key", "left_anti").select("row.*")
+    listed = np.sort(keys.select(F.xxhash64("key")).toArrow()[0].to_numpy())
 
-    Each block of passages is one filter. What it leaves is stored before the next block is
-    applied, so that no task holds more than one index.
-    """
-    for done, (index, _) in enumerate(_indexed_blocks(benchmark, matching)):
-        docs = (store(docs) if done else docs).where(~_holds_passage(text_col, index))
-    return docs
+    def is_clean(hashes: pa.Array) -> pa.Array:
+        return pa.array(listed.searchsorted(hashes) == listed.searchsorted(hashes, "right"))
+
+    return docs.where(F.arrow_udf(is_clean, "BOOLEAN")(F.xxhash64(key)))
 
 
 def _decodable() -> Column:
@@ -117,106 +183,134 @@ def _normalized_words(texts: pa.Array) -> Words:
     return split_words(pc.replace_substring_regex(folded, _WORD_BREAK, r" \1 "), LOWER_ALPHANUMERIC)
 
 
-class _BlockIndex:
-    """A block of passages, of which the short ones are looked up as whole lines."""
-
-    def __init__(self, passages: Sequence[np.ndarray], matching: Matching) -> None:
-        self._long: list[int] = []
-        self._short: dict[bytes, list[int]] = {}
-        self._short_hashes: dict[int, list[np.uint64]] = {}
-        for at, passage in enumerate(passages):
-            if (size := len(passage)) >= matching.min_words:
-                self._long.append(at)
-            else:
-                self._short.setdefault(passage.tobytes(), []).append(at)
-                self._short_hashes.setdefault(size, []).append(gram_hashes(passage, size)[0])
-        long = [passages[at] for at in self._long]
-        self._edited = (
-            EditIndex(long, matching.max_edit_share, matching.target_recall) if long else None
-        )
-
-    def search(self, texts: pa.Array) -> Iterator[tuple[int, int, int, int, int]]:
-        """Text, passage, first word, end word and edit distance of each occurrence."""
-        if not self._short:
-            words = _normalized_words(texts)
-        else:
-            split = pc.split_pattern(pc.replace_substring(texts, "\r", "\n"), "\n")
-            lines = _normalized_words(split.values)
-            words = Words(lines.values, lines.bounds[split.offsets.to_numpy()])
-            yield from self._whole_lines(words, np.unique(lines.bounds))
-        if self._edited:
-            for row, passage, *placed in self._edited.search(words):
-                yield row, self._long[passage], *placed
-
-    def _whole_lines(self, words: Words, breaks: np.ndarray) -> Iterator[tuple]:
-        hashes = words.hashes()
-        for size, known in self._short_hashes.items():
-            starts = breaks[np.isin(breaks + size, breaks)]
-            starts = starts[np.isin(gram_hashes(hashes, size)[starts], known)]
-            for start, row in zip(starts, words.text_of(starts)):
-                origin, end = words.bounds[row : row + 2]
-                if start + size <= end:
-                    for passage in self._short.get(hashes[start : start + size].tobytes(), ()):
-                        yield row, passage, start - origin, start + size - origin, 0
-
-
-def _overlapping(item: np.ndarray, matching: Matching) -> Iterator[np.ndarray]:
-    """The equal parts of an item, each also moved on in strides until the next part begins."""
-    if len(item) < matching.min_words:
-        yield item
-        return
-    first = 0
-    for size in map(len, np.array_split(item, -(-len(item) // MAX_PASSAGE_WORDS))):
-        stride = max(1, int(size * matching.max_edit_share))
-        for start in range(first, min(first + size, len(item) - size + 1), stride):
-            yield item[start : start + size]
-        first += size
+def _line_breaks(texts: pa.Array) -> Iterator[np.ndarray]:
+    """For each text, whether a line begins before each of its words, and behind the last."""
+    split = pc.split_pattern(pc.replace_substring(texts, "\r", "\n"), "\n")
+    bounds = _normalized_words(split.values).bounds
+    for first, end in pairwise(split.offsets.to_numpy()):
+        yield np.bincount(bounds[first : end + 1] - bounds[first]) > 0
 
 
 def _passages(benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """``item_id`` and the packed word hashes of each passage."""
+    """``item_id``, and the packed word hashes, ``size`` and hash of each ``passage``."""
+    stride = max(1, matching.edits(MAX_PASSAGE_WORDS))
 
     def cut(part: pa.RecordBatch) -> Sequence:
-        words = _normalized_words(part["text"])
+        words, passages = _normalized_words(part["text"]), []
         hashes = words.hashes()
-        passages = [
-            (item_id, passage.tobytes())
-            for item_id, (first, end) in zip(part["doc_id"].to_pylist(), pairwise(words.bounds))
-            if end > first
-            for passage in _overlapping(hashes[first:end], matching)
-        ]
-        return columns_of(passages, 2)
+        for item_id, (first, end) in zip(part["doc_id"].to_pylist(), pairwise(words.bounds)):
+            if size := min(end - first, MAX_PASSAGE_WORDS):
+                starts = *range(first, end - size, stride), end - size
+                passages += [(item_id, hashes[at : at + size].tobytes(), size) for at in starts]
+        return columns_of(passages, 3)
 
     items = id_and_text(benchmark, "item_id", "text").select("doc_id", _decodable())
-    return map_texts(items, cut, "item_id BIGINT, words BINARY")
+    passages = map_texts(items, cut, "item_id BIGINT, words BINARY, size BIGINT")
+    return passages.withColumn("passage", F.xxhash64("words"))
 
 
-def _indexed_blocks(
-    benchmark: DataFrame, matching: Matching
-) -> Iterator[tuple[_BlockIndex, pa.Array]]:
-    """The index of each block of passages, with the item that each passage belongs to."""
-    waiting = store(_passages(benchmark, matching).distinct()).toLocalIterator()
-    while block := sorted(islice(waiting, matching.block_passages), key=lambda row: row.words):
-        passages = [np.frombuffer(row.words, np.uint64) for row in block]
-        index = _BlockIndex(passages, matching)
-        yield index, pa.array([row.item_id for row in block], pa.int64())
+def _seeds(indexed: DataFrame, matching: Matching) -> DataFrame:
+    """Each ``seed`` with its ``offset`` in a passage of that ``size`` in that ``block``."""
 
+    def pick(part: pa.RecordBatch) -> Sequence:
+        hashes, bounds = _unpacked(part["text"])
+        grams = [gram_hashes(hashes, n + 1).view(np.int64) for n in range(_MAX_SEED_WORDS)]
+        blocks, sizes, seeds = part["block"].to_numpy(), np.diff(bounds), []
+        for size in np.unique(sizes).tolist():
+            rows = np.flatnonzero(sizes == size)
+            for offset, length in matching.seeds(size):
+                columns = grams[length - 1][bounds[rows] + offset], blocks[rows], size, offset
+                seeds.append(np.broadcast_arrays(*columns))
+        return np.hstack(seeds)
 
-def _holds_passage(text_col: str, index: _BlockIndex) -> Column:
-    def holds_passage(texts: pa.Array) -> pa.Array:
-        answers = []
-        for part in text_slices([pa.record_batch([texts], ["text"])]):
-            found = {row for row, *_ in index.search(part["text"])}
-            answers += [row in found for row in range(part.num_rows)]
-        return pa.array(answers, pa.bool_())
+    schema = "seed BIGINT, block BIGINT, size BIGINT, offset BIGINT"
+    return map_texts(indexed.withColumnRenamed("words", "text"), pick, schema)
 
-    return F.arrow_udf(holds_passage, "BOOLEAN")(F.make_valid_utf8(text_or_empty(text_col)))
 
+def _regions(
+    texts: DataFrame, seeds: BloomFilter, sizes: Sequence[int], matching: Matching
+) -> DataFrame:
+    """The ``words`` from ``origin`` on around each cluster of seeds, which are its ``hits``."""
+    lengths = sorted({length for size in sizes for _, length in matching.seeds(size)})
+    margin = max(sizes) + 2 * matching.edits(max(sizes))
 
-def _search(texts: DataFrame, index: _BlockIndex, item_ids: pa.Array) -> DataFrame:
-    def search(part: pa.RecordBatch) -> tuple:
-        found = np.array(list(index.search(part["text"])), np.int64)
-        rows, passage, *placed = found.reshape(-1, 5).T
-        return part["key"].take(rows), item_ids.take(passage), *placed
+    def find(hashes: np.ndarray, length: int) -> np.ndarray:
+        grams = gram_hashes(hashes, length).view(np.int64)
+        places = seeds.find(grams)
+        return np.array([grams[places], places])
 
-    return map_texts(texts, search, _MATCHES)
+    def scan(part: pa.RecordBatch) -> Sequence:
+        words = _normalized_words(part["text"])
+        hashes = words.hashes()
+        hits = np.hstack([find(hashes, length) for length in lengths])
+        found, places = hits[:, np.argsort(hits[1])]
+        rows = words.text_of(places)
+        places = places - words.bounds[rows]
+        opens = (np.diff(rows, prepend=-1) != 0) | (np.diff(places, prepend=0) > 2 * margin)
+        opens |= np.diff(places // _MAX_REGION_WORDS, prepend=0) != 0
+        offsets, with_hits = np.append(np.flatnonzero(opens), len(opens)), np.unique(rows)
+        breaks = dict(zip(with_hits, _line_breaks(part["text"].take(with_hits))))
+        regions = []
+        for first, end in pairwise(offsets):
+            own = hashes[slice(*words.bounds[rows[first] :][:2])]
+            low, high = max(places[first] - margin, 0), min(places[end - 1] + margin, len(own))
+            lines = breaks[rows[first]][low : high + 1]
+            regions.append((low, own[low:high].tobytes(), lines.tobytes()))
+            places[first:end] -= low
+        hits = cut_list(pa.StructArray.from_arrays([found, places], ["seed", "place"]), offsets)
+        return part["key"].take(rows[opens]), *columns_of(regions, 3), hits
+
+    return map_texts(texts, scan, _REGIONS)
+
+
+def _calibrated(passages: DataFrame, matching: Matching) -> WalkHasher:
+    """Enough walks for the recall on a sample of those passages that may be edited."""
+    editable = [size for size in range(MAX_PASSAGE_WORDS + 1) if matching.edits(size)]
+    sample = passages.where(F.col("size").isin(editable)).orderBy("passage").take(RECALL_TRIALS)
+    trials = [np.frombuffer(row.words, np.uint64) for row in sample]
+    return calibrate(trials, matching.max_edit_share, matching.target_recall)
+
+
+def _search(
+    requests: DataFrame,
+    regions: DataFrame,
+    indexed: DataFrame,
+    hasher: WalkHasher,
+    matching: Matching,
+) -> DataFrame:
+    """Each task indexes one block and looks up the windows of one slice of its regions."""
+    schema = f"key {TEXT_KEY}, passage BIGINT, {_PLACED}"
+    target = arrow_schema(schema)
+
+    def search(asked: pa.Table, block: pa.Table) -> pa.Table:
+        if not asked.num_rows:
+            return target.empty_table()
+        passages = [np.frombuffer(words, np.uint64) for words in block["words"].to_pylist()]
+        index = EditIndex(passages, matching.max_edit_share, hasher)
+        windows = asked["windows"].combine_chunks()
+        hints = [pc.list_parent_indices(windows), *windows.flatten().flatten()]
+        found = list(index.search(*_unpacked(asked["words"].combine_chunks()), np.array(hints)))
+        breaks = asked["breaks"].to_pylist()
+        whole = [bool(breaks[row][start] and breaks[row][end]) for row, _, start, end, _ in found]
+        rows, numbers, starts, ends, edits = np.array(found, np.int64).reshape(-1, 5).T
+        origins = asked["origin"].to_numpy()[rows]
+        decisive = [w or len(passages[n]) >= matching.min_words for w, n in zip(whole, numbers)]
+        placed = origins + starts, origins + ends, edits, whole, decisive
+        named = asked["key"].take(rows), block["passage"].take(numbers)
+        return pa.table([*named, *placed], schema=target)
+
+    slices = store(requests.groupBy("block").agg(slice_count(F.count("*")).alias("slices")))
+    asking = lookup(lookup(requests, slices, "block"), regions.drop("hits"), "region")
+    asking = asking.withColumn("slice", F.pmod(F.xxhash64("region"), "slices")).drop("slices")
+    blocks = lookup(indexed, slices, "block").distinct()
+    blocks = blocks.withColumn("slice", each_slice(F.col("slices"))).drop("slices")
+    # Regions are few bytes but much work, so adaptive execution must not merge their tasks.
+    tasks, keys = shuffle_partitions(requests.sparkSession), ("block", "slice")
+    asking, blocks = (side.repartition(tasks, *keys).groupBy(*keys) for side in (asking, blocks))
+    return asking.cogroup(blocks).applyInArrow(search, schema)
+
+
+def _unpacked(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The word hashes of all rows in a row, and the offsets between the rows."""
+    data, offsets = raw_bytes(packed)
+    return np.frombuffer(data.tobytes(), np.uint64), offsets // 8

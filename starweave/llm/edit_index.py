@@ -14,15 +14,14 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 
 from starweave.llm.batches import running_total
-from starweave.llm.words import Words, gram_hashes, scramble
+from starweave.llm.words import scramble
 
-# One bit of a 64-bit mask stands for each window size.
 MAX_PASSAGE_WORDS = 64
 TABLES_PER_WALK = 8
 COORDINATES_PER_TABLE = 3
+RECALL_TRIALS = 1000
 
 _FIRST_WALKS = 8
-_RECALL_TRIALS = 1000
 _KEYS_AT_ONCE = 1 << 17
 
 
@@ -64,52 +63,72 @@ class WalkHasher:
         return keys
 
 
+def allowed_edits(sizes: np.ndarray, max_edit_share: float) -> np.ndarray:
+    return (sizes * max_edit_share + 1e-9).astype(np.int64)
+
+
+def calibrate(passages: Sequence[np.ndarray], max_edit_share: float, recall: float) -> WalkHasher:
+    """A hasher under which that share of trial passages keeps a key after the most random edits."""
+    walks, random = _FIRST_WALKS, np.random.default_rng(0)
+    if not passages:
+        return WalkHasher(1, seed=1)
+    trials = [passages[each] for each in random.integers(len(passages), size=RECALL_TRIALS)]
+    sizes = np.array([len(passage) for passage in trials])
+    edits = allowed_edits(sizes, max_edit_share)
+    originals, edited = _pad(trials), _pad([_edit(*trial, random) for trial in zip(trials, edits)])
+    while True:
+        hasher = WalkHasher(walks, seed=walks)
+        found = (hasher.keys(originals, sizes) == hasher.keys(edited, sizes)).any(axis=1)
+        if found.mean() >= recall:
+            return hasher
+        walks += walks // 2
+
+
 class EditIndex:
-    """Passages, each an array of 2 to ``MAX_PASSAGE_WORDS`` word hashes, ready to be searched for.
+    """Passages, each an array of 1 to ``MAX_PASSAGE_WORDS`` word hashes, ready to be searched for.
 
-    ``recall`` is the share of trial passages that were found after the most random edits allowed.
-    A passage that stands in a text unchanged is always found, also if it lacks as many words at its
-    ends as edits are allowed: its core, which is left in any such excerpt, has a key of its own.
+    An unchanged passage has all its keys and is always found. So is one that lacks as many words at
+    its ends as edits are allowed: its core, which is left in any such excerpt, has a key too.
     """
 
     def __init__(
-        self, passages: Sequence[np.ndarray], max_edit_share: float, target_recall: float
+        self, passages: Sequence[np.ndarray], max_edit_share: float, hasher: WalkHasher
     ) -> None:
-        self._max_edit_share = max_edit_share
+        self._max_edit_share, self._hasher = max_edit_share, hasher
         self._passages = _pad(passages)
         self._sizes = np.array([len(passage) for passage in passages])
-        self._hasher, self.recall = self._calibrate(target_recall)
-        self._tables = self._hasher.tables + 1
+        self._tables = hasher.tables + 1
         cores = _pad([words[edits:] for words, edits in zip(passages, self._allowed(self._sizes))])
         keys = self._all_keys(self._passages, cores, self._sizes)
         order = np.argsort(keys)
         self._keys, self._owners = keys[order], (order // self._tables).astype(np.int32)
 
-        self._sizes_with_pair = np.zeros(1 << int(self._sizes.sum()).bit_length() + 2, np.uint64)
-        for passage in passages:
-            self._sizes_with_pair[self._pair_slots(passage)[:-1]] |= _bit_of(len(passage))
+    def search(
+        self, hashes: np.ndarray, bounds: np.ndarray, hints: np.ndarray
+    ) -> Iterator[tuple[int, int, int, int, int]]:
+        """Text, passage, first word, end word and edit distance of each verified occurrence.
 
-    def search(self, words: Words) -> Iterator[tuple[int, int, int, int, int]]:
-        """Text, passage, first word, end word and edit distance of each verified occurrence."""
-        hashes = words.hashes()
-        starts, passages = self._collisions(words, hashes)
-        rows = words.text_of(starts)
+        Text ``i`` has the word hashes from ``bounds[i]`` on. ``hints`` has rows of text, start and
+        size: the windows of that size are embedded that start within the allowed edits from there.
+        """
+        starts, passages = self._collisions(hashes, bounds, *self._windows(bounds, *hints))
+        rows = np.searchsorted(bounds, starts, side="right") - 1
         slack = self._allowed(self._sizes[passages])
-        lows = np.maximum(starts - slack, words.bounds[rows])
-        highs = np.minimum(starts + self._sizes[passages] + slack, words.bounds[rows + 1])
-        # Neighbouring windows hit the same occurrence, which is verified once.
-        opens = np.ones(len(starts), bool)
-        opens[1:] = (np.diff(passages) != 0) | (np.diff(rows) != 0) | (lows[1:] > highs[:-1])
+        lows = np.maximum(starts - slack, bounds[rows])
+        highs = np.minimum(starts + self._sizes[passages] + slack, bounds[rows + 1])
+        # Where edits are allowed, neighbouring windows hit one occurrence, which is verified once.
+        opens = (slack == 0) | (np.diff(passages, prepend=-1) != 0)
+        opens[1:] |= (np.diff(rows) != 0) | (lows[1:] > highs[:-1])
         for first, last in zip(np.flatnonzero(opens), np.flatnonzero(np.roll(opens, -1))):
             passage, row, low = passages[first], rows[first], lows[first]
             wanted = self._passages[passage, : self._sizes[passage]].tolist()
             distance, start, end = closest_substring(wanted, hashes[low : highs[last]].tolist())
             if distance <= slack[first]:
-                origin = low - words.bounds[row]
+                origin = low - bounds[row]
                 yield row, passage, origin + start, origin + end, distance
 
     def _allowed(self, sizes: np.ndarray) -> np.ndarray:
-        return (sizes * self._max_edit_share + 1e-9).astype(np.int64)
+        return allowed_edits(sizes, self._max_edit_share)
 
     def _all_keys(self, windows: np.ndarray, cores: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """For one window after another, the exact key of its core and then its sampled keys."""
@@ -118,53 +137,30 @@ class EditIndex:
         exact = (scramble(cores + places.astype(np.uint64)) * inside).sum(axis=1)
         return np.column_stack([exact, self._hasher.keys(windows, sizes)]).ravel()
 
-    def _pair_slots(self, hashes: np.ndarray) -> np.ndarray:
-        return gram_hashes(hashes, 2).view(np.int64) & len(self._sizes_with_pair) - 1
-
-    def _calibrate(self, target_recall: float) -> tuple[WalkHasher, float]:
-        random = np.random.default_rng(0)
-        chosen = random.integers(len(self._sizes), size=_RECALL_TRIALS)
-        originals, sizes = self._passages[chosen], self._sizes[chosen]
-        trials = zip(originals, sizes, self._allowed(sizes))
-        edited = _pad([_edit(passage[:size], edits, random) for passage, size, edits in trials])
-        walks = _FIRST_WALKS
-        while True:
-            hasher = WalkHasher(walks, seed=walks)
-            found = (hasher.keys(originals, sizes) == hasher.keys(edited, sizes)).any(axis=1)
-            if found.mean() >= target_recall:
-                return hasher, float(found.mean())
-            walks += walks // 2
-
-    def _windows(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Start and size of the windows worth embedding.
-
-        An edit breaks at most two of a passage's word pairs. Where a text has too few of the pairs
-        that passages of some size contain, no window of that size can match.
-        """
-        masks = self._sizes_with_pair.take(self._pair_slots(hashes))
-        known = np.flatnonzero(masks)
-        masks, sizes, starts = masks[known], np.unique(self._sizes), []
-        for size, edits in zip(sizes.tolist(), self._allowed(sizes).tolist()):
-            hits = known[masks & _bit_of(size) != 0]
-            last = hits[size - 2 - 2 * edits :]
-            first = hits[: len(last)]
-            dense = first[last - first <= size + edits - 2]
-            starts.append(np.unique((dense[:, None] - np.arange(2 * edits + 1)).clip(0)))
-        return np.concatenate(starts), np.repeat(sizes, [len(each) for each in starts])
-
-    def _collisions(self, words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _windows(
+        self, bounds: np.ndarray, rows: np.ndarray, starts: np.ndarray, sizes: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct starts, counted over all texts, and the sizes of the hinted windows."""
+        slack = self._allowed(sizes)
+        shifts = np.arange(-slack.max(), slack.max() + 1)[:, None].clip(-slack, slack)
+        shifted = (bounds[rows] + starts + shifts).clip(bounds[rows], bounds[rows + 1] - 1)
+        sizes, starts = np.divmod(np.unique(sizes * bounds[-1] + shifted), bounds[-1])
+        return starts, sizes
+
+    def _collisions(
+        self, hashes: np.ndarray, bounds: np.ndarray, all_starts: np.ndarray, all_sizes: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Window starts and the passages that share a key with them, by passage and start."""
-        all_starts, all_sizes = self._windows(hashes)
         offsets = np.arange(MAX_PASSAGE_WORDS + 1)
         step, stride = max(1, _KEYS_AT_ONCE // self._hasher.tables), len(hashes) + 1
         pairs = [np.empty(0, np.int64)]
         for first in range(0, len(all_starts), step):
             starts, sizes = all_starts[first : first + step], all_sizes[first : first + step]
-            rows = words.text_of(starts)
-            present = np.minimum(sizes, words.bounds[rows + 1] - starts)
+            rows = np.searchsorted(bounds, starts, side="right") - 1
+            present = np.minimum(sizes, bounds[rows + 1] - starts)
             windows = hashes.take(starts[:, None] + offsets, mode="clip")
             windows *= offsets < present[:, None]
-            before_core = np.maximum(starts - self._allowed(sizes), words.bounds[rows])
+            before_core = np.maximum(starts - self._allowed(sizes), bounds[rows])
             for hits, owners in self._look_up(self._all_keys(windows, windows, sizes)):
                 window, table = np.divmod(hits, self._tables)
                 found = np.where(table == 0, before_core[window], starts[window])
@@ -184,10 +180,6 @@ class EditIndex:
             yield np.repeat(some, counts), owners.astype(np.int64)
 
 
-def _bit_of(size: int) -> np.uint64:
-    return np.uint64(1 << size - 1)
-
-
 def _pad(passages: Sequence[np.ndarray]) -> np.ndarray:
     padded = np.zeros((len(passages), MAX_PASSAGE_WORDS + 1), np.uint64)
     for row, passage in zip(padded, passages):

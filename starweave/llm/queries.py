@@ -49,6 +49,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("item_ids").cast("long").alias("n_items"),
         F.array_join("item_ids", ",").alias("items"),
         "min_edits",
+        "n_embedded",
     )
 
 
