@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,19 +36,22 @@ def similarity_groups(matrix: RatingMatrix, threshold: float, crowd: int = HUB_C
     return lookup(linked, sizes, "root").select("row", "root", "group_size", "link_count")
 
 
-def component_roots(edges: DataFrame) -> DataFrame:
+def component_roots(
+    edges: DataFrame, store: Callable[[DataFrame], DataFrame] = materialize
+) -> DataFrame:
     """Map each node of an undirected edge list to the lowest node of its connected component.
 
     Gives ``node, root`` for all nodes but the roots themselves. Alternating large-star and
-    small-star steps (Kiveris et al. 2014) flatten a chain of n nodes in about log n passes.
+    small-star steps (Kiveris et al. 2014) flatten a chain of n nodes in about log n passes. Both
+    need only each node's lowest neighbour, so no task gathers a hub's edges. Loops and edges with a
+    null end are ignored. ``store`` writes the edges after each pass.
     """
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    links = links.where(F.col("high") != F.col("low"))
-    while True:
-        links = materialize(_small_star(_large_star(links)))
-        if _is_flat(links):
-            return links.toDF("node", "root")
+    links = store(links.where(F.col("high") != F.col("low")).distinct())
+    while not _is_flat(links):
+        links = store(_small_star(_large_star(links)))
+    return links.toDF("node", "root")
 
 
 def _lowest_neighbors(links: DataFrame, node: str) -> DataFrame:
