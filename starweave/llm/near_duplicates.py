@@ -21,9 +21,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starweave.llm.batches import cut_list, map_texts, running_total
-from starweave.llm.components import connected_components
 from starweave.llm.shingles import MINIMUM_TYPE, MinHash
 from starweave.llm.tables import TEXT_KEY, id_and_text, store, text_key
+from starweave.operators.groups import component_roots
 from starweave.plans.skew import each_slice, lookup
 
 # A document counts as one member of a block for so many of its shingles, to bound a block's bytes.
@@ -79,6 +79,11 @@ def drop_near_duplicates(
     return _once(rows.join(groups.where("kept"), "key", "left_semi")).select("row.*")
 
 
+def connected_components(links: DataFrame) -> DataFrame:
+    """Each ``node`` with its ``component``, the smallest node it reaches, which has no row."""
+    return component_roots(links, store).withColumnRenamed("root", "component")
+
+
 def _once(rows: DataFrame) -> DataFrame:
     """One row for each ``key``. After a join on the key this needs no further shuffle."""
     number = F.row_number().over(Window.partitionBy("key").orderBy("key"))

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from starweave.llm import near_duplicates, queries
-from starweave.llm.components import connected_components
+from starweave.llm.near_duplicates import connected_components
 from starweave.llm.shingles import MinHash
 from tests.llm.corpus import documents, ordered, prose, text, tuples
 from tests.support import frame, on_tables, table_records
