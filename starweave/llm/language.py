@@ -4,6 +4,9 @@ A text becomes a unit vector of TF-IDF weights over its hashed UTF-8 byte n-gram
 several centroids, found by spherical k-means, so that its registers need not resemble each other.
 The centroid of the highest cosine names the language. A text that is much farther from it than
 texts of the same length usually are is rejected: it is in none of the learned languages.
+
+A model is a table with a row per language, of which there may be any number. It travels to the
+texts in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -18,16 +21,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starweave.llm.batches import arrow_schema, columns_of, map_texts, text_slices
-from starweave.llm.tables import text_or_empty
+from starweave.llm.tables import store, text_or_empty
 from starweave.plans.concurrency import write_tables
+from starweave.plans.ranking import number_rows
+from starweave.plans.skew import lookup
 from starweave.sources.tables import small_table
 from starweave.sources.versions import VersionedFolder
 
 UNDETERMINED = "und"
 FEATURE_BITS = 16
 FEATURES = 1 << FEATURE_BITS
-# With FEATURES and the centroids per language, this bounds the size of a model.
-MAX_LANGUAGES = 256
+# A block of so many centroids takes 64 MB.
+CENTROIDS_PER_BLOCK = 256
 
 _LETTERS_ONLY = bytes(byte if byte > 127 or chr(byte).isalpha() else 32 for byte in range(256))
 # Knuth's multiplier for hashing 32-bit keys.
@@ -37,34 +42,90 @@ _MIN_TEXTS_PER_CENTROID = 20
 _LENGTH_BANDS = 8
 
 _PREDICTION = "lang STRING, score DOUBLE, rejected BOOLEAN"
-_LANGUAGE = "lang STRING, centroids BINARY, lengths ARRAY<DOUBLE>, cosines ARRAY<DOUBLE>"
-_PROFILE = f"{_LANGUAGE}, mean BINARY"
+_PROFILE = (
+    "lang STRING, mean BINARY, centroids BINARY, lengths ARRAY<DOUBLE>, cosines ARRAY<DOUBLE>"
+)
 
 SparseVector = tuple[np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Unit centroids, a column each, with the language of each column.
+    """``profiles`` has each language's unit ``mean`` and ``centroids``, in ``blocks`` by name.
 
-    ``usual`` has for each language some text lengths, in distinct n-grams, and the median cosine
-    of its texts at those lengths.
+    It also has some ``lengths`` of its texts, in distinct n-grams, and their median ``cosines``.
     """
 
+    idf: np.ndarray
+    profiles: DataFrame
+    blocks: int
+
+    def identify(
+        self, docs: DataFrame, text_col: str = "text", min_closeness: float = 0.4
+    ) -> DataFrame:
+        """Each ``row`` whole, and a ``guess``: the nearest ``lang``, its ``score``, ``rejected``.
+
+        The score is the cosine, and a text is rejected if that is under ``min_closeness`` times the
+        usual one. A text that is null or has no letter is ``und`` and rejected. A model without
+        languages calls all other texts ``und`` too, but has no ground to reject them. Texts of any
+        length are read whole, and of equally near languages the first in sort order wins. Only the
+        text is read, so repeated rows get equal answers. The rows are stored between two blocks.
+        """
+        judged = docs.select(F.struct("*").alias("row"))
+        for number in range(max(self.blocks, 1)):
+            guess = self._block(number).identify(f"row.{text_col}", min_closeness)
+            if number:
+                judged, so_far = store(judged), F.col("guess")
+                guess = F.when(guess["score"] > so_far["score"], guess).otherwise(so_far)
+            judged = judged.withColumn("guess", guess)
+        return judged
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Publish the model as the next version in ``path``, for corpora that have no labels."""
+        shared = {"idf": self.idf.tobytes(), "blocks": self.blocks}
+        features = small_table(spark, [shared], "idf BINARY, blocks INT")
+        with VersionedFolder(spark, path).publish() as folder:
+            write_tables(folder, languages=self.profiles, features=features)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LanguageModel:
+        folder = VersionedFolder(spark, path).current()
+        idf, blocks = spark.read.parquet(f"{folder}/features").first()
+        profiles = spark.read.parquet(f"{folder}/languages")
+        return cls(np.frombuffer(idf, np.float32), profiles, blocks)
+
+    def _block(self, number: int) -> _Centroids:
+        """A centroid nearer to another language's mean comes from wrong labels, and is left out."""
+        profiles = self._profiles(number, "centroids", "lengths", "cosines")
+        labels = [row["lang"] for row in profiles for _ in _vectors([row["centroids"]])]
+        owners, centroids = np.array(labels, "O"), _vectors([row["centroids"] for row in profiles])
+        closest, nearest = np.full(len(owners), -1.0), owners
+        for other in range(self.blocks):
+            rivals = self._profiles(other, "mean")
+            cosines = centroids @ _vectors([row["mean"] for row in rivals]).T
+            names = np.array([row["lang"] for row in rivals], "O")[cosines.argmax(axis=1)]
+            nearest = np.where(cosines.max(axis=1) > closest, names, nearest)
+            closest = np.maximum(closest, cosines.max(axis=1))
+        at_home = nearest == owners
+        kept = at_home | ~np.isin(owners, owners[at_home])
+        usual = {row["lang"]: (row["lengths"], row["cosines"]) for row in profiles}
+        return _Centroids(self.idf, centroids[kept].T.copy(), owners[kept].tolist(), usual)
+
+    def _profiles(self, block: int, *columns: str) -> list[dict]:
+        rows = self.profiles.where(F.col("block") == block).select("lang", *columns)
+        return rows.toArrow().sort_by("lang").to_pylist()
+
+
+@dataclass(frozen=True)
+class _Centroids:
+    """One block of a model: unit centroids, a column each, with the language of each column."""
+
     idf: np.ndarray
     centroids: np.ndarray
     languages: list[str]
     usual: dict[str, tuple[list[float], list[float]]]
 
-    def identify(self, text_col: str = "text", min_closeness: float = 0.4) -> Column:
-        """A struct of the nearest ``lang``, its cosine as ``score``, and ``rejected``.
-
-        A text is rejected if its cosine is under ``min_closeness`` times the usual one. A text
-        that is null or has no letter is ``und`` and rejected. A model without languages calls all
-        other texts ``und`` too, but has no ground to reject them. Texts of any length are read
-        whole, and of equally near languages the first in sort order wins. Only the text is read,
-        so repeated rows get equal answers and no other column matters.
-        """
+    def identify(self, text_col: str, min_closeness: float) -> Column:
         kind = pa.struct(arrow_schema(_PREDICTION))
 
         def identify(texts: pa.Array) -> pa.Array:
@@ -74,33 +135,12 @@ class LanguageModel:
 
         return F.arrow_udf(identify, _PREDICTION)(F.make_valid_utf8(text_or_empty(text_col)))
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Publish the model as the next version in ``path``, for corpora that have no labels."""
-        rows = [
-            {
-                "lang": lang,
-                "centroids": self.centroids.T[np.array(self.languages) == lang].tobytes(),
-                "lengths": lengths,
-                "cosines": cosines,
-            }
-            for lang, (lengths, cosines) in self.usual.items()
-        ]
-        features = small_table(spark, [{"idf": self.idf.tobytes()}], "idf BINARY")
-        with VersionedFolder(spark, path).publish() as folder:
-            write_tables(folder, languages=small_table(spark, rows, _LANGUAGE), features=features)
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> LanguageModel:
-        folder = VersionedFolder(spark, path).current()
-        idf = np.frombuffer(spark.read.parquet(f"{folder}/features").first().idf, np.float32)
-        rows = spark.read.parquet(f"{folder}/languages").toArrow().sort_by("lang").to_pylist()
-        return _model_of(idf, rows)
-
     def _judge(self, counted: SparseVector, min_closeness: float) -> tuple[str, float, bool]:
         features, weights = _weigh(counted, self.idf)
         if not len(features) or not self.languages:
             return UNDETERMINED, 0.0, not len(features)
-        cosines = weights @ self.centroids.take(features, axis=0)
+        # Rounded, so that ties do not depend on the column in which a centroid stands.
+        cosines = (weights.astype(float) @ self.centroids.take(features, axis=0)).round(9)
         language, cosine = self.languages[cosines.argmax()], min(float(cosines.max()), 1.0)
         lengths, usual = self.usual[language]
         # The cosine of a very short text grows as the root of its length.
@@ -114,13 +154,14 @@ def fit_language_model(
     lang_col: str = "lang",
     centroids_per_language: int = 4,
     texts_per_language: int = 1000,
+    centroids_per_block: int = CENTROIDS_PER_BLOCK,
 ) -> LanguageModel:
     """Learn from the rows that have a text and a language; without any, the model is empty.
 
     Document frequencies are counted over all those rows. The centroids of a language are fitted
     on at most ``texts_per_language`` of its distinct texts, chosen by hash, so a much copied text
-    weighs no more than another and the model does not depend on the order of the rows. More than
-    ``MAX_LANGUAGES`` different labels are refused, since the model travels to every task.
+    weighs no more than another and the model does not depend on the order of the rows. Every
+    label is a language, however rare; ``centroids_per_block`` changes no answer.
     """
     labelled = docs.select(
         F.col(lang_col).cast("string").alias("lang"), F.make_valid_utf8(text_col).alias("text")
@@ -141,14 +182,17 @@ def fit_language_model(
         "lang STRING, draw BIGINT, features ARRAY<INT>, weights ARRAY<FLOAT>",
     )
     profiles = vectors.where(F.size("features") > 0).groupBy("lang").applyInArrow(fit, _PROFILE)
-    return _assemble(idf, profiles.toArrow().sort_by("lang").to_pylist())
+    profiles, per_block = store(profiles), max(centroids_per_block // centroids_per_language, 1)
+    numbered = number_rows(profiles.select("lang"), ["lang"])
+    blocks = store(numbered.select("lang", F.expr(f"position DIV {per_block}").alias("block")))
+    return LanguageModel(idf, profiles.join(blocks, "lang"), -(-blocks.count() // per_block))
 
 
 def keep_identified(
     docs: DataFrame, model: LanguageModel, text_col: str = "text", min_closeness: float = 0.4
 ) -> DataFrame:
     """The rows, unchanged, whose text the model does not reject."""
-    return docs.where(~model.identify(text_col, min_closeness)["rejected"])
+    return model.identify(docs, text_col, min_closeness).where("NOT guess.rejected").select("row.*")
 
 
 def _count_ngrams(texts: pa.Array) -> Iterator[SparseVector]:
@@ -197,12 +241,9 @@ def _inverse_frequencies(labelled: DataFrame) -> np.ndarray:
 def _sample(labelled: DataFrame, size: int) -> DataFrame:
     """About ``size`` distinct texts of each language: those whose hash is in the lowest share."""
     drawn = labelled.withColumn("draw", F.xxhash64("text"))
-    counts = drawn.groupBy("lang").agg(F.count_distinct("draw")).take(MAX_LANGUAGES + 1)
-    if len(counts) > MAX_LANGUAGES:
-        raise ValueError(f"a model holds at most {MAX_LANGUAGES} languages")
-    shares = F.create_map(*(F.lit(each) for lang, count in counts for each in (lang, size / count)))
-    share = shares.cast("map<string, double>")[F.col("lang")]
-    return drawn.where(F.col("draw") / 2.0**64 + 0.5 <= share).distinct()
+    shares = store(drawn.groupBy("lang").agg((size / F.count_distinct("draw")).alias("share")))
+    is_chosen = F.col("draw") / 2.0**64 + 0.5 <= F.col("share")
+    return lookup(drawn, shares, "lang").where(is_chosen).drop("share").distinct()
 
 
 def _fit_language(sample: pa.Table, clusters: int) -> dict:
@@ -237,23 +278,5 @@ def _fit_language(sample: pa.Table, clusters: int) -> dict:
     }
 
 
-def _assemble(idf: np.ndarray, profiles: list[dict]) -> LanguageModel:
-    """A centroid that is nearer to another language's mean comes from wrong labels, and goes."""
-    means = np.array([np.frombuffer(profile["mean"], np.float32) for profile in profiles])
-    cleaned = []
-    for number, profile in enumerate(profiles):
-        own = _centroids_of(profile)
-        at_home = (own @ means.T).argmax(axis=1) == number
-        cleaned.append(profile | {"centroids": (own[at_home] if at_home.any() else own).tobytes()})
-    return _model_of(idf, cleaned)
-
-
-def _centroids_of(profile: dict) -> np.ndarray:
-    return np.frombuffer(profile["centroids"], np.float32).reshape(-1, FEATURES)
-
-
-def _model_of(idf: np.ndarray, profiles: list[dict]) -> LanguageModel:
-    centroids = [centroid for profile in profiles for centroid in _centroids_of(profile)]
-    languages = [profile["lang"] for profile in profiles for _ in _centroids_of(profile)]
-    usual = {profile["lang"]: (profile["lengths"], profile["cosines"]) for profile in profiles}
-    return LanguageModel(idf, np.array(centroids).T.copy(), languages, usual)
+def _vectors(packed: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(packed), np.float32).reshape(-1, FEATURES)

@@ -65,7 +65,10 @@ def embedding_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, counted by kind and by verdict."""
+    """Each document's secrets as ``kind:start:end``, counted by kind and by verdict.
+
+    Spans are listed by start, and equal starts in the order of the detectors.
+    """
     docs = read_corpus_table(spark, data_dir, "documents")
     kinds = F.array(*(F.lit(detector.kind) for detector in secrets.DETECTORS))
 
@@ -143,8 +146,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _documents(spark, data_dir)
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     model = language.fit_language_model(docs.where(~held_out))
-    judged = docs.select("doc_id", held_out.alias("held_out"), model.identify().alias("guess"))
-    return judged.select("doc_id", "held_out", "guess.*").withColumnRenamed("lang", "lang_pred")
+    judged = model.identify(docs.select("doc_id", held_out.alias("held_out"), "text"))
+    guesses = judged.select("row.doc_id", "row.held_out", "guess.*")
+    return guesses.withColumnRenamed("lang", "lang_pred")
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import zlib
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -26,7 +27,7 @@ def sample(numbers, words=lambda n: 2 + n % 60):
 
 def guesses(spark, model, texts):
     docs = documents(spark, list(enumerate(texts)))
-    return [guess for _, guess in sorted(docs.select("doc_id", model.identify()).collect())]
+    return [row.guess for row in model.identify(docs).orderBy("row.doc_id").collect()]
 
 
 @pytest.fixture(scope="module")
@@ -54,7 +55,7 @@ def test_each_script_of_a_language_gets_a_centroid(spark, model):
 def test_unknown_languages_and_texts_without_letters_are_rejected(spark, model):
     foreign = [text(prose(1, 80, "θε λω γυ ξι")), text(prose(2, 80, "xq zw jy vf qq"))]
     *far, null, empty, digits = guesses(spark, model, [*foreign, None, "", "12 + 3 → 15"])
-    assert all(guess.rejected and guess.lang in model.languages for guess in far)
+    assert all(guess.rejected and guess.lang in ("aa", "bb", "cc") for guess in far)
     assert null == empty == digits == ("und", 0.0, True)
 
 
@@ -77,6 +78,44 @@ def test_a_saved_model_gives_the_same_answers(spark, model, tmp_path):
         assert guesses(spark, loaded, texts) == guesses(spark, saved, texts)
 
 
+def dense_counts(content):
+    spelled, counts = f" {content} ".encode(), np.zeros(language.FEATURES)
+    for size in (2, 3, 4):
+        for start in range(len(spelled) - size + 1):
+            counts[int.from_bytes(spelled[start : start + size]) * 2654435761 % 2**32 >> 16] += 1
+    return counts
+
+
+@pytest.mark.parametrize("centroids_per_block", [256, 4])
+def test_scores_equal_a_dense_cosine_and_ties_go_to_the_first_name(spark, centroids_per_block):
+    # Each language has too few texts for a second centroid, and two have the very same texts.
+    rows = sample(range(40))
+    rows += [(key, content, "ba") for key, content, lang in rows if lang == "bb"]
+    counted = np.array([dense_counts(content) for _, content, _ in rows])
+    idf = 1 + np.log((1 + len(rows)) / (1 + (counted > 0).sum(axis=0)))
+
+    def unit(vector):
+        return vector / np.linalg.norm(vector)
+
+    def weighed(counts):
+        return unit((1 + np.log(counts.clip(1))) * idf * (counts > 0))
+
+    names, labels = ["aa", "ba", "bb", "cc"], np.array([lang for *_, lang in rows])
+    centroids = [unit(sum(map(weighed, counted[labels == name]))) for name in names]
+    docs, texts = documents(spark, rows, SCHEMA), [row[1] for row in sample(range(100, 140))]
+    model = language.fit_language_model(docs, centroids_per_block=centroids_per_block)
+    for content, guess in zip(texts, guesses(spark, model, texts), strict=True):
+        cosines = [weighed(dense_counts(content)) @ centroid for centroid in centroids]
+        assert guess[:2] == (names[np.argmax(cosines)], pytest.approx(max(cosines), abs=1e-5))
+
+
+def test_a_model_may_have_hundreds_of_labels(spark):
+    rows = [(n, text(prose(n, 40)), f"label{n}") for n in range(400)]
+    model = language.fit_language_model(documents(spark, rows, SCHEMA), centroids_per_language=1)
+    found = guesses(spark, model, [content for _, content, _ in rows])
+    assert model.blocks == 2 and [guess.lang for guess in found] == [lang for *_, lang in rows]
+
+
 def test_held_out_labels_are_never_learned(spark, as_tables):
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     docs = documents(spark, sample(range(100)), SCHEMA)
