@@ -1,32 +1,39 @@
 """Exact top-k inner-product search with vector-approximation files (Weber et al., 1998).
 
-Vectors are dealt into pages and queries into blocks, both of bounded size, and a task searches one
-page for one block. It scans the page's quantised cells for a bound on each score, then reads exact
-vectors in the order of their bounds until no unread one can reach the k-th result. With the negated
-score as distance, that is the order of lower bounds. Each task returns k rows per query, however
-many vectors tie.
+The file is written once. It holds a byte per dimension for each vector, its quantised cell, in
+pages of bounded size. A search scans only those pages, against blocks of queries, for a lower and
+an upper bound of each score. The k-th best lower bound over all pages is a query's *bar*. Exact
+vectors are then fetched for what reaches the bar, in the order of the upper bounds and in growing
+batches, until no unread vector can pass the k-th result. With the negated score as distance, that
+is the order of lower bounds.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from starweave.llm.batches import arrow_schema
 from starweave.llm.tables import store
 from starweave.plans.ranking import top_k
-from starweave.plans.skew import each_slice
+from starweave.plans.skew import each_slice, lookup
 
+_CELLS_PER_PAGE = 1 << 22
 _QUERIES_AT_ONCE = 128
-# Relative allowance for rounding, so that a bound never falls short of the score.
-_ROUNDING = 1e-12
+# Spark limits a window before the shuffle up to this many rows; a later batch takes all the rest.
+_LARGEST_BATCH = 1000
+# Relative allowance for rounding, so that the bounds always enclose the score.
+_ROUNDING = 1e-11
+_PAGE = "keys BINARY, ids BINARY, centers BINARY, cells BINARY, radii BINARY"
+_BOUNDS = "query BIGINT, key BIGINT, vec_id BIGINT, lower DOUBLE, upper DOUBLE"
 
 
 def top_inner_products(
@@ -36,50 +43,107 @@ def top_inner_products(
     id_col: str = "vec_id",
     vector_col: str = "embedding",
     skip_own_id: bool = True,
-    bits: int = 6,
+    bits: int = 8,
     page_size: int = 8192,
     block_size: int = 8192,
 ) -> DataFrame:
     """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of each query's k highest scores.
 
     Both frames have ``id_col`` and ``vector_col``; other columns are not read. Ties go to the
-    smaller id. Scores are 64-bit integers if both frames hold integers, and otherwise doubles. A
-    row takes no part if its id or vector is null or a component is null or not finite. Repeated
-    rows count once, different vectors of one query id share its k places, and a shorter vector
-    counts as padded with zeros. No queries or no vectors give no rows. ``bits`` per dimension and
-    the two sizes change the work, never the result.
+    smaller id. Scores are 64-bit integers if both frames hold integers, and otherwise doubles; a
+    needed score that overflows 64 bits stops the job with an error. A row takes no part if its id
+    or vector is null or a component is null or not finite. Repeated rows count once, different
+    vectors of one query id share its k places, and a shorter vector counts as padded with zeros.
+    No queries or no vectors give no rows. ``bits`` per dimension and the two sizes change the work,
+    never the result.
     """
     if k < 1 or not 1 <= bits <= 8:
         raise ValueError("k must be positive, and bits from 1 to 8")
     frames = queries, vectors
     kinds = (frame.select(vector_col).schema[0].dataType.elementType for frame in frames)
     number = "BIGINT" if all(isinstance(kind, IntegralType) for kind in kinds) else "DOUBLE"
-    queries, vectors = (store(_usable(frame, id_col, vector_col, number)) for frame in frames)
-    pages = F.lit(max(1, math.ceil(vectors.count() / page_size)))
-    blocks = F.lit(max(1, math.ceil(queries.count() / block_size)))
-    lot = F.xxhash64("id", "vector")
-    paged = vectors.withColumns({"page": F.pmod(lot, pages), "block": each_slice(blocks)})
-    asking = queries.withColumns({"page": each_slice(pages), "block": F.pmod(lot, blocks)})
-    schema = f"query_id BIGINT, vec_id BIGINT, score {number}"
-    target = arrow_schema(schema)
-
-    def search(page: pa.Table, block: pa.Table) -> pa.Table:
-        if not page.num_rows or not block.num_rows:
-            return target.empty_table()
-        width = max(pc.max(pc.list_value_length(each["vector"])).as_py() for each in (page, block))
-        file = ApproximationFile(page["id"].to_numpy(), _matrix(page["vector"], width), bits)
-        query_ids = block["id"].to_numpy()
-        own_ids = query_ids if skip_own_id else None
-        results = file.search(_matrix(block["vector"], width), k, own_ids)
-        ids, scores = zip(*results)
-        asked = np.repeat(query_ids, [len(each) for each in ids])
-        return pa.table([asked, np.concatenate(ids), np.concatenate(scores)], schema=target)
-
-    tasks = paged.groupBy("page", "block").cogroup(asking.groupBy("page", "block"))
-    best = top_k(tasks.applyInArrow(search, schema), ["query_id"], [F.desc("score"), "vec_id"], k)
+    queries, vectors = (_usable(frame, id_col, vector_col, number) for frame in frames)
+    # Equal vectors tie, so behind a query's own only the k with the smallest ids can be listed.
+    file = ApproximationFile.build(top_k(vectors, ["vector"], ["id"], k + 1), bits, page_size)
+    read = file.search(queries, k, skip_own_id, block_size)
+    best = top_k(read, ["query_id"], [F.desc("score"), "vec_id"], k)
     return best.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
 
 
+@dataclass(frozen=True)
+class ApproximationFile:
+    """The stored ``vectors`` as ``key, id, vector``, and their ``pages``.
+
+    A page divides each dimension into 2^bits quantiles. It has the ``centers`` of those, each
+    vector's ``cells``, and as ``radii`` how far each vector lies from the center of its cell.
+    """
+
+    vectors: DataFrame
+    pages: DataFrame
+
+    @classmethod
+    def build(cls, vectors: DataFrame, bits: int = 8, page_size: int = 8192) -> ApproximationFile:
+        """From distinct rows of ``id, vector`` with finite components."""
+        vectors, schema = _keyed(vectors), arrow_schema(_PAGE)
+
+        def paginate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in filter(len, batches):
+                rows = max(min(page_size, _CELLS_PER_PAGE // _width(batch["vector"])), 1)
+                for first in range(0, batch.num_rows, rows):
+                    arrays = _quantised(batch.slice(first, rows), bits)
+                    yield pa.record_batch([[array.tobytes()] for array in arrays], schema=schema)
+
+        return cls(vectors, store(vectors.mapInArrow(paginate, _PAGE)))
+
+    def search(
+        self, queries: DataFrame, k: int, skip_own_id: bool = True, block_size: int = 8192
+    ) -> DataFrame:
+        """``query_id, vec_id, score`` of every exact vector read, among them each query's top k."""
+        queries = _keyed(queries)
+        bounds = store(self._scan(queries, k, skip_own_id, block_size))
+        unread, read, batch_size = store(_reaching(bounds, bounds, "lower", k)), None, 2 * k
+        while True:
+            batch = unread
+            if batch_size <= _LARGEST_BATCH:
+                batch = top_k(unread, ["query"], [F.desc("upper"), "vec_id", "key"], batch_size)
+            scored = store(self._scored(batch, queries))
+            read, batch_size = scored if read is None else read.union(scored), 8 * batch_size
+            unread = unread.join(scored, ["query", "key"], "left_anti")
+            unread = store(_reaching(unread, read, "score", k))
+            if unread.isEmpty():
+                return read.select("query_id", "vec_id", "score")
+
+    def _scan(self, queries: DataFrame, k: int, skip_own_id: bool, block_size: int) -> DataFrame:
+        """The bounds of what could be among a query's best k on its own page."""
+        schema = arrow_schema(_BOUNDS)
+
+        def scan(pages: pa.Table, block: pa.Table) -> pa.Table:
+            scans = (_bounds(page, block, k, skip_own_id) for page in pages.to_pylist())
+            parts = (pa.record_batch(part, schema=schema) for each in scans for part in each)
+            return pa.Table.from_batches(parts, schema)
+
+        lots = F.lit(max(1, self.pages.count()))
+        blocks = F.lit(max(1, math.ceil(queries.count() / block_size)))
+        paged = {"lot": F.pmod(F.xxhash64("keys"), lots), "block": each_slice(blocks)}
+        asking = {"lot": each_slice(lots), "block": F.pmod(F.xxhash64("key"), blocks)}
+        by_page = self.pages.withColumns(paged).groupBy("lot", "block")
+        by_block = queries.withColumns(asking).groupBy("lot", "block")
+        return by_page.cogroup(by_block).applyInArrow(scan, _BOUNDS)
+
+    def _scored(self, pairs: DataFrame, queries: DataFrame) -> DataFrame:
+        number = queries.schema["vector"].dataType.elementType
+        fetched = lookup(pairs, self.vectors.drop("id"), "key")
+        both = lookup(fetched, queries.toDF("query", "query_id", "asked"), "query")
+
+        def product(one: Column, other: Column) -> Column:
+            return F.try_multiply(F.zeroifnull(one), F.zeroifnull(other))
+
+        products = F.zip_with("asked", "vector", product)
+        total = F.aggregate(products, F.lit(0).cast(number), lambda x, y: F.try_add(x, y))
+        score = F.coalesce(total, F.raise_error("an inner product overflows 64 bits"))
+        return both.select("query", "query_id", "key", "vec_id", score.alias("score"))
+
+
 def _usable(frame: DataFrame, id_col: str, vector_col: str, number: str) -> DataFrame:
     rows = frame.select(
         F.col(id_col).cast("long").alias("id"),
@@ -89,58 +153,62 @@ def _usable(frame: DataFrame, id_col: str, vector_col: str, number: str) -> Data
     return rows.where(F.col("id").isNotNull() & finite).distinct()
 
 
-def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
-    values = pc.list_flatten(vectors).to_numpy()
-    matrix = np.zeros((len(vectors), width), values.dtype)
-    matrix[np.arange(width) < pc.list_value_length(vectors).to_numpy()[:, None]] = values
-    return matrix
+def _keyed(rows: DataFrame) -> DataFrame:
+    return store(rows.select(F.monotonically_increasing_id().alias("key"), "id", "vector"))
 
 
-class ApproximationFile:
-    """A page of vectors with the cell of each: in every dimension, one of 2^bits equal quantiles.
+def _reaching(candidates: DataFrame, known: DataFrame, score: str, k: int) -> DataFrame:
+    """The candidates whose upper bound does not rank behind the k-th of the ``known`` scores."""
+    last = top_k(known, ["query"], [F.desc(score), "vec_id"], k).where(F.col("place") == k)
+    bars = last.select("query", score, "vec_id").toDF("query", "bar", "bar_id")
+    reaches = "bar IS NULL OR upper > bar OR (upper = bar AND vec_id <= bar_id)"
+    return lookup(candidates, bars, "query", "left").where(reaches).select(candidates.columns)
 
-    ``reads`` counts the exact vectors that searches have had to read.
-    """
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, bits: int) -> None:
-        self._ids, self._vectors, self.reads = ids, vectors, 0
-        quantiles = np.linspace(0, len(ids) - 1, 2**bits + 1).astype(np.intp)
-        self._marks = np.sort(vectors, axis=0)[quantiles]
-        self._cells = np.empty(vectors.shape, np.uint8)
-        for dimension, marks in enumerate(self._marks[1:-1].T):
-            self._cells[:, dimension] = np.searchsorted(marks, vectors[:, dimension])
+def _width(vectors: pa.Array | pa.ChunkedArray) -> int:
+    return pc.max(pc.list_value_length(vectors)).as_py() or 1
 
-    def search(
-        self, queries: np.ndarray, k: int, own_ids: np.ndarray | None = None
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Ids and scores of the k best vectors for each query, leaving out its own id."""
-        for number, (query, bounds) in enumerate(zip(queries, self._upper_bounds(queries))):
-            others = np.ones(len(bounds), bool) if own_ids is None else self._ids != own_ids[number]
-            yield self._refine(query, bounds, np.flatnonzero(others), k)
-
-    def _upper_bounds(self, queries: np.ndarray) -> Iterator[np.ndarray]:
-        """For each query, the highest score that any point in each vector's cell could have."""
-        marks, dimensions = self._marks.astype(float), np.arange(self._cells.shape[1])
-        corners = np.hstack([marks[1:][self._cells, dimensions], marks[self._cells, dimensions]])
-        largest = np.abs(marks).max(axis=0)
-        for first in range(0, len(queries), _QUERIES_AT_ONCE):
-            some = queries[first : first + _QUERIES_AT_ONCE].astype(float)
-            rounding = _ROUNDING * np.abs(some) @ largest
-            signed_parts = np.hstack([some.clip(min=0), some.clip(max=0)])
-            yield from signed_parts @ corners.T + rounding[:, None]
-
-    def _refine(
-        self, query: np.ndarray, bounds: np.ndarray, unread: np.ndarray, k: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Read the vectors of the highest bounds, twice as many each time, until k are certain."""
-        ids, scores, wanted = self._ids[:0], self._vectors[:0] @ query, 2 * k
-        while len(unread):
-            by_bound = unread[np.argpartition(-bounds[unread], min(wanted, len(unread)) - 1)]
-            read, unread = by_bound[:wanted], by_bound[wanted:]
-            self.reads += len(read)
-            ids = np.concatenate([ids, self._ids[read]])
-            scores = np.concatenate([scores, self._vectors[read] @ query])
-            best = np.lexsort((ids, -scores))[:k]
-            ids, scores, wanted = ids[best], scores[best], 2 * wanted
-            unread = unread[bounds[unread] >= scores[-1]]
-        return ids, scores
+
+def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """The vectors as rows of doubles, cut or padded with zeros to ``width``."""
+    vectors, matrix = pc.list_slice(vectors, 0, width), np.zeros((len(vectors), width))
+    is_given = np.arange(width) < pc.list_value_length(vectors).to_numpy()[:, None]
+    matrix[is_given] = pc.list_flatten(vectors).to_numpy()
+    return matrix
+
+
+def _quantised(page: pa.RecordBatch, bits: int) -> list[np.ndarray]:
+    vectors = _matrix(page["vector"], _width(page["vector"]))
+    marks = np.sort(vectors, axis=0)[np.linspace(0, len(vectors) - 1, 2**bits + 1).astype(np.intp)]
+    cells = np.empty(vectors.shape, np.uint8)
+    for dimension, inner in enumerate(marks[1:-1].T):
+        cells[:, dimension] = np.searchsorted(inner, vectors[:, dimension])
+    centers = marks[:-1] / 2 + marks[1:] / 2
+    radii = np.linalg.norm(vectors - np.take_along_axis(centers, cells, axis=0), axis=1)
+    return [page["key"].to_numpy(), page["id"].to_numpy(), centers, cells, radii]
+
+
+def _bounds(page: dict, block: pa.Table, k: int, skip_own_id: bool) -> Iterator[list[np.ndarray]]:
+    """A score lies within the query's length times the radius of that of the cell's center."""
+    keys, ids = (np.frombuffer(page[name], np.int64) for name in ("keys", "ids"))
+    by_id = np.argsort(ids, kind="stable")
+    cells = np.frombuffer(page["cells"], np.uint8).reshape(len(ids), -1)[by_id]
+    centers = np.frombuffer(page["centers"]).reshape(-1, cells.shape[1])
+    points, radii = np.take_along_axis(centers, cells, 0), np.frombuffer(page["radii"])[by_id]
+    radii += _ROUNDING * (radii + np.linalg.norm(points, axis=1))
+    keys, ids, last = keys[by_id], ids[by_id], max(len(ids) - k, 0)
+    for some in filter(len, block.to_batches(_QUERIES_AT_ONCE)):
+        asked = _matrix(some["vector"], cells.shape[1])
+        middle, doubt = asked @ points.T, np.outer(np.linalg.norm(asked, axis=1), radii)
+        # Where doubles overflow, nothing is known.
+        lower, upper = np.fmax(middle - doubt, -np.inf), np.fmin(middle + doubt, np.inf)
+        is_own = (some["id"].to_numpy()[:, None] == ids) & skip_own_id
+        lower[is_own] = -np.inf
+        bars = np.partition(lower, last, axis=1)[:, last, None]
+        row, place = np.nonzero((upper >= bars) & ~is_own)
+        # What can at best tie with the bar needs fewer than k certain rivals of smaller id.
+        certain = lower[row, place] >= bars[row, 0]
+        rivals = np.cumsum(certain) - certain
+        kept = (upper[row, place] > bars[row, 0]) | (rivals - rivals[row.searchsorted(row)] < k)
+        row, place = row[kept], place[kept]
+        yield [some["key"].take(row), keys[place], ids[place], lower[row, place], upper[row, place]]

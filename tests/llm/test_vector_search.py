@@ -8,7 +8,7 @@ import pytest
 from starweave.llm import queries
 from starweave.llm.vector_search import ApproximationFile, top_inner_products
 from tests.llm.corpus import documents, ordered, tuples
-from tests.support import on_tables, table_records
+from tests.support import frame, on_tables, table_records
 
 
 def brute_force(asking, vectors, k):
@@ -44,13 +44,26 @@ def test_results_equal_brute_force_whatever_the_layout(spark, bits, page_size, b
     assert tuples(found) == brute_force([row for row in vectors if row[0] % 5 < 2], vectors, 4)
 
 
-def test_the_bounds_spare_most_exact_vectors():
+def test_the_cells_are_small_and_spare_most_exact_vectors(spark):
     vectors = np.random.default_rng(8).normal(size=(5000, 32))
-    file = ApproximationFile(np.arange(5000), vectors, bits=6)
-    for query, (ids, scores) in zip(vectors[:50], file.search(vectors[:50], 5), strict=True):
-        assert ids.tolist() == np.argsort(-vectors @ query)[:5].tolist()
-        assert scores == pytest.approx(vectors[ids] @ query)
-    assert file.reads < 0.02 * 50 * 5000
+    vectors[0] = 0
+    table = frame(spark, "id BIGINT, vector ARRAY<DOUBLE>", list(enumerate(vectors)))
+    file = ApproximationFile.build(table, bits=6, page_size=1000)
+    assert sum(len(page.cells) for page in file.pages.collect()) == vectors.size
+    read = file.search(table.where("id < 50"), 5, skip_own_id=False).collect()
+    for query in range(50):
+        best = sorted((-row.score, row.vec_id) for row in read if row.query_id == query)[:5]
+        scores, ids = zip(*best)
+        assert list(ids) == np.argsort(-vectors @ vectors[query], kind="stable")[:5].tolist()
+        assert scores == pytest.approx(-vectors[list(ids)] @ vectors[query])
+    assert len(read) < 0.02 * 50 * 5000
+
+
+def test_a_score_beyond_64_bits_is_an_error(spark, as_tables):
+    rows = [(0, [2e7]), (1, [1e7]), (2, [-1e7])]
+    table = documents(spark, rows, "vec_id BIGINT, embedding ARRAY<FLOAT>")
+    with pytest.raises(Exception, match="overflows 64 bits"):
+        queries.embedding_neighbors(spark, as_tables(embeddings=table))
 
 
 def test_unusable_embeddings_take_no_part_and_short_lists_stay_short(spark, as_tables):
