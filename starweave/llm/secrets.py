@@ -164,7 +164,10 @@ def _looks_random(value: Column) -> Column:
 def with_secrets(
     docs: DataFrame, secrets: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """Each row of ``docs`` as the struct ``row``, beside its ``spans`` in order of their start."""
+    """Each row of ``docs`` as the struct ``row``, beside its ``spans``.
+
+    Those are in order of their start, then of their end, then of the name of their kind.
+    """
     span = F.struct("start", "end", "kind", "base", "verdict")
     spans = secrets.groupBy("key").agg(F.sort_array(F.collect_list(span)).alias("spans"))
     rows = docs.select(F.struct("*").alias("row"), text_key(id_col, text_col).alias("key"))

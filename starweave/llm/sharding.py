@@ -77,12 +77,18 @@ def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id") -> DataFram
 
 
 def rows_to_move(rows: DataFrame, shards: int, grown: int, key: str = "doc_id") -> DataFrame:
-    """The rows that appended shards take over, with their old ``shard`` and ``grown_shard``."""
+    """The rows that appended shards take over, with their old ``shard`` and ``grown_shard``.
+
+    Columns of those two names are replaced.
+    """
     placed = rows.withColumns({"shard": shard_of(key, shards), "grown_shard": shard_of(key, grown)})
     return placed.where(F.col("shard") != F.col("grown_shard"))
 
 
 def write_shards(rows: DataFrame, path: str, shards: int, key: str = "doc_id") -> None:
-    """Write a new Parquet table with one folder for each shard. Large shards get many files."""
+    """Write a new Parquet table with one folder for each shard. Large shards get many files.
+
+    A column ``shard`` that the rows already have is replaced.
+    """
     sharded = rows.withColumn("shard", shard_of(key, shards))
     sharded.hint("rebalance", "shard").write.partitionBy("shard").parquet(path)

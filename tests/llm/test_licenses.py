@@ -1,12 +1,15 @@
 """Licence detection against a plain phrase search."""
 
+import math
 import random
 import re
+from collections import Counter
+from itertools import accumulate, compress, product
 
 import pytest
 
 from starweave.llm import licenses, queries
-from starweave.llm.license_templates import Template
+from starweave.llm.license_templates import TEMPLATES, Template
 from tests.llm.corpus import documents, tuples
 
 PHRASES = {
@@ -75,3 +78,39 @@ def test_every_row_is_answered_whatever_its_id(spark):
     assert tuples(licenses.scan_licenses(docs), "doc_id", "n_words") == expected
     with pytest.raises(ValueError, match="key phrases"):
         licenses.scan_licenses(docs, [Template("own", "nothing is mandatory")])
+
+
+def test_all_labels_and_scores_equal_trying_every_place_on_a_random_corpus(spark):
+    def words_of(text):
+        return re.findall("[a-z0-9]+", text.lower())
+
+    rng, docs = random.Random(4), []
+    for template in TEMPLATES * 5:
+        edits = (rng.choice([[word]] * 25 + [[], ["x", word]]) for word in words_of(template.text))
+        docs.append(["x"] * rng.randrange(3) + sum(edits, []))
+    df = Counter(word for words in docs for word in set(words))
+
+    expected = {}
+    for template, (doc_id, words) in product(TEMPLATES, enumerate(docs)):
+        wording, parts = words_of(template.text), re.split("[{}]", template.text)
+        ends = list(accumulate(len(words_of(part)) for part in parts))
+        phrases = [range(start, end) for start, end in zip(ends[::2], ends[1::2])]
+        weights = [1 + math.log((1 + len(docs)) / (1 + df[word])) for word in wording]
+        at, drifts = dict(enumerate(words)), range(-4, 5)
+
+        def stands(places, origin, at=at, wording=wording):
+            return all(at.get(origin + place) == wording[place] for place in places)
+
+        for start in range(len(words)):
+            origin = start - phrases[0][0]
+            later = (any(stands(phrase, origin + d) for d in drifts) for phrase in phrases[1:])
+            if stands(phrases[0], origin) and all(later):
+                near = (any(stands([n], origin + d) for d in drifts) for n in range(len(wording)))
+                if (score := sum(compress(weights, near)) / sum(weights)) >= 0.6:
+                    expected.setdefault(doc_id, []).append((start, template.label, round(score, 9)))
+
+    scanned = licenses.scan_licenses(documents(spark, list(enumerate(map(" ".join, docs)))))
+    for row in scanned.collect():
+        found = [(match.start, match.label, round(match.score, 9)) for match in row.matches]
+        assert sorted(found) == sorted(expected.get(row.doc_id, []))
+    assert len(docs) / 2 < len(expected) < len(docs)

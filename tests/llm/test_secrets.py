@@ -75,3 +75,24 @@ def test_redaction_follows_each_text_under_odd_ids(spark):
     assert redacted.columns == docs.columns
     expected = [(key, text, "key") for key, _, text in cases]
     assert tuples(redacted, "doc_id", "text", "key") == ordered(expected)
+
+
+def test_verdicts_equal_counting_owners_on_a_random_corpus(spark):
+    rng = random.Random(3)
+    # Made-up values: some look random, and the others are stand-ins of three kinds.
+    random_looking = [f"q{rng.getrandbits(60):x}Z" for _ in range(40)]
+    values = random_looking + [f"{stem}{n}" for n in range(5) for stem in ("changeMe", "1a1a1a1a")]
+    values += [f"plain_name_{letter}" for letter in "abcde"]
+    sources = [None, *(f"owner{n // 3}/repository{n % 3}" for n in range(15))]
+    held = [(n, rng.choice(values), rng.choice(sources)) for n in range(160)]
+    expected = []
+    for doc_id, value, _ in held:
+        repositories = {source or "" for _, other, source in held if other == value}
+        owners = {repository.partition("/")[0] for repository in repositories}
+        private = "live" if value in random_looking else "placeholder"
+        verdict = "example" if len(owners) >= 3 else private
+        expected.append((doc_id, len(repositories), len(owners), verdict))
+    rows = [(doc_id, f"token = {value}", source) for doc_id, value, source in held]
+    found = secrets.find_secrets(documents(spark, rows + rows[:30], SCHEMA))
+    assert tuples(found, "doc_id", "n_repositories", "n_owners", "verdict") == ordered(expected)
+    assert {verdict for *_, verdict in expected} == {"example", "live", "placeholder"}

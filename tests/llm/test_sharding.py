@@ -62,6 +62,9 @@ def test_the_manifest_measures_whole_texts_without_python(spark, as_tables):
 
 def test_written_shards_hold_the_assigned_rows(spark, tmp_path):
     docs = documents(spark, [(key, f"text {key}") for key in range(50)])
-    sharding.write_shards(docs, f"{tmp_path}/shards", 3)
+    sharding.write_shards(docs.withColumn("shard", F.lit("old")), f"{tmp_path}/shards", 3)
     written, columns = spark.read.parquet(f"{tmp_path}/shards"), ("doc_id", "text", "shard")
     assert tuples(written, *columns) == tuples(sharding.assign_shards(docs, 3), *columns)
+    stale = written.withColumn("grown_shard", F.lit("old"))
+    moves = (sharding.rows_to_move(each, 4, 6) for each in (stale, docs))
+    assert len({repr(tuples(each, *columns, "grown_shard")) for each in moves}) == 1
