@@ -52,10 +52,14 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace every secret but the widely copied examples by a marker, and recount ``n_chars``.
 
-    All rows stay, whatever their id, and a null text stays null. Null sources are one owner.
+    All rows stay, whatever their id, and a null text stays null. Null sources are one owner, as are
+    all rows of a table without ``source``. A table without ``n_chars`` does not get that column.
     """
-    private = secrets.find_secrets(docs).where(F.col("verdict") != "example")
+    owned = docs if "source" in docs.columns else docs.withColumn("source", F.lit(""))
+    private = secrets.find_secrets(owned).where(F.col("verdict") != "example")
     redacted = secrets.redact_secrets(docs, private)
+    if "n_chars" not in docs.columns:
+        return redacted
     return redacted.withColumn("n_chars", F.length("text").cast("long"))
 
 
