@@ -44,6 +44,13 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, as_tables):
     assert {row.doc_id for row in pack(spark, docs, folder).collect()} == left
 
 
+def test_secrets_are_redacted_in_a_table_of_ids_and_texts_alone(spark):
+    # The password is made up for the test.
+    docs = documents(spark, [(1, "password = k8Vx2mQ9zt")])
+    redacted = corpus_pipeline.redact_secrets(spark, docs, "")
+    assert redacted.dtypes == docs.dtypes and redacted.first().text == "password = <SECRET>"
+
+
 @pytest.fixture(scope="module")
 def empty_corpus_dir(small_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty_corpus")
