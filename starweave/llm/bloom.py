@@ -36,7 +36,7 @@ class BloomFilter:
                     np.bitwise_or.at(words, *_place(batch[0].to_numpy(), probe, size))
             yield pa.record_batch({"word": np.flatnonzero(words), "bits": words[words != 0]})
 
-        parts = hashes.mapInArrow(set_bits, "word BIGINT, bits BIGINT")
+        parts = hashes.toDF("hash").mapInArrow(set_bits, "word BIGINT, bits BIGINT")
         places, bits = parts.groupBy("word").agg(F.bit_or("bits")).toArrow().columns
         words = np.zeros(size, np.int64)
         words[places.to_numpy()] = bits.to_numpy()

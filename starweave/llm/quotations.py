@@ -1,25 +1,25 @@
 """Conversations rebuilt from messages that quote each other, as in mail and forums.
 
 Each message is parsed into blocks by quote level (``>``, ``> >`` and so on), and each block into
-sentences, which are hashed without case, punctuation and line breaks. Joining quoted sentences to
-the messages that wrote them shows which message is being answered, also if the quote was
-shortened or wrapped anew. The quotes themselves are then left out, and each reply is placed behind
-what it answers.
+hashed passages (see ``quote_parsing``). Joining quoted passages to the messages that wrote them
+shows which message is being answered, also if the quote was shortened or wrapped anew. Quotes whose
+original is in the conversation are then left out, and each reply is placed behind what it answers.
+
+Ordering and linking work on keys and hashes. The texts are joined to the result once, at the end.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
-from itertools import groupby, islice
-from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starweave.llm.batches import columns_of, map_texts
+from starweave.llm.batches import map_texts
+from starweave.llm.bloom import BloomFilter
+from starweave.llm.quote_parsing import MAY_QUOTE, parse_message, strip_quotes
 from starweave.llm.reply_order import NO_PARENT, depth_first_positions
 from starweave.llm.tables import store, text_or_empty
 from starweave.plans.ranking import number_rows
@@ -28,55 +28,56 @@ from starweave.plans.skew import SLICE_SIZE, fan_out, lookup
 CHAT_TEMPLATE = "<|im_start|>%s\n%s<|im_end|>\n"
 UNKNOWN_ROLE = "unknown"
 
-_MARKERS = re.compile(r" {0,3}>[> \t]*")
-_ATTRIBUTION = re.compile(r"\b(wrote|writes|said|schrieb|a écrit|escribió) ?:\s*$")
-_SENTENCE_END = re.compile(r"[.!?。](?:\s|$)|\n\n")
-_WORD = re.compile(r"\w+")
-_PARSED = (
-    "conv_id BIGINT, turn BIGINT, role STRING, text_hash BIGINT, text STRING, "
-    "passages ARRAY<STRUCT<level: INT, hash: BIGINT, size: INT>>"
-)
-_MESSAGE, _SENTENCE, _KIND = ["thread", "number"], ["thread", "hash"], ["thread", "kind"]
-# A sentence with more writers in its thread is stock. This divides the work and changes no result.
+_TEMPLATE_MARKER = re.compile(r"<[^<>%\s]+>|\[[^][%\s]+]")
+_MESSAGE, _PASSAGE, _KIND = ["thread", "number"], ["thread", "hash"], ["thread", "kind"]
+# A passage with more writers in its thread is stock. This divides the work and changes no result.
 _STOCK_WRITERS = 16
 
 
-def link_replies(
-    messages: DataFrame, follow_previous: bool = True, max_in_task: int = 10_000
-) -> DataFrame:
-    """One row for each message, with its own ``text`` only and its ``position`` in reply order.
+def link_replies(messages: DataFrame, follow_previous: bool = True) -> DataFrame:
+    """One row for each message, with its own ``text`` and its ``position`` in reply order.
 
     ``messages`` has ``conv_id``, ``turn``, ``role`` and ``text``; other columns are not read. A
     conversation's messages get a ``number`` from 0 by turn. ``parent`` is the number of the
     earlier message quoted at the shallowest level; of several, the one quoted at most length, then
     the latest. ``quotes_parent`` tells that there was one. Any other message answers the previous
     one, or starts a new tree without ``follow_previous``. ``quote_depth`` is its deepest level.
+    A quote is removed only if earlier messages hold all its words, so no text is lost.
 
     Repeated rows count once. Null turns come last, and equal turns are ordered by role and a hash
     of the text. A null text is empty, a null role stays null, and messages without ``conv_id``
     form one conversation. Texts and conversations may have any length; no rows give no rows.
-    A conversation of up to ``max_in_task`` sentences is linked as one array. Larger ones are linked
-    by joins, with the same result.
     """
-    parsed = store(_parse(messages).withColumn("message", F.monotonically_increasing_id()))
-    keys = parsed.select(
-        "message",
-        F.struct("conv_id").alias("thread"),
+    text = F.make_valid_utf8(text_or_empty("text"))
+    key = F.struct(
+        F.struct(F.col("conv_id").cast("long").alias("id")).alias("thread"),
         F.col("turn").isNull().alias("undated"),
-        *("turn", "role", "text_hash"),
+        F.col("turn").cast("long").alias("turn"),
+        F.col("role").cast("string").alias("role"),
+        F.xxhash64(text).alias("text_hash"),
     )
-    numbered = number_rows(keys, ["undated", "turn", "role", "text_hash"], ["thread"], "number")
-    numbers = store(numbered.select("message", "thread", "number"))
-
-    otherwise = F.col("number") - 1 if follow_previous else F.lit(NO_PARENT)
-    linked = numbers.join(_quoted_messages(parsed, numbers, max_in_task), _MESSAGE, "left")
-    replies = store(linked.withColumn("parent", F.coalesce("quoted", otherwise)))
-    ordered = replies.join(depth_first_positions(replies), ["thread", "number"])
-    return parsed.join(ordered, "message").select(
-        *("conv_id", "position", "number", "turn", "role", "text"),
+    rows = messages.select(key.alias("key"), text.alias("text"))
+    may_quote = F.bool_or(F.col("text").contains(">") & F.col("text").rlike(MAY_QUOTE))
+    keys = store(rows.groupBy("key").agg(F.count("*").alias("copies"), may_quote.alias("quoting")))
+    numbers = store(number_rows(keys.select("*", "key.thread"), ["key"], ["thread"], "number"))
+    has_quotes, has_copies = keys.agg(F.bool_or("quoting"), F.max("copies") > 1).first()
+
+    otherwise = F.col("number") - 1 if follow_previous else F.lit(NO_PARENT).cast("long")
+    if has_quotes:
+        linked = _linked(numbers, _passages(rows, numbers), otherwise)
+    else:
+        plain = {"parent": otherwise, "quotes_parent": F.lit(False), "quote_depth": F.lit(0)}
+        linked = numbers.withColumns({"position": F.col("number"), **plain})
+    texts = lookup(rows, linked.where("copies = 1"), "key")
+    if has_copies:
+        texts = texts.union(lookup(rows, linked.where("copies > 1"), "key").distinct())
+    if has_quotes:
+        texts = texts.withColumn("text", _without_quotes("text", "known"))
+    return texts.select(
+        F.col("thread.id").alias("conv_id"),
+        *("position", "number", "key.turn", "key.role", "text"),
         F.nullif("parent", F.lit(NO_PARENT)).alias("parent"),
-        F.col("quoted").isNotNull().alias("quotes_parent"),
-        F.coalesce(F.array_max("passages.level"), F.lit(0)).alias("quote_depth"),
+        *("quotes_parent", "quote_depth"),
     )
 
 
@@ -85,9 +86,16 @@ def format_conversations(
 ) -> DataFrame:
     """The result of :func:`link_replies` as training ``text``, in parts of bounded length.
 
-    ``template`` takes role and text. ``turns`` and ``parents`` list a part's messages in order.
+    ``template`` takes role and text. Its markers, in angle or square brackets, get a backslash
+    behind their first character wherever a message holds them, and a role is kept on one line, so
+    no message can open a turn of its own. A null role is ``unknown``. ``turns`` and ``parents``
+    list a part's messages in order, nulls included. No rows give no rows.
     """
-    rendered = F.format_string(template, F.coalesce("role", F.lit(UNKNOWN_ROLE)), "text")
+    fields = F.translate(F.coalesce("role", F.lit(UNKNOWN_ROLE)), "\r\n", "  "), F.col("text")
+    for marker in dict.fromkeys(_TEMPLATE_MARKER.findall(template)):
+        escaped = f"{marker[0]}\\{marker[1:]}"
+        fields = [F.replace(field, F.lit(marker), F.lit(escaped)) for field in fields]
+    rendered = F.format_string(template, *fields)
     message = F.struct("position", "turn", "parent", rendered.alias("rendered"))
     parts = linked.groupBy("conv_id", F.floor(F.col("position") / messages_per_part).alias("part"))
     return parts.agg(
@@ -102,65 +110,80 @@ def format_conversations(
     )
 
 
-def _quoted_messages(parsed: DataFrame, numbers: DataFrame, max_in_task: int) -> DataFrame:
-    """For each message that quotes earlier ones, the one that it answers.
+def _passages(rows: DataFrame, numbers: DataFrame) -> DataFrame:
+    """``thread, number, level, hash, size`` of all quoted passages and of their possible originals.
 
-    A message scores the size of all quoted sentences that it wrote, whoever wrote them before.
+    Bloom filters of the quoting threads and of what they quote spare most own text its parsing, and
+    nearly all of it a shuffle.
     """
-    threads = parsed.groupBy(F.struct("conv_id").alias("thread"))
-    sizes = threads.agg(F.sum(F.size("passages")).alias("sentences"))
-    large = store(sizes.where(F.col("sentences") > max_in_task))
-    messages = parsed.join(numbers, "message").select(*_MESSAGE, "passages")
-    if large.isEmpty():
-        return _link_arrays(messages)
-    small = _link_arrays(lookup(messages, large, "thread", "left_anti"))
-    others = lookup(messages, large, "thread", "left_semi")
-    return small.unionByName(_link_joins(others.select(*_MESSAGE, F.inline("passages"))))
-
-
-def _link_arrays(messages: DataFrame) -> DataFrame:
-    @F.arrow_udf("ARRAY<BIGINT>")
-    def sources(threads: pa.Array) -> pa.Array:
-        return pa.array((_sources(thread.values) for thread in threads), pa.list_(pa.int64()))
-
-    passages = F.sort_array(F.collect_list(F.struct("number", "passages")))["passages"]
-    threads = messages.groupBy("thread").agg(passages.alias("passages"))
-    return threads.select("thread", F.posexplode(sources("passages")).alias("number", "quoted"))
-
-
-def _sources(messages: pa.ListArray) -> list[int | None]:
-    """For each message of a thread, given as its sentences, the one that it quotes."""
-    sentences = zip(*(field.to_numpy().tolist() for field in messages.flatten().flatten()))
-    writers: dict[int, set[int]] = {}
-    sources = []
-    for number, length in enumerate(messages.value_lengths().to_pylist()):
-        scores: Counter[tuple[int, int]] = Counter()
-        for level, sentence, size in islice(sentences, length):
-            if level == 0:
-                writers.setdefault(sentence, set()).add(number)
-            else:
-                for source in writers.get(sentence, set()) - {number}:
-                    scores[level, source] += size
-        merits = [(-level, size, source) for (level, source), size in scores.items()]
-        sources.append(max(merits)[2] if merits else None)
-    return sources
-
-
-def _link_joins(passages: DataFrame) -> DataFrame:
-    """Link threads that are too large for one task.
-
-    Stock sentences, which have many writers, are not paired with each of them: they are added to
-    the scores of those who wrote a rarer part of the quote, and their other writers are sought only
-    if stock sentences alone could reach the best of these scores.
+    quotes = store(_parsed(rows.where(F.col("text").rlike(MAY_QUOTE))))
+    lot = F.xxhash64("key.thread")
+    filters = (BloomFilter.of(store(quotes.select(each).distinct())) for each in (lot, "hash"))
+    passages = quotes.union(_parsed(rows.withColumn("lot", lot), *filters)).distinct()
+    return store(lookup(passages, numbers, "key").select(*_MESSAGE, "level", "hash", "size"))
+
+
+def _parsed(
+    rows: DataFrame, lots: BloomFilter | None = None, quoted: BloomFilter | None = None
+) -> DataFrame:
+    """The quoted passages of the messages; with both filters, their own passages that pass."""
+
+    def parse(part: pa.RecordBatch) -> tuple:
+        if lots:
+            part = part.take(lots.find(part["lot"].to_numpy()))
+        found = [
+            (row, place, level, *passage)
+            for row, text in enumerate(part["text"].to_pylist())
+            for place, (level, *passage) in enumerate(parse_message(text))
+            if (level == 0) == bool(quoted)
+        ]
+        table = np.array(found, np.int64).reshape(-1, 5)
+        row, *columns = (table[quoted.find(table[:, 3])] if quoted else table).T
+        return part["key"].take(row), *columns
+
+    key = rows.schema["key"].dataType.simpleString()
+    return map_texts(rows, parse, f"key {key}, place INT, level INT, hash BIGINT, size INT")
+
+
+def _linked(numbers: DataFrame, passages: DataFrame, otherwise: Column) -> DataFrame:
+    """Add each message's ``parent`` and ``position``, and the ``known`` passages of its quotes."""
+    written, traced = _written_and_traced(passages)
+    depths = passages.groupBy(*_MESSAGE).agg(F.max("level").alias("quote_depth"))
+    known = traced.groupBy(*_MESSAGE).agg(F.collect_set("hash").alias("known"))
+    for table in (_quoted_messages(written, traced), depths, known):
+        numbers = numbers.join(table, _MESSAGE, "left")
+    parent = {"parent": F.coalesce("quoted", otherwise), "quotes_parent": F.isnotnull("quoted")}
+    replies = store(numbers.withColumns(parent).fillna({"quote_depth": 0}))
+    return store(replies.join(depth_first_positions(replies), _MESSAGE))
+
+
+def _without_quotes(text: str, known: str) -> Column:
+    @F.arrow_udf("STRING")
+    def strip(texts: pa.Array, hashes: pa.Array) -> pa.Array:
+        both = zip(texts.to_pylist(), hashes.to_pylist())
+        return pa.array([text and strip_quotes(text, set(own)) for text, own in both], pa.string())
+
+    return F.coalesce(strip(F.when(F.isnotnull(known), F.col(text)), known), text)
+
+
+def _quoted_messages(written: DataFrame, traced: DataFrame) -> DataFrame:
+    """For each message that quotes earlier ones, the one that it answers.
+
+    A message scores the size of all quoted passages that it wrote, whoever wrote them before. Stock
+    passages, which have many writers, are not paired with each of them: they are added to the
+    scores of those who wrote a rarer part of the quote, and their other writers are sought only if
+    stock passages alone could reach the best of these scores.
     """
-    written, quotes = _written_and_quoted(passages)
+    shallowest = F.min("level").over(Window.partitionBy(*_MESSAGE))
+    quotes = traced.withColumn("shallowest", shallowest).where("level = shallowest")
+    quotes = store(quotes.select(*_MESSAGE, "hash", "size", "stock"))
     stock_written, stock_quotes = written.where("stock").drop("stock"), quotes.where("stock")
     rare_written = written.where("NOT stock").drop("stock")
     rare = _scores(
-        lookup(quotes.where("NOT stock"), rare_written, _SENTENCE).where("source < number")
+        lookup(quotes.where("NOT stock"), rare_written, _PASSAGE).where("source < number")
     )
     asked = rare.drop("size").join(stock_quotes, _MESSAGE)
-    added = lookup(asked, stock_written, [*_SENTENCE, "source"]).select(*rare.columns)
+    added = lookup(asked, stock_written, [*_PASSAGE, "source"]).select(*rare.columns)
     leaders = store(_best(_scores(rare.union(added))))
 
     reach = stock_quotes.groupBy(*_MESSAGE).agg(F.sum("size").alias("reach"))
@@ -171,29 +194,20 @@ def _link_joins(passages: DataFrame) -> DataFrame:
     return leaders.select(*_MESSAGE, F.col("source").alias("quoted"))
 
 
-def _written_and_quoted(passages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each sentence with each ``source`` that wrote it, and the quoted sentences that count.
-
-    Those are the ones with an earlier writer, at the shallowest level where a message has any.
-    """
-    own = passages.where("level = 0").select(*_SENTENCE, F.col("number").alias("source"))
+def _written_and_traced(passages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each passage with each ``source`` that wrote it, and the quotes with an earlier writer."""
+    own = passages.where("level = 0").select(*_PASSAGE, F.col("number").alias("source"))
     own = store(own.distinct())
-    usage = own.groupBy(*_SENTENCE).agg(
+    usage = own.groupBy(*_PASSAGE).agg(
         F.min("source").alias("first"), (F.count("*") > _STOCK_WRITERS).alias("stock")
     )
-    quotes = (
-        lookup(passages.where("level > 0"), usage, _SENTENCE)
-        .where(F.col("first") < F.col("number"))
-        .withColumn("shallowest", F.min("level").over(Window.partitionBy(*_MESSAGE)))
-        .where("level = shallowest")
-        .select(*_MESSAGE, "hash", "size", "stock")
-    )
+    traced = lookup(passages.where("level > 0"), usage, _PASSAGE).where("first < number")
     stock = store(usage.where("stock").drop("first"))
-    return lookup(own, stock, _SENTENCE, "left").fillna({"stock": False}), store(quotes)
+    return lookup(own, stock, _PASSAGE, "left").fillna({"stock": False}), store(traced)
 
 
 def _stock_scores(quotes: DataFrame, written: DataFrame) -> DataFrame:
-    """Scores on stock sentences alone.
+    """Scores on stock passages alone.
 
     Messages that wrote the same set of them are of one ``kind`` and score alike, so only the latest
     before the quote can win.
@@ -201,9 +215,9 @@ def _stock_scores(quotes: DataFrame, written: DataFrame) -> DataFrame:
     sets = written.groupBy("thread", "source").agg(F.collect_list("hash").alias("hashes"))
     sets = store(sets.withColumn("kind", F.xxhash64(F.sort_array("hashes"))))
     kinds = sets.dropDuplicates(_KIND).select(*_KIND, F.explode("hashes").alias("hash"))
-    counts = kinds.groupBy(*_SENTENCE).agg(F.count("*").alias("kinds"))
-    requests, members = (lookup(side, counts, _SENTENCE) for side in (quotes, kinds))
-    pairs = fan_out(requests, members, _SENTENCE, "kinds", "kind")
+    counts = kinds.groupBy(*_PASSAGE).agg(F.count("*").alias("kinds"))
+    requests, members = (lookup(side, counts, _PASSAGE) for side in (quotes, kinds))
+    pairs = fan_out(requests, members, _PASSAGE, "kinds", "kind")
     scores = store(pairs.groupBy(*_KIND, "number").agg(F.sum("size").alias("size")))
 
     writers = sets.select(*_KIND, F.col("source").alias("number"), "source")
@@ -226,56 +240,10 @@ def _latest_source(within: list[str], before: str) -> Column:
     return F.max("source").over(earlier.rangeBetween(Window.unboundedPreceding, -1))
 
 
-def _scores(sentences: DataFrame) -> DataFrame:
-    return sentences.groupBy(*_MESSAGE, "source").agg(F.sum("size").alias("size"))
+def _scores(passages: DataFrame) -> DataFrame:
+    return passages.groupBy(*_MESSAGE, "source").agg(F.sum("size").alias("size"))
 
 
 def _best(scores: DataFrame) -> DataFrame:
     best = scores.groupBy(*_MESSAGE).agg(F.max(F.struct("size", "source")).alias("best"))
     return best.select(*_MESSAGE, "best.source", "best.size")
-
-
-def _parse(messages: DataFrame) -> DataFrame:
-    def parse(part: pa.RecordBatch) -> tuple:
-        parsed = [parse_message(text) for text in part["text"].to_pylist()]
-        return *part.drop_columns("text").columns, *columns_of(parsed, 2)
-
-    rows = messages.select(
-        F.col("conv_id").cast("long"),
-        F.col("turn").cast("long"),
-        F.col("role").cast("string"),
-        F.make_valid_utf8(text_or_empty("text")).alias("text"),
-    )
-    # Repeats go after parsing, so that the quotes, often most of the text, are never shuffled.
-    return map_texts(rows.withColumn("text_hash", F.xxhash64("text")), parse, _PARSED).distinct()
-
-
-def parse_message(text: str) -> tuple[str, list[tuple[int, int, int]]]:
-    """A message's own text, and the quote level, hash and size of each of its sentences."""
-    own, passages = [], []
-    for level, lines in groupby(_levelled_lines(text), itemgetter(0)):
-        block = "\n".join(line for _, line in lines)
-        if level == 0 and block.strip():
-            own.append(block.strip("\n"))
-        for sentence in _SENTENCE_END.split(block.casefold()):
-            if normal := " ".join(_WORD.findall(sentence)):
-                passages.append((level, xxhash.xxh3_64_intdigest(normal) >> 1, len(normal)))
-    return "\n".join(own), passages
-
-
-def _levelled_lines(text: str) -> list[tuple[int, str]]:
-    """Lines with their quote level, less those that introduce a quote. Fenced code is no quote."""
-    lines: list[tuple[int, str]] = []
-    fenced, last_filled = False, None
-    for line in re.split(r"\r?\n", text):
-        markers = None if fenced else _MARKERS.match(line)
-        fenced ^= line.startswith("```")
-        level, content = (markers[0].count(">"), line[markers.end() :]) if markers else (0, line)
-        if content.strip():
-            if last_filled is not None:
-                above, introduction = lines[last_filled]
-                if level > above and _ATTRIBUTION.search(introduction):
-                    lines[last_filled] = (above, "")
-            last_filled = len(lines)
-        lines.append((level, content))
-    return lines
