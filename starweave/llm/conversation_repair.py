@@ -183,8 +183,8 @@ def _closing_moves(costs: Costs) -> dict[str, list[Move]]:
 
 
 def _as_single_parts(rows: DataFrame) -> DataFrame:
-    whole = rows.withColumns({"part": F.lit(0).cast("long"), "seen_before": F.lit(False)})
-    return _with_faults(whole).withColumns({"entry": F.lit(_START), "exit": F.lit(_END)})
+    whole = _with_faults(rows.withColumn("seen_before", F.lit(False)), ["conversation"])
+    return whole.withColumns({"part": F.lit(0), "entry": F.lit(_START), "exit": F.lit(_END)})
 
 
 def _cut(rows: DataFrame, messages_per_part: int) -> DataFrame:
@@ -199,12 +199,12 @@ def _cut(rows: DataFrame, messages_per_part: int) -> DataFrame:
     firsts = parts.groupBy("conversation", "content").agg(F.min("part").alias("first_part"))
     seen_before = (F.col("first_part") < F.col("part")).alias("seen_before")
     marked = lookup(parts, firsts, ["conversation", "content"])
-    return store(_with_faults(marked.select(*rows.columns, "part", seen_before)))
+    return store(_with_faults(marked.select(*rows.columns, "part", seen_before), _PART))
 
 
-def _with_faults(parts: DataFrame) -> DataFrame:
+def _with_faults(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add each message's ``fault`` and its role's ``initial``, and gather each part in one task."""
-    copy = F.row_number().over(Window.partitionBy(*_PART, "role", "text").orderBy("turn"))
+    copy = F.row_number().over(Window.partitionBy(*keys, "role", "text").orderBy("turn"))
     ending = F.right(F.rtrim("text", F.lit(" \t\n\x0b\x0c\r")), F.lit(1))
     fault = (
         F.when(F.col("ending") == "", "blank")
@@ -212,7 +212,7 @@ def _with_faults(parts: DataFrame) -> DataFrame:
         .when(~F.col("ending").isin(*".!?"), "truncated")
     )
     return (
-        parts.repartition(*_PART)
+        parts.repartition(*keys)
         .withColumns({"copy": copy, "ending": ending, "initial": F.substring("role", 1, 1)})
         .withColumn("fault", fault)
         .drop("seen_before", "ending")
