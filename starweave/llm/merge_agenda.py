@@ -18,12 +18,15 @@ import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
 from starweave.llm.batches import cut_bytes, cut_list, raw_bytes, running_total
+from starweave.llm.words import scramble
 
 # Up to this many bytes, searching an agenda is cheaper than keeping it as a heap.
 SHORT_CHUNK = 96
 
 _GONE = -1
 _NEVER = 2**30
+_SLOT_BITS = 20
+_SEVERAL = -2
 
 
 class MergeAgenda:
@@ -61,6 +64,10 @@ class MergeAgenda:
         }
         table = sorted((pair, *merge) for pair, merge in self._merges.items())
         self._pairs, self._turns, self._merged = np.array([*table, (2**62, _NEVER, _GONE)]).T.copy()
+        slots = _slot_of(self._pairs)
+        self._row_in_slot = np.full(1 << _SLOT_BITS, -1, np.int32)
+        self._row_in_slot[slots] = np.arange(len(slots))
+        self._row_in_slot[np.flatnonzero(np.bincount(slots) > 1)] = _SEVERAL
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offsets between the texts."""
@@ -115,7 +122,9 @@ class MergeAgenda:
     def _entries(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
         """Each pair's row in the table of merges; the last row for those that are no piece."""
         pairs = lefts << 32 | rights
-        rows = np.searchsorted(self._pairs, pairs)
+        rows = self._row_in_slot.take(_slot_of(pairs))
+        contested = np.flatnonzero(rows == _SEVERAL)
+        rows[contested] = np.searchsorted(self._pairs, pairs[contested])
         return np.where(self._pairs[rows] == pairs, rows, -1)
 
     def _merge_on_a_heap(self, symbols: list[int]) -> list[int]:
@@ -143,3 +152,7 @@ class MergeAgenda:
                 propose(before[left])
                 propose(left)
         return symbols
+
+
+def _slot_of(pairs: np.ndarray) -> np.ndarray:
+    return (scramble(pairs.view(np.uint64)) >> 64 - _SLOT_BITS).view(np.int64)

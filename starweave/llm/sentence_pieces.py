@@ -65,7 +65,8 @@ def encode_documents(
                 ids, bounds = codec.with_markers(ids, bounds)
             packed = cut_bytes(ids.astype(ID_TYPE, copy=False), bounds * ID_TYPE.itemsize)
             decoded = [codec.decode(packed)] if with_decoded else []
-            yield pa.record_batch([part["doc_id"], np.diff(bounds), packed, *decoded], schema=target)
+            columns = [part["doc_id"], np.diff(bounds), packed, *decoded]
+            yield pa.record_batch(columns, schema=target)
 
     return id_and_text(docs, id_col, text_col).mapInArrow(encode, schema)
 
@@ -102,9 +103,9 @@ class PieceCodec:
         normalized = pa.array(map(self.library.normalize, spelled), pa.large_binary())
         ids, bounds = self.agenda.encode(normalized)
         if verify:
-            expected = self.library.encode(spelled, num_threads=1)
+            expected = self.library.encode_as_numpy(spelled, num_threads=1)
             for wanted, (first, end) in zip(expected, pairwise(bounds), strict=True):
-                if ids[first:end].tolist() != wanted:
+                if not np.array_equal(ids[first:end], wanted):
                     raise ValueError("the merged ids differ from those of the library")
         return ids, bounds
 
@@ -117,7 +118,7 @@ class PieceCodec:
 
     def decode(self, packed: pa.Array) -> pa.Array:
         def text_of(ids: bytes | None) -> str | None:
-            return None if ids is None else self.library.decode(np.frombuffer(ids, ID_TYPE).tolist())
+            return None if ids is None else self.library.decode(np.frombuffer(ids, ID_TYPE))
 
         return pa.array(map(text_of, packed.to_pylist()), pa.string())
 
