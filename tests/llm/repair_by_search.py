@@ -1,4 +1,4 @@
-"""Conversation repair by best-first search over whole edit scripts, to compare the operator with."""
+"""Conversation repair by best-first search over whole edit scripts, in plain Python."""
 
 import hashlib
 import heapq

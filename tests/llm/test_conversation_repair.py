@@ -1,4 +1,4 @@
-"""Conversation repair against a search over all scripts. All chat turns are made up for the test."""
+"""Conversation repair against a search over all scripts. The turns are made up for the test."""
 
 import math
 import random
