@@ -31,7 +31,8 @@ def stars():
     for number in rng.sample(range(1000), 420):
         guests = [guest for guest, share in (("a", 0.8), ("z", 0.3)) if rng.random() < share]
         bulk = [f"bulk{rng.randrange(12)}" for _ in range(rng.choice([0, 0, 1]))]
-        others = [f"{rng.choice('du')}{rng.randrange(150)}" for _ in range(rng.choice([0, 1, 1, 3]))]
+        count = rng.choice([0, 1, 1, 3])
+        others = [f"{rng.choice('du')}{rng.randrange(150)}" for _ in range(count)]
         for user in (*guests, *bulk, *others):
             rated[user, f"m{number:03}"] = rng.choice([1.0, 2.5, 3.7, 5.0])
     return rated
@@ -135,7 +136,8 @@ def test_relaxed_predictions(spark, matrix, probes, stars, sets):
     for rows in for_each_crowd(spark, run):
         assert len(rows) == some.count()
         for row in rows:
-            rated = {n: v for n, v in partners[row.business_id].items() if (row.user_id, n) in stars}
+            around = partners[row.business_id]
+            rated = {n: value for n, value in around.items() if (row.user_id, n) in stars}
             expected = weighted_mean(row.user_id, rated, stars) if rated else 3.75
             assert (row.rated_neighbors, row.prediction) == (len(rated), pytest.approx(expected))
 
@@ -193,7 +195,8 @@ def test_the_sweep(spark, ratings, stars, sets):
         pairs = sharing_a_band(stars, sets, COLLIDING, width)
         for percent in (30, 50):
             found = sum(jaccard(sets[one], sets[other]) >= percent / 100 for one, other in pairs)
-            expected.add((width, percent, len(pairs), len(similar_pairs(sets, percent / 100)), found))
+            true = similar_pairs(sets, percent / 100)
+            expected.add((width, percent, len(pairs), len(true), found))
 
     def run(crowd):
         sweep = banding_sweep(ratings, COLLIDING, (2, 5), (30, 50), crowd)
