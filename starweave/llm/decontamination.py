@@ -27,7 +27,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starweave.llm.batches import arrow_schema, columns_of, cut_list, map_texts, raw_bytes
+from starweave.llm.batches import (
+    arrow_schema,
+    columns_of,
+    cut_list,
+    map_texts,
+    raw_bytes,
+    running_total,
+)
 from starweave.llm.bloom import BloomFilter
 from starweave.llm.edit_index import (
     MAX_PASSAGE_WORDS,
@@ -116,12 +123,8 @@ def find_benchmark_passages(
     texts = id_and_text(docs, id_col, text_col).select(text_key().alias("key"), _decodable())
     regions = _regions(texts, BloomFilter.of(seeds.select("seed")), sizes, matching)
     regions = store(regions.withColumn("region", F.monotonically_increasing_id()))
-    window = F.struct((F.col("place") - F.col("offset")).alias("start"), "size")
-    requests = store(
-        fan_out_by_key(regions.select("region", F.inline("hits")), seeds, "seed", "block")
-        .groupBy("region", "block")
-        .agg(F.collect_set(window).alias("windows"))
-    )
+    hits = regions.select("region", F.explode(F.array_distinct("hits.seed")).alias("seed"))
+    requests = store(fan_out_by_key(hits, seeds, "seed", "block").drop("seed").distinct())
     found = _search(requests, regions, indexed, _calibrated(passages, matching), matching)
     matches = fan_out_by_key(found, passages.select("passage", "item_id"), "passage", "item_id")
     return store(matches.select("key", "item_id", *arrow_schema(_PLACED).names).distinct())
@@ -209,22 +212,38 @@ def _passages(benchmark: DataFrame, matching: Matching) -> DataFrame:
     return passages.withColumn("passage", F.xxhash64("words"))
 
 
+def _seeds_of(packed: pa.Array, matching: Matching) -> np.ndarray:
+    """Four rows: each seed, its offset, and the size and the number of its passage."""
+    hashes, bounds = _unpacked(packed)
+    grams = [gram_hashes(hashes, n + 1).view(np.int64) for n in range(_MAX_SEED_WORDS)]
+    sizes, seeds = np.diff(bounds), []
+    for size in np.unique(sizes).tolist():
+        rows = np.flatnonzero(sizes == size)
+        for offset, length in matching.seeds(size):
+            columns = grams[length - 1][bounds[rows] + offset], offset, size, rows
+            seeds.append(np.broadcast_arrays(*columns))
+    return np.hstack(seeds)
+
+
 def _seeds(indexed: DataFrame, matching: Matching) -> DataFrame:
-    """Each ``seed`` with its ``offset`` in a passage of that ``size`` in that ``block``."""
+    """Each ``seed`` with the ``block`` of its passage."""
 
     def pick(part: pa.RecordBatch) -> Sequence:
-        hashes, bounds = _unpacked(part["text"])
-        grams = [gram_hashes(hashes, n + 1).view(np.int64) for n in range(_MAX_SEED_WORDS)]
-        blocks, sizes, seeds = part["block"].to_numpy(), np.diff(bounds), []
-        for size in np.unique(sizes).tolist():
-            rows = np.flatnonzero(sizes == size)
-            for offset, length in matching.seeds(size):
-                columns = grams[length - 1][bounds[rows] + offset], blocks[rows], size, offset
-                seeds.append(np.broadcast_arrays(*columns))
-        return np.hstack(seeds)
+        seeds, _, _, rows = _seeds_of(part["text"], matching)
+        return seeds, part["block"].take(rows)
+
+    return map_texts(indexed.withColumnRenamed("words", "text"), pick, "seed BIGINT, block BIGINT")
+
 
-    schema = "seed BIGINT, block BIGINT, size BIGINT, offset BIGINT"
-    return map_texts(indexed.withColumnRenamed("words", "text"), pick, schema)
+def _hints(hits: pa.ListArray, seeds: np.ndarray) -> np.ndarray:
+    """Rows of region, start and size: where a passage would stand if a hit were its seed."""
+    known, offsets, sizes = np.unique(seeds[:3], axis=1)
+    found, places = map(np.asarray, hits.flatten().flatten())
+    first = known.searchsorted(found)
+    counts = known.searchsorted(found, "right") - first
+    own = np.repeat(first - running_total(counts)[:-1], counts) + np.arange(counts.sum())
+    regions = pc.list_parent_indices(hits).to_numpy()
+    return np.array([regions.repeat(counts), places.repeat(counts) - offsets[own], sizes[own]])
 
 
 def _regions(
@@ -287,9 +306,9 @@ def _search(
             return target.empty_table()
         passages = [np.frombuffer(words, np.uint64) for words in block["words"].to_pylist()]
         index = EditIndex(passages, matching.max_edit_share, hasher)
-        windows = asked["windows"].combine_chunks()
-        hints = [pc.list_parent_indices(windows), *windows.flatten().flatten()]
-        found = list(index.search(*_unpacked(asked["words"].combine_chunks()), np.array(hints)))
+        seeds = _seeds_of(block["words"].combine_chunks(), matching)
+        hints = _hints(asked["hits"].combine_chunks(), seeds)
+        found = list(index.search(*_unpacked(asked["words"].combine_chunks()), hints))
         breaks = asked["breaks"].to_pylist()
         whole = [bool(breaks[row][start] and breaks[row][end]) for row, _, start, end, _ in found]
         rows, numbers, starts, ends, edits = np.array(found, np.int64).reshape(-1, 5).T
@@ -300,7 +319,7 @@ def _search(
         return pa.table([*named, *placed], schema=target)
 
     slices = store(requests.groupBy("block").agg(slice_count(F.count("*")).alias("slices")))
-    asking = lookup(lookup(requests, slices, "block"), regions.drop("hits"), "region")
+    asking = lookup(lookup(requests, slices, "block"), regions, "region")
     asking = asking.withColumn("slice", F.pmod(F.xxhash64("region"), "slices")).drop("slices")
     blocks = lookup(indexed, slices, "block").distinct()
     blocks = blocks.withColumn("slice", each_slice(F.col("slices"))).drop("slices")

@@ -14,8 +14,9 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 
 from starweave.llm.batches import running_total
-from starweave.llm.words import scramble
+from starweave.llm.words import gram_hashes, scramble
 
+# One bit of a 64-bit mask stands for each window size.
 MAX_PASSAGE_WORDS = 64
 TABLES_PER_WALK = 8
 COORDINATES_PER_TABLE = 3
@@ -102,6 +103,9 @@ class EditIndex:
         keys = self._all_keys(self._passages, cores, self._sizes)
         order = np.argsort(keys)
         self._keys, self._owners = keys[order], (order // self._tables).astype(np.int32)
+        self._sizes_with_pair = np.zeros(1 << int(self._sizes.sum()).bit_length() + 3, np.uint64)
+        for passage in passages:
+            self._sizes_with_pair[self._pair_slots(passage)[:-1]] |= _bit_of(len(passage))
 
     def search(
         self, hashes: np.ndarray, bounds: np.ndarray, hints: np.ndarray
@@ -111,6 +115,7 @@ class EditIndex:
         Text ``i`` has the word hashes from ``bounds[i]`` on. ``hints`` has rows of text, start and
         size: the windows of that size are embedded that start within the allowed edits from there.
         """
+        hints = hints[:, self._have_enough_pairs(hashes, bounds[hints[0]] + hints[1], hints[2])]
         starts, passages = self._collisions(hashes, bounds, *self._windows(bounds, *hints))
         rows = np.searchsorted(bounds, starts, side="right") - 1
         slack = self._allowed(self._sizes[passages])
@@ -137,12 +142,32 @@ class EditIndex:
         exact = (scramble(cores + places.astype(np.uint64)) * inside).sum(axis=1)
         return np.column_stack([exact, self._hasher.keys(windows, sizes)]).ravel()
 
+    def _pair_slots(self, hashes: np.ndarray) -> np.ndarray:
+        return gram_hashes(hashes, 2).view(np.int64) & len(self._sizes_with_pair) - 1
+
+    def _have_enough_pairs(
+        self, hashes: np.ndarray, starts: np.ndarray, sizes: np.ndarray
+    ) -> np.ndarray:
+        """Which hints are worth embedding.
+
+        An edit breaks at most two of a passage's word pairs. Where a text has too few of the pairs
+        that this index's passages of some size contain, no window of that size can match.
+        """
+        masks, slack = self._sizes_with_pair.take(self._pair_slots(hashes)), self._allowed(sizes)
+        lows, highs = np.clip([starts - slack, starts + sizes + slack], 0, len(hashes))
+        known = np.zeros(len(starts), np.int64)
+        for size in np.unique(sizes).tolist():
+            so_far, own = running_total(masks & _bit_of(size) != 0), sizes == size
+            known[own] = so_far[highs[own]] - so_far[lows[own]]
+        return known >= sizes - 1 - 2 * slack
+
     def _windows(
         self, bounds: np.ndarray, rows: np.ndarray, starts: np.ndarray, sizes: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """The distinct starts, counted over all texts, and the sizes of the hinted windows."""
         slack = self._allowed(sizes)
-        shifts = np.arange(-slack.max(), slack.max() + 1)[:, None].clip(-slack, slack)
+        widest = slack.max(initial=0)
+        shifts = np.arange(-widest, widest + 1)[:, None].clip(-slack, slack)
         shifted = (bounds[rows] + starts + shifts).clip(bounds[rows], bounds[rows + 1] - 1)
         sizes, starts = np.divmod(np.unique(sizes * bounds[-1] + shifted), bounds[-1])
         return starts, sizes
@@ -180,6 +205,10 @@ class EditIndex:
             yield np.repeat(some, counts), owners.astype(np.int64)
 
 
+def _bit_of(size: int) -> np.uint64:
+    return np.uint64(1 << size - 1)
+
+
 def _pad(passages: Sequence[np.ndarray]) -> np.ndarray:
     padded = np.zeros((len(passages), MAX_PASSAGE_WORDS + 1), np.uint64)
     for row, passage in zip(padded, passages):
