@@ -3,11 +3,13 @@
 Such a user overlaps with most raters of a crowded target, each in a way of their own, so all these
 pairs must be weighed. The users and the raters of a target are dealt into blocks, and a task
 multiplies the sparse rows of one block of each: columns that many on both sides have as dense
-matrices, the others cell by cell. It sends on one row per user, and none per pair.
+matrices, the others cell by cell. It sends on each user's sums or best few raters, and no row per
+pair.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starweave.functions.scores import DECIMALS
 from starweave.operators.matrix import MAX_WHOLE_ROW, SUMMATION_NOISE, RatingMatrix, deviation
 from starweave.plans.scratch import materialize
 from starweave.plans.skew import each_slice, lookup, shuffle_partitions, slice_count
@@ -28,6 +31,7 @@ _COLUMNS_AT_ONCE = 512
 _PAIRS_AT_ONCE = 1 << 20
 _TILE = ("target", "user_block", "rater_block")
 _VOTES = "row_1 BIGINT, target BIGINT, pull DOUBLE, mass DOUBLE"
+_ALLIES = "row_1 BIGINT, target BIGINT, row_2 BIGINT, vote DOUBLE, weight DOUBLE"
 
 
 def block_votes(matrix: RatingMatrix, targets: DataFrame, least_weight: float) -> DataFrame:
@@ -43,6 +47,36 @@ def block_votes(matrix: RatingMatrix, targets: DataFrame, least_weight: float) -
         columns = [users["row"], users["target"], weights @ raters["vote"].to_numpy(), mass]
         return pa.table(columns, ["row_1", "target", "pull", "mass"]).filter(mass > 0)
 
+    return _for_each_tile(matrix, targets, vote, _VOTES)
+
+
+def block_allies(matrix: RatingMatrix, targets: DataFrame, k: int) -> DataFrame:
+    """Of each block, the ``k`` raters (``row_2``) with the highest positive settled ``weight``.
+
+    Ties go to the lower row, so a target's best ``k`` of all blocks are among these.
+    """
+
+    def choose(users: pa.Table, raters: pa.Table) -> pa.Table:
+        raters = raters.sort_by("row")
+        weights = _correlations(_Cells.of(users), _Cells.of(raters)).round(DECIMALS)
+        best = np.argsort(-weights, axis=1, kind="stable")[:, :k]
+        user, place = np.nonzero(np.take_along_axis(weights, best, axis=1) > 0)
+        rater = best[user, place]
+        asking = users.select(["row", "target"]).take(user)
+        chosen = raters.select(["row", "vote"]).take(rater)
+        columns = [*asking.columns, *chosen.columns, weights[user, rater]]
+        return pa.table(columns, ["row_1", "target", "row_2", "vote", "weight"])
+
+    return _for_each_tile(matrix, targets, choose, _ALLIES)
+
+
+def _for_each_tile(
+    matrix: RatingMatrix,
+    targets: DataFrame,
+    summarize: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Apply ``summarize`` to each block of a target's users with each block of its raters."""
     grid = materialize(
         targets.groupBy("target").agg(
             slice_count(F.count("*"), ROWS_PER_BLOCK).alias("user_blocks"),
@@ -64,7 +98,7 @@ def block_votes(matrix: RatingMatrix, targets: DataFrame, least_weight: float) -
     )
     by_users = tiles(users, "user_block", "rater_block").groupBy(*_TILE)
     by_raters = tiles(raters, "rater_block", "user_block").groupBy(*_TILE)
-    return by_users.cogroup(by_raters).applyInArrow(vote, _VOTES)
+    return by_users.cogroup(by_raters).applyInArrow(summarize, schema)
 
 
 @dataclass(frozen=True)

@@ -157,7 +157,12 @@ def test_several_anchors_give_the_results_of_the_direct_route(spark, operator):
     assert_same_rows(*map(records, run_together(spark, *runs)))
 
 
-def test_blocks_give_the_results_of_the_direct_route_and_list_only_long_raters(spark, monkeypatch):
+@pytest.mark.parametrize(
+    "operator", [pearson_cf.predict, partial(pearson_cf.predict_from_nearest, k=4)]
+)
+def test_blocks_give_the_results_of_the_direct_route_and_list_only_long_raters(
+    spark, operator, monkeypatch
+):
     monkeypatch.setattr(blocked_pearson, "ROWS_PER_BLOCK", 70)
     rng, popular = random.Random(3), [f"p{n}" for n in range(MAX_ANCHORS + 8)]
     rated = [("guest", name) for name in (*popular, *(f"r{n}" for n in range(MAX_WHOLE_ROW)))]
@@ -170,9 +175,26 @@ def test_blocks_give_the_results_of_the_direct_route_and_list_only_long_raters(s
     asked += [("guest", "p0"), ("u99", "p2")]
     probes = rating_frame(spark, [(*pair, None) for pair in asked]).drop("stars")
 
-    find = partial(Neighborhoods.find, by_user, probes, crowd=20, with_blocks=True)
-    runs = (partial(pearson_cf.predict, by_user, probes, crowd=crowd) for crowd in (20, CROWD))
+    find = partial(Neighborhoods.find, by_user, probes, crowd=20)
+    runs = (partial(operator, by_user, probes, crowd=crowd) for crowd in (20, CROWD))
     found, *predictions = run_together(spark, find, *runs)
     assert_same_rows(*map(records, predictions))
     in_blocks = found.listed().join(found.blocked, ["row_1", "target"], "left_semi")
     assert found.blocked.count() == in_blocks.count() == 2 * 190 + 1
+
+
+@pytest.mark.parametrize("rows_per_block", [1, 12])
+def test_a_block_sends_on_only_its_best_raters_and_ties_go_to_the_lower_id(
+    spark, rows_per_block, monkeypatch
+):
+    monkeypatch.setattr(blocked_pearson, "ROWS_PER_BLOCK", rows_per_block)
+    tastes = {f"u{n:02}": (1.0, 5.0) if n else (5.0, 1.0) for n in range(12)}
+    stars = [(user, *rating) for user, own in tastes.items() for rating in zip("ab", own)]
+    by_user = RatingMatrix.by_user(rating_frame(spark, stars))
+    asking = by_user.locate(rating_frame(spark, [("u09", "a", None), ("u00", "a", None)]))
+    targets = asking.select("row", "col", "col_size").toDF("row_1", "target", "target_size")
+    allies = blocked_pearson.block_allies(by_user, targets, 3)
+    named = by_user.name_rows(allies, row_1="user", row_2="ally").select("user", "ally", "weight")
+    found = sorted(map(tuple, named.collect()))
+    assert found[:4] == [("u00", "u00", 1.0), *(("u09", f"u0{n}", 1.0) for n in (1, 2, 3))]
+    assert (len(found) == 4) == (rows_per_block == 12)
