@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,8 +23,11 @@ from starweave.plans.concurrency import run_together
 from starweave.plans.ranking import number_rows
 from starweave.plans.scratch import materialize
 from starweave.plans.skew import fan_out_by_key, lookup
+from starweave.plans.spans import SpanTree
 
 RUN_LENGTH = 256
+# Partners further than about so many rows from the asking one are met in merged runs.
+LEAF_ROWS = 1 << 18
 
 _RUN = ("first", "length", "total")
 
@@ -136,8 +140,11 @@ class LshGraph:
 
         ``values`` has ``row, value`` and the ``keys``, and only partners that it holds under the
         request's keys count. A run has its ``first`` row, the ``length`` and the ``total`` of its
-        values, and the ``similarity`` and ``replaced`` of its link. Members of one node and pattern
-        form runs of ``RUN_LENGTH``; only the one that surrounds the asking row is taken apart.
+        values, and the ``similarity`` and ``replaced`` of its link.
+
+        Near the asking row, members of one node and pattern form runs of ``RUN_LENGTH``, and only
+        the one that surrounds it is taken apart. Further away the runs double in width with their
+        distance, so twice the partners cost a request one more run for each pattern.
         """
         link = [*requests.columns, "similarity", "replaced"]
 
@@ -149,19 +156,17 @@ class LshGraph:
         listed = singly(lookup(listed, values, [*keys, "row"]))
         if not self.crowded:
             return listed
-        group = [*keys, "node", "pattern"]
-        members = F.collect_list(F.struct("row", "value"))
-        runs = materialize(
-            number_rows(lookup(values, self.crowded.members, "row"), ["row"], within=group)
-            .groupBy(*group, F.floor(F.col("position") / RUN_LENGTH))
-            .agg(F.min("row"), F.count("*"), F.sum("value"), F.max("row"), members)
-            .toDF(*keys, "node_2", "pattern_2", "run", *_RUN, "last", "members")
-        )
-        met = self._meet(requests, runs, keys, "first")
+        runs = _runs_by_span(lookup(values, self.crowded.members, "row"), keys, self._spans)
+        covering = self._spans.in_covering_spans(self._spans.in_leaves(requests, "row_1"))
+        met = self._meet(covering, runs, [*keys, "span"], "first")
         surrounds = F.col("row_1").between(F.col("first"), F.col("last"))
         apart = met.where(surrounds).select(*link, F.inline("members")).where("row <> row_1")
         return listed.union(singly(apart)).union(met.where(~surrounds).select(*link, *_RUN))
 
+    @cached_property
+    def _spans(self) -> SpanTree:
+        return SpanTree.over(self.crowded.members, "row", LEAF_ROWS)
+
     def _directed(self) -> DataFrame:
         return self.listed.select(both_directions(self.listed.columns))
 
@@ -175,3 +180,25 @@ class LshGraph:
         met = fan_out_by_key(linked, others, [*keys, "node_2"], member, pinned=True)
         start_alike = F.col("pattern_1")[0] == F.col("pattern_2")[0]
         return met.where(start_alike | F.arrays_overlap("pattern_1", "pattern_2"))
+
+
+def _runs_by_span(values: DataFrame, keys: Sequence[str], tree: SpanTree) -> DataFrame:
+    """The short runs of each leaf with their ``members``, and one merged run per larger span."""
+    group = [*keys, "node_2", "pattern_2", "span"]
+    placed = values.withColumnsRenamed({"node": "node_2", "pattern": "pattern_2"})
+    members = F.collect_list(F.struct("row", "value"))
+    runs = materialize(
+        number_rows(tree.in_leaves(placed, "row"), ["row"], within=group)
+        .groupBy(*group, F.floor(F.col("position") / RUN_LENGTH))
+        .agg(F.min("row"), F.count("*"), F.sum("value"), F.max("row"), members)
+        .toDF(*group, "run", *_RUN, "last", "members")
+    )
+    if tree.height < 2:
+        return runs
+    merged = materialize(
+        tree.in_larger_spans(runs)
+        .groupBy(*group)
+        .agg(F.min("first"), F.sum("length"), F.sum("total"), F.max("last"))
+        .toDF(*group, *_RUN, "last")
+    )
+    return runs.unionByName(merged, allowMissingColumns=True)

@@ -16,7 +16,8 @@ from starweave.operators.groups import similarity_groups
 from starweave.operators.matrix import RatingMatrix
 from starweave.operators.neighbor_graph import NeighborGraph
 from starweave.plans.concurrency import run_together
-from tests.support import jaccard, rating_frame, similar_pairs
+from starweave.sources.tables import empty_table
+from tests.support import frame, jaccard, rating_frame, similar_pairs
 
 # With these, the graph below has three layers and two.
 CROWDS = (3, 60)
@@ -163,11 +164,16 @@ def test_recommendations(spark, matrix, stars, sets):
     assert for_each_crowd(spark, run) == [expected] * len(CROWDS)
 
 
-@pytest.mark.parametrize("family", [wide_hashes(), COLLIDING], ids=["wide", "colliding"])
+@pytest.mark.parametrize(
+    ("family", "leaf_rows"),
+    [(wide_hashes(), lsh_graph.LEAF_ROWS), (COLLIDING, lsh_graph.LEAF_ROWS), (COLLIDING, 23)],
+    ids=["wide", "colliding", "merged"],
+)
 def test_strict_predictions_by_lists_and_by_runs(
-    spark, ratings, probes, stars, sets, family, monkeypatch
+    spark, ratings, probes, stars, sets, family, leaf_rows, monkeypatch
 ):
     monkeypatch.setattr(lsh_graph, "RUN_LENGTH", 5)
+    monkeypatch.setattr(lsh_graph, "LEAF_ROWS", leaf_rows)
     candidates = sharing_a_band(stars, sets, family, 2)
     found = {pair: value for pair, value in similar_pairs(sets, 0.3).items() if pair in candidates}
     partners = partners_of(found)
@@ -189,6 +195,28 @@ def test_strict_predictions_by_lists_and_by_runs(
             assert "neighbors" not in row or row.neighbors == sorted(neighbors)
 
 
+def test_twice_the_partners_cost_a_request_one_more_run(spark, monkeypatch):
+    monkeypatch.setattr(lsh_graph, "RUN_LENGTH", 4)
+    monkeypatch.setattr(lsh_graph, "LEAF_ROWS", 8)
+
+    def most_runs(size):
+        rows = spark.range(size).toDF("row")
+        members = rows.selectExpr("row", "0L AS node", f"{size}L AS copies", "array(7L) AS pattern")
+        schema = "node_1 BIGINT, node_2 BIGINT, similarity DOUBLE, replaced DOUBLE"
+        crowded = NeighborGraph(members, frame(spark, schema, [(0, 0, 0.5, 0.0)]), 1)
+        listed = empty_table(spark, "row_1 BIGINT, row_2 BIGINT, similarity DOUBLE")
+        values = rows.withColumn("value", F.col("row").cast("double"))
+        runs = lsh_graph.LshGraph(None, listed, crowded).runs(rows.toDF("row_1"), values)
+        behind = F.sum(F.when(F.col("first") > F.col("row_1"), F.col("total")).otherwise(0))
+        found = runs.groupBy("row_1").agg(F.sum("length"), behind, F.count("*")).collect()
+        expected = [(row, size - 1, sum(range(row + 1, size))) for row in range(size)]
+        assert sorted(row[:3] for row in found) == expected
+        return max(row[3] for row in found)
+
+    sizes = (partial(most_runs, size) for size in (500, 1000, 4000))
+    assert run_together(spark, *sizes) == [11, 12, 14]
+
+
 def test_the_sweep(spark, ratings, stars, sets):
     expected = set()
     for width in (2, 5):
