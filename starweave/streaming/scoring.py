@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starweave.functions.scores import BAND_COLUMNS, band_counts, is_finite
-from starweave.functions.times import micros, micros_between, utc_day
+from starweave.functions.scores import BAND_COLUMNS, error_band, is_finite
 from starweave.models import biases
 from starweave.models.base import RatingModel
 from starweave.operators.ratings import PAIR
 from starweave.operators.scorers import is_attributed
+from starweave.operators.window_matches import count_new_matches
+from starweave.plans.scratch import materialize
+from starweave.plans.skew import lookup
 from starweave.streaming.feed import distinct_events
 from starweave.streaming.sinks import KeyedTable, append_rows, handle_batches
 
@@ -26,6 +28,13 @@ ERROR_SUMS = KeyedTable(
     "scorer STRING, rated_day DATE, match_count BIGINT, squared_errors DOUBLE, "
     + ", ".join(f"{band} BIGINT" for band in BAND_COLUMNS),
 )
+# Scores and ratings by the batch in which they came. A rating has no scorer.
+_ARRIVALS = KeyedTable(
+    "arrivals",
+    (*PAIR, "scorer", "value", "at", "arrived"),
+    "user_id STRING, business_id STRING, scorer STRING, value DOUBLE, at TIMESTAMP, "
+    "arrived BIGINT, copies BIGINT",
+)
 
 
 def score_probes(
@@ -50,30 +59,49 @@ def monitor_errors(
 ) -> StreamingQuery:
     """Match each score with the ratings of its pair that follow within ``window``.
 
-    Either side may arrive at any time, so both stay in the join's state.
+    Either side may arrive at any time, so both are kept in a table, which each batch scans for the
+    pairs that it touches. Matches are counted, not listed, so one pair may hold most of the rows.
     """
     usable = scores.where(is_attributed() & is_finite("score") & F.col("scored_at").isNotNull())
     events = distinct_events(feed.where(F.col("rated_at").isNotNull()))
-    matches = (
-        usable.select("scorer", *PAIR, "score", "scored_at")
-        .join(events.select(*PAIR, "stars", "rated_at"), list(PAIR))
-        .where(micros_between("scored_at", "rated_at").between(0, micros(window)))
-        .select("scorer", utc_day("rated_at").alias("rated_day"), "score", "stars")
+    arrivals = usable.select(*PAIR, "scorer", "score", "scored_at").union(
+        events.select(*PAIR, F.lit(None).cast("string"), "stars", "rated_at")
     )
 
     def add_to_totals(batch: DataFrame, batch_id: int) -> None:
-        error = F.col("score") - F.col("stars")
-        gained = batch.groupBy(*ERROR_SUMS.keys).agg(
-            F.count("*").alias("match_count"),
-            F.sum(error * error).alias("squared_errors"),
-            *band_counts(error),
+        error, matches = F.col("error"), F.col("matches")
+        bands = (
+            F.sum(F.when(error_band(error) == number, matches).otherwise(0)).alias(name)
+            for number, name in enumerate(BAND_COLUMNS)
+        )
+        counted = count_new_matches(*_touched_history(batch, batch_id, output_path), window)
+        gained = counted.groupBy(*ERROR_SUMS.keys).agg(
+            F.sum(matches).alias("match_count"),
+            F.sum(matches * error * error).alias("squared_errors"),
+            *bands,
         )
         so_far = ERROR_SUMS.read(batch.sparkSession, output_path, before=batch_id)
         sums = (F.sum(name).alias(name) for name in gained.drop(*ERROR_SUMS.keys).columns)
         totals = gained.unionByName(so_far).groupBy(*ERROR_SUMS.keys).agg(*sums)
         ERROR_SUMS.upsert(totals, batch_id, output_path)
 
-    return handle_batches(matches, "append", add_to_totals, output_path, interval)
+    return handle_batches(arrivals, "append", add_to_totals, output_path, interval)
+
+
+def _touched_history(
+    batch: DataFrame, batch_id: int, output_path: str
+) -> tuple[DataFrame, DataFrame]:
+    """Store a batch, and return all scores and all ratings so far of the pairs that it names."""
+    stamped = batch.select("*", F.lit(batch_id).cast("long")).toDF(*_ARRIVALS.keys)
+    folded = stamped.groupBy(*_ARRIVALS.keys).agg(F.count("*").alias("copies"))
+    touched = _ARRIVALS.upsert(folded, batch_id, output_path).select(*PAIR).distinct()
+    history = _ARRIVALS.read(batch.sparkSession, output_path, before=batch_id + 1)
+    history = materialize(lookup(history, touched, PAIR, "left_semi"))
+    history = history.withColumn("is_new", F.col("arrived") == batch_id)
+    return (
+        history.where(F.isnotnull("scorer")).withColumnRenamed("value", "score"),
+        history.where(F.isnull("scorer")).withColumnRenamed("value", "stars"),
+    )
 
 
 def daily_errors(spark: SparkSession, output_path: str) -> DataFrame:

@@ -119,7 +119,8 @@ def test_scoring(spark, odd_dir, deliver, tmp_path):
 
 
 def test_error_monitor(spark, odd_dir, deliver, monkeypatch):
-    monkeypatch.setattr(scoring, "ERROR_SUMS", replace(scoring.ERROR_SUMS, snapshot_every=1))
+    for table in ("ERROR_SUMS", "_ARRIVALS"):
+        monkeypatch.setattr(scoring, table, replace(getattr(scoring, table), snapshot_every=1))
     output = deliver(scoring.monitor_errors, "outside_scores", "rating_feed")
     assert_matches_sql(scoring.daily_errors(spark, output), streams_sql.DAILY_ERRORS, odd_dir)
 
