@@ -99,3 +99,11 @@ def test_the_pipeline_publishes_each_stage_once(spark, small_dir, tmp_path, caps
     assert printed[0] == printed[1] and len(printed[0]) == len(corpus_pipeline.STAGES)
     *_, kept, packed = (pq.read_table(line.split()[-1])["doc_id"] for line in printed[0])
     assert set(packed.to_pylist()) == set(kept.to_pylist()) != set()
+
+
+def test_the_pipeline_runs_with_hundreds_of_languages(spark, as_tables):
+    rows = [(n, text(prose(n, 40)), f"label{n}", "s", 0) for n in range(400)]
+    benchmark = documents(spark, [(1, rows[7][1])], "item_id BIGINT, text STRING")
+    folder = as_tables(documents=documents(spark, rows, SCHEMA), benchmark=benchmark)
+    packed = corpus_pipeline.run(spark, folder)
+    assert {row.doc_id for row in packed.collect()} == set(range(400)) - {7}
