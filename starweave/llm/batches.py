@@ -69,6 +69,11 @@ def cut_list(values: Any, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def counted_from(firsts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For one first number after another, so many consecutive numbers from there on."""
+    return np.repeat(firsts - running_total(counts)[:-1], counts) + np.arange(counts.sum())
+
+
 def running_total(counts: np.ndarray) -> np.ndarray:
     """Cumulative sums with a leading 0: the offsets of stretches that have these lengths."""
     totals = np.zeros(len(counts) + 1, np.int64)

@@ -30,10 +30,10 @@ from pyspark.sql import functions as F
 from starweave.llm.batches import (
     arrow_schema,
     columns_of,
+    counted_from,
     cut_list,
     map_texts,
     raw_bytes,
-    running_total,
 )
 from starweave.llm.bloom import BloomFilter
 from starweave.llm.edit_index import (
@@ -58,7 +58,7 @@ _WORD_BREAK = r"[^\x00-\x7F\pL\pN\pM]|([\p{Han}\p{Hiragana}\p{Katakana}])"
 _PLACED = "start BIGINT, end BIGINT, edits BIGINT, whole_lines BOOLEAN, decisive BOOLEAN"
 _REGIONS = (
     f"key {TEXT_KEY}, origin BIGINT, words BINARY, breaks BINARY, "
-    "hits ARRAY<STRUCT<seed: BIGINT, place: BIGINT>>"
+    "first_hit BIGINT, last_hit BIGINT, seeds ARRAY<BIGINT>"
 )
 
 
@@ -122,8 +122,9 @@ def find_benchmark_passages(
 
     texts = id_and_text(docs, id_col, text_col).select(text_key().alias("key"), _decodable())
     regions = _regions(texts, BloomFilter.of(seeds.select("seed")), sizes, matching)
+    regions = regions.withColumn("seeds", F.array_distinct("seeds"))
     regions = store(regions.withColumn("region", F.monotonically_increasing_id()))
-    hits = regions.select("region", F.explode(F.array_distinct("hits.seed")).alias("seed"))
+    hits = regions.select("region", F.explode("seeds").alias("seed"))
     requests = store(fan_out_by_key(hits, seeds, "seed", "block").drop("seed").distinct())
     found = _search(requests, regions, indexed, _calibrated(passages, matching), matching)
     matches = fan_out_by_key(found, passages.select("passage", "item_id"), "passage", "item_id")
@@ -235,21 +236,30 @@ def _seeds(indexed: DataFrame, matching: Matching) -> DataFrame:
     return map_texts(indexed.withColumnRenamed("words", "text"), pick, "seed BIGINT, block BIGINT")
 
 
-def _hints(hits: pa.ListArray, seeds: np.ndarray) -> np.ndarray:
-    """Rows of region, start and size: where a passage would stand if a hit were its seed."""
+def _hints(
+    hashes: np.ndarray, bounds: np.ndarray, firsts: np.ndarray, lasts: np.ndarray, seeds: np.ndarray
+) -> np.ndarray:
+    """Rows of region, start and size: where a passage would stand if a hit were its seed.
+
+    A region's hits lie from its place in ``firsts`` to that in ``lasts``. Finding them again costs
+    less than sending them to every block, since a repetitive text has one at each word.
+    """
     known, offsets, sizes = np.unique(seeds[:3], axis=1)
-    found, places = map(np.asarray, hits.flatten().flatten())
-    first = known.searchsorted(found)
-    counts = known.searchsorted(found, "right") - first
-    own = np.repeat(first - running_total(counts)[:-1], counts) + np.arange(counts.sum())
-    regions = pc.list_parent_indices(hits).to_numpy()
-    return np.array([regions.repeat(counts), places.repeat(counts) - offsets[own], sizes[own]])
+    places = counted_from(firsts, lasts - firsts + 1)
+    regions, hints = np.arange(len(firsts)).repeat(lasts - firsts + 1), []
+    for length in range(1, _MAX_SEED_WORDS + 1):
+        found = gram_hashes(hashes, length).view(np.int64)[bounds[regions] + places]
+        first = known.searchsorted(found)
+        counts = known.searchsorted(found, "right") - first
+        own = counted_from(first, counts)
+        hints.append([regions.repeat(counts), places.repeat(counts) - offsets[own], sizes[own]])
+    return np.hstack(hints)
 
 
 def _regions(
     texts: DataFrame, seeds: BloomFilter, sizes: Sequence[int], matching: Matching
 ) -> DataFrame:
-    """The ``words`` from ``origin`` on around each cluster of seeds, which are its ``hits``."""
+    """The ``words`` from ``origin`` on around each cluster of hits, and the ``seeds`` hit."""
     lengths = sorted({length for size in sizes for _, length in matching.seeds(size)})
     margin = max(sizes) + 2 * matching.edits(max(sizes))
 
@@ -276,8 +286,8 @@ def _regions(
             lines = breaks[rows[first]][low : high + 1]
             regions.append((low, own[low:high].tobytes(), lines.tobytes()))
             places[first:end] -= low
-        hits = cut_list(pa.StructArray.from_arrays([found, places], ["seed", "place"]), offsets)
-        return part["key"].take(rows[opens]), *columns_of(regions, 3), hits
+        hits = places[offsets[:-1]], places[offsets[1:] - 1], cut_list(pa.array(found), offsets)
+        return part["key"].take(rows[opens]), *columns_of(regions, 3), *hits
 
     return map_texts(texts, scan, _REGIONS)
 
@@ -307,8 +317,9 @@ def _search(
         passages = [np.frombuffer(words, np.uint64) for words in block["words"].to_pylist()]
         index = EditIndex(passages, matching.max_edit_share, hasher)
         seeds = _seeds_of(block["words"].combine_chunks(), matching)
-        hints = _hints(asked["hits"].combine_chunks(), seeds)
-        found = list(index.search(*_unpacked(asked["words"].combine_chunks()), hints))
+        words = _unpacked(asked["words"].combine_chunks())
+        hints = _hints(*words, asked["first_hit"].to_numpy(), asked["last_hit"].to_numpy(), seeds)
+        found = list(index.search(*words, hints))
         breaks = asked["breaks"].to_pylist()
         whole = [bool(breaks[row][start] and breaks[row][end]) for row, _, start, end, _ in found]
         rows, numbers, starts, ends, edits = np.array(found, np.int64).reshape(-1, 5).T
@@ -319,7 +330,7 @@ def _search(
         return pa.table([*named, *placed], schema=target)
 
     slices = store(requests.groupBy("block").agg(slice_count(F.count("*")).alias("slices")))
-    asking = lookup(lookup(requests, slices, "block"), regions, "region")
+    asking = lookup(lookup(requests, slices, "block"), regions.drop("seeds"), "region")
     asking = asking.withColumn("slice", F.pmod(F.xxhash64("region"), "slices")).drop("slices")
     blocks = lookup(indexed, slices, "block").distinct()
     blocks = blocks.withColumn("slice", each_slice(F.col("slices"))).drop("slices")

@@ -13,8 +13,8 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 
-from starweave.llm.batches import running_total
-from starweave.llm.words import gram_hashes, scramble
+from starweave.llm.batches import counted_from, running_total
+from starweave.llm.words import gram_hashes, scramble, span_hashes
 
 # One bit of a 64-bit mask stands for each window size.
 MAX_PASSAGE_WORDS = 64
@@ -35,7 +35,8 @@ class WalkHasher:
         # A walk passes a word in two steps on average.
         steps = 2 * MAX_PASSAGE_WORDS
         self._coins = random.integers(2**32, size=(steps, walks), dtype=np.uint32) | 1
-        self._sampled = random.random((COORDINATES_PER_TABLE, self.tables))
+        shares = random.random((COORDINATES_PER_TABLE, 1, self.tables))
+        self._sampled = (2 * np.arange(MAX_PASSAGE_WORDS + 1)[:, None] * shares).astype(np.intp)
 
     def keys(self, windows: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """A key for each window and table. Windows are rows of word hashes, padded with zeros."""
@@ -58,9 +59,9 @@ class WalkHasher:
         written = self.embed(windows, 2 * sizes.max(initial=0))
         table, window = np.arange(self.tables), np.arange(len(windows))[:, None]
         keys = (sizes[:, None] * self.tables + table).astype(np.uint64)
-        for share in self._sampled:
-            step = (2 * sizes[:, None] * share).astype(np.intp)
-            keys = scramble(keys) + written[step, window, table // TABLES_PER_WALK]
+        walk = window * written.shape[2] + table // TABLES_PER_WALK
+        for steps_by_size in self._sampled * (len(windows) * written.shape[2]):
+            keys = scramble(keys) + written.take(steps_by_size[sizes] + walk)
         return keys
 
 
@@ -103,6 +104,8 @@ class EditIndex:
         keys = self._all_keys(self._passages, cores, self._sizes)
         order = np.argsort(keys)
         self._keys, self._owners = keys[order], (order // self._tables).astype(np.int32)
+        self._has_key = np.zeros(1 << len(keys).bit_length() + 3, bool)
+        self._has_key[self._key_slots(keys)] = True
         self._sizes_with_pair = np.zeros(1 << int(self._sizes.sum()).bit_length() + 3, np.uint64)
         for passage in passages:
             self._sizes_with_pair[self._pair_slots(passage)[:-1]] |= _bit_of(len(passage))
@@ -127,8 +130,9 @@ class EditIndex:
         for first, last in zip(np.flatnonzero(opens), np.flatnonzero(np.roll(opens, -1))):
             passage, row, low = passages[first], rows[first], lows[first]
             wanted = self._passages[passage, : self._sizes[passage]].tolist()
-            distance, start, end = closest_substring(wanted, hashes[low : highs[last]].tolist())
-            if distance <= slack[first]:
+            stretch = hashes[low : highs[last]].tolist()
+            if closest := closest_substring(wanted, stretch, limit=slack[first]):
+                distance, start, end = closest
                 origin = low - bounds[row]
                 yield row, passage, origin + start, origin + end, distance
 
@@ -142,6 +146,9 @@ class EditIndex:
         exact = (scramble(cores + places.astype(np.uint64)) * inside).sum(axis=1)
         return np.column_stack([exact, self._hasher.keys(windows, sizes)]).ravel()
 
+    def _key_slots(self, keys: np.ndarray) -> np.ndarray:
+        return keys.view(np.int64) & len(self._has_key) - 1
+
     def _pair_slots(self, hashes: np.ndarray) -> np.ndarray:
         return gram_hashes(hashes, 2).view(np.int64) & len(self._sizes_with_pair) - 1
 
@@ -165,6 +172,9 @@ class EditIndex:
         self, bounds: np.ndarray, rows: np.ndarray, starts: np.ndarray, sizes: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """The distinct starts, counted over all texts, and the sizes of the hinted windows."""
+        places = (starts * len(bounds) + rows) * (MAX_PASSAGE_WORDS + 1) + sizes
+        _, distinct = np.unique(places, return_index=True)
+        rows, starts, sizes = rows[distinct], starts[distinct], sizes[distinct]
         slack = self._allowed(sizes)
         widest = slack.max(initial=0)
         shifts = np.arange(-widest, widest + 1)[:, None].clip(-slack, slack)
@@ -173,35 +183,50 @@ class EditIndex:
         return starts, sizes
 
     def _collisions(
-        self, hashes: np.ndarray, bounds: np.ndarray, all_starts: np.ndarray, all_sizes: np.ndarray
+        self, hashes: np.ndarray, bounds: np.ndarray, starts: np.ndarray, sizes: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """Window starts and the passages that share a key with them, by passage and start."""
+        rows = np.searchsorted(bounds, starts, side="right") - 1
+        present = np.minimum(sizes, bounds[rows + 1] - starts)
+        before_core = np.maximum(starts - self._allowed(sizes), bounds[rows])
+        by_content = np.lexsort((span_hashes(hashes, starts, starts + present), sizes))
         offsets = np.arange(MAX_PASSAGE_WORDS + 1)
         step, stride = max(1, _KEYS_AT_ONCE // self._hasher.tables), len(hashes) + 1
         pairs = [np.empty(0, np.int64)]
-        for first in range(0, len(all_starts), step):
-            starts, sizes = all_starts[first : first + step], all_sizes[first : first + step]
-            rows = np.searchsorted(bounds, starts, side="right") - 1
-            present = np.minimum(sizes, bounds[rows + 1] - starts)
-            windows = hashes.take(starts[:, None] + offsets, mode="clip")
-            windows *= offsets < present[:, None]
-            before_core = np.maximum(starts - self._allowed(sizes), bounds[rows])
-            for hits, owners in self._look_up(self._all_keys(windows, windows, sizes)):
-                window, table = np.divmod(hits, self._tables)
-                found = np.where(table == 0, before_core[window], starts[window])
-                pairs.append(np.unique(owners * stride + found))
+        for first in range(0, len(starts), step):
+            some = by_content[first : first + step]
+            windows = hashes.take(starts[some, None] + offsets, mode="clip")
+            windows *= offsets < present[some, None]
+            for window, owners, by_core in self._matches(windows, sizes[some]):
+                found = np.where(by_core, before_core[some[window]], starts[some[window]])
+                pairs.append(owners * stride + found)
         passages, starts = np.divmod(np.unique(np.concatenate(pairs)), stride)
         return starts, passages
 
+    def _matches(self, windows: np.ndarray, sizes: np.ndarray) -> Iterator[Sequence[np.ndarray]]:
+        """Windows, passages that share a key with them, and whether that is the key of the core.
+
+        Copies and repetitive texts have many equal windows. Those in a row are embedded once.
+        """
+        differs = (windows[1:] != windows[:-1]).any(axis=1) | (np.diff(sizes) != 0)
+        firsts = np.flatnonzero(np.append(True, differs))
+        repeats, distinct = np.diff(firsts, append=len(windows)), windows[firsts]
+        shape = len(firsts), len(self._sizes), 2
+        for hits, owners in self._look_up(self._all_keys(distinct, distinct, sizes[firsts])):
+            window, table = np.divmod(hits, self._tables)
+            once = np.unique(np.ravel_multi_index((window, owners, table == 0), shape))
+            window, owners, by_core = np.unravel_index(once, shape)
+            times = repeats[window]
+            yield counted_from(firsts[window], times), owners.repeat(times), by_core.repeat(times)
+
     def _look_up(self, keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Places in ``keys`` and the passages filed there, in parts of bounded size."""
-        low = np.searchsorted(self._keys, keys)
-        hits = np.flatnonzero(self._keys.take(low, mode="clip") == keys)
-        sizes = np.searchsorted(self._keys, keys[hits], side="right") - low[hits]
+        hits = np.flatnonzero(self._has_key.take(self._key_slots(keys)))
+        lows = np.searchsorted(self._keys, keys[hits])
+        sizes = np.searchsorted(self._keys, keys[hits], side="right") - lows
         cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // _KEYS_AT_ONCE)) + 1
-        for some, counts in zip(np.split(hits, cuts), np.split(sizes, cuts)):
-            entries = np.repeat(low[some] - running_total(counts)[:-1], counts)
-            owners = self._owners[entries + np.arange(len(entries))]
+        for some, firsts, counts in np.split(np.array([hits, lows, sizes]), cuts, axis=1):
+            owners = self._owners[counted_from(firsts, counts)]
             yield np.repeat(some, counts), owners.astype(np.int64)
 
 
@@ -226,9 +251,16 @@ def _edit(passage: np.ndarray, edits: int, random: np.random.Generator) -> np.nd
     return np.array([*words, *fresh][: len(passage)], np.uint64)
 
 
-def closest_substring(pattern: Sequence, text: Sequence) -> tuple[int, int, int]:
-    """The least edit distance from ``pattern`` to a stretch of ``text``, with its start and end."""
+def closest_substring(
+    pattern: Sequence, text: Sequence, limit: float = np.inf
+) -> tuple[int, int, int] | None:
+    """The least edit distance from ``pattern`` to a stretch of ``text``, with its start and end.
+
+    Gives None if that distance is over the ``limit``.
+    """
     distance, end = _closest_end(pattern, text)
+    if distance > limit:
+        return None
     _, length = _closest_end(pattern[::-1], text[:end][::-1])
     return distance, end - length, end
 
@@ -248,5 +280,6 @@ def _closest_end(pattern: Sequence, text: Sequence) -> tuple[int, int]:
         distance += (gains >> top & 1) - (losses >> top & 1)
         rising = (losses << 1 | ~(level | gains << 1)) & everywhere
         falling = gains << 1 & level & everywhere
-        best = min(best, (distance, end))
+        if distance < best[0]:
+            best = distance, end
     return best

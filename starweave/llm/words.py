@@ -86,3 +86,10 @@ def gram_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
         grams *= _STEP
         grams += padded[shift : shift + len(hashes)]
     return scramble(grams)
+
+
+def span_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """For each span of words a hash, which within one call is the same for equal spans."""
+    powers = np.cumprod(np.full(len(hashes), _STEP, np.uint64))
+    sums = np.append(np.uint64(0), np.cumsum(hashes * powers))
+    return (sums[ends] - sums[starts]) * powers[::-1][starts]
