@@ -96,7 +96,7 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each conversation as chat text, in reply order and without quotes."""
     messages = read_corpus_table(spark, data_dir, "conversations")
-    return quotations.format_conversations(quotations.link_replies(messages))
+    return quotations.rebuild_conversations(messages)
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,9 +27,11 @@ from starweave.plans.skew import SLICE_SIZE, fan_out, lookup
 
 CHAT_TEMPLATE = "<|im_start|>%s\n%s<|im_end|>\n"
 UNKNOWN_ROLE = "unknown"
+MESSAGES_PER_PART = 256
 
 _TEMPLATE_MARKER = re.compile(r"<[^<>%\s]+>|\[[^][%\s]+]")
 _MESSAGE, _PASSAGE, _KIND = ["thread", "number"], ["thread", "hash"], ["thread", "kind"]
+_PART = ["thread", "part"]
 # A passage with more writers in its thread is stock. This divides the work and changes no result.
 _STOCK_WRITERS = 16
 
@@ -48,6 +50,63 @@ def link_replies(messages: DataFrame, follow_previous: bool = True) -> DataFrame
     of the text. A null text is empty, a null role stays null, and messages without ``conv_id``
     form one conversation. Texts and conversations may have any length; no rows give no rows.
     """
+    rows = _keyed(messages)
+    places, has_copies = _places(rows, follow_previous)
+    texts = lookup(rows, places.where("copies = 1"), "key")
+    if has_copies:
+        texts = texts.union(lookup(rows, places.where("copies > 1"), "key").distinct())
+    return texts.select(F.col("thread.id").alias("conv_id"), *_message_columns(places))
+
+
+def format_conversations(
+    linked: DataFrame, messages_per_part: int = MESSAGES_PER_PART, template: str = CHAT_TEMPLATE
+) -> DataFrame:
+    """The result of :func:`link_replies` as training ``text``, in parts of bounded length.
+
+    ``template`` takes role and text. Its markers, in angle or square brackets, get a backslash
+    behind their first character wherever a message holds them, and a role is kept on one line, so
+    no message can open a turn of its own. A null role is ``unknown``. ``turns`` and ``parents``
+    list a part's messages in order, nulls included. No rows give no rows.
+    """
+    thread = F.struct(F.col("conv_id").alias("id"))
+    parts = linked.withColumns({"thread": thread, "part": _part(messages_per_part)})
+    return _rendered(parts, template)
+
+
+def rebuild_conversations(
+    messages: DataFrame,
+    follow_previous: bool = True,
+    messages_per_part: int = MESSAGES_PER_PART,
+    template: str = CHAT_TEMPLATE,
+) -> DataFrame:
+    """:func:`link_replies` and :func:`format_conversations` in one step, with the same result.
+
+    Each text goes straight to the task that renders its part, and meets its position there, so it
+    is shuffled once. Only the keys of messages beyond a first part are joined to the texts before
+    that, which takes a second shuffle if they are too many for Spark to broadcast. Repeated rows
+    are merged before they are gathered.
+    """
+    part, rows = _part(messages_per_part), _keyed(messages)
+    places = _places(rows, follow_previous)[0].withColumn("part", part)
+    later = store(places.where("part > 0").select("key", "part"))
+    routed = lookup(rows, later, "key", "left").fillna({"part": 0}).select("*", "key.thread")
+
+    def by_key(table: DataFrame, columns: list[str], name: str) -> DataFrame:
+        entries = F.sort_array(F.collect_set(F.struct("key", *columns)))
+        return table.groupBy(*_PART).agg(entries.alias(name))
+
+    details = [name for name in places.columns if name not in ("key", *_PART)]
+    # Both sides already lie by part, and the join must leave the texts where they are.
+    positions = by_key(places, details, "places").hint("merge")
+    parts = by_key(routed, ["text"], "texts").join(positions, _PART)
+    # Both arrays hold the same keys in the same order.
+    paired = parts.select(*_PART, F.inline(F.arrays_zip("texts", "places")))
+    texts = paired.select(*_PART, "texts.*", *(f"places.{name}" for name in details))
+    return _rendered(texts.select(*_PART, *_message_columns(places)), template)
+
+
+def _keyed(messages: DataFrame) -> DataFrame:
+    """Each ``text`` with a ``key`` that identifies its message and sorts by turn."""
     text = F.make_valid_utf8(text_or_empty("text"))
     key = F.struct(
         F.struct(F.col("conv_id").cast("long").alias("id")).alias("thread"),
@@ -56,7 +115,11 @@ def link_replies(messages: DataFrame, follow_previous: bool = True) -> DataFrame
         F.col("role").cast("string").alias("role"),
         F.xxhash64(text).alias("text_hash"),
     )
-    rows = messages.select(key.alias("key"), text.alias("text"))
+    return messages.select(key.alias("key"), text.alias("text"))
+
+
+def _places(rows: DataFrame, follow_previous: bool) -> tuple[DataFrame, bool]:
+    """Each distinct key with its ``parent`` and ``position``, and whether any has ``copies``."""
     may_quote = F.bool_or(F.col("text").contains(">") & F.col("text").rlike(MAY_QUOTE))
     keys = store(rows.groupBy("key").agg(F.count("*").alias("copies"), may_quote.alias("quoting")))
     numbers = store(number_rows(keys.select("*", "key.thread"), ["key"], ["thread"], "number"))
@@ -64,46 +127,42 @@ def link_replies(messages: DataFrame, follow_previous: bool = True) -> DataFrame
 
     otherwise = F.col("number") - 1 if follow_previous else F.lit(NO_PARENT).cast("long")
     if has_quotes:
-        linked = _linked(numbers, _passages(rows, numbers), otherwise)
-    else:
-        plain = {"parent": otherwise, "quotes_parent": F.lit(False), "quote_depth": F.lit(0)}
-        linked = numbers.withColumns({"position": F.col("number"), **plain})
-    texts = lookup(rows, linked.where("copies = 1"), "key")
-    if has_copies:
-        texts = texts.union(lookup(rows, linked.where("copies > 1"), "key").distinct())
-    if has_quotes:
-        texts = texts.withColumn("text", _without_quotes("text", "known"))
-    return texts.select(
-        F.col("thread.id").alias("conv_id"),
-        *("position", "number", "key.turn", "key.role", "text"),
+        return _linked(numbers, _passages(rows, numbers), otherwise), has_copies
+    plain = {"parent": otherwise, "quotes_parent": F.lit(False), "quote_depth": F.lit(0)}
+    return numbers.withColumns({"position": F.col("number"), **plain}), bool(has_copies)
+
+
+def _message_columns(places: DataFrame) -> list[Column | str]:
+    """What is given out for a text that has met its row of ``places``."""
+    text = _without_quotes("text", "known") if "known" in places.columns else F.col("text")
+    return [
+        *("position", "number", "key.turn", "key.role", text.alias("text")),
         F.nullif("parent", F.lit(NO_PARENT)).alias("parent"),
         *("quotes_parent", "quote_depth"),
-    )
+    ]
 
 
-def format_conversations(
-    linked: DataFrame, messages_per_part: int = 256, template: str = CHAT_TEMPLATE
-) -> DataFrame:
-    """The result of :func:`link_replies` as training ``text``, in parts of bounded length.
+def _part(messages_per_part: int) -> Column:
+    if messages_per_part < 1:
+        raise ValueError("messages_per_part must be positive")
+    return F.floor(F.col("position") / messages_per_part)
 
-    ``template`` takes role and text. Its markers, in angle or square brackets, get a backslash
-    behind their first character wherever a message holds them, and a role is kept on one line, so
-    no message can open a turn of its own. A null role is ``unknown``. ``turns`` and ``parents``
-    list a part's messages in order, nulls included. No rows give no rows.
-    """
+
+def _rendered(linked: DataFrame, template: str) -> DataFrame:
     fields = F.translate(F.coalesce("role", F.lit(UNKNOWN_ROLE)), "\r\n", "  "), F.col("text")
     for marker in dict.fromkeys(_TEMPLATE_MARKER.findall(template)):
         escaped = f"{marker[0]}\\{marker[1:]}"
         fields = [F.replace(field, F.lit(marker), F.lit(escaped)) for field in fields]
     rendered = F.format_string(template, *fields)
     message = F.struct("position", "turn", "parent", rendered.alias("rendered"))
-    parts = linked.groupBy("conv_id", F.floor(F.col("position") / messages_per_part).alias("part"))
+    parts = linked.groupBy(*_PART)
     return parts.agg(
         F.count("*").alias("n_messages"),
         F.count_if("quotes_parent").alias("n_linked"),
         F.sort_array(F.collect_list(message)).alias("messages"),
     ).select(
-        *("conv_id", "part", "n_messages", "n_linked"),
+        F.col("thread.id").alias("conv_id"),
+        *("part", "n_messages", "n_linked"),
         F.col("messages.turn").alias("turns"),
         F.col("messages.parent").alias("parents"),
         F.array_join("messages.rendered", "").alias("text"),

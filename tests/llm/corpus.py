@@ -36,3 +36,14 @@ def tuples(result, *columns):
 
 def ordered(rows):
     return sorted(rows, key=repr)
+
+
+def shuffled_types(result):
+    """For each shuffle that is planned for a result, the types of the columns that it moves."""
+    pending, shuffles = [result._jdf.queryExecution().executedPlan().initialPlan()], []
+    while pending:
+        node = pending.pop()
+        if node.nodeName() == "Exchange":
+            shuffles.append([field.dataType().typeName() for field in node.schema().fields()])
+        pending += [node.children().apply(number) for number in range(node.children().size())]
+    return shuffles

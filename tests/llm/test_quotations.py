@@ -10,10 +10,15 @@ from pyspark.sql import functions as F
 
 from starweave.llm import queries
 from starweave.llm.quote_parsing import parse_message, strip_quotes
-from starweave.llm.quotations import CHAT_TEMPLATE, format_conversations, link_replies
+from starweave.llm.quotations import (
+    CHAT_TEMPLATE,
+    format_conversations,
+    link_replies,
+    rebuild_conversations,
+)
 from starweave.llm.reply_order import NO_PARENT, depth_first_positions
-from tests.llm.corpus import documents, ordered, prose, text, tuples
-from tests.support import frame, on_tables, table_records
+from tests.llm.corpus import documents, ordered, prose, shuffled_types, text, tuples
+from tests.support import frame, on_tables, spark_settings, table_records
 
 SCHEMA = "conv_id BIGINT, turn BIGINT, role STRING, text STRING"
 
@@ -163,6 +168,37 @@ def test_odd_messages(spark):
     ]
 
 
+def test_one_step_equals_linking_and_then_formatting(spark):
+    rng = random.Random(13)
+    pool = [f"{text(prose(n, 7))}." for n in range(12)]
+    mails = [None, "", *pool, *(f"> {rng.choice(pool)}\n{own}" for own in pool)]
+    choices = [None, 1, 1, 2], [None, *range(20)], [None, "user", "assistant"], mails
+    turns = [tuple(map(rng.choice, choices)) for _ in range(90)]
+    messages = documents(spark, [*turns, *turns[:10], *[turns[0]] * 50], SCHEMA)
+    messages = messages.withColumns(dict.fromkeys(["key", "part", "texts", "places"], F.lit(7)))
+    linked = link_replies(messages)
+    for size, broadcast_limit in [(4, "-1"), (256, "10m")]:
+        expected = format_conversations(linked, size).collect()
+        with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+            rebuilt = rebuild_conversations(messages, messages_per_part=size).collect()
+        assert any(part.n_linked for part in expected)
+        assert sorted(rebuilt, key=repr) == sorted(expected, key=repr)
+
+
+def test_one_step_shuffles_the_texts_once(spark):
+    messages = documents(spark, [(n % 2, n, "user", f"Mail {n}.") for n in range(9)], SCHEMA)
+    rebuilt = rebuild_conversations(messages, messages_per_part=3, template="%s:%s ")
+    # A set that is still being collected travels as bytes: one of texts, and one of positions.
+    assert [types.count("binary") for types in shuffled_types(rebuilt)] == [1, 1]
+    assert tuples(rebuilt.where("conv_id = 1"), "part", "text") == [
+        (0, "user:Mail 1. user:Mail 3. user:Mail 5. "),
+        (1, "user:Mail 7. "),
+    ]
+    assert rebuild_conversations(messages.limit(0)).collect() == []
+    with pytest.raises(ValueError, match="positive"):
+        rebuild_conversations(messages, messages_per_part=0)
+
+
 @pytest.mark.parametrize("max_in_task", [1000, 10])
 def test_reply_order_does_not_depend_on_the_size_of_a_thread(spark, max_in_task):
     rng = random.Random(10)
