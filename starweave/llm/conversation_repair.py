@@ -94,21 +94,9 @@ def repair_edits(
     gives no rows. ``messages_per_part`` bounds a task's share of a conversation and changes only
     the numbering by part and step.
     """
-    if messages_per_part < 1:
-        raise ValueError("messages_per_part must be positive")
-    rows = messages.select(
-        # Wrapped, so that a null id joins like any other.
-        F.struct(F.col("conv_id").cast("long").alias("id")).alias("conversation"),
-        F.col("turn").cast("long"),
-        *(F.make_valid_utf8(text_or_empty(name)).alias(name) for name in ("role", "text")),
-    )
-    long = store(rows.groupBy("conversation").count().where(F.col("count") > messages_per_part))
-    if long.isEmpty():
-        return _decode(_as_single_parts(rows), costs)
-    whole = _as_single_parts(lookup(rows, long, "conversation", "left_anti"))
-    parts = _cut(lookup(rows, long, "conversation", "left_semi"), messages_per_part)
-    bounded = parts.join(_part_ends(parts, costs), _PART).repartition(*_PART)
-    return _decode(whole, costs).union(_decode(bounded, costs))
+    whole, parts = _divide(messages, costs, messages_per_part)
+    edits = _decode(whole, costs)
+    return edits if parts is None else edits.union(_decode(parts, costs))
 
 
 def repaired_messages(edits: DataFrame) -> DataFrame:
@@ -126,29 +114,67 @@ def repair_report(edits: DataFrame) -> DataFrame:
     ``repaired_sha256`` is the digest of the repaired ``role:text`` lines. A digest can only be
     computed in order, so each conversation streams through one task, which keeps only its audit.
     """
+    by_conversation = edits.repartition("conv_id")
+    return _stream_groups(by_conversation, ["conv_id"], ["part", "step"], _summarize, _REPORT)
 
-    def summarize(script: Iterator[dict]) -> Iterator[tuple]:
-        digest, audit, totals, separator = hashlib.sha256(), io.StringIO(), Counter(), ""
-        last_turn = last_initial = None
-        for row in script:
-            audit.write(row["edit"])
-            totals["cost"] += row["cost"]
-            if row["edit"] != "D":
-                digest.update(f"{separator}{row['role']}:{row['text']}".encode())
-                separator = "\n"
-            if row["edit"] != "I":
-                turn, initial = row["turn"], row["old_role"][:1]
-                totals[row["fault"]] += 1
-                if last_turn is not None:
-                    totals["gaps"] += max(turn - last_turn - 1, 0)
-                if last_initial is not None:
-                    totals["illegal"] += (last_initial, initial) not in _LEGAL_NEIGHBORS
-                last_turn, last_initial = turn, initial
-        counts = (min(totals[name], 2**63 - 1) for name in ("gaps", *FAULTS, "illegal", "cost"))
-        yield row["conv_id"], *counts, audit.getvalue(), digest.hexdigest()
 
-    by_conversation = edits.repartition("conv_id")
-    return _stream_groups(by_conversation, ["conv_id"], ["part", "step"], summarize, _REPORT)
+def assess_repairs(
+    messages: DataFrame, costs: Costs = Costs(), messages_per_part: int = MESSAGES_PER_PART
+) -> DataFrame:
+    """:func:`repair_edits` and :func:`repair_report` in one step, with the same result.
+
+    A conversation of one part is summed up in the task that decodes it, edit by edit, so its texts
+    are shuffled once. Only the edits of longer conversations are gathered again.
+    """
+
+    def assess(conversation: Iterator[dict]) -> Iterator[tuple]:
+        return _summarize(dict(zip(names, edit)) for edit in _repair(conversation, costs))
+
+    names = arrow_schema(_EDITS).names
+    whole, parts = _divide(messages, costs, messages_per_part)
+    report = _stream_groups(whole, _PART, [*_ORDER, "copy"], assess, _REPORT)
+    return report if parts is None else report.union(repair_report(_decode(parts, costs)))
+
+
+def _divide(
+    messages: DataFrame, costs: Costs, messages_per_part: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """The conversations of one part, and the parts of longer ones if any, ready to be decoded."""
+    if messages_per_part < 1:
+        raise ValueError("messages_per_part must be positive")
+    rows = messages.select(
+        # Wrapped, so that a null id joins like any other.
+        F.struct(F.col("conv_id").cast("long").alias("id")).alias("conversation"),
+        F.col("turn").cast("long"),
+        *(F.make_valid_utf8(text_or_empty(name)).alias(name) for name in ("role", "text")),
+    )
+    long = store(rows.groupBy("conversation").count().where(F.col("count") > messages_per_part))
+    if long.isEmpty():
+        return _as_single_parts(rows), None
+    whole = _as_single_parts(lookup(rows, long, "conversation", "left_anti"))
+    parts = _cut(lookup(rows, long, "conversation", "left_semi"), messages_per_part)
+    return whole, parts.join(_part_ends(parts, costs), _PART).repartition(*_PART)
+
+
+def _summarize(script: Iterator[dict]) -> Iterator[tuple]:
+    digest, audit, totals, separator = hashlib.sha256(), io.StringIO(), Counter(), ""
+    last_turn = last_initial = None
+    for row in script:
+        audit.write(row["edit"])
+        totals["cost"] += row["cost"]
+        if row["edit"] != "D":
+            digest.update(f"{separator}{row['role']}:{row['text']}".encode())
+            separator = "\n"
+        if row["edit"] != "I":
+            turn, initial = row["turn"], row["old_role"][:1]
+            totals[row["fault"]] += 1
+            if last_turn is not None:
+                totals["gaps"] += max(turn - last_turn - 1, 0)
+            if last_initial is not None:
+                totals["illegal"] += (last_initial, initial) not in _LEGAL_NEIGHBORS
+            last_turn, last_initial = turn, initial
+    counts = (min(totals[name], 2**63 - 1) for name in ("gaps", *FAULTS, "illegal", "cost"))
+    yield row["conv_id"], *counts, audit.getvalue(), digest.hexdigest()
 
 
 @functools.cache
@@ -260,28 +286,30 @@ def _part_ends(parts: DataFrame, costs: Costs) -> DataFrame:
 
 
 def _decode(parts: DataFrame, costs: Costs) -> DataFrame:
-    def repair(messages: Iterator[dict]) -> Iterator[tuple]:
-        first = next(messages)
-        search, waiting = Survivors(first["entry"], costs.margin), deque()
+    repair = functools.partial(_repair, costs=costs)
+    return _stream_groups(parts, _PART, [*_ORDER, "copy"], repair, _EDITS)
 
-        def path() -> Iterator[Move]:
-            for row in chain([first], messages):
-                waiting.append(row)
-                yield from search.advance(_moves(row["initial"], row["fault"], costs))
-            if first["exit"] == _END:
-                yield from search.advance(_closing_moves(costs))
-            yield from search.finish(first["exit"])
-
-        state, key = first["entry"], (first["conversation"]["id"], first["part"])
-        missing = {"fault": None, "turn": None, "role": None, "text": ""}
-        for step, edit in enumerate(edit for move in path() for edit in move.label):
-            row = missing if edit == "I" else waiting.popleft()
-            role = {"D": None, "K": row["role"]}.get(edit, _DUE[state])
-            state = role[0] if role else state
-            priced = edit, costs.of(edit, row["fault"]), row["fault"]
-            yield *key, step, *priced, row["turn"], row["role"], role, row["text"]
 
-    return _stream_groups(parts, _PART, [*_ORDER, "copy"], repair, _EDITS)
+def _repair(messages: Iterator[dict], costs: Costs) -> Iterator[tuple]:
+    first = next(messages)
+    search, waiting = Survivors(first["entry"], costs.margin), deque()
+
+    def path() -> Iterator[Move]:
+        for row in chain([first], messages):
+            waiting.append(row)
+            yield from search.advance(_moves(row["initial"], row["fault"], costs))
+        if first["exit"] == _END:
+            yield from search.advance(_closing_moves(costs))
+        yield from search.finish(first["exit"])
+
+    state, key = first["entry"], (first["conversation"]["id"], first["part"])
+    missing = {"fault": None, "turn": None, "role": None, "text": ""}
+    for step, edit in enumerate(edit for move in path() for edit in move.label):
+        row = missing if edit == "I" else waiting.popleft()
+        role = {"D": None, "K": row["role"]}.get(edit, _DUE[state])
+        state = role[0] if role else state
+        priced = edit, costs.of(edit, row["fault"]), row["fault"]
+        yield *key, step, *priced, row["turn"], row["role"], role, row["text"]
 
 
 def _stream_groups(

@@ -173,7 +173,7 @@ def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def conversation_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each conversation's faults, and the cheapest edits that make its roles alternate."""
     messages = read_corpus_table(spark, data_dir, "conversations")
-    return conversation_repair.repair_report(conversation_repair.repair_edits(messages))
+    return conversation_repair.assess_repairs(messages)
 
 
 def sentence_piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

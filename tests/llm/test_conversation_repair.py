@@ -12,12 +12,13 @@ from starweave.llm import queries
 from starweave.llm.conversation_repair import (
     Costs,
     _moves,
+    assess_repairs,
     repair_edits,
     repair_report,
     repaired_messages,
 )
 from starweave.llm.survivors import Move, Survivors
-from tests.llm.corpus import documents, ordered, tuples
+from tests.llm.corpus import documents, ordered, shuffled_types, tuples
 from tests.llm.repair_by_search import expected_report
 from tests.support import table_records
 
@@ -93,6 +94,21 @@ def test_cutting_conversations_into_parts_changes_no_edit(spark, size, costs):
     assert tuples(repair_report(edits)) == ordered(expected_report(rows, **asdict(costs)))
 
 
+@pytest.mark.parametrize(("size", "costs"), [(1000, Costs()), (12, Costs(5, 1, 1, 3))])
+def test_assessing_in_one_step_finds_the_cheapest_repairs(spark, size, costs):
+    rows = random_conversations(4, count=150, longest=30)
+    rows += [(None, *row[1:]) for row in rows[:40]] + rows[:60]
+    clashing = dict.fromkeys(["part", "cost", "fault"], F.lit(7))
+    report = assess_repairs(documents(spark, rows, MESSAGES).withColumns(clashing), costs, size)
+    assert tuples(report) == ordered(expected_report(rows, **asdict(costs)))
+
+
+def test_assessing_short_conversations_takes_one_shuffle(spark):
+    messages = documents(spark, random_conversations(5, count=10, longest=5), MESSAGES)
+    assert len(shuffled_types(assess_repairs(messages))) == 1
+    assert assess_repairs(documents(spark, [], MESSAGES)).isEmpty()
+
+
 def test_repaired_messages_are_numbered_anew(spark):
     long = "word " * 300_000 + "end."
     rows = [(1, 0, "system", "Be brief."), (1, 4, "assistant", long), (1, 5, "user", "Thanks")]
