@@ -7,6 +7,7 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -93,6 +94,10 @@ def _load_catalog(spark: SparkSession, args: argparse.Namespace) -> Any:
 def _create_store(spark: SparkSession, args: argparse.Namespace) -> Any:
     """Store the current ratings with their statistics, or all similar pairs."""
     create, _ = _STORES[args.kind]
+    if args.patch_share:
+        if args.kind != "ratings":
+            raise ValueError("only a store of ratings keeps patches")
+        create = partial(create, patch_share=args.patch_share)
     return _summary(create(_read(spark, "ratings", args.ratings), args.store))
 
 
@@ -102,6 +107,11 @@ def _refresh_store(spark: SparkSession, args: argparse.Namespace) -> Any:
     return _summary(refresh(_read(spark, "rating_feed", args.feed), args.store))
 
 
+def _compact_store(spark: SparkSession, args: argparse.Namespace) -> Any:
+    """Fold the patches of a rating store into its buckets."""
+    return _summary(maintenance.compact_rating_store(spark, args.store))
+
+
 def _train(spark: SparkSession, args: argparse.Namespace) -> Any:
     """Fit a model on a rating table and store it."""
     return _MODELS[args.kind](_read(spark, "ratings", args.ratings)).save(args.model).settings
@@ -162,11 +172,13 @@ def build_parser() -> argparse.ArgumentParser:
     load = add("load-ratings", _load_ratings, "files", "table")
     load.add_argument("--recheck", action="store_true", help="also read files that look unchanged")
     add("load-catalog", _load_catalog, "files", "table")
-    for store in (
-        add("create-store", _create_store, "ratings", "store"),
-        add("refresh-store", _refresh_store, "feed", "store"),
-    ):
+    create = add("create-store", _create_store, "ratings", "store")
+    create.add_argument(
+        "--patch-share", type=float, default=0.0, help="patch a bucket until this share has changed"
+    )
+    for store in (create, add("refresh-store", _refresh_store, "feed", "store")):
         store.add_argument("--kind", choices=_STORES, default="ratings")
+    add("compact-store", _compact_store, "store")
     train = add("train", _train, "ratings", "model")
     train.add_argument("--kind", choices=_MODELS, default="biased")
     recommend = add("recommend", _recommend, "ratings", "model", "output")

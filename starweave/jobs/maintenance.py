@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starweave.jobs.output import JobOutput, write_report
@@ -33,16 +33,22 @@ _BUSINESS_PAIR = ["business_id_1", "business_id_2"]
 
 
 def create_rating_store(
-    ratings: DataFrame, store_path: str, rows_per_bucket: int = ROWS_PER_BUCKET
+    ratings: DataFrame,
+    store_path: str,
+    rows_per_bucket: int = ROWS_PER_BUCKET,
+    patch_share: float = 0.0,
 ) -> JobOutput:
     """Publish the tables ``ratings``, with the last rating of each pair, and ``business_stats``.
 
     Both lie in hash buckets. Ratings are dealt by their pair, so a dominant id fills no bucket.
+    With a ``patch_share`` such as 0.01, feeds rewrite a bucket only once they have changed that
+    share of its rows. That suits a store that is refreshed more often than it is read.
     """
     spark = ratings.sparkSession
     rows, businesses = ratings.agg(F.count("*"), F.approx_count_distinct("business_id")).first()
     with VersionedFolder(spark, store_path).publish() as folder:
-        create = partial(BucketedTable.create, rows_per_bucket=rows_per_bucket)
+        layout = {"rows_per_bucket": rows_per_bucket, "patch_share": patch_share}
+        create = partial(BucketedTable.create, **layout)
         stored = create(feeds.initial_table(ratings), folder, "ratings", PAIR, rows)
         totals = rating_stats(stored.read(), "business_id")
         stats = create(totals, folder, "business_stats", ["business_id"], businesses)
@@ -78,6 +84,17 @@ def refresh_rating_store(feed: DataFrame, store_path: str) -> JobOutput:
     return JobOutput(spark, folder)
 
 
+def compact_rating_store(spark: SparkSession, store_path: str) -> JobOutput:
+    """Publish both tables with their patches folded in, so that reading them is a plain scan."""
+    store = VersionedFolder(spark, store_path)
+    load = partial(BucketedTable.load, spark, store.current())
+    before = load("ratings"), load("business_stats")
+    with store.publish() as folder:
+        tables = run_together(spark, *(partial(table.compact, folder) for table in before))
+        write_report(spark, folder, {table.name: table.summary() for table in tables})
+    return JobOutput(spark, folder)
+
+
 def create_pair_store(
     ratings: DataFrame, store_path: str, threshold: float = SIMILAR_THRESHOLD
 ) -> JobOutput:

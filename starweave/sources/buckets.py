@@ -8,6 +8,11 @@ A version holds the buckets that it wrote, and a manifest that names the version
 
 Readers reach buckets only through the manifest of a published version, so they see all of an update
 or none of it. No file is ever changed, and earlier versions stay readable.
+
+Changes that outnumber the buckets touch nearly all of them, however small a part of the table they
+are. A table with a ``patch_share`` therefore keeps each bucket's changed rows beside it, in one
+*patch*, and rewrites the bucket only once they exceed that share of its rows. Readers pay for this
+with an anti-join of the patched buckets to their patches, until the table is compacted.
 """
 
 from __future__ import annotations
@@ -28,21 +33,29 @@ MIN_BUCKETS = 8
 # This bounds the manifest. The buckets of a still larger table grow instead.
 MAX_BUCKETS = 65_536
 
+_PATCHES = ".patches"
+
 
 @dataclass(frozen=True)
 class Manifest:
-    """For each bucket its number of ``rows`` and the one of the ``versions`` that holds it."""
+    """For each bucket its number of ``rows`` and the one of the ``versions`` that holds it.
+
+    ``patch_rows`` and ``patch_versions`` say the same of its patch, which ``rows`` takes in.
+    """
 
     keys: list[str]
     schema: dict[str, Any]
     rows_per_bucket: int
     versions: list[str | None]
     rows: list[int]
+    patch_share: float
+    patch_versions: list[str | None]
+    patch_rows: list[int]
 
 
 @dataclass(frozen=True)
 class BucketedTable:
-    """The table ``name`` as of the version in ``folder``."""
+    """The table ``name`` as of the version in ``folder``. Its keys are unique and never null."""
 
     spark: SparkSession
     folder: str
@@ -58,18 +71,25 @@ class BucketedTable:
         keys: Sequence[str],
         expected_rows: int,
         rows_per_bucket: int = ROWS_PER_BUCKET,
+        patch_share: float = 0.0,
     ) -> BucketedTable:
+        if not 0 <= patch_share < 1:
+            raise ValueError("patch_share must be at least 0 and under 1")
         count = min(max(math.ceil(expected_rows / rows_per_bucket), MIN_BUCKETS), MAX_BUCKETS)
         schema = frame.schema.jsonValue()
-        empty = Manifest(list(keys), schema, rows_per_bucket, [None] * count, [0] * count)
+        nothing = [None] * count, [0] * count
+        empty = Manifest(list(keys), schema, rows_per_bucket, *nothing, patch_share, *nothing)
         return cls(frame.sparkSession, folder, name, empty)._write(frame, range(count), folder)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, name: str) -> BucketedTable:
         if not cls.exists(spark, folder, name):
             raise FileNotFoundError(f"{folder} has no bucketed table {name}")
-        manifest = Manifest(**filesystem.read_json(spark, _manifest_path(folder, name)))
-        return cls(spark, folder, name, manifest)
+        stored = filesystem.read_json(spark, _manifest_path(folder, name))
+        count = len(stored["rows"])
+        # Manifests of earlier releases say nothing of patches.
+        plain = {"patch_share": 0.0, "patch_versions": [None] * count, "patch_rows": [0] * count}
+        return cls(spark, folder, name, Manifest(**plain | stored))
 
     @staticmethod
     def exists(spark: SparkSession, folder: str, name: str) -> bool:
@@ -80,60 +100,130 @@ class BucketedTable:
         return sum(self.manifest.rows)
 
     def summary(self) -> dict[str, Any]:
-        """Its size, how many buckets this version wrote, and the versions that must be kept."""
-        versions = self.manifest.versions
+        """Its size, what this version wrote, and the versions that must be kept."""
+        versions, patches = self.manifest.versions, self.manifest.patch_versions
+        own = _split(self.folder)[1]
         return {
             "rows": self.row_count,
             "buckets": len(versions),
-            "buckets_written": versions.count(_split(self.folder)[1]),
-            "versions_in_use": sorted(set(filter(None, versions))),
+            "buckets_written": versions.count(own),
+            "patches_written": patches.count(own),
+            "patch_rows": sum(self.manifest.patch_rows),
+            "versions_in_use": sorted(set(filter(None, [*versions, *patches]))),
         }
 
     def read(self, buckets: Iterable[int] | None = None) -> DataFrame:
         """All rows, or those of the given buckets. The files of others are not even listed."""
-        versions, store = self.manifest.versions, _split(self.folder)[0]
-        wanted = range(len(versions)) if buckets is None else buckets
-        paths = [f"{store}/{versions[n]}/{self.name}/bucket={n}" for n in wanted if versions[n]]
-        schema = StructType.fromJson(self.manifest.schema)
-        if not paths:
-            return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*paths)
+        wanted = set(range(len(self.manifest.rows)) if buckets is None else buckets)
+        patched = wanted & self._patched()
+        plain = self._bases(wanted - patched)
+        if not patched:
+            return plain
+        patches = self._patches(patched)
+        unchanged = self._bases(patched).join(patches, self.manifest.keys, "left_anti")
+        return plain.unionByName(unchanged).unionByName(patches)
 
     def buckets_of(self, frame: DataFrame) -> list[int]:
         """The buckets in which the keys of the given rows belong."""
-        return sorted(frame.select(self._bucket()).distinct().toArrow()["bucket"].to_pylist())
+        return sorted(self._counts(frame))
 
     def update(
         self, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame], folder: str
     ) -> BucketedTable:
-        """Write the next version: ``merge`` gets the rows of the touched buckets and the changes.
+        """Write the next version. ``merge`` gets stored rows and changes, and adds or replaces one
+        row for each change, which must follow from the change alone.
 
+        A bucket is rewritten if its patch and its changes together exceed the ``patch_share``. That
+        is decided before they are merged, so a key that is in both counts twice.
         A table whose buckets have grown to twice their planned size is dealt into more of them.
         """
-        count, planned = len(self.manifest.rows), self.manifest.rows_per_bucket
+        before = self.manifest
+        count, planned = len(before.rows), before.rows_per_bucket
         if self.row_count > 2 * planned * count and count < MAX_BUCKETS:
-            layout = self.manifest.keys, self.row_count, planned
+            layout = before.keys, self.row_count, planned, before.patch_share
             return self.create(merge(self.read(), changes), folder, self.name, *layout)
-        touched = self.buckets_of(changes)
-        return self._write(merge(self.read(touched), changes), touched, folder)
+        arriving = self._counts(changes)
+        patched = {
+            bucket
+            for bucket, rows in arriving.items()
+            if before.patch_rows[bucket] + rows <= before.patch_share * before.rows[bucket]
+        }
+        table, rewritten = self, arriving.keys() - patched
+        if patched:
+            patches = merge(self._patches(patched), self._within(changes, patched))
+            table, changes = self._patch(patches, patched, folder), self._within(changes, rewritten)
+        return table._write(merge(self.read(rewritten), changes), rewritten, folder)
+
+    def compact(self, folder: str) -> BucketedTable:
+        """Write the next version with the same rows, and every patch folded into its bucket."""
+        return self._write(self.read(self._patched()), self._patched(), folder)
 
     def _bucket(self) -> Column:
         hashed = F.xxhash64(*self.manifest.keys)
         return F.pmod(hashed, F.lit(len(self.manifest.rows))).cast("int").alias("bucket")
 
-    def _write(self, frame: DataFrame, buckets: Iterable[int], folder: str) -> BucketedTable:
-        path = f"{folder}/{self.name}"
+    def _counts(self, frame: DataFrame) -> dict[int, int]:
+        return _rows_by_bucket(frame.select(self._bucket()))
+
+    def _within(self, frame: DataFrame, buckets: set[int]) -> DataFrame:
+        # One parsed condition, since a column of literals takes a call to the JVM for each.
+        listed = f"bucket IN ({', '.join(map(str, buckets))})" if buckets else "false"
+        return frame.select("*", self._bucket()).where(listed).drop("bucket")
+
+    def _patched(self) -> set[int]:
+        return {bucket for bucket, rows in enumerate(self.manifest.patch_rows) if rows}
+
+    def _bases(self, buckets: set[int]) -> DataFrame:
+        return self._scan(self.name, self.manifest.versions, buckets)
+
+    def _patches(self, buckets: set[int]) -> DataFrame:
+        return self._scan(f"{self.name}{_PATCHES}", self.manifest.patch_versions, buckets)
+
+    def _scan(self, part: str, versions: list[str | None], buckets: set[int]) -> DataFrame:
+        store = _split(self.folder)[0]
+        paths = [f"{store}/{versions[n]}/{part}/bucket={n}" for n in sorted(buckets) if versions[n]]
+        schema = StructType.fromJson(self.manifest.schema)
+        if not paths:
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def _deal(self, frame: DataFrame, path: str) -> dict[int, int]:
+        """Write rows into a folder for each bucket, and count what each has got."""
         dealt = frame.select("*", self._bucket()).hint("rebalance", "bucket")
         dealt.write.partitionBy("bucket").parquet(path)
-        written = self.spark.read.schema(dealt.schema).parquet(path).groupBy("bucket").count()
-        counts = dict(zip(*written.toArrow().to_pydict().values()))
-        versions, rows = list(self.manifest.versions), list(self.manifest.rows)
-        for bucket in buckets:
-            rows[bucket] = counts.get(bucket, 0)
-            versions[bucket] = _split(folder)[1] if rows[bucket] else None
-        manifest = replace(self.manifest, versions=versions, rows=rows)
-        filesystem.write_json(self.spark, _manifest_path(folder, self.name), asdict(manifest))
-        return replace(self, folder=folder, manifest=manifest)
+        return _rows_by_bucket(self.spark.read.schema(dealt.schema).parquet(path))
+
+    def _patch(self, patches: DataFrame, buckets: set[int], folder: str) -> BucketedTable:
+        """Replace the patches of these buckets. The manifest is left for ``_write`` to store."""
+        sizes = self._deal(patches, f"{folder}/{self.name}{_PATCHES}")
+        versions = dict.fromkeys(sizes, _split(folder)[1])
+        table = self._with_entries(patch_rows=sizes, patch_versions=versions)
+        return table._with_entries(rows=self._counts(table.read(buckets)))
+
+    def _write(self, frame: DataFrame, buckets: Iterable[int], folder: str) -> BucketedTable:
+        """Replace these buckets and drop their patches, then store the manifest."""
+        rows = dict.fromkeys(buckets, 0) | self._deal(frame, f"{folder}/{self.name}")
+        own = _split(folder)[1]
+        table = self._with_entries(
+            rows=rows,
+            versions={bucket: own if count else None for bucket, count in rows.items()},
+            patch_rows=dict.fromkeys(rows, 0),
+            patch_versions=dict.fromkeys(rows),
+        )
+        filesystem.write_json(self.spark, _manifest_path(folder, self.name), asdict(table.manifest))
+        return replace(table, folder=folder)
+
+    def _with_entries(self, **changed: dict[int, Any]) -> BucketedTable:
+        """The table with new entries for some buckets in the named lists of its manifest."""
+        lists = {
+            name: [new.get(bucket, old) for bucket, old in enumerate(getattr(self.manifest, name))]
+            for name, new in changed.items()
+        }
+        return replace(self, manifest=replace(self.manifest, **lists))
+
+
+def _rows_by_bucket(dealt: DataFrame) -> dict[int, int]:
+    return dict(zip(*dealt.groupBy("bucket").count().toArrow().to_pydict().values()))
 
 
 def _manifest_path(folder: str, name: str) -> str:

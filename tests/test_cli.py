@@ -6,9 +6,11 @@ import shutil
 import pytest
 
 from starweave.cli import main
+from starweave.jobs.output import JobOutput
 from starweave.queries.listing import named_queries
+from starweave.queries.storage_sql import MERGED_RATINGS
 from starweave.streaming.feed import DAILY_STATS
-from tests.support import csv_lines
+from tests.support import assert_same_rows, csv_lines, records, run_sql
 
 
 @pytest.fixture
@@ -65,6 +67,22 @@ def test_commands_on_tables(spark, run, small_dir, tmp_path):
     assert spark.read.parquet(f"{best}/recommendations").count() == user_count
 
 
+def test_a_patched_store_holds_the_merged_ratings(spark, run, small_dir, tmp_path):
+    ratings, store = f"{small_dir}/ratings.parquet", tmp_path / "store"
+    with pytest.raises(SystemExit, match="only a store of ratings"):
+        run("create-store", ratings, store, "--kind", "pairs", "--patch-share", 0.5)
+    with pytest.raises(SystemExit, match="under 1"):
+        run("create-store", ratings, store, "--patch-share", 1)
+    run("create-store", ratings, store, "--patch-share", 0.5)
+    patched = run("refresh-store", f"{small_dir}/rating_feed.parquet", store)
+    compacted = run("compact-store", store)
+    assert patched["ratings"]["buckets_written"] == compacted["ratings"]["patch_rows"] == 0
+    expected = run_sql(MERGED_RATINGS, small_dir)
+    for report in (patched, compacted):
+        stored = JobOutput(spark, report["folder"]).table("ratings").select(*expected.column_names)
+        assert_same_rows(records(stored), expected.to_pylist())
+
+
 def test_tracking_a_feed(spark, run, small_dir, tmp_path):
     (tmp_path / "landing").mkdir()
     shutil.copy(f"{small_dir}/rating_feed.parquet", tmp_path / "landing")
