@@ -83,7 +83,8 @@ def find_secrets(
     The verdict is ``example`` for a value held by ``example_owners`` owners or more,
     ``placeholder`` for one that does not look random, and otherwise ``live``. Without
     ``owner_col``, the owner is the repository's name up to its first slash. ``start`` and ``end``
-    count code points from 0, the end exclusive; ``key`` names the text (see ``text_key``).
+    count code points from 0, the end exclusive; ``key`` names the text (see ``text_key``). They
+    enclose the value alone; the whole match, with any name before it, begins at ``match_start``.
     """
     repository = text_or_empty(repository_col)
     owner = text_or_empty(owner_col) if owner_col else F.substring_index(repository, "/", 1)
@@ -126,7 +127,8 @@ def _candidates(files: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
         .withColumn("end", F.sum("advance").over(so_far))
         .where("long_enough")
         .withColumn("start", F.col("end") - F.col("length"))
-        .select(*file, "kind", "start", "end", "value_sha256", "looks_random")
+        .withColumn("match_start", F.col("end") - F.col("match_length"))
+        .select(*file, "kind", "start", "end", "match_start", "value_sha256", "looks_random")
     )
 
 
@@ -145,6 +147,7 @@ def _matches(text: Column, detector: Detector) -> Column:
             F.lit(detector.kind).alias("kind"),
             (F.length(match["gap"]) + F.length(match["whole"])).alias("advance"),
             F.length(value).alias("length"),
+            F.length(match["whole"]).alias("match_length"),
             (F.length(value) >= detector.min_length).alias("long_enough"),
             F.sha2(value, 256).alias("value_sha256"),
             _looks_random(value).alias("looks_random"),
@@ -168,7 +171,7 @@ def with_secrets(
 
     Those are in order of their start, then of their end, then of the name of their kind.
     """
-    span = F.struct("start", "end", "kind", "base", "verdict")
+    span = F.struct("start", "end", "kind", "base", "verdict", "match_start")
     spans = secrets.groupBy("key").agg(F.sort_array(F.collect_list(span)).alias("spans"))
     rows = docs.select(F.struct("*").alias("row"), text_key(id_col, text_col).alias("key"))
     return lookup(rows, spans, "key", "left").select(

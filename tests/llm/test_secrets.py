@@ -23,7 +23,7 @@ BASE_KINDS = [
 
 def base_spans(text):
     found = [
-        (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
         for order, (kind, pattern, group, least) in enumerate(BASE_KINDS)
         for match in pattern.finditer(text or "")
         if len(match[group]) >= least
@@ -47,6 +47,12 @@ def test_base_spans_equal_a_plain_search(spark, as_tables):
             assert row[f"n_{kind}"] == sum(label.startswith(kind) for label in expected)
 
 
+def test_an_assignment_is_listed_from_its_name_on(spark, as_tables):
+    docs = documents(spark, [(1, f'😀 token = "{HEX}"', "s")], SCHEMA)
+    (row,) = queries.secret_scan(spark, as_tables(documents=docs)).collect()
+    assert row.spans == "assign:2:43,hex:11:43"
+
+
 def test_owners_and_not_copies_make_a_value_an_example(spark):
     rows = [(n, f"key {ACCESS} {VENDOR}1", f"owner{n}/docs") for n in range(3)]
     rows += [(10 + n, f"{HEX} {VENDOR}2", f"solo/repo{n % 4}") for n in range(30)]
