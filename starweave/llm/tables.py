@@ -2,23 +2,14 @@
 
 from __future__ import annotations
 
-import threading
-from collections import Counter
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starweave.plans.scratch import scratch_path
+from starweave.plans.scratch import scratch_path, shuffle_cleanup
 from starweave.sources.tables import table_path
 
 TEXT_KEY = "STRUCT<doc_id: BIGINT, text_hash: BIGINT>"
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_cleanup_lock = threading.Lock()
-_cleaning_writes: Counter[SparkSession] = Counter()
-
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
@@ -51,25 +42,6 @@ def store(frame: DataFrame, path: str | None = None) -> DataFrame:
     """
     spark = frame.sparkSession
     path = path or scratch_path(spark, "corpus")
-    with _shuffle_cleanup(spark):
+    with shuffle_cleanup(spark):
         frame.write.parquet(path, compression="zstd")
     return spark.read.schema(frame.schema).parquet(path)
-
-
-@contextmanager
-def _shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
-    """Turn Spark's cleanup on while any thread is writing, unless the caller has set it."""
-    with _cleanup_lock:
-        ours = _cleaning_writes[spark] > 0 or spark.conf.get(_SHUFFLE_CLEANUP, None) is None
-        if ours:
-            _cleaning_writes[spark] += 1
-            spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        with _cleanup_lock:
-            if ours:
-                _cleaning_writes[spark] -= 1
-                if not _cleaning_writes[spark]:
-                    del _cleaning_writes[spark]
-                    spark.conf.unset(_SHUFFLE_CLEANUP)

@@ -6,7 +6,7 @@ from collections import defaultdict
 
 import pytest
 
-from starweave.operators import pearson_cf
+from starweave.operators import evaluation, pearson_cf
 from starweave.operators.matrix import RatingMatrix
 from tests.disk import shuffled_bytes
 from tests.support import rating_frame, spark_settings
@@ -62,3 +62,8 @@ def test_each_co_rated_business_is_named_once(spark, town, crowd):
 
 def test_co_rated_businesses_shuffle_no_row_per_pair(spark, club):
     assert bytes_per_pair(spark, club, pearson_cf.co_rated_cells) < 4
+
+
+def test_comparing_predictors_shuffles_no_row_per_pair(spark, club):
+    moved = shuffled_bytes(spark, lambda: evaluation.compare_predictors(*club).collect())
+    assert moved / CLUB**2 < 4

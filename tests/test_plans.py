@@ -1,6 +1,7 @@
 """The building blocks that keep plans balanced, and the scratch folder."""
 
 import random
+import time
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -11,6 +12,7 @@ from starweave.plans import scratch
 from starweave.plans.concurrency import run_together
 from starweave.plans.ranking import number_rows, top_k
 from starweave.plans.skew import SLICE_SIZE, fan_out, fan_out_first, lookup, repeat_for_each
+from tests.disk import shuffle_files
 from tests.support import AS_ON_LARGE_TABLES, executed_plan, frame, spark_settings
 
 
@@ -87,6 +89,16 @@ def test_intermediate_tables_lie_in_the_configured_folder(spark):
     assert files and all(path.startswith(shared) for path in files)
 
 
+def test_a_stored_table_releases_the_shuffle_files_that_led_to_it(spark):
+    before = shuffle_files(spark).keys()
+    stored = scratch.materialize(spark.range(1000).repartition(3, "id"))
+    deadline = time.monotonic() + 10
+    while shuffle_files(spark).keys() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files(spark).keys() - before
+    assert stored.count() == 1000
+
+
 def test_releasing_scratch_leaves_the_rest_of_the_shared_folder(spark):
     bystander = Path(spark.conf.get(scratch.CHECKPOINT_SETTING)) / "someone-else"
     bystander.mkdir()
