@@ -67,3 +67,7 @@ def test_co_rated_businesses_shuffle_no_row_per_pair(spark, club):
 def test_comparing_predictors_shuffles_no_row_per_pair(spark, club):
     moved = shuffled_bytes(spark, lambda: evaluation.compare_predictors(*club).collect())
     assert moved / CLUB**2 < 4
+
+
+def test_nearest_raters_shuffle_no_row_per_pair(spark, club):
+    assert bytes_per_pair(spark, club, pearson_cf.predict_from_nearest) < 4
