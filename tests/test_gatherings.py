@@ -3,6 +3,7 @@
 import math
 import random
 from collections import defaultdict
+from statistics import fmean
 
 import pytest
 
@@ -71,3 +72,21 @@ def test_comparing_predictors_shuffles_no_row_per_pair(spark, club):
 
 def test_nearest_raters_shuffle_no_row_per_pair(spark, club):
     assert bytes_per_pair(spark, club, pearson_cf.predict_from_nearest) < 4
+
+
+def test_named_weights_equal_plain_cosines(town):
+    matrix, probes, pairs = town
+    found = pearson_cf.neighbor_weights(matrix, probes, named=True).collect()
+    overlapping = [pair for pair, (first, second) in pairs.items() if first.keys() & second.keys()]
+    assert sorted((row.id_1, row.id_2) for row in found) == sorted(overlapping)
+    for row in found:
+        both = pairs[row.id_1, row.id_2]
+        shared = both[0].keys() & both[1].keys()
+        x, y = ([round(own[at] - fmean(own.values()), 12) for at in shared] for own in both)
+        norms = math.hypot(*x) * math.hypot(*y)
+        weight = sum(a * b for a, b in zip(x, y)) / norms if norms else 0
+        assert row.shared == len(shared) and abs(row.weight - weight) < 1.5e-9
+
+
+def test_weights_shuffle_no_row_per_pair(spark, club):
+    assert bytes_per_pair(spark, club, pearson_cf.neighbor_weights) < 4
