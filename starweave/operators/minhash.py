@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starweave.functions.hashing import SEEDED_HASHES, AffineHashes, HashFamily, minhash
 from starweave.operators.ids import index_ids
 from starweave.operators.matrix import PAIR_WITH_SIZES, RatingMatrix
-from starweave.operators.ratings import has_both_ids, rated_pairs
+from starweave.operators.ratings import PAIR, has_both_ids
 from starweave.operators.similarity import (
     check_threshold,
     jaccard_candidates,
@@ -89,7 +89,7 @@ def similar_businesses(
     false, and equal sets are always found. ``max_paired_bucket`` changes only the plan.
     """
     check_threshold(threshold)
-    matrix, signed = signed_matrix(ratings, family, store_cells=False)
+    matrix, signed = signed_matrix(ratings, family)
     candidates = matrix.while_paging(
         lambda: _banded_pairs(matrix, signed, threshold, rows_per_band, max_paired_bucket)
     )
@@ -127,13 +127,11 @@ def estimate_similarity(requests: DataFrame, signed: DataFrame) -> DataFrame:
     return paired.select(*requests.columns, estimate.alias("estimate"))
 
 
-def signed_matrix(
-    ratings: DataFrame, family: HashFamily, store_cells: bool = True
-) -> tuple[RatingMatrix, DataFrame]:
+def signed_matrix(ratings: DataFrame, family: HashFamily) -> tuple[RatingMatrix, DataFrame]:
     """The matrix of rater sets, and its rows with their ``signature``."""
     matrix, signed = run_together(
         ratings.sparkSession,
-        lambda: RatingMatrix.by_business(rated_pairs(ratings), store_cells),
+        lambda: RatingMatrix.by_business(ratings.select(*PAIR)),
         lambda: materialize(signatures(ratings, family)),
     )
     return matrix, signed_rows(matrix, signed)
