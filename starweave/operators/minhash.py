@@ -40,6 +40,9 @@ def signatures(ratings: DataFrame, family: HashFamily = SEEDED_HASHES) -> DataFr
         raters = lookup(raters, numbers, "user_id")
     else:
         raters = raters.withColumn("number", F.xxhash64("user_id"))
+    if not raters.isStreaming:
+        # A signature is far larger than a rating, so each should come from as few tasks as can be.
+        raters = raters.select("business_id", "number").repartitionByRange("business_id", "number")
     return raters.groupBy("business_id").agg(minhash("number", family).alias("signature"))
 
 
