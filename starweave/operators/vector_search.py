@@ -15,6 +15,7 @@ from starweave.functions.scores import DECIMALS, settle
 from starweave.functions.vectors import (
     best_per_row,
     dot,
+    from_matrix,
     has_direction,
     mean_vector,
     norm,
@@ -26,6 +27,8 @@ from starweave.plans.skew import each_slice, lookup, slice_count
 from starweave.sources.tables import empty_table
 
 _MATCHES = "point BIGINT, neighbor BIGINT, cosine DOUBLE"
+# Points travel as given, mostly in single precision, and are scaled only where they are used.
+_POINT = ("point", "features", "norm")
 _FIRST_TABLES = 8
 # A bucket is cut again once it has this many times the intended size.
 _BUCKET_SLACK = 8
@@ -73,23 +76,26 @@ def nearest_neighbors(
     """
     if bucket_size <= k:
         raise ValueError("a bucket must have room for a point and its k neighbours")
-    unit = F.transform("features", lambda element: element.cast("double") / F.col("norm"))
     usable = current_vectors(vectors).where(F.size("features") == dimensions)
-    points = materialize(
-        with_ordered_code(usable.select("business_id", unit.alias("unit")), "business_id", "point")
-    )
+    points = materialize(with_ordered_code(usable, "business_id", "point"))
+    unit = _unit(dimensions)
     # No hyperplane parts equal directions, and only the first k + 1 of them can be listed.
-    directed = points.select("point", "unit", F.col("unit").cast("array<float>").alias("direction"))
+    directed = points.select(*_POINT, unit.cast("array<float>").alias("direction"))
     searched = materialize(top_k(directed, ["direction"], ["point"], k + 1))
-    units = searched.select("point", "unit")
-    controls = materialize(_control_points(units, k, control_points))
-    found = _search(units, controls, dimensions, k, recall, bucket_size, max_cuts)
+    directed, searched = (table.withColumn("unit", unit) for table in (directed, searched))
+    controls = materialize(_control_points(searched.select("point", "unit"), k, control_points))
+    offered = searched.select(*_POINT)
+    found = _search(offered, controls, dimensions, k, recall, bucket_size, max_cuts)
     matches = found.unionByName(_matches_of_later_copies(directed, searched, k))
     ids = points.select("point", "business_id")
     named = lookup(lookup(matches, ids, "point"), ids.toDF("neighbor", "neighbor_id"), "neighbor")
     return named.select("business_id", "neighbor_id", "place", "cosine")
 
 
+def _unit(dimensions: int) -> Column:
+    return F.array(*(F.col("features")[i] / F.col("norm") for i in range(dimensions)))
+
+
 def _best(matches: DataFrame, k: int) -> DataFrame:
     return top_k(matches, ["point"], [F.desc("cosine"), "neighbor"], k)
 
@@ -115,13 +121,16 @@ def _search(
     tables = range(_FIRST_TABLES)
 
     def search_bucket(bucket: pa.Table) -> pa.Table:
-        ordered = bucket.sort_by("point")
+        units = to_matrix(bucket["features"]) / bucket["norm"].to_numpy()[:, None]
+        ordered = bucket.append_column("unit", from_matrix(units)).sort_by("point")
         return pa.Table.from_batches([_closest(ordered, ordered, k)])
 
     while True:
         bucketed = _assign_buckets(points, tables, dimensions, bucket_size, max_cuts)
         matches = bucketed.groupBy("bucket").applyInArrow(search_bucket, _MATCHES)
-        merged = matches.unionByName(best.drop("place")).groupBy("point", "neighbor")
+        # One shuffle by point serves both the removal of repeats and the ranking.
+        by_point = matches.unionByName(best.drop("place")).repartition("point")
+        merged = by_point.groupBy("point", "neighbor")
         best = materialize(_best(merged.agg(F.max("cosine").alias("cosine")), k))
         if max_cuts == 0 or _measured_recall(best, controls) >= recall:
             return best
@@ -177,7 +186,8 @@ def _assign_buckets(
     settled = []
     for cuts in itertools.count():
         oversized = materialize(
-            pending.groupBy("bucket")
+            pending.withColumn("unit", _unit(dimensions))
+            .groupBy("bucket")
             .agg(F.count("*").alias("size"), centre.alias("centre"))
             .where(F.col("size") > bucket_size * _BUCKET_SLACK)
         )
@@ -185,7 +195,7 @@ def _assign_buckets(
             break
         if cuts:
             settled.append(lookup(pending, oversized, "bucket", "left_anti"))
-        crowded = lookup(pending, oversized, "bucket")
+        crowded = lookup(pending, oversized, "bucket").withColumn("unit", _unit(dimensions))
         if cuts == max_cuts:
             pending = _in_pairs_of_blocks(crowded, parts).select(pending.columns)
             break

@@ -1,10 +1,20 @@
 """How much the similarity searches move and store."""
 
-from starweave.operators import minhash
-from tests.disk import shuffled_bytes
+from starweave.operators import minhash, vector_search
+from tests.disk import columns_left_in_scratch, shuffled_bytes
 
 
 def test_signatures_are_not_sent_once_from_every_input_partition(spark):
     ids = "string(id) AS user_id", "string(id % 500) AS business_id"
     ratings = spark.range(20_000, numPartitions=40).selectExpr(*ids)
     assert shuffled_bytes(spark, lambda: minhash.signatures(ratings).collect()) / 20_000 < 60
+
+
+def test_vector_search_stores_no_second_form_of_its_vectors(spark):
+    features = "transform(sequence(1, 16), i -> float(hash(id, i))) AS features"
+    vectors = spark.range(200).selectExpr("id AS seq", "string(id) AS business_id", features)
+
+    def search():
+        assert vector_search.nearest_neighbors(vectors, 16).count() == 5 * 200
+
+    assert "unit" not in columns_left_in_scratch(spark, search)
