@@ -39,3 +39,11 @@ def test_nearest_raters_are_weighed_on_the_detour(matrix, hub_probes, monkeypatc
     detoured = pearson_cf.predict_from_nearest(by_user, hub_probes, crowd=20)
     assert any(row["neighbor_count"] for row in direct)
     assert_same_rows(records(detoured), direct)
+
+
+def test_weights_found_on_a_detour_are_not_computed_again(matrix, hub_probes, monkeypatch):
+    by_user = matrix.transposed()
+    direct = records(pearson_cf.neighbor_weights(by_user, hub_probes))
+    forbid(monkeypatch, RatingMatrix, "shared_cells")
+    assert direct
+    assert_same_rows(records(pearson_cf.neighbor_weights(by_user, hub_probes, crowd=20)), direct)
