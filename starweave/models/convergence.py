@@ -2,23 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import reduce
+from itertools import islice
 
-from pyspark.sql import DataFrame, GroupedData
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starweave.functions.scores import bound, rmse
-from starweave.functions.vectors import fixed_dot
 from starweave.models import als
 from starweave.models.base import RatingModel
-from starweave.models.least_squares import Ridge
-from starweave.operators.ratings import PAIR, usable_ratings
-from starweave.plans.concurrency import materialize_together
+from starweave.models.tiles import RATINGS_PER_TILE, SquaredError, Tiles
+from starweave.operators.ratings import usable_ratings
+from starweave.plans.scratch import materialize, rolling_tables
 
 _START_MODULI = (7, 11)
 _RANK = 1 + len(_START_MODULI)
 _FACTORS = ("user_factors", "business_factors")
+_LAST_SEQ = 2**63 - 1
 
 
 def loss_curve(
@@ -26,41 +27,62 @@ def loss_curve(
     probes: DataFrame,
     iterations: int = als.DEFAULTS.iterations,
     regularization: float = als.DEFAULTS.regularization,
+    ratings_per_tile: int = RATINGS_PER_TILE,
 ) -> DataFrame:
     """Loss, training RMSE and held-out RMSE after each iteration of a fit with three factors.
 
-    A user whose first ``seq`` is s starts at (1, (s mod 7) / 7, (s mod 11) / 11).
+    A user whose first ``seq`` is s starts at (1, (s mod 7) / 7, (s mod 11) / 11). The ratings
+    are tiled once, and each tile of users sums up its training errors as it is solved.
     """
-    ratings = usable_ratings(ratings)
-    fractions = (F.pmod(F.min("seq"), F.lit(modulus)) / modulus for modulus in _START_MODULI)
-    start = ratings.groupBy("user_id").agg(F.array(F.lit(1.0), *fractions).alias("factors"))
-    steps = zip(*Ridge(_RANK, regularization).alternate(ratings, start, iterations), strict=True)
-    history = RatingModel({"rank": _RANK}, *materialize_together(*map(_histories, steps, PAIR)))
+    numbered = ratings.withColumn("seq", F.coalesce("seq", F.lit(_LAST_SEQ)))
+    tiles = Tiles.of(numbered, ratings_per_tile, labels={"user": "seq"})
+    start, objective = tiles.users.assign(_start_factors), SquaredError(_RANK, regularization)
+    with rolling_tables(keep=2 * iterations) as store:
+        steps = islice(tiles.iterate(start, objective, _squares, store), iterations)
+        of_users, of_businesses, measurements = zip(*steps, strict=True)
+        sums = (
+            measured().withColumn("iteration", F.lit(number))
+            for number, measured in enumerate(measurements, 1)
+        )
+        errors, norms = (F.sum(F.col("sums")[place]) for place in range(2))
+        on_training = (
+            reduce(DataFrame.union, sums)
+            .groupBy("iteration")
+            .agg(
+                (errors + regularization * norms).alias("loss"),
+                F.sqrt(errors / tiles.rating_count).alias("train_rmse"),
+            )
+        )
+        history = RatingModel(
+            {"rank": _RANK},
+            tiles.users.histories(of_users, _RANK),
+            tiles.businesses.histories(of_businesses, _RANK),
+        )
+        numbers = ratings.sparkSession.range(1, iterations + 1, numPartitions=1)
+        each = numbers.select(F.col("id").cast("int").alias("iteration"))
+        trained = each.join(on_training, "iteration", "left").fillna({"loss": 0.0})
+        held_out = _held_out_errors(history, probes, iterations)
+        return materialize(trained.join(held_out, "iteration", "left"))
 
-    score, stars = als.interaction(history), F.col("stars")
-    penalty = regularization * sum(fixed_dot(name, name, _RANK) for name in _FACTORS)
-    on_training = _by_iteration(history, ratings).agg(
-        F.sum((score - stars) ** 2 + penalty).alias("loss"), rmse(score - stars).alias("train_rmse")
-    )
-    held_out = _by_iteration(history, usable_ratings(probes)).agg(
-        rmse(bound(score) - stars).alias("probe_rmse")
-    )
-    numbers = ratings.sparkSession.range(1, iterations + 1, numPartitions=1)
-    each = numbers.select(F.col("id").cast("int").alias("iteration"))
-    trained = each.join(on_training, "iteration", "left").fillna({"loss": 0.0})
-    return trained.join(held_out, "iteration", "left")
 
+def _start_factors(first_seq: np.ndarray) -> np.ndarray:
+    fractions = (first_seq % modulus / modulus for modulus in _START_MODULI)
+    return np.column_stack([np.ones(len(first_seq)), *fractions])
 
-def _histories(steps: Sequence[DataFrame], key: str) -> DataFrame:
-    """Per id, the list of its factors over all iterations, so that one join serves them all."""
-    numbered = (
-        step.select(key, F.struct(F.lit(number), "factors").alias("step"))
-        for number, step in enumerate(steps)
-    )
-    in_order = F.sort_array(F.collect_list("step"))["factors"]
-    return reduce(DataFrame.unionByName, numbered).groupBy(key).agg(in_order.alias("factors"))
 
+def _squares(tile: dict, own: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The squared errors and the squared norms of both ids' factors, summed over the ratings."""
+    errors = (own * others).sum(axis=1) - tile["stars"]
+    return np.array([np.square(errors).sum(), np.square(own).sum() + np.square(others).sum()])
 
-def _by_iteration(history: RatingModel, rows: DataFrame) -> GroupedData:
-    steps = history.attach(rows).select("stars", F.posexplode(F.arrays_zip(*_FACTORS)))
-    return steps.select("pos", "stars", "col.*").groupBy((F.col("pos") + 1).alias("iteration"))
+
+def _held_out_errors(history: RatingModel, probes: DataFrame, iterations: int) -> DataFrame:
+    """Each id has the factors of all iterations in one array, so that one join serves them all."""
+    first = (F.col("iteration") - 1) * _RANK + 1
+    return (
+        history.attach(usable_ratings(probes))
+        .withColumn("iteration", F.explode(F.sequence(F.lit(1), F.lit(iterations))))
+        .withColumns({name: F.slice(name, first, _RANK) for name in _FACTORS})
+        .groupBy("iteration")
+        .agg(rmse(bound(als.interaction(history)) - F.col("stars")).alias("probe_rmse"))
+    )

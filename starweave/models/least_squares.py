@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,7 +11,6 @@ from pyspark.sql import functions as F
 
 from starweave.functions.vectors import from_matrix, to_matrix
 from starweave.operators.ratings import PAIR
-from starweave.plans.scratch import materialize
 from starweave.plans.skew import lookup
 
 
@@ -53,16 +51,3 @@ class Ridge:
             .withColumn("factors", solve_batch("rating_count", "gram", "moment"))
             .drop("gram", "moment")
         )
-
-    def alternate(
-        self, ratings: DataFrame, start: DataFrame, iterations: int
-    ) -> Iterator[tuple[DataFrame, DataFrame]]:
-        """Yield the user and business factors after each iteration.
-
-        ``start`` holds the initial factors of one kind of id, which each iteration solves last.
-        """
-        last = start
-        for _ in range(iterations):
-            first = materialize(self.solve(ratings, last))
-            last = materialize(self.solve(ratings, first))
-            yield (first, last) if "user_id" in first.columns else (last, first)
