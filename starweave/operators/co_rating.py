@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,12 +12,14 @@ from starweave.functions.scores import settle
 from starweave.operators.copies import Copies, fingerprint
 from starweave.operators.matrix import (
     PAIR_WITH_SIZES,
+    SUMMATION_NOISE,
     RatingMatrix,
     cosine_of_sums,
     deviation,
     jaccard,
 )
 from starweave.operators.neighborhoods import CROWD
+from starweave.operators.overlaps import Overlaps
 from starweave.operators.similarity import count_shared
 from starweave.plans.ranking import top_k
 from starweave.plans.scratch import materialize
@@ -24,10 +28,50 @@ from starweave.plans.skew import fan_out, lookup
 _OVERLAP = (*PAIR_WITH_SIZES, "shared")
 
 
-def correlated_pairs(matrix: RatingMatrix, apart: DataFrame | None = None) -> DataFrame:
-    """Pairs of rows with two or more shared columns, except for pairs of two rows of ``apart``.
+def correlated_pairs(matrix: RatingMatrix, crowd: int = CROWD, named: bool = False) -> DataFrame:
+    """Pairs of rows with two or more shared columns. ``crowd`` changes only the plan.
 
-    Gives ``row_1 < row_2`` with ``size_1, size_2, shared`` and the Pearson ``weight``.
+    Gives ``row_1 < row_2`` with ``size_1, size_2, shared`` and the Pearson ``weight``. With
+    ``named`` a pair is just ``id_1 < id_2``, which costs less than joining the ids to the result.
+    """
+    overlaps = Overlaps.of(matrix, crowd)
+    pairs = overlaps.pairs("stars")
+    rows = matrix.rows.select("row", "row_size", "row_mean", matrix.row_key)
+    for side in (2, 1):
+        names = (f"{name}_{side}" for name in ("row", "size", "mean", "id"))
+        pairs = lookup(pairs, rows.toDF(*names), f"row_{side}")
+    sides = ("id_1", "id_2") if named else PAIR_WITH_SIZES
+    weight = _listed_correlation("values_1", "mean_1", "values_2", "mean_2")
+    in_order = swapped_unless(F.col("row_1") < F.col("row_2"), sides)
+    found = pairs.select(*in_order, "shared", settle(weight).alias("weight"))
+    if not (busy := overlaps.left_over()):
+        return found
+    rest = _correlated_by_anchors(busy)
+    if named:
+        rest = matrix.name_rows(rest, row_1="id_1", row_2="id_2")
+    return found.union(rest.select(found.columns))
+
+
+def _listed_correlation(*lists_and_means: str) -> Column:
+    """The Pearson weight of two rows, each given by its shared stars and its overall mean."""
+
+    def deviations(stars: pa.Array, means: pa.Array, pair: np.ndarray) -> np.ndarray:
+        values = stars.flatten().to_numpy() - means.to_numpy(zero_copy_only=False)[pair]
+        return np.where(np.abs(values) < SUMMATION_NOISE, 0.0, values)
+
+    @F.arrow_udf("double")
+    def weigh(stars_1: pa.Array, mean_1: pa.Array, stars_2: pa.Array, mean_2: pa.Array) -> pa.Array:
+        pair = np.arange(len(stars_1)).repeat(stars_1.value_lengths().to_numpy())
+        x, y = deviations(stars_1, mean_1, pair), deviations(stars_2, mean_2, pair)
+        products, squares_1, squares_2 = (np.bincount(pair, of) for of in (x * y, x * x, y * y))
+        norms = np.sqrt(squares_1) * np.sqrt(squares_2)
+        return pa.array(np.divide(products, norms, out=np.zeros_like(norms), where=norms > 0))
+
+    return weigh(*lists_and_means)
+
+
+def _correlated_by_anchors(matrix: RatingMatrix, apart: DataFrame | None = None) -> DataFrame:
+    """The same pairs for rows and columns of any size, except those of two rows of ``apart``.
 
     Such a pair shares a column that is not the most popular one, the *anchor*, of either row.
     Anchors are therefore left out when rows are brought together, and a dominant column yields no
@@ -135,7 +179,7 @@ def _sharing_several(matrix: RatingMatrix, k: int, crowd: int) -> DataFrame:
     shortest = top_k(profiles, ["profile"], ["row_size", "row"], k + 1)
     followers = materialize(profiles.join(shortest, "row", "left_anti").select("row"))
     if followers.isEmpty():
-        return correlated_pairs(matrix).select(*_OVERLAP)
+        return _correlated_by_anchors(matrix).select(*_OVERLAP)
     quiet = matrix.restricted_to(followers).cells.where(~is_crowded)
     side_1, side_2 = (
         quiet.select("col", "col_size", "row", "row_size").toDF("col", "col_size", *names)
@@ -143,7 +187,7 @@ def _sharing_several(matrix: RatingMatrix, k: int, crowd: int) -> DataFrame:
     )
     met = fan_out(side_1, side_2, "col", size="col_size", member="row_2").where("row_1 < row_2")
     among_followers = count_shared(matrix, met.select(*PAIR_WITH_SIZES).distinct())
-    return correlated_pairs(matrix, apart=followers).select(*_OVERLAP).union(among_followers)
+    return _correlated_by_anchors(matrix, apart=followers).select(*_OVERLAP).union(among_followers)
 
 
 def _search(matrix: RatingMatrix, k: int, crowd: int) -> DataFrame:

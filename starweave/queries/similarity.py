@@ -120,8 +120,8 @@ def top_similar_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
 def business_pearson(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of every two businesses with at least two raters in common."""
     matrix = inputs.star_matrix(spark, data_dir)
-    pairs = matrix.name_pairs(co_rating.correlated_pairs(matrix))
-    return pairs.select(*_BUSINESSES, F.col("shared").alias("shared_raters"), "weight")
+    pairs = co_rating.correlated_pairs(matrix, named=True)
+    return pairs.toDF(*_BUSINESSES, "shared_raters", "weight")
 
 
 def _wide_buckets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,9 +3,11 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from starweave.operators import pearson_cf
+from starweave.operators import co_rating, pearson_cf
 from starweave.operators.matrix import RatingMatrix
+from tests.disk import shuffled_bytes
 from tests.support import assert_same_rows, rating_frame, records
 
 
@@ -47,3 +49,19 @@ def test_weights_found_on_a_detour_are_not_computed_again(matrix, hub_probes, mo
     forbid(monkeypatch, RatingMatrix, "shared_cells")
     assert direct
     assert_same_rows(records(pearson_cf.neighbor_weights(by_user, hub_probes, crowd=20)), direct)
+
+
+@pytest.fixture(scope="module")
+def strangers(spark):
+    """Each business has a rater of each of two groups, so 990,000 pairs meet exactly once."""
+    raters = "explode(array(concat('a', id % 100), concat('b', id DIV 100))) AS user_id"
+    cells = spark.range(10_000).selectExpr(raters, "string(id) AS business_id")
+    stars = F.pmod(F.hash("user_id", "business_id"), F.lit(5)) + 1.0
+    return RatingMatrix.by_business(cells.withColumn("stars", stars))
+
+
+def test_pairs_that_meet_once_are_not_shuffled_for_correlations(spark, strangers):
+    def correlate():
+        assert co_rating.correlated_pairs(strangers).collect() == []
+
+    assert shuffled_bytes(spark, correlate) < 6 * 990_000
