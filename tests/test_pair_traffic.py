@@ -65,3 +65,9 @@ def test_pairs_that_meet_once_are_not_shuffled_for_correlations(spark, strangers
         assert co_rating.correlated_pairs(strangers).collect() == []
 
     assert shuffled_bytes(spark, correlate) < 6 * 990_000
+
+
+def test_all_raters_are_weighed_on_the_detour(matrix, hub_probes, monkeypatch):
+    direct = records(pearson_cf.predict(matrix.transposed(), hub_probes))
+    forbid(monkeypatch, RatingMatrix, "shared_cells")
+    assert_same_rows(records(pearson_cf.predict(matrix.transposed(), hub_probes, crowd=20)), direct)
