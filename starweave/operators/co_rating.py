@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -148,10 +150,10 @@ def most_similar(matrix: RatingMatrix, k: int, crowd: int = CROWD) -> DataFrame:
     lists are the first ``k`` of their group.
     """
     members = Copies.of(matrix).members
-    searched = materialize(top_k(members, ["leader"], ["row"], k + 1))
-    in_large_group = F.col("copies") > k + 1
-    later = members.where(in_large_group).join(searched, "row", "left_anti")
-    earliest = searched.where(in_large_group & (F.col("place") <= k))
+    in_large_groups = members.where(F.col("copies") > k + 1)
+    searched = materialize(top_k(in_large_groups, ["leader"], ["row"], k + 1))
+    later = materialize(in_large_groups.join(searched, "row", "left_anti"))
+    earliest = searched.where(F.col("place") <= k)
     lists = earliest.select("leader", "place", F.col("row").alias("row_2"))
     among_copies = lookup(later, lists, "leader").select(
         F.col("row").alias("row_1"),
@@ -160,11 +162,21 @@ def most_similar(matrix: RatingMatrix, k: int, crowd: int = CROWD) -> DataFrame:
         F.col("row_size").alias("shared"),
         F.lit(1.0).alias("similarity"),
     )
-    return among_copies.unionByName(_search(matrix.restricted_to(searched), k, crowd))
+    others = replace(matrix, cells=lookup(matrix.cells, later.select("row"), "row", "left_anti"))
+    return among_copies.unionByName(_search(others, k, crowd))
 
 
 def _sharing_several(matrix: RatingMatrix, k: int, crowd: int) -> DataFrame:
-    """The pairs with several shared columns that could make a list of ``k``.
+    """The pairs with several shared columns that could make a list of ``k``."""
+    overlaps = Overlaps.of(matrix, crowd)
+    sizes = {f"size_{side}": F.col(f"values_{side}")[0].cast("long") for side in (1, 2)}
+    pairs = overlaps.pairs("row_size").withColumns(sizes).select(*_OVERLAP)
+    busy = overlaps.left_over()
+    return pairs.union(_sharing_in_crowds(busy, k, crowd)) if busy else pairs
+
+
+def _sharing_in_crowds(matrix: RatingMatrix, k: int, crowd: int) -> DataFrame:
+    """The same for rows and columns of any size.
 
     Of rows with the same crowded columns, the ``k + 1`` shortest beat the others wherever nothing
     else is shared. Two such *followers* therefore need to meet only in uncrowded columns.

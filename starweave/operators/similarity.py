@@ -4,12 +4,16 @@ They use prefix filtering (Bayardo, Ma and Srikant 2007; Xiao, Wang, Lin and Yu
 graded from rare to popular. Whatever two rows share lies at or above the grade of their rarest
 shared column, so they need to meet only in columns from which on both still have enough left to
 reach the threshold. A dominant column comes last and therefore brings almost no rows together.
+
+The filter pays where columns are crowded. Its candidates must be verified, which takes several
+shuffles of whole rows, so pairs with a row outside all crowds are summed up by ``overlaps``.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +22,7 @@ from starweave.functions.pairs import first_sorts_before, swapped_unless
 from starweave.functions.scores import settle
 from starweave.operators.bitmaps import count_common
 from starweave.operators.matrix import PAIR_WITH_SIZES, RatingMatrix, jaccard
+from starweave.operators.overlaps import Overlaps
 from starweave.plans.scratch import materialize
 from starweave.plans.skew import fan_out, lookup
 
@@ -41,14 +46,47 @@ def jaccard_pairs(matrix: RatingMatrix, threshold: float, min_shared: int = 1) -
 
     Gives ``row_1 < row_2`` with ``size_1, size_2, shared, similarity``.
     """
-    candidates = matrix.while_paging(lambda: jaccard_candidates(matrix, threshold, min_shared))
-    return verify_jaccard(matrix, candidates, threshold).where(F.col("shared") >= min_shared)
+    return _jaccard_join(matrix, threshold, min_shared).where(F.col("shared") >= min_shared)
 
 
 def jaccard_pairs_around(matrix: RatingMatrix, rows: DataFrame, threshold: float) -> DataFrame:
     """Those of the pairs that include at least one of the given rows."""
-    candidates = matrix.while_paging(lambda: jaccard_candidates(matrix, threshold, around=rows))
-    return verify_jaccard(matrix, candidates, threshold)
+    return _jaccard_join(matrix, threshold, around=rows)
+
+
+def jaccard_outside_crowds(overlaps: Overlaps, threshold: float) -> DataFrame:
+    """Those of the pairs in which at most one row is busy."""
+    lenient = threshold * _LENIENCE
+    share = lenient / (1 + lenient)
+    sizes = {f"size_{side}": F.col(f"extent_{side}").cast("long") for side in (1, 2)}
+    return (
+        overlaps.sums("row_size", lambda one, other: share * (one + other), least_ratio=lenient)
+        .withColumns(sizes)
+        .select(*swapped_unless(F.col("row_1") < F.col("row_2"), PAIR_WITH_SIZES), "shared")
+        .withColumn("similarity", jaccard())
+        .where(F.col("similarity") >= threshold)
+    )
+
+
+def _jaccard_join(
+    matrix: RatingMatrix, threshold: float, min_shared: int = 1, around: DataFrame | None = None
+) -> DataFrame:
+    def by_prefixes(part: RatingMatrix) -> DataFrame:
+        search = partial(jaccard_candidates, part, threshold, min_shared, around)
+        return verify_jaccard(part, part.while_paging(search), threshold)
+
+    check_threshold(threshold)
+    overlaps = Overlaps.of(matrix)
+    if not overlaps.serves_most_rows():
+        return by_prefixes(matrix)
+    found = jaccard_outside_crowds(overlaps, threshold)
+    if around is not None:
+        marks = around.select("row", F.lit(True)).distinct()
+        for side in (1, 2):
+            found = lookup(found, marks.toDF(f"row_{side}", f"asks_{side}"), f"row_{side}", "left")
+        found = found.where("asks_1 OR asks_2").drop("asks_1", "asks_2")
+    busy = overlaps.left_over()
+    return found.unionByName(by_prefixes(busy.stored())) if busy else found
 
 
 def raters_around(raters: DataFrame, businesses: DataFrame, threshold: float) -> DataFrame:
@@ -56,6 +94,7 @@ def raters_around(raters: DataFrame, businesses: DataFrame, threshold: float) ->
 
     It has the whole rater set of each business that shares a rater with one of them and is near
     enough in size. A dominant business has no peer in size, so naming it pulls in nothing.
+    The search moves hashes in place of ids; two that collide can only make the part larger.
     """
     check_threshold(threshold)
     # A size's scale is its number of binary digits; those of similar sets are within reach.
@@ -69,10 +108,13 @@ def raters_around(raters: DataFrame, businesses: DataFrame, threshold: float) ->
     asking = materialize(sized.where(~scale.isin(peerless)).join(businesses, "business_id", "semi"))
     scales = {"lowest": scale - reach, "highest": scale + reach}
     widest = F.min("lowest").alias("lowest"), F.max("highest").alias("highest")
-    asked = lookup(raters, asking.withColumns(scales), "business_id").groupBy("user_id")
-    met = lookup(raters, materialize(asked.agg(*widest)), "user_id").groupBy("business_id")
+    business = F.xxhash64("business_id").alias("business")
+    hashed = raters.select(F.xxhash64("user_id").alias("user"), business)
+    wanted = asking.withColumns(scales).select(business, *scales)
+    asked = lookup(hashed, wanted, "business").groupBy("user")
+    met = lookup(hashed, materialize(asked.agg(*widest)), "user").groupBy("business").agg(*widest)
     fits = scale.between(F.col("lowest"), F.col("highest"))
-    involved = met.agg(*widest).join(sized, "business_id").where(fits).select("business_id")
+    involved = met.join(sized.select("*", business), "business").where(fits).select("business_id")
     return lookup(raters, materialize(involved), "business_id", "left_semi")
 
 

@@ -1,14 +1,15 @@
 """Operators on pairs give exact results without shuffling a row for each meeting."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from starweave.operators import co_rating, pearson_cf
+from starweave.operators import co_rating, pearson_cf, similarity
 from starweave.operators.matrix import RatingMatrix
 from tests.disk import shuffled_bytes
-from tests.support import assert_same_rows, rating_frame, records
+from tests.support import assert_same_rows, rater_sets, rating_frame, records, similar_pairs
 
 
 @pytest.fixture(scope="module")
@@ -71,3 +72,24 @@ def test_all_raters_are_weighed_on_the_detour(matrix, hub_probes, monkeypatch):
     direct = records(pearson_cf.predict(matrix.transposed(), hub_probes))
     forbid(monkeypatch, RatingMatrix, "shared_cells")
     assert_same_rows(records(pearson_cf.predict(matrix.transposed(), hub_probes, crowd=20)), direct)
+
+
+def test_similar_pairs_outside_crowds_need_no_verification(ratings, matrix, monkeypatch):
+    def named(pairs):
+        rows = matrix.name_pairs(pairs).collect()
+        return {(row.business_id_1, row.business_id_2): row.similarity for row in rows}
+
+    forbid(monkeypatch, similarity, "count_shared")
+    expected = similar_pairs(rater_sets(records(ratings)), 0.1)
+    assert named(similarity.jaccard_pairs(matrix, 0.1)) == expected
+    around = similarity.jaccard_pairs_around(matrix, matrix.rows.where("row_size = 50"), 0.1)
+    assert named(around) == {pair: value for pair, value in expected.items() if "hub" in pair} != {}
+
+
+def test_similar_pairs_with_one_or_two_busy_rows_are_found_once(spark):
+    others = spark.range(3000).selectExpr("string(id % 1500)", "string(id)")
+    crowd = spark.range(3000).where("id % 1500 < 400 OR id < 700")
+    rated = others.union(crowd.selectExpr("'guest'", "string(id)")).toDF("user_id", "business_id")
+    pairs = similarity.jaccard_pairs(RatingMatrix.by_business(rated), 0.5).collect()
+    found = Counter((row.shared, row.similarity) for row in pairs)
+    assert found == {(2, 1.0): 400, (1, 0.5): 300, (1, 1.0): 800}
