@@ -93,3 +93,16 @@ def test_similar_pairs_with_one_or_two_busy_rows_are_found_once(spark):
     pairs = similarity.jaccard_pairs(RatingMatrix.by_business(rated), 0.5).collect()
     found = Counter((row.shared, row.similarity) for row in pairs)
     assert found == {(2, 1.0): 400, (1, 0.5): 300, (1, 1.0): 800}
+
+
+def test_a_dominant_row_is_weighed_in_one_pass(matrix, ratings, monkeypatch):
+    passes, shared_cells, probes = [], RatingMatrix.shared_cells, ratings.where("seq % 9 = 0")
+    gathered = records(pearson_cf.predict(matrix, probes))
+
+    def counted(*arguments):
+        passes.append(arguments)
+        return shared_cells(*arguments)
+
+    monkeypatch.setattr(RatingMatrix, "shared_cells", counted)
+    assert_same_rows(records(pearson_cf.predict(matrix, probes, crowd=20)), gathered)
+    assert len(passes) == 1
