@@ -106,3 +106,11 @@ def test_a_dominant_row_is_weighed_in_one_pass(matrix, ratings, monkeypatch):
     monkeypatch.setattr(RatingMatrix, "shared_cells", counted)
     assert_same_rows(records(pearson_cf.predict(matrix, probes, crowd=20)), gathered)
     assert len(passes) == 1
+
+
+def test_pairs_that_meet_once_are_not_shuffled_for_top_lists(spark, strangers):
+    def search():
+        best = co_rating.most_similar(strangers, 1).collect()
+        assert Counter(row.similarity for row in best) == {1 / 3: 10_000}
+
+    assert shuffled_bytes(spark, search) < 6 * 990_000
