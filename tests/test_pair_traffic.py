@@ -6,7 +6,9 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from starweave.operators import co_rating, pearson_cf, similarity
+from starweave.functions.hashing import AffineHashes
+from starweave.operators import co_rating, minhash, pearson_cf, similarity
+from starweave.operators.lsh_graph import LshGraph
 from starweave.operators.matrix import RatingMatrix
 from tests.disk import shuffled_bytes
 from tests.support import assert_same_rows, rater_sets, rating_frame, records, similar_pairs
@@ -114,3 +116,35 @@ def test_pairs_that_meet_once_are_not_shuffled_for_top_lists(spark, strangers):
         assert Counter(row.similarity for row in best) == {1 / 3: 10_000}
 
     assert shuffled_bytes(spark, search) < 6 * 990_000
+
+
+NARROW_HASHES = AffineHashes((3, 5, 7, 11), (1, 2, 3, 4), 13)
+
+
+@pytest.fixture
+def banded_pairs(ratings, monkeypatch):
+    """What LSH finds with narrow hashes. Listing the pairs of any bucket fails the test."""
+    signed = dict(minhash.signatures(ratings, NARROW_HASHES).collect())
+    similar, listed = similar_pairs(rater_sets(records(ratings)), 0.1), minhash.candidate_pairs
+
+    def unused(members, *columns):
+        assert members.isEmpty()
+        return listed(members, *columns)
+
+    monkeypatch.setattr(minhash, "_FEW_CANDIDATES", 0)
+    monkeypatch.setattr(minhash, "_CANDIDATES_PER_CELL", 0.1)
+    monkeypatch.setattr(minhash, "candidate_pairs", unused)
+    banded = {
+        (one, other): value
+        for (one, other), value in similar.items()
+        if signed[one][:2] == signed[other][:2] or signed[one][2:] == signed[other][2:]
+    }
+    assert 0 < len(banded) < len(similar)
+    return banded
+
+
+def test_the_lsh_graph_does_not_list_buckets_that_fill_by_chance(ratings, banded_pairs):
+    graph = LshGraph.of(*minhash.signed_matrix(ratings, NARROW_HASHES), 0.1)
+    rows = graph.matrix.name_pairs(graph.listed).collect()
+    found = [((row.business_id_1, row.business_id_2), row.similarity) for row in rows]
+    assert sorted(found) == sorted(banded_pairs.items())
