@@ -12,16 +12,18 @@ from starweave.operators.matrix import RatingMatrix
 from starweave.operators.ratings import PAIR, latest_ratings
 from starweave.plans.ranking import number_rows, top_k
 from starweave.plans.scratch import materialize
-from starweave.plans.skew import fan_out_first, lookup
+from starweave.plans.skew import fan_out_first
 
 LIKED_STARS = 4.0
 
 
-def liked_businesses(latest: DataFrame, probes: DataFrame, stars: float = LIKED_STARS) -> DataFrame:
+def liked_businesses(
+    matrix: RatingMatrix, probes: DataFrame, stars: float = LIKED_STARS
+) -> DataFrame:
     """Pairs of a user who has ratings and an unrated business whose last probe has these stars."""
-    liked = latest_ratings(probes).where(F.col("stars") >= stars).select(*PAIR)
-    unrated = liked.join(latest, list(PAIR), "left_anti")
-    return lookup(unrated, latest.select("user_id").distinct(), "user_id", "left_semi")
+    liked = matrix.locate(latest_ratings(probes).where(F.col("stars") >= stars).select(*PAIR))
+    of_raters = liked.where(F.col("col").isNotNull())
+    return of_raters.join(matrix.cells, ["row", "col"], "left_anti").select(*PAIR)
 
 
 def recommend_popular(matrix: RatingMatrix, users: DataFrame, k: int = 10) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starweave.functions.hashing import AffineHashes
-from starweave.operators import co_rating, minhash, pearson_cf, similarity
+from starweave.operators import co_rating, hit_rate, minhash, pearson_cf, similarity
 from starweave.operators.lsh_graph import LshGraph
 from starweave.operators.matrix import RatingMatrix
 from tests.disk import shuffled_bytes
@@ -148,3 +148,10 @@ def test_the_lsh_graph_does_not_list_buckets_that_fill_by_chance(ratings, banded
     rows = graph.matrix.name_pairs(graph.listed).collect()
     found = [((row.business_id_1, row.business_id_2), row.similarity) for row in rows]
     assert sorted(found) == sorted(banded_pairs.items())
+
+
+def test_liked_businesses_are_found_from_the_matrix(spark, matrix):
+    liked = [("u55", "hub"), ("u1", "unrated")]
+    others = [("u1", "hub"), ("stranger", "hub"), (None, "hub"), ("u56", "hub")]
+    probes = rating_frame(spark, [(*pair, 5.0) for pair in liked + others] + [("u56", "hub", 1.0)])
+    assert sorted(map(tuple, hit_rate.liked_businesses(matrix, probes).collect())) == sorted(liked)
