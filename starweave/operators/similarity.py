@@ -15,6 +15,7 @@ import math
 from dataclasses import dataclass, replace
 from functools import partial
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -193,10 +194,30 @@ def verify_jaccard(matrix: RatingMatrix, candidates: DataFrame, threshold: float
 def cosine_pairs(matrix: RatingMatrix, threshold: float) -> DataFrame:
     """All pairs of rows whose star vectors have at least this cosine.
 
-    Gives ``row_1 < row_2`` with ``shared, cosine``. By the Cauchy-Schwarz inequality the squared
-    cosine is at most the product of the shares of squared norm that both rows have left.
+    Gives ``row_1 < row_2`` with ``shared, cosine``.
     """
     check_threshold(threshold)
+    lenient, square = threshold * _LENIENCE, F.col("stars") * F.col("stars")
+    totals = matrix.cells.groupBy("row").agg(F.sum(square).alias("total")).where("total > 0")
+    overlaps = Overlaps.of(matrix)
+    measured = replace(overlaps, matrix=replace(matrix, cells=lookup(matrix.cells, totals, "row")))
+    cosine = settle(F.col("product") / (F.sqrt("extent_1") * F.sqrt("extent_2"))).alias("cosine")
+    in_order = swapped_unless(F.col("row_1") < F.col("row_2"), ["row_1", "row_2"])
+    found = (
+        measured.sums("total", lambda one, other: lenient * np.sqrt(one) * np.sqrt(other), "stars")
+        .select(*in_order, "shared", cosine)
+        .where(F.col("cosine") >= threshold)
+    )
+    busy = overlaps.left_over()
+    return found.union(_cosine_by_prefixes(busy.stored(), threshold)) if busy else found
+
+
+def _cosine_by_prefixes(matrix: RatingMatrix, threshold: float) -> DataFrame:
+    """The same pairs for rows and columns of any size.
+
+    By the Cauchy-Schwarz inequality the squared cosine is at most the product of the shares of
+    squared norm that both rows have left.
+    """
     lenient = threshold * _LENIENCE
     prefixes = materialize(
         _with_weight_left(matrix, F.col("stars") * F.col("stars"))

@@ -2,7 +2,9 @@
 
 import random
 from collections import Counter
+from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -155,3 +157,17 @@ def test_liked_businesses_are_found_from_the_matrix(spark, matrix):
     others = [("u1", "hub"), ("stranger", "hub"), (None, "hub"), ("u56", "hub")]
     probes = rating_frame(spark, [(*pair, 5.0) for pair in liked + others] + [("u56", "hub", 1.0)])
     assert sorted(map(tuple, hit_rate.liked_businesses(matrix, probes).collect())) == sorted(liked)
+
+
+def test_cosines_outside_crowds_need_no_verification(spark, monkeypatch):
+    columns = {"a": (3, 4, 0), "b": (4, 3, 0), "c": (1, 5, 2), "d": (0, 1, 5), "e": (0, 0, 0)}
+    cells = [(f"u{n}", key, float(column[n])) for key, column in columns.items() for n in range(3)]
+    small = RatingMatrix.by_business(rating_frame(spark, cells))
+    forbid(monkeypatch, RatingMatrix, "shared_cells")
+    rows = small.name_pairs(similarity.cosine_pairs(small, 0.5)).collect()
+    units = {key: np.divide(columns[key], np.linalg.norm(columns[key])) for key in "abcd"}
+    cosines = {(one, other): units[one] @ units[other] for one, other in combinations(units, 2)}
+    expected = {pair: value for pair, value in cosines.items() if value >= 0.5}
+    assert [row.shared for row in rows] == [3] * len(expected)
+    found = {(row.business_id_1, row.business_id_2): row.cosine for row in rows}
+    assert found == pytest.approx(expected, abs=1e-9)
