@@ -139,11 +139,7 @@ def _banded_pairs(
     sized = signed.select("row", F.col("row_size").alias("size"), "signature")
     bucketed = materialize(buckets(sized, width).where(F.col("bucket_size") > 1))
     is_crowded = F.col("bucket_size") > max_paired_bucket
-    candidates = (
-        candidate_pairs(bucketed.where(~is_crowded), "row", "size")
-        .where(near_in_size(threshold))
-        .select(*PAIR_WITH_SIZES)
-    )
+    candidates = promising_pairs(matrix, signed, threshold, width, bucketed.where(~is_crowded))
     crowded = bucketed.where(is_crowded)
     if not crowded.isEmpty():
         proposed = jaccard_candidates(matrix.restricted_to(crowded), threshold)

@@ -171,3 +171,8 @@ def test_cosines_outside_crowds_need_no_verification(spark, monkeypatch):
     assert [row.shared for row in rows] == [3] * len(expected)
     found = {(row.business_id_1, row.business_id_2): row.cosine for row in rows}
     assert found == pytest.approx(expected, abs=1e-9)
+
+
+def test_the_lsh_join_does_not_list_buckets_that_fill_by_chance(ratings, banded_pairs):
+    rows = minhash.similar_businesses(ratings, 0.1, NARROW_HASHES).collect()
+    assert sorted((row[:2], row.similarity) for row in rows) == sorted(banded_pairs.items())
