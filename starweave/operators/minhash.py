@@ -12,12 +12,10 @@ from pyspark.sql import functions as F
 from starweave.functions.hashing import SEEDED_HASHES, AffineHashes, HashFamily, minhash
 from starweave.operators.ids import index_ids
 from starweave.operators.matrix import PAIR_WITH_SIZES, RatingMatrix
-from starweave.operators.overlaps import Overlaps
 from starweave.operators.ratings import PAIR, has_both_ids
 from starweave.operators.similarity import (
     check_threshold,
     jaccard_candidates,
-    jaccard_outside_crowds,
     near_in_size,
     verify_jaccard,
 )
@@ -30,10 +28,6 @@ MAX_PAIRED_BUCKET = 256
 
 BUCKET = ("band", "hashes")
 
-# Verifying a candidate moves about as many bytes as two cells do in an exact join.
-_CANDIDATES_PER_CELL = 0.5
-_FEW_CANDIDATES = 1 << 18
-
 
 def signatures(ratings: DataFrame, family: HashFamily = SEEDED_HASHES) -> DataFrame:
     """Rows of ``business_id, signature``. Repeated ratings cannot change a minimum.
@@ -85,30 +79,6 @@ def candidate_pairs(bucketed: DataFrame, key: str, *attributes: str) -> DataFram
     )
 
 
-def promising_pairs(
-    matrix: RatingMatrix, signed: DataFrame, threshold: float, width: int, bucketed: DataFrame
-) -> DataFrame:
-    """Pairs that share a band, with sizes; among them all similar ones in the stored buckets.
-
-    A family with a small modulus fills its buckets by chance, and their pairs then grow with the
-    square of the rows. So many are not listed: the two tests change places, and the bands are
-    compared for the pairs that are similar. Only two busy rows still meet in their buckets.
-    """
-
-    def listed(members: DataFrame) -> DataFrame:
-        pairs = candidate_pairs(members, "row", "size")
-        return pairs.where(near_in_size(threshold)).select(*PAIR_WITH_SIZES)
-
-    count = bucketed.agg(F.sum((F.col("bucket_size") - 1) / 2)).first()[0] or 0
-    if count <= _FEW_CANDIDATES or count <= _CANDIDATES_PER_CELL * matrix.cells.count():
-        return listed(bucketed)
-    overlaps = Overlaps.of(matrix)
-    similar = jaccard_outside_crowds(overlaps, threshold)
-    banded = _with_signatures(similar, signed, "row").where(_share_a_band(width))
-    among_busy = listed(lookup(bucketed, overlaps.busy, "row", "left_semi"))
-    return materialize(banded.select(*PAIR_WITH_SIZES).union(among_busy))
-
-
 def similar_businesses(
     ratings: DataFrame,
     threshold: float,
@@ -139,7 +109,11 @@ def _banded_pairs(
     sized = signed.select("row", F.col("row_size").alias("size"), "signature")
     bucketed = materialize(buckets(sized, width).where(F.col("bucket_size") > 1))
     is_crowded = F.col("bucket_size") > max_paired_bucket
-    candidates = promising_pairs(matrix, signed, threshold, width, bucketed.where(~is_crowded))
+    candidates = (
+        candidate_pairs(bucketed.where(~is_crowded), "row", "size")
+        .where(near_in_size(threshold))
+        .select(*PAIR_WITH_SIZES)
+    )
     crowded = bucketed.where(is_crowded)
     if not crowded.isEmpty():
         proposed = jaccard_candidates(matrix.restricted_to(crowded), threshold)
