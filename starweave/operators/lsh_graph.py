@@ -7,16 +7,22 @@ overlap, so members of one node and pattern are counted together.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starweave.functions.pairs import both_directions
 from starweave.operators.matrix import PAIR_WITH_SIZES, RatingMatrix
-from starweave.operators.minhash import BUCKET, ROWS_PER_BAND, buckets, candidate_pairs
+from starweave.operators.minhash import (
+    BUCKET,
+    ROWS_PER_BAND,
+    buckets,
+    candidate_pairs,
+    promising_pairs,
+)
 from starweave.operators.neighbor_graph import HUB_CROWD, NeighborGraph, is_counted, pair_count
 from starweave.operators.similarity import check_threshold, near_in_size, verify_jaccard
 from starweave.plans.concurrency import run_together
@@ -43,11 +49,19 @@ class SharedBuckets:
     patterns: DataFrame | None
 
     @classmethod
-    def of(cls, signed: DataFrame, rows_per_band: int, crowd: int) -> SharedBuckets:
+    def of(
+        cls,
+        signed: DataFrame,
+        rows_per_band: int,
+        crowd: int,
+        pair_up: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> SharedBuckets:
+        """``pair_up`` picks the pairs that matter from the small buckets; by default all do."""
         sized = signed.select("row", F.col("row_size").alias("size"), "signature")
         bucketed = materialize(buckets(sized, rows_per_band).where(F.col("bucket_size") > 1))
         is_crowded = F.col("bucket_size") > crowd
-        listed = candidate_pairs(bucketed.where(~is_crowded), "row", "size")
+        small = bucketed.where(~is_crowded)
+        listed = pair_up(small) if pair_up else candidate_pairs(small, "row", "size")
         if bucketed.where(is_crowded).isEmpty():
             return cls(listed.select(*PAIR_WITH_SIZES), None)
         pattern = F.sort_array(F.collect_list(F.xxhash64(*BUCKET))).alias("pattern")
@@ -100,7 +114,10 @@ class LshGraph:
     ) -> LshGraph:
         """``signed`` has ``row, row_size, signature``. ``crowd`` changes only the plan."""
         check_threshold(threshold)
-        shared = matrix.while_paging(lambda: SharedBuckets.of(signed, ROWS_PER_BAND, crowd))
+        pair_up = partial(promising_pairs, matrix, signed, threshold, ROWS_PER_BAND)
+        shared = matrix.while_paging(
+            lambda: SharedBuckets.of(signed, ROWS_PER_BAND, crowd, pair_up)
+        )
 
         def link_crowds() -> NeighborGraph | None:
             if shared.patterns is None:

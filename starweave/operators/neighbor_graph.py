@@ -23,8 +23,14 @@ from pyspark.sql import functions as F
 
 from starweave.functions.pairs import mirrored
 from starweave.operators.copies import Copies
-from starweave.operators.matrix import PAIR_WITH_SIZES, RatingMatrix
-from starweave.operators.similarity import Prefixes, check_threshold, verify_jaccard
+from starweave.operators.matrix import PAIR_WITH_SIZES, RatingMatrix, jaccard
+from starweave.operators.similarity import (
+    Prefixes,
+    check_threshold,
+    jaccard_pairs,
+    jaccard_pairs_around,
+    verify_jaccard,
+)
 from starweave.plans.scratch import materialize
 from starweave.plans.skew import fan_out_by_key, lookup
 
@@ -117,7 +123,10 @@ def pair_count(name: str = "node") -> Column:
 
 @dataclass(frozen=True)
 class _Layer:
-    """Columns of ``hub_size`` or more rows are left to the next layer. The last has no hubs."""
+    """Columns of ``hub_size`` or more rows are left to the next layer. The last has no hubs.
+
+    ``prefixes`` has only the columns that are large enough to be hubs.
+    """
 
     matrix: RatingMatrix
     copies: Copies
@@ -127,25 +136,23 @@ class _Layer:
     @classmethod
     def of(cls, matrix: RatingMatrix, threshold: float, crowd: int, least_hub: int) -> _Layer:
         copies = Copies.of(matrix)
-
-        def find_hubs() -> tuple[Prefixes, int | None]:
-            prefixes = Prefixes.of(copies.leaders, threshold)
-            hubs = prefixes.crowded(crowd).where(F.col("col_size") >= least_hub)
-            return prefixes, hubs.agg(F.min("col_size")).first()[0]
-
-        return cls(matrix, copies, *copies.leaders.while_paging(find_hubs))
+        # What is left of a row from a column on depends only on columns of about that size or more.
+        prefixes = Prefixes.of(copies.leaders.with_columns_from(crowd // 2), threshold)
+        hubs = prefixes.crowded(crowd).where(F.col("col_size") >= least_hub)
+        return cls(matrix, copies, prefixes, hubs.agg(F.min("col_size")).first()[0])
 
     def pairs(self, around: DataFrame | None) -> DataFrame:
         """The links as ``row_1, row_2, similarity, replaced``, between the leaders of the nodes."""
         members, leaders, threshold = self.copies.members, self.copies.leaders, self.threshold
         if around is not None:
             around = lookup(around, members, "row").select(F.col("leader").alias("row"))
-        prefixes = self.prefixes.below(self.hub_size) if self.hub_size else self.prefixes
         several = members.where((F.col("row") == F.col("leader")) & (F.col("copies") > 1))
-        with_itself = several.select("row", "row_size", "row", "row_size")
-        found = verify_jaccard(leaders, prefixes.candidates(around).union(with_itself), threshold)
         if not self.hub_size:
-            return found.select("row_1", "row_2", "similarity", F.lit(0.0).alias("replaced"))
+            return self._last_pairs(several, around)
+        prefixes = leaders.while_paging(lambda: Prefixes.of(leaders, threshold))
+        candidates = prefixes.below(self.hub_size).candidates(around)
+        with_itself = several.select("row", "row_size", "row", "row_size")
+        found = verify_jaccard(leaders, candidates.union(with_itself), threshold)
         found, hubs = materialize(found), leaders.with_columns_from(self.hub_size)
         by_hubs = verify_jaccard(hubs, found.select(*PAIR_WITH_SIZES), threshold)
         replaced = by_hubs.select("row_1", "row_2", F.col("similarity").alias("replaced"))
@@ -156,6 +163,23 @@ class _Layer:
             .where(gain() > 0)
         )
 
+    def _last_pairs(self, several: DataFrame, around: DataFrame | None) -> DataFrame:
+        """Without hubs, the links are the similar leaders and those within nodes of ``several``."""
+        leaders, threshold = self.copies.leaders, self.threshold
+        if around is None:
+            between = jaccard_pairs(leaders, threshold)
+        else:
+            between = jaccard_pairs_around(leaders, around, threshold)
+        counted = self.matrix.cells.groupBy("row").count().join(several, "row")
+        within = (
+            counted.select("row", "row_size", "row", "row_size", "count")
+            .toDF(*PAIR_WITH_SIZES, "shared")
+            .withColumn("similarity", jaccard())
+            .where(F.col("similarity") >= threshold)
+        )
+        found = between.unionByName(within)
+        return found.select("row_1", "row_2", "similarity", F.lit(0.0).alias("replaced"))
+
     def next(self, crowd: int) -> _Layer | None:
         """The hubs of the rows that hubs alone could link: those with a hub in their prefix."""
         if not self.hub_size:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starweave.functions.hashing import AffineHashes
-from starweave.operators import co_rating, hit_rate, minhash, pearson_cf, similarity
+from starweave.operators import co_rating, hit_rate, jaccard_cf, minhash, pearson_cf, similarity
 from starweave.operators.lsh_graph import LshGraph
 from starweave.operators.matrix import RatingMatrix
 from tests.disk import shuffled_bytes
@@ -176,3 +176,15 @@ def test_cosines_outside_crowds_need_no_verification(spark, monkeypatch):
 def test_the_lsh_join_does_not_list_buckets_that_fill_by_chance(ratings, banded_pairs):
     rows = minhash.similar_businesses(ratings, 0.1, NARROW_HASHES).collect()
     assert sorted((row[:2], row.similarity) for row in rows) == sorted(banded_pairs.items())
+
+
+def test_relaxed_predictions_without_hubs_verify_no_pairs(ratings, matrix, monkeypatch):
+    forbid(monkeypatch, similarity, "count_shared")
+    raters = rater_sets(records(ratings))
+    links = [*similar_pairs(raters, 0.2)]
+    links += [link[::-1] for link in links]
+    rows = jaccard_cf.predict_relaxed(matrix, ratings, 0.2).collect()
+    assert any(row.rated_neighbors for row in rows)
+    for row in rows:
+        neighbors = [other for own, other in links if own == row.business_id]
+        assert row.rated_neighbors == sum(row.user_id in raters[other] for other in neighbors)
