@@ -188,3 +188,12 @@ def test_relaxed_predictions_without_hubs_verify_no_pairs(ratings, matrix, monke
     for row in rows:
         neighbors = [other for own, other in links if own == row.business_id]
         assert row.rated_neighbors == sum(row.user_id in raters[other] for other in neighbors)
+
+
+def test_recommendations_without_hubs_verify_no_pairs(ratings, matrix, monkeypatch):
+    forbid(monkeypatch, similarity, "count_shared")
+    raters = rater_sets(records(ratings))
+    links = [link for pair in similar_pairs(raters, 0.2) for link in (pair, pair[::-1])]
+    expected = {(user, other) for own, other in links for user in raters[own] - raters[other]}
+    rows = jaccard_cf.recommend(matrix, k=41, threshold=0.2).collect()
+    assert sorted((row.user_id, row.business_id) for row in rows) == sorted(expected) != []
