@@ -5,9 +5,12 @@ import random
 from collections import defaultdict
 from statistics import fmean
 
+import numpy as np
 import pytest
 
+from starweave.functions import packing
 from starweave.operators import evaluation, pearson_cf
+from starweave.operators.gatherings import Gatherings
 from starweave.operators.matrix import RatingMatrix
 from tests.disk import shuffled_bytes
 from tests.support import rating_frame, spark_settings
@@ -90,3 +93,28 @@ def test_named_weights_equal_plain_cosines(town):
 
 def test_weights_shuffle_no_row_per_pair(spark, club):
     assert bytes_per_pair(spark, club, pearson_cf.neighbor_weights) < 4
+
+
+def test_a_busy_rater_sends_little_more_than_the_cells_that_match(spark):
+    rows = [("busy", f"b{n}", float(n % 5)) for n in range(800)]
+    rows += [("light", "b1", 1.0), ("light", "b4", 5.0), ("light", "other", 3.0)]
+    matrix = RatingMatrix.by_user(rating_frame(spark, rows))
+    asked = matrix.locate(rating_frame(spark, [("light", f"b{n}", None) for n in range(100, 200)]))
+    requests = asked.select("row", "col", "col_size").toDF("row", "target", "target_size")
+    gatherings = Gatherings(matrix, requests, longest=1000)
+    sizes, _, _ = packing.unpack_cells(gatherings._guests(set()).toArrow()["cells"])
+    assert sizes.sum() < 100 * 800 / 20
+    found = sorted(gatherings.weights("vote", "size_2", "shared", "weight").collect())
+    expected = sorted((n % 5 - 2, 800, 2, 6 / math.sqrt(8 * 5)) for n in range(100))
+    assert np.array(found) == pytest.approx(np.array(expected))
+
+
+def test_packed_cells_are_short_and_lose_no_bit():
+    sizes, codes = np.array([0, 4, 2, 0, 3]), np.array([-1, 2**63 - 1, 0, 7, 0, 0, 1, 2, 1 << 33])
+    values = np.array([-0.0, 3.7, 1e300, -5e-324, 0.5, 0.5, 1.0, 4.5, 5.0])
+    lists = packing.packed_lists(sizes, codes, values)
+    for found, given in zip(packing.unpack_cells(lists), (sizes, codes, values), strict=True):
+        assert found.tobytes() == given.tobytes()
+    assert len(lists[-1].as_py()) == 11
+    only_empty = packing.packed_lists(sizes[:1], codes[:0], values[:0])
+    assert packing.unpack_cells(only_empty)[0].tolist() == [0]
