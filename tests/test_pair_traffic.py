@@ -112,6 +112,19 @@ def test_a_dominant_row_is_weighed_in_one_pass(matrix, ratings, monkeypatch):
     assert len(passes) == 1
 
 
+def test_a_pair_with_a_dominant_row_is_weighed_in_one_direction(matrix, ratings, monkeypatch):
+    weighed, shared_cells = Counter(), RatingMatrix.shared_cells
+    gathered = records(pearson_cf.predict(matrix, ratings))
+
+    def counted(self, pairs, *rest):
+        weighed.update(frozenset((pair.row_1, pair.row_2)) for pair in pairs.collect())
+        return shared_cells(self, pairs, *rest)
+
+    monkeypatch.setattr(RatingMatrix, "shared_cells", counted)
+    assert_same_rows(records(pearson_cf.predict(matrix, ratings, crowd=20)), gathered)
+    assert set(weighed.values()) == {1}
+
+
 def test_pairs_that_meet_once_are_not_shuffled_for_top_lists(spark, strangers):
     def search():
         best = co_rating.most_similar(strangers, 1).collect()
