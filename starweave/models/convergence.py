@@ -35,7 +35,7 @@ def loss_curve(
     are tiled once, and each tile of users sums up its training errors as it is solved.
     """
     numbered = ratings.withColumn("seq", F.coalesce("seq", F.lit(_LAST_SEQ)))
-    tiles = Tiles.of(numbered, ratings_per_tile, labels={"user": "seq"})
+    tiles = Tiles.of(numbered, ratings_per_tile, labels={"user": "seq"}, rank=_RANK)
     start, objective = tiles.users.assign(_start_factors), SquaredError(_RANK, regularization)
     with rolling_tables(keep=2 * iterations) as store:
         steps = islice(tiles.iterate(start, objective, _squares, store), iterations)
