@@ -6,7 +6,7 @@ smaller than that compare only one leader per group and hand its outcome on to t
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,7 +34,9 @@ class Copies:
             F.min("row").alias("leader"), F.count("*").alias("copies")
         )
         members = materialize(lookup(rows, groups, ["row_size", "print"]).drop("print"))
-        return cls(members, matrix.restricted_to(members.where(F.col("row") == F.col("leader"))))
+        # Most rows have no copy, so the followers can often be left out without a shuffle.
+        followers = materialize(members.where(F.col("row") != F.col("leader")).select("row"))
+        return cls(members, replace(matrix, cells=lookup(matrix.cells, followers, "row", "anti")))
 
 
 def fingerprint(counts: Column) -> Column:

@@ -139,7 +139,7 @@ def predict_relaxed(
     is_own = (F.col("node_1") == F.col("node_2")) & F.col("own_stars").isNotNull()
     rated = F.col("rated") - F.when(is_own, 1).otherwise(0)
     total = F.col("stars_total") - F.when(is_own, F.col("own_stars")).otherwise(0.0)
-    tallies = _tallies(matrix, graph).withColumnRenamed("node", "node_2")
+    tallies = _tallies(matrix.cells, graph).withColumnRenamed("node", "node_2")
     answers = (
         lookup(graph.follow(requests), tallies, ["col", "node_2"])
         .groupBy("row", "col")
@@ -164,7 +164,10 @@ def recommend(
     mean of the user's ratings, then by the summed similarity behind it, then by id.
     """
     graph = NeighborGraph.of(matrix, threshold, crowd=crowd)
-    tallies = materialize(_tallies(matrix, graph))
+    # A business without neighbours neither leads to a candidate nor is one.
+    linked = matrix.restricted_to(materialize(graph.linked_rows()))
+    cells = materialize(linked.cells.select("row", "col", "stars"))
+    tallies = materialize(_tallies(cells, graph))
     gains = graph.follow(tallies.withColumnRenamed("node", "node_1")).select(
         "col",
         F.col("node_2").alias("node"),
@@ -183,7 +186,7 @@ def recommend(
     first_layer = graph.members.where(layer_of("node") == 0).select("node", "row")
     members = number_rows(first_layer, ["row"], within=["node"])
     candidates = fan_out_first(liked, members, "node", F.col("rated") + k).join(
-        matrix.cells, ["row", "col"], "left_anti"
+        cells, ["row", "col"], "left_anti"
     )
     best = top_k(candidates, ["col"], [F.desc("prediction"), F.desc("evidence"), "row"], k)
     named = matrix.name_cols(matrix.name_rows(best, row="business_id"))
@@ -220,9 +223,9 @@ def _extents(graph: LshGraph, probes: DataFrame) -> DataFrame:
     return matrix.name_rows(chosen, own="business_id", first="first_neighbor")
 
 
-def _tallies(matrix: RatingMatrix, graph: NeighborGraph) -> DataFrame:
+def _tallies(cells: DataFrame, graph: NeighborGraph) -> DataFrame:
     """``col, node, rated, stars_total``: what each user gave to the members of each node."""
-    by_node = lookup(matrix.cells, graph.members, "row").groupBy("col", "node")
+    by_node = lookup(cells, graph.members, "row").groupBy("col", "node")
     return by_node.agg(F.count("*").alias("rated"), F.sum("stars").alias("stars_total"))
 
 

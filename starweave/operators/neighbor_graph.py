@@ -85,6 +85,11 @@ class NeighborGraph:
         between = self.links.where(F.col("node_1") != F.col("node_2"))
         return self.links.union(between.select(*map(mirrored, self.links.columns)))
 
+    def linked_rows(self) -> DataFrame:
+        """Each ``row`` that has a link in any layer."""
+        nodes = self.links.select(F.explode(F.array("node_1", "node_2")).alias("node")).distinct()
+        return lookup(self.members, nodes, "node", "left_semi").select("row").distinct()
+
     def follow(self, requests: DataFrame) -> DataFrame:
         """Repeat each request for every link of its ``node_1``."""
         return fan_out_by_key(requests, self.directed(), "node_1", member="node_2")

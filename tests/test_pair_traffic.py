@@ -12,6 +12,7 @@ from starweave.functions.hashing import AffineHashes
 from starweave.operators import co_rating, hit_rate, jaccard_cf, minhash, pearson_cf, similarity
 from starweave.operators.lsh_graph import LshGraph
 from starweave.operators.matrix import RatingMatrix
+from starweave.operators.neighbor_graph import NeighborGraph
 from tests.disk import shuffled_bytes
 from tests.support import assert_same_rows, rater_sets, rating_frame, records, similar_pairs
 
@@ -210,3 +211,19 @@ def test_recommendations_without_hubs_verify_no_pairs(ratings, matrix, monkeypat
     expected = {(user, other) for own, other in links for user in raters[own] - raters[other]}
     rows = jaccard_cf.recommend(matrix, k=41, threshold=0.2).collect()
     assert sorted((row.user_id, row.business_id) for row in rows) == sorted(expected) != []
+
+
+def test_recommendations_tally_no_ratings_of_businesses_without_neighbours(spark, monkeypatch):
+    alone = [(f"u{n}", f"b{n // 4}", 3.0) for n in range(200)]
+    linked = [("u0", "inn", 5.0), ("u4", "inn", 2.0), ("u4", "pub", 1.0), ("u8", "pub", 4.0)]
+    tallied, follow = [], NeighborGraph.follow
+
+    def counted(graph, requests):
+        tallied.append(requests.count())
+        return follow(graph, requests)
+
+    monkeypatch.setattr(NeighborGraph, "follow", counted)
+    lists = jaccard_cf.recommend(RatingMatrix.by_business(rating_frame(spark, alone + linked)))
+    expected = [("u0", 1, "pub", 5.0, 0.333333333), ("u8", 1, "inn", 4.0, 0.333333333)]
+    assert sorted(map(tuple, lists.collect())) == expected
+    assert tallied == [len(linked)]
